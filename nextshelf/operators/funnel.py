@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nextshelf.sources.tables import PAIR
+
 
 def survivors(rows: DataFrame, stages: int, count_pairs: bool = False) -> DataFrame:
     """One row per ``stage_no``, given each row's ``depth``: the number of stages that it passes.
@@ -13,28 +15,34 @@ def survivors(rows: DataFrame, stages: int, count_pairs: bool = False) -> DataFr
     ``pair_count``. An id survives as long as its deepest row does, so one shuffle serves all the
     distinct counts of all stages.
     """
-    counted = {"user_count": ["user_id"], "book_count": ["book_id"]}
-    if count_pairs:
-        counted["pair_count"] = ["user_id", "book_id"]
-    keys = ["user_id", "book_id", "level"]
-    groups = (
+    units = {"user": ["user_id"], "book": ["book_id"], **({"pair": PAIR} if count_pairs else {})}
+    unit = """CASE
+        WHEN grouping(level) = 0 THEN 'rows'
+        WHEN user_id IS NOT NULL AND book_id IS NOT NULL THEN 'pair'
+        WHEN user_id IS NOT NULL AND grouping(book_id) = 1 THEN 'user'
+        WHEN book_id IS NOT NULL AND grouping(user_id) = 1 THEN 'book'
+    END"""
+    totals = (
         rows.withColumn("level", F.col("depth"))
-        .groupingSets([["level"], *counted.values()], *keys)
-        .agg(F.max("depth").alias("depth"), F.count("*").alias("n"), F.sum("rating").alias("stars"))
+        .groupingSets([["level"], *units.values()], *PAIR, "level")
+        .agg(
+            F.expr(unit).alias("unit"),
+            F.max("depth").alias("depth"),
+            F.count("*").alias("rows"),
+            F.sum("rating").alias("stars"),
+        )
     )
 
     def at(stage: int) -> str:
-        row_count = f"sum(n) FILTER (WHERE level >= {stage})"
-        fields = [
-            f"{stage} AS stage_no",
-            f"nvl({row_count}, 0) AS row_count",
-            f"nvl({row_count}, 0) / sum(n) AS row_share",
-            f"sum(stars) FILTER (WHERE level >= {stage}) / {row_count} AS mean_rating",
-        ]
-        for name, ids in counted.items():
-            shape = " AND ".join(f"{key} IS {'NOT ' * (key in ids)}NULL" for key in keys)
-            fields.append(f"count_if({shape} AND depth >= {stage}) AS {name}")
-        return f"struct({', '.join(fields)})"
-
-    table = F.expr(f"array({', '.join(at(stage) for stage in range(1, stages + 1))})")
-    return groups.agg(table.alias("stages")).select(F.inline("stages"))
+        kept = f"FILTER (WHERE unit = 'rows' AND depth >= {stage})"
+        counts = (f"count_if(unit = '{name}' AND depth >= {stage}) AS {name}_count" for name in units)
+        return f"""struct(
+            {stage} AS stage_no,
+            nvl(sum(rows) {kept}, 0) AS row_count,
+            nvl(sum(rows) {kept}, 0) / sum(rows) FILTER (WHERE unit = 'rows') AS row_share,
+            sum(stars) {kept} / sum(rows) {kept} AS mean_rating,
+            {", ".join(counts)}
+        )"""
+
+    table = F.array(*[F.expr(at(stage)) for stage in range(1, stages + 1)])
+    return totals.agg(table.alias("stages")).select(F.inline("stages"))

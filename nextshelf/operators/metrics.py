@@ -83,7 +83,7 @@ def user_auc(placed: DataFrame, cutoffs: Sequence[int] = ()) -> DataFrame:
     ``placed`` comes from the placement operators. P positives win P²/2 times among themselves;
     the rest of their wins are against negatives. ``auc`` is null for a user without negatives.
     """
-    positives = F.count("*")
+    positives = F.count("wins")
     pairs = positives.cast("double") * (F.max("book_count") - positives)
     return placed.groupBy(USER).agg(
         positives.alias("positive_count"),

@@ -79,7 +79,9 @@ def odd_tables():
     events = [event(event_id) for event_id in range(1500)]
     circle = [(800, 801, 5), (801, 801, 4), (801, 802, 2), (802, 803, 1)]
     return {
-        "interactions": [shelf_row() for _ in range(2000)] + [(3, BESTSELLER, 1, 5, 1)] * 300,
+        "interactions": [shelf_row() for _ in range(2000)]
+        + [(3, BESTSELLER, 1, 5, 1)] * 300
+        + [(user, book, 1, 3, 1) for user in range(4) for book in range(11)],
         "interaction_lines": lines(1, HEADER, ODD_LINES + csv_lines(1100))
         + lines(-2, "", csv_lines(200))
         + lines(2**40, "4,4,1,4,1", csv_lines(200))
