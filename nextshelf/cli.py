@@ -22,6 +22,7 @@ from nextshelf.plans import (
     rating_model,
     recommendations,
 )
+from nextshelf.session import local_session
 from nextshelf.streaming import csv_files, monitoring, online_model, shelves
 from nextshelf.streaming.feed import Feed
 
@@ -66,6 +67,7 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_parameter(command, parameter)
         command.add_argument("--save", help="write the result to this new Parquet folder")
+        command.add_argument("--local", type=int, metavar="CPUS", help="run on this machine")
     return parser
 
 
@@ -89,8 +91,11 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, then save its result or show the first rows."""
     arguments = vars(build_parser().parse_args(argv))
-    name, save = arguments.pop("job"), arguments.pop("save")
-    spark = SparkSession.builder.appName(f"nextshelf {name}").getOrCreate()
+    name, save, cpus = (arguments.pop(key) for key in ("job", "save", "local"))
+    if cpus:
+        spark = local_session(cpus)
+    else:
+        spark = SparkSession.builder.appName(f"nextshelf {name}").getOrCreate()
     result = JOBS[name](spark, **arguments)
     if save:
         result.write.parquet(save)

@@ -17,9 +17,10 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
-def run_starts(keys: np.ndarray) -> np.ndarray:
-    """Where each run of equal neighbouring keys begins."""
-    return np.flatnonzero(np.r_[len(keys) > 0, keys[1:] != keys[:-1]])
+def run_starts(*keys: np.ndarray) -> np.ndarray:
+    """Where each run of neighbours that are equal in all ``keys`` begins."""
+    differs = np.logical_or.reduce([key[1:] != key[:-1] for key in keys])
+    return np.flatnonzero(np.r_[len(keys[0]) > 0, differs])
 
 
 def run_positions(keys: np.ndarray) -> np.ndarray:

@@ -41,7 +41,8 @@ def tsne(vectors: np.ndarray, perplexity: float, learning_rate: float, steps: in
     for step in range(steps):
         boost, momentum = (EXAGGERATION, 0.5) if step < steps // 4 else (1, 0.8)
         lengths = np.square(points).sum(axis=1, keepdims=True)
-        left, right = np.hstack([points, lengths + 1, ones]), np.hstack([-2 * points, ones, lengths])
+        left = np.hstack([points, lengths + 1, ones])
+        right = np.hstack([-2 * points, ones, lengths])
         np.divide(1, np.matmul(left, right.T, out=kernel), out=kernel)
         np.fill_diagonal(kernel, 0)
         np.multiply(kernel, -1 / (boost * kernel.sum()), out=forces)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextshelf.operators.ranks import with_rank
-from nextshelf.operators.skew import HotKeys, lookup
+from nextshelf.operators.skew import HotKeys, fits_broadcast, lookup
 from nextshelf.sources.storage import materialize
 
 CODES = "kind string, original_value bigint, code bigint, train_rows bigint"
@@ -38,6 +38,9 @@ def encode(ratings: DataFrame, codes: DataFrame) -> DataFrame:
         table = codes.where(F.col("kind") == kind).select(
             F.col("original_value").alias(column), F.col("code").alias(f"{kind}_idx")
         )
+        if kind == "rating" and not fits_broadcast(table):
+            # Stored on their own, the few rating codes are seen to be small and need no shuffle.
+            table = materialize(table.repartition("rating"))
         coded = lookup(coded, table, HotKeys(ratings, column), "left")
     return coded.select(*ratings.columns, *(f"{kind}_idx" for kind in CODED_COLUMNS))
 
@@ -53,11 +56,11 @@ def decode(cells: DataFrame, codes: DataFrame) -> DataFrame:
     return decoded
 
 
-def matrix_cells(coded: DataFrame) -> DataFrame:
-    """The occupied cells of each split's matrix; rows at the same cell add up."""
+def matrix_cells(coded: DataFrame, value: str = "rating_idx") -> DataFrame:
+    """The occupied cells of each split's matrix; the ``value`` of rows at one cell adds up."""
     complete = coded.dropna(subset=[f"{kind}_idx" for kind in CODED_COLUMNS])
     cells = complete.groupBy("split", "user_idx", "book_idx")
-    return cells.agg(F.sum("rating_idx").alias("cell_value"))
+    return cells.agg(F.sum(value).alias("cell_value"))
 
 
 def _values(ratings: DataFrame) -> DataFrame:

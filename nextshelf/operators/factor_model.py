@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from nextshelf.functions.vectors import dot
 from nextshelf.operators.skew import HotKeys, lookup
 from nextshelf.operators.top_k import top_k
-from nextshelf.sources.storage import materialize
-from nextshelf.sources.tables import PAIR, VECTOR_SIZE, read_table, stack
+from nextshelf.sources.storage import Location, materialize
+from nextshelf.sources.tables import PAIR, VECTOR_SIZE, read_table, stack, table_path
 
 SIDES = ("user", "book")
+ENTITY = ["side", "entity_id"]
+MODEL_FOLDER = "model"
 
 
 @dataclass(frozen=True)
@@ -32,9 +34,9 @@ class FactorModel:
 
     @classmethod
     def stored(cls, spark: SparkSession, data_dir: str) -> FactorModel:
-        """The model in the data folder."""
-        users, books = (read_table(spark, data_dir, f"{side}_factors") for side in SIDES)
-        return cls(users, books, VECTOR_SIZE)
+        """The model of a data folder."""
+        users, books = (StoredVectors.of(spark, data_dir, side) for side in SIDES)
+        return cls(users.vectors, books.vectors, books.size)
 
     @classmethod
     def from_factors(cls, factors: DataFrame, size: int) -> FactorModel:
@@ -50,8 +52,7 @@ class FactorModel:
 
     def factors(self) -> DataFrame:
         """Both sides as one table of ``side, entity_id, features``."""
-        sides = zip(SIDES, (self.users, self.books))
-        return stack("side", {side: rows.toDF("entity_id", "features") for side, rows in sides})
+        return by_side(self.users, self.books)
 
     def predict(self, pairs: DataFrame, keep_unscored: bool = False) -> DataFrame:
         """Add ``prediction``. Rows lacking a vector are left out, or kept with a null."""
@@ -77,17 +78,44 @@ class FactorModel:
         return FactorModel(materialize(users), self.books, self.size)
 
     def recommend(self, k: int, shelves: DataFrame | None = None) -> DataFrame:
-        """``user_id, place, book_id, score``: each user's best books that are not in ``shelves``."""
+        """``user_id, place, book_id, score``: each user's best books outside ``shelves``."""
         exclude = None if shelves is None else self.known(shelves.select(PAIR)).distinct()
         return top_k(self.users, self.books, k, exclude=exclude)
 
 
+@dataclass(frozen=True)
+class StoredVectors:
+    """One side of a data folder's model: ``<side>_id, features``, their length and their path."""
+
+    vectors: DataFrame
+    size: int
+    path: str
+
+    @classmethod
+    def of(cls, spark: SparkSession, data_dir: str, side: str) -> StoredVectors:
+        """A model that was fitted into the folder ``model`` goes before the factor tables."""
+        fitted = Location(spark, data_dir) / MODEL_FOLDER
+        if not fitted.exists():
+            name = f"{side}_factors"
+            return cls(read_table(spark, data_dir, name), VECTOR_SIZE, table_path(data_dir, name))
+        settings, factors = fitted.pinned(), fitted / "factors"
+        size = settings.get("rank") or settings["components"]
+        model = FactorModel.from_factors(factors.read(), size)
+        return cls(model.users if side == "user" else model.books, model.size, factors.path)
+
+
 def side_vectors(factors: DataFrame, side: str) -> DataFrame:
     """``<side>_id, features`` from a table of ``side, entity_id, features``."""
     rows = factors.where(F.col("side") == side)
     return rows.select(F.col("entity_id").alias(f"{side}_id"), "features")
 
 
+def by_side(users: DataFrame, books: DataFrame) -> DataFrame:
+    """A table of users and one of books as one, with ``side, entity_id`` in place of their ids."""
+    sides = zip(SIDES, (users, books))
+    return stack("side", {s: rows.withColumnRenamed(f"{s}_id", "entity_id") for s, rows in sides})
+
+
 def by_entity(pairs: DataFrame, *columns: str) -> DataFrame:
     """Each row twice, as ``side, entity_id`` of its user and of its book, in a single scan."""
     both = F.expr("stack(2, 'user', user_id, 'book', book_id) AS (side, entity_id)")

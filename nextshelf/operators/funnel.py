@@ -35,7 +35,9 @@ def survivors(rows: DataFrame, stages: int, count_pairs: bool = False) -> DataFr
 
     def at(stage: int) -> str:
         kept = f"FILTER (WHERE unit = 'rows' AND depth >= {stage})"
-        counts = (f"count_if(unit = '{name}' AND depth >= {stage}) AS {name}_count" for name in units)
+        counts = (
+            f"count_if(unit = '{name}' AND depth >= {stage}) AS {name}_count" for name in units
+        )
         return f"""struct(
             {stage} AS stage_no,
             nvl(sum(rows) {kept}, 0) AS row_count,

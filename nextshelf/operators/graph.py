@@ -131,7 +131,8 @@ def _chain_reaction(links: pa.Table) -> pa.Table:
     leaving = np.flatnonzero(~had_enough)
     while len(leaving):
         owners = np.repeat(leaving, degrees[leaving])
-        hit, losses = np.unique(neighbours[firsts[owners] + run_positions(owners)], return_counts=True)
+        partners = neighbours[firsts[owners] + run_positions(owners)]
+        hit, losses = np.unique(partners, return_counts=True)
         leaving = hit[(slack[hit] >= 0) & (slack[hit] < losses)]
         slack[hit] -= losses
     followers = np.flatnonzero(had_enough & (slack < 0))

@@ -73,6 +73,18 @@ def anchored_layout(points: DataFrame, learning_rate: float, seed: int) -> DataF
     return points.mapInArrow(place, _schema_with_xy(points))
 
 
+def with_grid_square(points: DataFrame, squares: int) -> DataFrame:
+    """Add ``square_x`` and ``square_y``, from 0 to ``squares - 1`` over the extent of the map."""
+    if squares < 1:
+        raise ValueError(f"the number of squares must be at least 1, got {squares}")
+    extents = points.agg(*[F.array(F.min(axis), F.max(axis)) for axis in "xy"]).first()
+    for axis, (low, high) in zip("xy", extents):
+        share = (F.col(axis) - low) / (high - low) if low != high else F.lit(0)
+        square = F.least(F.floor(share * squares), F.lit(squares - 1))
+        points = points.withColumn(f"square_{axis}", square.cast("int"))
+    return points
+
+
 def _place(vectors: np.ndarray, anchors: np.ndarray, positions: np.ndarray) -> np.ndarray:
     distances = squared_distances(vectors, anchors)
     count = min(NEAR_ANCHORS, len(anchors))
@@ -86,7 +98,8 @@ def _place(vectors: np.ndarray, anchors: np.ndarray, positions: np.ndarray) -> n
 
 
 def _with_xy(rows: pa.Table | pa.RecordBatch, places: np.ndarray) -> pa.Table | pa.RecordBatch:
-    return rows.append_column("x", pa.array(places[:, 0])).append_column("y", pa.array(places[:, 1]))
+    x, y = map(pa.array, places.T)
+    return rows.append_column("x", x).append_column("y", y)
 
 
 def _schema_with_xy(points: DataFrame) -> str:

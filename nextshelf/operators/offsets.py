@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextshelf.operators.factor_model import SIDES
+from nextshelf.operators.factor_model import SIDES, by_side
 from nextshelf.operators.skew import HotKeys, lookup
 from nextshelf.sources.storage import materialize
-from nextshelf.sources.tables import stack
 
 ITERATIONS_PER_SAVE = 5
 
@@ -34,8 +33,7 @@ def fit_offsets(
             books = materialize(books)
         users = lookup(ratings, books, hot["book"]).groupBy("user_id").agg(offset)
         rows = lookup(ratings, users, hot["user"])
-    offsets = {"user": users.toDF("entity_id", "offset"), "book": books.toDF("entity_id", "offset")}
-    return mean, stack("side", offsets)
+    return mean, by_side(users, books)
 
 
 def predict_with_offsets(pairs: DataFrame, mean: float | None, offsets: DataFrame) -> DataFrame:

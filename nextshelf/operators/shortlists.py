@@ -21,7 +21,7 @@ from nextshelf.functions.arrays import run_positions, to_matrix, unit_rows
 from nextshelf.limits import Limits, pieces
 from nextshelf.operators.centres import nearest_centre, rough_centres, sample_vectors
 from nextshelf.operators.tiles import chunks
-from nextshelf.operators.top_k import DOT, Metric, top_k, top_k_of_tiles
+from nextshelf.operators.top_k import DOT, Metric, Transform, top_k, top_k_of_tiles
 from nextshelf.session import concurrently
 
 CALIBRATION_QUERIES = 1_000
@@ -103,8 +103,8 @@ def approximate_top_k(
     routed_rows = query_count + int(item_count * item_shares @ cells.blocks)
     tasks = max(spark.sparkContext.defaultParallelism, pieces(routed_rows, limits.shard_vectors))
     return top_k_of_tiles(
-        _routed(queries, lambda v, hashes: cells.route_queries(metric.query_form(v), hashes), 1),
-        _routed(items, lambda v, hashes: cells.route_items(metric.item_form(v), hashes), cell_count),
+        _routed(queries, metric.query_form, cells.route_queries, 1),
+        _routed(items, metric.item_form, cells.route_items, cell_count),
         k,
         metric,
         tasks=min(tasks, int(cells.blocks @ cells.shards)),
@@ -141,13 +141,13 @@ def _floors(centres: np.ndarray, sample: np.ndarray, depth: int) -> np.ndarray:
     return scores - 1e-12 * np.abs(sample).max()
 
 
-def _routed(vectors: DataFrame, route: Callable, fan_out: int) -> DataFrame:
+def _routed(vectors: DataFrame, form: Transform, route: Callable, fan_out: int) -> DataFrame:
     """``vectors`` once per ``tile`` that ``route`` names, which is about ``fan_out`` at most."""
 
     def add_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch[chunk] for chunk in chunks(len(batch), fan_out)):
-                rows, tiles = route(to_matrix(part["features"]), part["hash"].to_numpy())
+                rows, tiles = route(form(to_matrix(part["features"])), part["hash"].to_numpy())
                 copies = part.drop_columns("hash").take(rows)
                 yield copies.append_column("tile", pa.array(tiles, pa.int32()))
 

@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -92,15 +92,16 @@ def score_tiles(
         columns = kernel(query_side, item_side) if len(query_side) else None
         return pa.table(columns).cast(output) if columns else output.empty_table()
 
-    # Tiles are small in bytes and heavy in work, so they are dealt out evenly instead of by hash.
     # ``toDF`` gives each side columns of its own; a cogroup mixes up those of a shared source.
-    left, right = (
-        side.toDF(*side.columns).repartitionById(min(tasks, MAX_TASKS), "tile").groupBy("tile")
-        for side in (queries, items)
-    )
+    left, right = (by_tile(side.toDF(*side.columns), tasks) for side in (queries, items))
     return left.cogroup(right).applyInArrow(run, schema)
 
 
+def by_tile(rows: DataFrame, tasks: int) -> GroupedData:
+    """Group by ``tile``. Tiles are heavy in work, so they are dealt out evenly, not by hash."""
+    return rows.repartitionById(min(tasks, MAX_TASKS), "tile").groupBy("tile")
+
+
 def chunks(queries: int, items: int) -> Iterator[slice]:
     """Ranges of query rows whose scores against ``items`` fit in memory together."""
     step = max(1, CHUNK_SCORES // items)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -14,11 +13,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextshelf.functions.arrays import run_positions, to_matrix, unit_rows
-from nextshelf.operators.tiles import Grid, chunks, score_tiles
+from nextshelf.functions.screening import Screen
+from nextshelf.operators.tiles import Grid, score_tiles
 from nextshelf.session import concurrently
 
 Transform = Callable[[np.ndarray], np.ndarray]
 
+# A task works through its queries and their contenders in pieces that stay in the cache.
+SCREENED_QUERIES = 256
+SCORED_PAIRS = 2_048
+
 
 @dataclass(frozen=True)
 class Metric:
@@ -35,6 +39,15 @@ class Metric:
     item_form: Transform
     decimals: int | None = None
 
+    @property
+    def tolerance(self) -> float:
+        """How far apart two scores that tie can be."""
+        return 0.0 if self.decimals is None else 10.0**-self.decimals
+
+    def sort_key(self, scores: np.ndarray) -> np.ndarray:
+        """The scores as they are compared."""
+        return scores if self.decimals is None else scores.round(self.decimals)
+
 
 def _dot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", left, right)
@@ -121,48 +134,58 @@ def _best_in_tile(query_side: pa.Table, items: pa.Table, k: int, metric: Metric)
         return None
     most_excluded = pc.max(pc.value_counts(excluded["query"]).field("counts")).as_py() or 0
     items = _without_spare_copies(items.sort_by("item"), k + most_excluded)
-    masked_rows, masked_columns = _positions(excluded, queries["query"], items["item"])
-
+    banned_rows, banned_columns = _positions(excluded, queries["query"], items["item"])
     query_vectors, item_vectors = to_matrix(queries["features"]), to_matrix(items["features"])
-    left = unit_rows(metric.query_form(query_vectors)).astype(np.float32)
-    right, groups = _screening_matrix(metric.item_form(item_vectors), k)
-    margin = (left.shape[1] + 4) * 2.0**-22
-    if metric.decimals is not None:
-        margin += 2 * 10.0**-metric.decimals
+    screen = Screen(metric.item_form(item_vectors), metric.tolerance)
 
     found = []
-    for chunk in chunks(len(left), right.shape[1]):
-        screen = left[chunk] @ right
-        # All items tie for an all-zero query, so the first ids win.
-        screen[~left[chunk].any(axis=1)] = -np.arange(right.shape[1])
-        screen[:, len(items) :] = -np.inf
-        masked = slice(*np.searchsorted(masked_rows, [chunk.start, chunk.stop]))
-        screen[masked_rows[masked] - chunk.start, masked_columns[masked]] = -np.inf
-
-        rows, columns = _survivors(screen.reshape(len(screen), -1, groups), k, margin)
-        rows += chunk.start
-        scores = metric.exact(query_vectors[rows], item_vectors[columns])
-        keys = scores if metric.decimals is None else scores.round(metric.decimals)
-        order = np.lexsort((columns, -keys, rows))
-        places = run_positions(rows[order]) + 1
-        kept = order[places <= k]
-        found.append((rows[kept], places[places <= k], columns[kept], scores[kept], keys[kept]))
-
-    rows, places, columns, scores, keys = map(np.concatenate, zip(*found))
+    for first in range(0, len(queries), SCREENED_QUERIES):
+        some = query_vectors[first : first + SCREENED_QUERIES]
+        theirs = slice(*banned_rows.searchsorted([first, first + len(some)]))
+        banned = banned_rows[theirs] - first, banned_columns[theirs]
+        rank = partial(_rank, some, item_vectors, k, metric)
+        rows, columns = screen.contenders(
+            metric.query_form(some), k, banned, lambda *pairs, rank=rank: rank(*pairs)[0]
+        )
+        best, scores = rank(rows, columns)
+        found.append((rows[best] + first, columns[best], scores))
+
+    rows, columns, scores = map(np.concatenate, zip(*found))
     return {
         "query": queries["query"].take(rows),
-        "place": places,
+        "place": run_positions(rows) + 1,
         "item": items["item"].take(columns),
         "score": scores,
-        "sort_key": keys,
+        "sort_key": metric.sort_key(scores),
     }
 
 
+def _rank(
+    queries: np.ndarray,
+    items: np.ndarray,
+    k: int,
+    metric: Metric,
+    rows: np.ndarray,
+    columns: np.ndarray,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Which pairs are among the best ``k`` of their row, in order, and their exact scores."""
+    scores = np.empty(len(rows))
+    for start in range(0, len(rows), SCORED_PAIRS):
+        part = slice(start, start + SCORED_PAIRS)
+        scores[part] = metric.exact(queries.take(rows[part], 0), items.take(columns[part], 0))
+    _, levels = np.unique(-metric.sort_key(scores), return_inverse=True)
+    order = np.argsort((rows * len(scores) + levels) * len(items) + columns)
+    best = order[run_positions(rows[order]) < k]
+    return best, scores[best]
+
+
 def _without_spare_copies(items: pa.Table, useful: int) -> pa.Table:
     """Equal vectors tie for every query, so only the first ``useful`` of them can be listed."""
-    vectors = to_matrix(items["features"])
-    order = np.argsort(vectors @ np.cos(np.arange(vectors.shape[1])), kind="stable")
-    differs = (np.diff(vectors[order], axis=0) != 0).any(axis=1)
+    bits = to_matrix(items["features"]).view(np.uint64)
+    # The hash is in integers, since a floating-point product may round equal rows differently.
+    hashes = bits @ np.random.default_rng(0).integers(2**64, size=bits.shape[1], dtype=np.uint64)
+    order = np.argsort(hashes, kind="stable")
+    differs = np.diff(bits.take(order, 0), axis=0).any(axis=1)
     copy_no = run_positions(np.cumsum(np.r_[True, differs]))
     return items.take(np.sort(order[copy_no < useful]))
 
@@ -174,25 +197,3 @@ def _positions(
     rows, columns = pc.index_in(pairs["query"], query_ids), pc.index_in(pairs["item"], item_ids)
     cells = pa.table({"row": rows, "column": columns}).drop_null().sort_by("row")
     return cells["row"].to_numpy(), cells["column"].to_numpy()
-
-
-def _screening_matrix(vectors: np.ndarray, k: int) -> tuple[np.ndarray, int]:
-    """The vectors as columns of length at most 1, padded to a multiple of the group count."""
-    count, size = vectors.shape
-    groups = max(k, math.isqrt(count * k))
-    matrix = np.zeros((size, count + -count % groups), np.float32)
-    matrix[:, :count] = vectors.T / (np.linalg.norm(vectors, axis=1).max() or 1)
-    return matrix, groups
-
-
-def _survivors(screen: np.ndarray, k: int, margin: float) -> tuple[np.ndarray, np.ndarray]:
-    """The cells that may be among their row's best ``k``, given scores as (row, layer, group).
-
-    The k-th highest group maximum cannot exceed the k-th highest score, and is far cheaper to find.
-    """
-    peaks = screen.max(axis=1)
-    floor = np.partition(peaks, -k, axis=1)[:, -k, None] - np.float32(margin)
-    floor = np.maximum(floor, np.finfo(np.float32).min)
-    rows, groups = np.nonzero(peaks >= floor)
-    hits, layers = np.nonzero(screen[rows, :, groups] >= floor[rows])
-    return rows[hits], layers * screen.shape[2] + groups[hits]

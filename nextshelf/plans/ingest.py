@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from nextshelf.functions.rules import has_pair
 from nextshelf.operators.changes import apply_events
+from nextshelf.operators.factor_model import StoredVectors
 from nextshelf.session import concurrently
-from nextshelf.sources.archive import restore_csv_files, restore_json_files
+from nextshelf.sources.archive import restore_csv_export, restore_json_files
 from nextshelf.sources.interaction_csv import FIELDS, check_lines, read_interaction_csv
 from nextshelf.sources.json_exports import (
     is_usable,
@@ -18,7 +19,7 @@ from nextshelf.sources.json_exports import (
     write_factor_files,
 )
 from nextshelf.sources.storage import materialize, output_folder
-from nextshelf.sources.tables import INTERACTIONS, read_table, table_path
+from nextshelf.sources.tables import INTERACTIONS, VECTOR_SIZE, read_table, table_path
 from nextshelf.sources.versioned import VersionedTable
 
 
@@ -30,7 +31,7 @@ def import_interactions(spark: SparkSession, path: str, out: str | None = None)
 
 def load_interaction_csv(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Load the archived CSV export into a typed interaction table."""
-    files = restore_csv_files(spark, table_path(data_dir, "interaction_lines"))
+    files = restore_csv_export(spark, table_path(data_dir, "interaction_lines"))
     return import_interactions(spark, files, out)
 
 
@@ -55,9 +56,14 @@ def quarantine_interaction_lines(
     return stored["quarantine"]
 
 
-def import_factors(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
-    """Load JSON files of book vectors into ``entries``, and what is unusable into ``quarantine``."""
-    parsed = materialize(parse_factor_files(read_json_files(spark, path)))
+def import_factors(
+    spark: SparkSession, path: str, out: str | None = None, size: int = VECTOR_SIZE
+) -> DataFrame:
+    """Load JSON files of book vectors of ``size`` numbers into ``entries``.
+
+    Broken files and unusable entries go to ``quarantine``, each with its reason.
+    """
+    parsed = materialize(parse_factor_files(read_json_files(spark, path), size))
     stored = output_folder(spark, out, "factor-entries").write_all(
         entries=parsed.where(is_usable()).select("file_id", "entry_no", "book_id", "features"),
         quarantine=parsed.where(~is_usable()).drop("features"),
@@ -97,11 +103,12 @@ def export_book_factors(spark: SparkSession, data_dir: str, out: str | None = No
     A rerun on the same folder keeps the finished export.
     """
     folder = output_folder(spark, out, "book-export")
-    folder.pin([table_path(data_dir, "book_factors")])
+    books = StoredVectors.of(spark, data_dir, "book")
+    folder.pin([books.path])
     export = folder / "book_factors_json"
     if not export.exists():
-        write_factor_files(read_table(spark, data_dir, "book_factors"), export)
-    entries = parse_factor_files(read_json_files(spark, export.path))
+        write_factor_files(books.vectors, export)
+    entries = parse_factor_files(read_json_files(spark, export.path), books.size)
     features = F.col("features").cast("array<float>")
     return entries.select("book_id", features, "file_name", "entry_no")
 

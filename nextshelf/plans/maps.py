@@ -4,13 +4,19 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nextshelf.functions.draws import uniform
 from nextshelf.operators.centres import k_means
+from nextshelf.operators.factor_model import StoredVectors
 from nextshelf.operators.genres import genre_centres, predict_genres
-from nextshelf.operators.layout import anchored_layout, draw_with_replacement, tsne_layout
+from nextshelf.operators.layout import (
+    anchored_layout,
+    draw_with_replacement,
+    tsne_layout,
+    with_grid_square,
+)
 from nextshelf.operators.moments import with_principal_coordinates
 from nextshelf.operators.top_k import NEGATIVE_DISTANCE, top_k
 from nextshelf.plans.ingest import import_factors, load_factor_files, load_genre_files
@@ -18,19 +24,18 @@ from nextshelf.session import concurrently
 from nextshelf.sources.archive import restore_json_files
 from nextshelf.sources.reports import report_rows, write_report
 from nextshelf.sources.storage import materialize, output_folder
-from nextshelf.sources.tables import (
-    VECTOR_SIZE,
-    read_memberships,
-    read_table,
-    small_table,
-    table_path,
-)
+from nextshelf.sources.tables import VECTOR_SIZE, read_memberships, small_table, table_path
 
 MAP_LEARNING_RATE = 50
 
 
 def draw_book_map(
-    spark: SparkSession, path: str, draws: int = 1000, out: str | None = None, seed: int = 42
+    spark: SparkSession,
+    path: str,
+    draws: int = 1000,
+    out: str | None = None,
+    seed: int = 42,
+    size: int = VECTOR_SIZE,
 ) -> DataFrame:
     """Draw books with replacement from JSON files of vectors, and lay them out with t-SNE.
 
@@ -38,7 +43,7 @@ def draw_book_map(
     files and entries in ``quarantine``.
     """
     folder = output_folder(spark, out, "book-map")
-    entries = import_factors(spark, path, folder.path)
+    entries = import_factors(spark, path, folder.path, size)
     drawn = materialize(draw_with_replacement(entries, ["file_id", "entry_no"], draws, seed))
     points = tsne_layout(drawn, math.isqrt(draws), MAP_LEARNING_RATE, seed)
     return (folder / "points").write(points.drop("features"))
@@ -67,15 +72,38 @@ def book_map_by_genre(spark: SparkSession, data_dir: str, out: str | None = None
 
 def book_map_whole_catalogue(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Give every book of the stored model a place on a map where similar books lie close."""
-    books = read_table(spark, data_dir, "book_factors")
+    books = StoredVectors.of(spark, data_dir, "book").vectors
     return anchored_layout(books, MAP_LEARNING_RATE, seed).drop("features")
 
 
+def book_map_density(
+    spark: SparkSession, data_dir: str, squares: int = 64, seed: int = 42
+) -> DataFrame:
+    """Reduce the map of the whole catalogue to a grid that can be plotted at any catalogue size.
+
+    One row per occupied square of a ``squares`` by ``squares`` grid, with its books and the genre
+    that most of them have.
+    """
+    points = materialize(book_map_whole_catalogue(spark, data_dir, seed))
+    books = with_grid_square(points, squares)
+    square = ["square_x", "square_y"]
+    genres = books.join(read_memberships(spark, data_dir), "book_id").groupBy(*square, "genre")
+    commonest = Window.partitionBy(square).orderBy(F.desc("count"), "genre")
+    leaders = (
+        genres.count()
+        .withColumn("place", F.row_number().over(commonest))
+        .where("place = 1")
+        .selectExpr(*square, "genre AS top_genre", "count AS top_genre_books")
+    )
+    counts = books.groupBy(square).agg(F.count("*").alias("book_count"))
+    return counts.join(leaders, square, "left").fillna({"top_genre_books": 0})
+
+
 def cluster_books(
     spark: SparkSession, data_dir: str, out: str | None = None, clusters: int = 10, seed: int = 1
 ) -> DataFrame:
     """Group all books by their vectors with k-means; stores ``centres`` with the cluster sizes."""
-    centres, books = k_means(read_table(spark, data_dir, "book_factors"), clusters, seed)
+    centres, books = k_means(StoredVectors.of(spark, data_dir, "book").vectors, clusters, seed)
     summary = (
         {"cluster_id": cluster, "book_count": count, "centre": centres[cluster].tolist()}
         for cluster, count in books.groupBy("cluster_id").count().collect()
@@ -88,9 +116,9 @@ def cluster_books(
 
 def genre_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how tight each genre is in the model, and how far away the nearest other one lies."""
-    books = read_table(spark, data_dir, "book_factors")
-    members = read_memberships(spark, data_dir).join(books, "book_id")
-    genres = materialize(genre_centres(members, VECTOR_SIZE))
+    books = StoredVectors.of(spark, data_dir, "book")
+    members = read_memberships(spark, data_dir).join(books.vectors, "book_id")
+    genres = materialize(genre_centres(members, books.size))
     nearest = top_k(
         genres.select("genre", "features"),
         genres.selectExpr("genre AS nearest_genre", "features"),
@@ -115,12 +143,12 @@ def predict_book_genre(
     The report compares the accuracy on held-out books with always naming the commonest genre.
     """
     folder = output_folder(spark, out, "genre-prediction")
-    books = read_table(spark, data_dir, "book_factors")
-    labels = materialize(read_memberships(spark, data_dir).join(books, "book_id"))
+    books = StoredVectors.of(spark, data_dir, "book")
+    labels = materialize(read_memberships(spark, data_dir).join(books.vectors, "book_id"))
     is_drawn = uniform("book_id", "holdout", seed) < holdout_share
-    predicted = predict_genres(labels.where(~is_drawn), books, VECTOR_SIZE)
+    predicted = predict_genres(labels.where(~is_drawn), books.vectors, books.size)
     result = (folder / "predictions").write(
-        books.select("book_id")
+        books.vectors.select("book_id")
         .join(predicted.withColumnRenamed("genre", "predicted_genre"), "book_id", "left")
         .join(labels, "book_id", "left")
         .groupBy("book_id", "predicted_genre")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,13 +11,15 @@ from nextshelf.functions.rules import has_book
 from nextshelf.operators.encoding import (
     CODES,
     code_counts,
+    decode,
     encode,
     extend_codes,
     learn_codes,
     matrix_cells,
 )
+from nextshelf.session import concurrently
 from nextshelf.sources.reports import report_rows, write_report
-from nextshelf.sources.storage import output_folder
+from nextshelf.sources.storage import Location, output_folder
 from nextshelf.sources.tables import HELD_OUT, read_checked_splits, read_splits, split_paths
 from nextshelf.sources.versioned import VersionedTable
 
@@ -32,27 +36,50 @@ def id_code_tables(spark: SparkSession, data_dir: str, out: str | None = None) -
     return codes.replace(extend_codes(codes.read(), held_out))
 
 
-def build_rating_matrices(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def build_rating_matrices(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    raw_ratings: bool = False,
+    strict: bool = False,
+) -> DataFrame:
     """Encode the three sets as sparse matrices of one shape, with codes learned from training.
 
-    Stores ``codes``, ``matrices`` by split, and the shape in ``report.json``. Held-out rows of
-    unseen books are dropped; those with an unseen user or rating are kept in ``set_aside``.
+    Stores ``codes``, ``matrices`` by split, and the shape in ``report.json``. Cells hold rating
+    codes, or with ``raw_ratings`` the ratings themselves. Held-out rows of unseen books are
+    dropped. Those with an unseen user or rating go to ``set_aside``, and fail a ``strict`` run.
     """
     folder = output_folder(spark, out, "matrices")
+    folder.pin(split_paths(data_dir), raw_ratings=raw_ratings)
     ratings = read_checked_splits(spark, *split_paths(data_dir)).where(has_book())
-    codes = (folder / "codes").write(learn_codes(ratings.where("split = 'train'")))
-    counts = code_counts(codes)
-    shape = {"n_users": counts["user"], "n_books": counts["book"]}
-
+    codes = (folder / "codes").read_or_write(lambda: learn_codes(ratings.where("split = 'train'")))
     coded = encode(ratings, codes)
-    cells = (folder / "matrices").write(matrix_cells(coded), partition_by=["split"])
-    reason = F.when(F.col("user_idx").isNull(), "unseen_user").when(
-        F.col("rating_idx").isNull(), "unseen_rating"
-    )
-    set_aside = (folder / "set_aside").write(
-        coded.where("split != 'train' AND book_idx IS NOT NULL")
-        .select(*ratings.columns, reason.alias("reason"))
-        .dropna(subset="reason")
+
+    def set_aside() -> list[dict]:
+        reason = F.when(F.col("user_idx").isNull(), "unseen_user").otherwise("unseen_rating")
+        unseen = coded.where(
+            "split != 'train' AND book_idx IS NOT NULL AND (user_idx IS NULL OR rating_idx IS NULL)"
+        ).select(*ratings.columns, reason.alias("reason"))
+        stored = (folder / "set_aside").write(unseen, keep_finished=True)
+        return report_rows(stored.groupBy("split", "reason").count())
+
+    def matrices() -> DataFrame:
+        cells = matrix_cells(coded, "rating" if raw_ratings else "rating_idx")
+        return (folder / "matrices").write(cells, partition_by=["split"], keep_finished=True)
+
+    if strict and (unseen_rows := set_aside()):
+        raise ValueError(f"held-out rows have values that training lacks: {unseen_rows}")
+    cells, unseen_rows, counts = concurrently(
+        spark, [matrices, set_aside, partial(code_counts, codes)]
     )
-    write_report(folder, report_rows(set_aside.groupBy("split", "reason").count()), shape=shape)
+    shape = {"n_users": counts["user"], "n_books": counts["book"]}
+    write_report(folder, unseen_rows, shape=shape)
     return cells.withColumns({name: F.lit(size).cast("bigint") for name, size in shape.items()})
+
+
+def decode_cells(spark: SparkSession, path: str, matrix_dir: str) -> DataFrame:
+    """Add the ids to a Parquet table with ``user_idx, book_idx``, such as another tool's scores.
+
+    ``matrix_dir`` is the output folder of ``build_rating_matrices``.
+    """
+    return decode(spark.read.parquet(str(path)), (Location(spark, matrix_dir) / "codes").read())

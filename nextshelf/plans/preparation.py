@@ -18,7 +18,7 @@ from nextshelf.operators.splitting import (
     with_shelf_position,
     with_split,
 )
-from nextshelf.sources.archive import restore_csv_files
+from nextshelf.sources.archive import restore_csv_export
 from nextshelf.sources.interaction_csv import read_interaction_csv
 from nextshelf.sources.storage import Location, materialize, output_folder
 from nextshelf.sources.tables import (
@@ -42,20 +42,22 @@ def make_splits(
     sample_size: float = 0.1,
     seed: int = 1,
     input_format: str = "csv",
+    threshold: int = ACTIVITY_THRESHOLD,
 ) -> DataFrame:
     """Split the interactions at ``path`` into stored training, validation and test sets.
 
-    Keeps the read, reviewed and rated rows of active users, samples ``sample_size`` of these
-    users, and puts each in a group. ``out`` gets three Parquet folders and is then a data folder
-    for the model jobs. Finished output is never overwritten. A stopped run can be started again:
-    draws depend only on the user and the seed, so it adds exactly the folders that are missing.
+    Keeps the read, reviewed and rated rows of users who have more than ``threshold`` of them,
+    samples ``sample_size`` of these users, and puts each in a group. ``out`` gets three Parquet
+    folders and is then a data folder for the model jobs. Finished output is never overwritten. A
+    stopped run can be started again: draws depend only on the user and the seed, so it adds
+    exactly the folders that are missing.
 
     ``input_format`` is ``csv``, ``parquet``, or ``archive`` for CSV files kept as a table of lines.
     """
     readers: dict[str, Callable[[], DataFrame]] = {
         "csv": lambda: read_interaction_csv(spark, path),
         "parquet": lambda: read_checked(spark, path, INTERACTIONS),
-        "archive": lambda: read_interaction_csv(spark, restore_csv_files(spark, path)),
+        "archive": lambda: read_interaction_csv(spark, restore_csv_export(spark, path)),
     }
     if input_format not in readers:
         raise ValueError(f"input_format must be one of {list(readers)}, got {input_format!r}")
@@ -65,13 +67,13 @@ def make_splits(
     missing = {split: target for split, target in targets if not target.exists()}
     if not missing:
         raise FileExistsError(f"refusing to overwrite the finished splits in {folder}")
-    folder.pin([path], sample_size=sample_size, seed=seed)
+    folder.pin([path], sample_size=sample_size, seed=seed, threshold=threshold)
 
     # Sampling comes first: it does not depend on activity, and it shrinks the shuffle.
     ratings = qualifying_ratings(readers[input_format]()).where(is_sampled)
     if input_format != "parquet":
         ratings = materialize(ratings)
-    rows = with_split(ratings, seed).where(F.col("split").isin(*missing))
+    rows = with_split(ratings, seed, threshold).where(F.col("split").isin(*missing))
     with folder.draft() as draft:
         rows.write.parquet(draft.path, partitionBy="split")
         for split, target in missing.items():

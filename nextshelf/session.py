@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
+from threading import RLock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,6 +16,22 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 MAX_CONCURRENT_JOBS = 6
+LOCAL_CONF = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # On one machine, the time goes into many short queries. These settings let them share their
+    # generated code, and stop PySpark from recording a call site for every column expression.
+    "spark.sql.codegen.cache.maxEntries": 2_000,
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:MetaspaceSize=512m"
+    ),
+}
+
+_conf_lock = RLock()
 
 
 def local_session(cpus: int = 8, memory: str = "8g") -> SparkSession:
@@ -24,9 +41,7 @@ def local_session(cpus: int = 8, memory: str = "8g") -> SparkSession:
         .appName("nextshelf")
         .config("spark.driver.memory", memory)
         .config("spark.sql.shuffle.partitions", cpus)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
+        .config(map=LOCAL_CONF)
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")
@@ -40,18 +55,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def session_conf(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
-    """Apply session settings inside a ``with`` block and put the earlier ones back afterwards."""
-    earlier = {key: spark.conf.get(key, None) for key in values}
-    try:
-        for key, value in values.items():
-            spark.conf.set(key, str(value))
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+    """Apply session settings inside a short ``with`` block and put the earlier ones back.
+
+    Threads take turns, so that none mistakes the settings of another for the earlier ones.
+    """
+    with _conf_lock:
+        earlier = {key: spark.conf.get(key, None) for key in values}
+        try:
+            for key, value in values.items():
+                spark.conf.set(key, str(value))
+            yield
+        finally:
+            for key, value in earlier.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

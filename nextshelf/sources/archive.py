@@ -5,7 +5,7 @@ The jobs read files. Restoring an archive lets them run again on past deliveries
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextshelf.limits import Limits
@@ -15,30 +15,45 @@ from nextshelf.sources.storage import Location, scratch_folder
 from nextshelf.sources.tables import ARCHIVED_FILES, ARCHIVED_LINES
 
 
-def restore_csv_files(spark: SparkSession, path: str, folder: Location | None = None) -> str:
-    """Restore a table of ``file_id, line_no, line_text`` to CSV files, by default as scratch.
+def restore_csv_export(spark: SparkSession, path: str) -> str:
+    """Restore a table of ``file_id, line_no, line_text`` to a scratch folder of CSV files.
+
+    Each task writes the lines that it reads under the standard header, so nothing is shuffled.
+    """
+    # The lower 33 bits of this id number the rows of a task.
+    is_first = F.monotonically_increasing_id() % 2**33 == 0
+    header = F.when(is_first, HEADER + "\n").otherwise("")
+    folder = scratch_folder(spark) / "csv"
+    lines = _data_lines(spark, path).select(F.concat(header, "line_text"))
+    lines.write.option("maxRecordsPerFile", 0).text(folder.path)
+    return folder.path
+
+
+def restore_csv_files(spark: SparkSession, path: str, folder: Location) -> None:
+    """Restore the same table file by file, to replay how the files arrived.
 
     A long file comes back in several parts, each under the standard header, so that no task
     writes it all.
     """
     part = F.expr(f"line_no div {Limits.of(spark).task_rows}")
-    lines = spark.read.schema(ARCHIVED_LINES).parquet(path).withColumn("part", part)
+    lines = _data_lines(spark, path).withColumn("part", part)
     headers = lines.select("file_id", "part").distinct().withColumn("line_text", F.lit(HEADER))
-    # Unquoted, a field of nothing but tabs would be taken for a blank line.
-    invisible = F.col("line_text").rlike(r"\A *[\x00-\x1f][\x00-\x20]*\z")
-    text = F.when(invisible, F.format_string('"%s"', "line_text")).otherwise(F.col("line_text"))
     ordered = (
-        lines.where("line_no != 1")
-        .withColumn("line_text", text)
-        .unionByName(headers, allowMissingColumns=True)
+        lines.unionByName(headers, allowMissingColumns=True)
         .repartition("file_id", "part")
         .sortWithinPartitions("file_id", "part", F.asc_nulls_first("line_no"))
         .drop("line_no")
     )
-    folder = folder or scratch_folder(spark) / "csv"
     with folder.publishing() as draft:
-        ordered.write.partitionBy("file_id", "part").text(draft.path)
-    return folder.path
+        ordered.write.option("maxRecordsPerFile", 0).partitionBy("file_id", "part").text(draft.path)
+
+
+def _data_lines(spark: SparkSession, path: str) -> DataFrame:
+    lines = spark.read.schema(ARCHIVED_LINES).parquet(path).where("line_no != 1")
+    # Unquoted, a field of nothing but tabs would be taken for a blank line.
+    invisible = F.col("line_text").rlike(r"\A *[\x00-\x1f][\x00-\x20]*\z")
+    text = F.when(invisible, F.format_string('"%s"', "line_text")).otherwise(F.col("line_text"))
+    return lines.withColumn("line_text", text)
 
 
 def restore_json_files(spark: SparkSession, path: str) -> str:

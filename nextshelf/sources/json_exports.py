@@ -110,7 +110,7 @@ def write_factor_files(books: DataFrame, folder: Location) -> None:
     """Publish ``book_id, features`` as JSON files that each parse on their own."""
     # Widening first prints every single-precision number exactly.
     entry = F.expr("concat('[', book_id, ',', to_json(cast(features AS array<double>)), ']')")
-    body = F.concat(F.lit("["), F.array_join(F.sort_array(F.collect_list("entry")), ","), F.lit("]"))
+    body = F.expr("concat('[', array_join(sort_array(collect_list(entry)), ','), ']')")
     count = books.count()
     files = pieces(count, ENTRIES_PER_FILE)
     spark = books.sparkSession

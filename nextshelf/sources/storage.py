@@ -101,10 +101,16 @@ class Location:
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.path)
 
-    def write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Publish ``rows`` as Parquet and return them as read back."""
-        with self.publishing() as draft:
-            rows.write.parquet(draft.path, partitionBy=list(partition_by))
+    def write(
+        self, rows: DataFrame, partition_by: Sequence[str] = (), keep_finished: bool = False
+    ) -> DataFrame:
+        """Publish ``rows`` as Parquet and return them as read back.
+
+        A table that is already there is an error, or with ``keep_finished`` is taken instead.
+        """
+        if not (keep_finished and self.exists()):
+            with self.publishing() as draft:
+                rows.write.parquet(draft.path, partitionBy=list(partition_by))
         stored = self.spark.read.schema(rows.schema).parquet(self.path)
         return stored.select(rows.columns) if partition_by else stored
 
@@ -140,9 +146,13 @@ class Location:
         record = self / "settings.json"
         if not record.exists():
             record.write_json(settings)
-        elif (pinned := record.read_json()) != json.loads(json.dumps(settings)):
+        elif (pinned := self.pinned()) != json.loads(json.dumps(settings)):
             raise ValueError(f"{self} was started with {pinned}, not with {settings}")
 
+    def pinned(self) -> dict[str, Any]:
+        """What ``pin`` has recorded."""
+        return (self / "settings.json").read_json()
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""

@@ -1,4 +1,4 @@
-"""The results of the exact jobs as plain SQL, in DuckDB's dialect, over views named like the tables."""
+"""The results of the exact jobs as DuckDB statements over views named like the tables."""
 
 from importlib.resources import files
 

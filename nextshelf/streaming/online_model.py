@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from nextshelf.functions.rules import has_pair
 from nextshelf.functions.vectors import vector_mean
 from nextshelf.operators import metrics
-from nextshelf.operators.factor_model import FactorModel, by_entity
+from nextshelf.operators.factor_model import ENTITY, FactorModel, by_entity
 from nextshelf.operators.least_squares import Penalty, solve_vectors
 from nextshelf.operators.skew import HotKeys
 from nextshelf.session import concurrently
@@ -18,8 +18,6 @@ from nextshelf.sources.versioned import VersionedTable
 from nextshelf.streaming.feed import Feed, replay
 from nextshelf.streaming.monitoring import new_ratings
 
-ENTITY = ["side", "entity_id"]
-
 
 def stream_online_factor_updates(
     spark: SparkSession,
@@ -48,8 +46,11 @@ def stream_online_factor_updates(
         "side string, entity_id bigint, features array<float>, rating_count bigint, version int",
         ENTITY,
     )
-    errors = VersionedTable(folder / "errors", "version int, ratings bigint, rmse double", ["version"])
-    start = factors.replace(stored.factors().selectExpr("*", "0L AS rating_count", "0 AS version"), 0)
+    errors = VersionedTable(
+        folder / "errors", "version int, ratings bigint, rmse double", ["version"]
+    )
+    untouched = stored.factors().selectExpr("*", "0L AS rating_count", "0 AS version")
+    start = factors.replace(untouched, 0)
     means = (folder / "mean_vectors").read_or_write(
         lambda: start.groupBy("side").agg(vector_mean("features", stored.size).alias("mean"))
     )
@@ -75,8 +76,11 @@ def stream_online_factor_updates(
             books = _stepped(halfway, ratings, "book", stored.size, inertia)
             factors.upsert(users.unionByName(books), version)
 
-        error = FactorModel.from_factors(current, stored.size).predict(ratings).agg(
-            F.lit(version).alias("version"), F.count("*").alias("ratings"), metrics.rmse().alias("rmse")
+        scored = FactorModel.from_factors(current, stored.size).predict(ratings)
+        error = scored.agg(
+            F.lit(version).alias("version"),
+            F.count("*").alias("ratings"),
+            metrics.rmse().alias("rmse"),
         )
         concurrently(spark, [learn, lambda: errors.upsert(error, version)])
 

@@ -45,7 +45,9 @@ def stream_shelf_state(
     folder = output_folder(spark, out, "shelf-state")
     feed = feed or replay(data_dir, folder)
     shelves = VersionedTable(folder / "shelves", SHELF_STATE, PAIR)
-    quarantine = VersionedTable(folder / "quarantine", f"{SHELF_STATE}, is_removed int", ["event_id"])
+    quarantine = VersionedTable(
+        folder / "quarantine", f"{SHELF_STATE}, is_removed int", ["event_id"]
+    )
 
     def apply(changes: DataFrame, version: int) -> None:
         decided = changes.where(has_pair()).withColumn("is_deleted", is_removal())
@@ -70,7 +72,7 @@ def stream_active_users(
     feed: Feed | None = None,
     threshold: int = ACTIVITY_THRESHOLD,
 ) -> DataFrame:
-    """Track which users have ``stayed`` in, ``joined`` or ``left`` the active ones since the snapshot.
+    """Track who has ``stayed`` in, ``joined`` or ``left`` the active users since the snapshot.
 
     ``pairs`` holds the qualifying rows of each pair. A batch compares its pairs with that table
     and adds the differences to ``users``, so no shelf is ever counted again.
@@ -145,7 +147,7 @@ def stream_refresh_recommendations(
     feed: Feed | None = None,
     k: int = 10,
 ) -> DataFrame:
-    """Replace a user's list in ``lists`` whenever their shelf changes, leaving out shelved books."""
+    """Replace a user's list of unshelved books in ``lists`` whenever their shelf changes."""
     folder = output_folder(spark, out, "live-recommendations")
     folder.pin([], k=k)
     feed = feed or replay(data_dir, folder)
