@@ -3,8 +3,8 @@ from pathlib import Path
 
 import pytest
 
-from nextshelf.session import local_session, session_conf
-from tests.helpers import write_tables
+from nextshelf.session import local_session
+from tests.helpers import settings, write_tables
 from tests.odd_tables import odd_tables
 
 # So small that a few thousand rows take the paths meant for billions: salted joins, ranked ranges,
@@ -21,21 +21,23 @@ TIGHT_LIMITS = {
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = local_session(cpus=4, memory="6g")
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     yield session
     session.stop()
 
 
 @pytest.fixture
 def tight_limits(spark):
-    with session_conf(spark, TIGHT_LIMITS):
+    with settings(spark, TIGHT_LIMITS):
         yield
 
 
 @pytest.fixture(params=["roomy", "tight"])
 def any_limits(request, spark):
-    with session_conf(spark, TIGHT_LIMITS if request.param == "tight" else {}):
+    with settings(spark, TIGHT_LIMITS if request.param == "tight" else {}):
         yield
 
 

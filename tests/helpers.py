@@ -1,13 +1,17 @@
-"""Building input tables and comparing results, without Spark."""
+"""Building input tables, reading output and comparing results, without relying on Spark."""
 
 import json
 import math
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+
+from nextshelf.sources.storage import Location
 
 _ID, _INT, _TIME = pa.int64(), pa.int32(), pa.timestamp("us", "UTC")
 _VECTOR = pa.list_(pa.float32())
@@ -55,6 +59,16 @@ def sql(data_dir, statement):
         return pa.table(connection.sql(statement))
 
 
+def stored(path, *columns):
+    """The rows of a Parquet file or folder."""
+    return rows_of(pq.read_table(path, columns=list(columns) or None))
+
+
+def rated(data_dir, split):
+    """The ``user_id, book_id, rating`` rows of a stored set that name a book."""
+    return rows_of(sql(data_dir, f"FROM {split}_ratings WHERE book_id IS NOT NULL"))
+
+
 def rows_of(table):
     """The rows of a DataFrame or an Arrow table as tuples, in a fixed order."""
     table = table if isinstance(table, pa.Table) else table.toArrow()
@@ -73,6 +87,47 @@ def assert_same_rows(actual, expected):
         assert _is_close(found, wanted), f"{found} != {wanted}"
 
 
+def by(column, result):
+    """The rows of a small DataFrame by their value in ``column``."""
+    return {row[column]: row for row in result.collect()}
+
+
+def files_in(folder):
+    """Names and modification times, to tell whether something was written again."""
+    return {file: file.stat().st_mtime_ns for file in Path(folder).rglob("*") if file.is_file()}
+
+
+@contextmanager
+def settings(spark, values):
+    earlier = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+@contextmanager
+def stopped_at(ending):
+    """Expect the block to fail just before it would publish the path with this ending."""
+    adopt = Location.adopt
+
+    def failing(location, draft):
+        if location.path.endswith(ending):
+            raise InterruptedError("stopped by the test")
+        adopt(location, draft)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Location, "adopt", failing)
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
 def report_in(folder):
     return json.loads((Path(folder) / "report.json").read_text())
 

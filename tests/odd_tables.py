@@ -10,6 +10,7 @@ BULK_USER, BESTSELLER = 2**40, 7
 USERS = [BULK_USER, -(2**63), 2**63 - 1, -5, *range(36)]
 BOOKS = [-(2**63), 2**63 - 1, 2**53 + 1, 2**53 + 2, -3, *range(110)]
 GENRES = ["poetry", "Poetry", "poetry ", "crime, mystery", "café", "café", "旅", "", None]
+FIRST_DAY = datetime(2024, 3, 7, tzinfo=timezone.utc)
 
 ODD_LINES = [
     "",
@@ -71,7 +72,7 @@ def odd_tables():
         return [",".join("" if v is None else str(v) for v in shelf_row()) for _ in range(count)]
 
     def event(event_id):
-        happened = datetime(2024, 3, 7, tzinfo=timezone.utc) + timedelta(hours=6 * rng.randrange(24))
+        happened = FIRST_DAY + timedelta(hours=6 * rng.randrange(24))
         received = happened + timedelta(hours=rng.choice([0, 0, 0, 24, 25, 200]))
         known_time = None if rng.random() < 0.05 else happened
         return event_id, known_time, received, *shelf_row(), rng.choice([0] * 6 + [1, 2, None])
