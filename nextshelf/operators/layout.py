@@ -14,7 +14,7 @@ from nextshelf.functions.draws import uniform
 from nextshelf.functions.tsne import neighbour_weights, squared_distances, tsne
 from nextshelf.operators.centres import rough_centres, sample_vectors
 from nextshelf.operators.ranks import with_rank
-from nextshelf.operators.tiles import chunks
+from nextshelf.operators.tiles import chunks, on_all_cores
 
 # Exact t-SNE is quadratic, so one task runs it on at most this many points.
 MAX_EXACT_POINTS = 2_000
@@ -70,7 +70,7 @@ def anchored_layout(points: DataFrame, learning_rate: float, seed: int) -> DataF
             for part in (batch[chunk] for chunk in chunks(len(batch), len(anchors))):
                 yield _with_xy(part, _place(to_matrix(part["features"]), anchors, positions))
 
-    return points.mapInArrow(place, _schema_with_xy(points))
+    return on_all_cores(points).mapInArrow(place, _schema_with_xy(points))
 
 
 def with_grid_square(points: DataFrame, squares: int) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from nextshelf.operators.factor_model import SIDES, by_side
 from nextshelf.operators.skew import HotKeys, lookup
 from nextshelf.sources.storage import materialize
 
-ITERATIONS_PER_SAVE = 5
+ITERATIONS_PER_SAVE = 3
 
 
 def fit_offsets(
@@ -26,13 +28,15 @@ def fit_offsets(
     unexplained = F.sum(F.col("rating") - F.lit(mean or 0.0) - F.col("offset"))
     offset = (unexplained / (F.count("*") + damping)).alias("offset")
 
-    rows = ratings.withColumn("offset", F.lit(0.0))
-    for iteration in range(1, iterations + 1):
-        books = rows.groupBy("book_id").agg(offset)
+    books = materialize(ratings.withColumn("offset", F.lit(0.0)).groupBy("book_id").agg(offset))
+    users = materialize(lookup(ratings, books, hot["book"]).groupBy("user_id").agg(offset))
+    with_users = partial(lookup, ratings, key=hot["user"], sized_like=users)
+    with_books = partial(lookup, ratings, key=hot["book"], sized_like=books)
+    for iteration in range(2, iterations + 1):
+        books = with_users(users).groupBy("book_id").agg(offset)
         if iteration % ITERATIONS_PER_SAVE == 0 or iteration == iterations:
             books = materialize(books)
-        users = lookup(ratings, books, hot["book"]).groupBy("user_id").agg(offset)
-        rows = lookup(ratings, users, hot["user"])
+        users = with_books(books).groupBy("user_id").agg(offset)
     return mean, by_side(users, books)
 
 

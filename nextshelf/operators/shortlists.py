@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from nextshelf.functions.arrays import run_positions, to_matrix, unit_rows
 from nextshelf.limits import Limits, pieces
 from nextshelf.operators.centres import nearest_centre, rough_centres, sample_vectors
-from nextshelf.operators.tiles import chunks
+from nextshelf.operators.tiles import chunks, on_all_cores
 from nextshelf.operators.top_k import DOT, Metric, Transform, top_k, top_k_of_tiles
 from nextshelf.session import concurrently
 
@@ -151,5 +151,5 @@ def _routed(vectors: DataFrame, form: Transform, route: Callable, fan_out: int)
                 copies = part.drop_columns("hash").take(rows)
                 yield copies.append_column("tile", pa.array(tiles, pa.int32()))
 
-    hashed = vectors.withColumn("hash", F.xxhash64(vectors.columns[0]))
+    hashed = on_all_cores(vectors).withColumn("hash", F.xxhash64(vectors.columns[0]))
     return hashed.mapInArrow(add_tiles, f"{vectors.schema.toDDL()}, tile int")

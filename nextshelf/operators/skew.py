@@ -89,16 +89,19 @@ def lookup(
     key: str | HotKeys,
     how: str = "inner",
     more_keys: Sequence[str] = (),
+    sized_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join skewed ``rows`` to a ``table`` that has few rows per id.
 
     A small table is broadcast. Otherwise the rows of each hot id are salted, and only that id's
     entry in the table is repeated. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     Pass ``HotKeys`` instead of a column name to reuse them or to find them on a cheaper plan.
+    Spark overestimates aggregates, so a stored table of the same size can stand in as
+    ``sized_like``.
     """
     hot = key if isinstance(key, HotKeys) else HotKeys(rows, key)
     keys = [hot.key, *more_keys]
-    if fits_broadcast(table):
+    if fits_broadcast(table if sized_like is None else sized_like):
         return rows.join(F.broadcast(table), keys, how)
     if not hot.counts:
         return rows.join(table, keys, how)

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from nextshelf.functions.draws import bucket
 from nextshelf.limits import Limits, pieces
+from nextshelf.operators.skew import fits_broadcast
 
 # Below this many queries, shipping a shard costs more than scoring it.
 MIN_BLOCK_VECTORS = 64
@@ -97,11 +98,24 @@ def score_tiles(
     return left.cogroup(right).applyInArrow(run, schema)
 
 
+def with_pairs(vectors: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Query ``vectors`` and the ``pairs`` that their tiles need to know about, as one table."""
+    # Converting a run of null lists to Arrow takes quadratic time; empty lists cost nothing.
+    no_vector = F.array().cast(vectors.schema["features"].dataType)
+    return vectors.unionByName(pairs.withColumn("features", no_vector), allowMissingColumns=True)
+
+
 def by_tile(rows: DataFrame, tasks: int) -> GroupedData:
     """Group by ``tile``. Tiles are heavy in work, so they are dealt out evenly, not by hash."""
     return rows.repartitionById(min(tasks, MAX_TASKS), "tile").groupBy("tile")
 
 
+def on_all_cores(vectors: DataFrame) -> DataFrame:
+    """Spread a table that is too small to fill the cluster, but is about to cost much per row."""
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    return vectors.repartition(cores, vectors.columns[0]) if fits_broadcast(vectors) else vectors
+
+
 def chunks(queries: int, items: int) -> Iterator[slice]:
     """Ranges of query rows whose scores against ``items`` fit in memory together."""
     step = max(1, CHUNK_SCORES // items)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from nextshelf.functions.arrays import run_positions, to_matrix, unit_rows
 from nextshelf.functions.screening import Screen
-from nextshelf.operators.tiles import Grid, score_tiles
+from nextshelf.operators.tiles import Grid, score_tiles, with_pairs
 from nextshelf.session import concurrently
 
 Transform = Callable[[np.ndarray], np.ndarray]
@@ -112,7 +112,7 @@ def top_k_of_tiles(
     )
     if exclude is not None:
         pairs = exclude.select("tile", F.col(query).alias("query"), F.col(item).alias("item"))
-        query_side = query_side.unionByName(pairs, allowMissingColumns=True)
+        query_side = with_pairs(query_side, pairs)
     best = score_tiles(
         query_side,
         items.select("tile", F.col(item).alias("item"), "features"),
