@@ -112,6 +112,39 @@ def ridge_vectors(rows, fixed, reg):
     return vectors
 
 
+def sequential_warp(train, positives, size=20, rate=0.01, epochs=15):
+    """WARP by the book: one positive at a time, with an Adagrad step size for every number."""
+    rng = np.random.default_rng(0)
+    vectors = {
+        (side, key): np.r_[(rng.random(size) - 0.5) / size, side == "user"]
+        for side, key in row_counts(train)
+    }
+    squares = defaultdict(lambda: np.ones(size + 1))
+    users, books = (
+        {key: vector for (side, key), vector in vectors.items() if side == wanted}
+        for wanted in ("user", "book")
+    )
+    catalogue, liked = list(books), shelves(positives)
+
+    def step(entity, gradient):
+        vectors[entity] += rate * gradient / np.sqrt(squares[entity])
+        squares[entity] += gradient**2
+
+    for _ in range(epochs):
+        for user, book, _ in rng.permutation(positives).tolist():
+            floor = users[user] @ books[book] - 1
+            for trial, drawn in enumerate(rng.integers(len(catalogue), size=10), 1):
+                other = catalogue[drawn]
+                if other not in liked[user] and users[user] @ books[other] > floor:
+                    weight = np.log(max(1, (len(catalogue) - 1) // trial))
+                    contrast = np.append((books[book] - books[other])[:size], 0)
+                    step(("book", book), weight * users[user])
+                    step(("book", other), -weight * users[user])
+                    step(("user", user), weight * contrast)
+                    break
+    return Model(users, books)
+
+
 def shared_neighbours(vectors, places, k=10):
     """How many of a point's ``k`` nearest by vector are among its ``k`` nearest on the map."""
 
