@@ -23,18 +23,15 @@ class Screen:
     def __init__(self, items: np.ndarray, tolerance: float = 0.0) -> None:
         count, size = items.shape
         self.centre = items.mean(axis=0)
-        lengths = np.linalg.norm(items - self.centre, axis=1)
+        centred = items - self.centre
+        lengths = np.linalg.norm(centred, axis=1)
         self.scale = lengths.max() or 1.0
+        self.lengths = (lengths / self.scale).astype(np.float32)
         longest = np.linalg.norm(self.centre) + self.scale
         exact_slack = size * 2.0**-50 * longest + 2 * tolerance * (1 + longest)
         self.margin = (size + 4) * 2.0**-22 + exact_slack / self.scale
-        # Long vectors come first: they score highest, and a length bounds all the later scores.
-        self.order = np.argsort(-lengths)
-        self.positions = np.argsort(self.order)
-        self.lengths = lengths[self.order] / self.scale
         # All items tie for an all-zero query. A last component makes it prefer the first ones.
-        self.vectors = np.c_[(items - self.centre) / self.scale, -np.arange(count) / count]
-        self.vectors = self.vectors.astype(np.float32)[self.order]
+        self.vectors = np.c_[centred / self.scale, -np.arange(count) / count].astype(np.float32)
 
     def contenders(
         self,
@@ -45,42 +42,55 @@ class Screen:
     ) -> tuple[np.ndarray, np.ndarray]:
         """Query and item numbers of few pairs that include each query's best ``k`` not ``banned``.
 
+        The most promising items come first, and the search ends when no other can reach a list.
         When ties pile up, ``best_of`` is asked which of some pairs to keep, so memory is bounded.
         """
-        count = len(queries)
-        left = np.c_[unit_rows(queries), ~queries.any(axis=1)].astype(np.float32).T.copy()
-        banned_cells = np.sort(self.positions[banned[1]] * count + banned[0])
+        count, directions = len(queries), unit_rows(queries)
+        left = np.c_[directions, ~queries.any(axis=1)].astype(np.float32).T.copy()
+        ceilings = self._ceilings(directions)
+        order = np.argsort(-ceilings)
+        positions = np.empty_like(order)
+        positions[order] = np.arange(len(order))
+        # A cell is a pair as one number: the item's position in that order, then the query.
+        banned_cells = np.sort(positions[banned[1]] * count + banned[0])
         floors = np.full(count, -np.inf, np.float32)
         found, held, start, finished = [], 0, 0, False
         while not finished:
             stop = start + min(max(start, 2 * k), STRIPE_SCORES // count)
-            stripe = self.vectors[start:stop] @ left
+            stripe = self.vectors.take(order[start:stop], 0) @ left
             first, last = banned_cells.searchsorted([start * count, stop * count])
             stripe.put(banned_cells[first:last] - start * count, np.nan)
             hits = np.flatnonzero(stripe >= floors)
             found.append((hits + start * count, stripe.take(hits)))
             held, start = held + len(hits), stop
-            finished = start >= len(self.lengths) or self.lengths[start] < floors.min()
+            finished = start >= len(order) or ceilings[order[start]] < floors.min()
             if finished or held >= 2 * k * count:
                 cells, scores = map(np.concatenate, zip(*found))
                 rows = cells % count
                 floors[:] = _kth_highest(rows, scores, k, count) - self.margin
                 kept = np.flatnonzero(scores >= floors[rows])
                 if len(kept) >= 2 * k * count:
-                    kept = kept[best_of(rows[kept], self.order[cells[kept] // count])]
+                    kept = kept[best_of(rows[kept], order[cells[kept] // count])]
                 found, held = [(cells[kept], scores[kept])], len(kept)
-        return rows[kept], self.order[cells[kept] // count]
+        return rows[kept], order[cells[kept] // count]
+
+    def _ceilings(self, directions: np.ndarray) -> np.ndarray:
+        """Per item, a score that none of the directions exceeds, by Cauchy and Schwarz."""
+        middle = directions.mean(axis=0)
+        radius = np.float32(np.linalg.norm(directions - middle, axis=1).max())
+        typical = self.vectors @ np.r_[middle, 0].astype(np.float32)
+        return np.minimum(typical + radius * self.lengths, self.lengths)
 
     def binned(self, queries: np.ndarray, bins: int) -> Iterator[np.ndarray]:
-        """Per query, the rough score of each item in ``order`` as a bin from 0 to ``bins + 2``."""
+        """Per query, the rough score of each item as a bin from 0 to ``bins + 2``."""
         right = self.vectors.T.copy()
         right[-1] = 1
         left = np.c_[unit_rows(queries) * (bins / 2), np.full(len(queries), bins / 2 + 1)]
         width = STRIPE_SCORES // BINNED_QUERIES
         for first in range(0, len(queries), BINNED_QUERIES):
             some = left[first : first + BINNED_QUERIES].astype(np.float32)
-            scores = np.empty((len(some), len(self.order)), np.min_scalar_type(bins + 2))
-            for start in range(0, len(self.order), width):
+            scores = np.empty((len(some), len(self.vectors)), np.min_scalar_type(bins + 2))
+            for start in range(0, len(self.vectors), width):
                 scores[:, start : start + width] = some @ right[:, start : start + width]
             yield from (row.astype(np.intp) for row in scores)
 
@@ -94,6 +104,16 @@ class Screen:
         return np.clip((rough + 1) * (bins / 2) + 1, 0, bins + 2).astype(np.intp)
 
 
+def by_direction(directions: np.ndarray, size: int) -> np.ndarray:
+    """An order of unit vectors in which each run of ``size`` points much the same way."""
+    if len(directions) <= size:
+        return np.arange(len(directions))
+    centred = directions - directions.mean(axis=0)
+    order = np.argsort(centred @ np.linalg.eigh(centred.T @ centred).eigenvectors[:, -1])
+    halves = np.split(order, [size * max(1, len(order) // (2 * size))])
+    return np.concatenate([half[by_direction(directions[half], size)] for half in halves])
+
+
 def _kth_highest(rows: np.ndarray, scores: np.ndarray, k: int, count: int) -> np.ndarray:
     """Per row, the k-th highest of its rough scores, or minus infinity if it has fewer."""
     # Scores span less than 4, so one sort orders them by row and within each row.

@@ -15,6 +15,7 @@ from nextshelf.functions.tsne import neighbour_weights, squared_distances, tsne
 from nextshelf.operators.centres import rough_centres, sample_vectors
 from nextshelf.operators.ranks import with_rank
 from nextshelf.operators.tiles import chunks, on_all_cores
+from nextshelf.sources.storage import materialize
 
 # Exact t-SNE is quadratic, so one task runs it on at most this many points.
 MAX_EXACT_POINTS = 2_000
@@ -33,7 +34,8 @@ def draw_with_replacement(rows: DataFrame, keys: list[str], draws: int, seed: in
     position = F.floor(uniform("id", "draw", seed) * rows.count()).alias("rows_before")
     wanted = rows.sparkSession.range(1, draws + 1).select(F.expr("int(id) AS draw_no"), position)
     numbered = with_rank(rows.select(F.struct(*keys).alias("key")), "key")
-    drawn = numbered.join(wanted, "rows_before").select("draw_no", "key.*")
+    # Stored, the drawn keys are seen to be few, so the rest of the rows are never shuffled.
+    drawn = materialize(numbered.join(wanted, "rows_before").select("draw_no", "key.*"))
     return drawn.join(rows, keys).select("draw_no", *rows.columns)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextshelf.functions.arrays import run_positions, to_matrix, unit_rows
-from nextshelf.functions.screening import Screen
+from nextshelf.functions.screening import Screen, by_direction
 from nextshelf.operators.tiles import Grid, score_tiles, with_pairs
 from nextshelf.session import concurrently
 
@@ -134,6 +134,8 @@ def _best_in_tile(query_side: pa.Table, items: pa.Table, k: int, metric: Metric)
         return None
     most_excluded = pc.max(pc.value_counts(excluded["query"]).field("counts")).as_py() or 0
     items = _without_spare_copies(items.sort_by("item"), k + most_excluded)
+    directions = unit_rows(metric.query_form(to_matrix(queries["features"])))
+    queries = queries.take(by_direction(directions, SCREENED_QUERIES))
     banned_rows, banned_columns = _positions(excluded, queries["query"], items["item"])
     query_vectors, item_vectors = to_matrix(queries["features"]), to_matrix(items["features"])
     screen = Screen(metric.item_form(item_vectors), metric.tolerance)

@@ -18,6 +18,7 @@ from nextshelf.operators.layout import (
     with_grid_square,
 )
 from nextshelf.operators.moments import with_principal_coordinates
+from nextshelf.operators.skew import HotKeys, lookup
 from nextshelf.operators.top_k import NEGATIVE_DISTANCE, top_k
 from nextshelf.plans.ingest import import_factors, load_factor_files, load_genre_files
 from nextshelf.session import concurrently
@@ -44,7 +45,7 @@ def draw_book_map(
     """
     folder = output_folder(spark, out, "book-map")
     entries = import_factors(spark, path, folder.path, size)
-    drawn = materialize(draw_with_replacement(entries, ["file_id", "entry_no"], draws, seed))
+    drawn = draw_with_replacement(entries, ["file_id", "entry_no"], draws, seed)
     points = tsne_layout(drawn, math.isqrt(draws), MAP_LEARNING_RATE, seed)
     return (folder / "points").write(points.drop("features"))
 
@@ -65,9 +66,10 @@ def book_map_by_genre(spark: SparkSession, data_dir: str, out: str | None = None
             lambda: load_genre_files(spark, data_dir, (folder / "genres").path),
         ],
     )
-    points = with_principal_coordinates(entries, VECTOR_SIZE).join(genres, "book_id")
+    points = with_principal_coordinates(entries, VECTOR_SIZE).drop("features")
+    labelled = lookup(points, genres, HotKeys(entries, "book_id"))
     columns = ["file_id", "entry_no", "genre", "book_id", "x", "y"]
-    return (folder / "points").write(points.select(columns))
+    return (folder / "points").write(labelled.select(columns))
 
 
 def book_map_whole_catalogue(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:

@@ -53,18 +53,19 @@ def build_rating_matrices(
     folder.pin(split_paths(data_dir), raw_ratings=raw_ratings)
     ratings = read_checked_splits(spark, *split_paths(data_dir)).where(has_book())
     codes = (folder / "codes").read_or_write(lambda: learn_codes(ratings.where("split = 'train'")))
-    coded = encode(ratings, codes)
 
     def set_aside() -> list[dict]:
         reason = F.when(F.col("user_idx").isNull(), "unseen_user").otherwise("unseen_rating")
-        unseen = coded.where(
-            "split != 'train' AND book_idx IS NOT NULL AND (user_idx IS NULL OR rating_idx IS NULL)"
-        ).select(*ratings.columns, reason.alias("reason"))
+        unseen = (
+            encode(ratings.where("split != 'train'"), codes)
+            .where("book_idx IS NOT NULL AND (user_idx IS NULL OR rating_idx IS NULL)")
+            .select(*ratings.columns, reason.alias("reason"))
+        )
         stored = (folder / "set_aside").write(unseen, keep_finished=True)
         return report_rows(stored.groupBy("split", "reason").count())
 
     def matrices() -> DataFrame:
-        cells = matrix_cells(coded, "rating" if raw_ratings else "rating_idx")
+        cells = matrix_cells(encode(ratings, codes), "rating" if raw_ratings else "rating_idx")
         return (folder / "matrices").write(cells, partition_by=["split"], keep_finished=True)
 
     if strict and (unseen_rows := set_aside()):

@@ -66,8 +66,8 @@ class VersionedTable:
         rows = only(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), scans))
         if len(parts) > 1:
             values = [name for name in self.columns if name not in self.keys]
-            newest = F.max_by(F.struct(*values, "is_deleted"), "_version").alias("newest")
-            rows = rows.groupBy(self.keys).agg(newest).select(*self.keys, "newest.*")
+            newest = [F.max_by(name, "_version").alias(name) for name in (*values, "is_deleted")]
+            rows = rows.groupBy(self.keys).agg(*newest)
         if "is_deleted" in rows.columns:
             rows = rows.where("is_deleted IS NOT TRUE")
         return rows.select(self.columns)

@@ -4,25 +4,14 @@ from pathlib import Path
 import pytest
 
 from nextshelf.session import local_session
-from tests.helpers import settings, write_tables
+from tests.helpers import TIGHT_LIMITS, settings, write_tables
 from tests.odd_tables import odd_tables
 
-# So small that a few thousand rows take the paths meant for billions: salted joins, ranked ranges,
-# many tiles, and ids that continue from one Arrow batch into the next.
-TIGHT_LIMITS = {
-    "spark.nextshelf.hot_key_rows": 60,
-    "spark.nextshelf.task_rows": 400,
-    "spark.nextshelf.shard_vectors": 30,
-    "spark.nextshelf.block_vectors": 16,
-    "spark.sql.autoBroadcastJoinThreshold": -1,
-    "spark.sql.execution.arrow.maxRecordsPerBatch": 37,
-    "spark.sql.session.timeZone": "America/Los_Angeles",
-}
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = local_session(cpus=4, memory="6g")
+    session = local_session(cpus=8, memory="6g")
+    session.conf.set("spark.sql.shuffle.partitions", 4)
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     yield session

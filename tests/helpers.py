@@ -2,6 +2,7 @@
 
 import json
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
@@ -13,6 +14,18 @@ import pytest
 
 from nextshelf.sources.storage import Location
 
+# So small that a few thousand rows take the paths meant for billions: salted joins, ranked ranges,
+# many tiles, and ids that continue from one Arrow batch into the next.
+TIGHT_LIMITS = {
+    "spark.nextshelf.hot_key_rows": 60,
+    "spark.nextshelf.task_rows": 400,
+    "spark.nextshelf.shard_vectors": 30,
+    "spark.nextshelf.block_vectors": 16,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.execution.arrow.maxRecordsPerBatch": 37,
+    "spark.sql.session.timeZone": "America/Los_Angeles",
+}
+
 _ID, _INT, _TIME = pa.int64(), pa.int32(), pa.timestamp("us", "UTC")
 _VECTOR = pa.list_(pa.float32())
 _RATINGS = {"user_id": _ID, "book_id": _ID, "rating": _INT}
@@ -128,6 +141,17 @@ def stopped_at(ending):
             yield
 
 
+def run_ahead(request, test_name, run):
+    """Finished futures of ``run(name)`` for all selected cases of a test with a ``name`` parameter.
+
+    Small jobs spend their time waiting, so running several at once saves minutes.
+    """
+    cases = (item for item in request.session.items if item.originalname == test_name)
+    names = dict.fromkeys(case.callspec.params["name"] for case in cases)
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
 def report_in(folder):
     return json.loads((Path(folder) / "report.json").read_text())
 

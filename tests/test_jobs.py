@@ -10,7 +10,7 @@ from nextshelf.cli import JOBS
 from nextshelf.statements import sql_statements
 from nextshelf.streaming.feed import Feed
 from tests.brute_force import Model, shelves
-from tests.helpers import assert_same_rows, report_in, rows_of, stored
+from tests.helpers import assert_same_rows, report_in, rows_of, run_ahead, stored
 
 # Rows that a job without a SQL statement returns for empty tables, if it returns any.
 ROWS_WITHOUT_INPUT = {
@@ -26,9 +26,16 @@ ROWS_WITHOUT_INPUT = {
 TABLE_JOBS = [name for name, job in JOBS.items() if "data_dir" in job.__annotations__]
 
 
+@pytest.fixture(scope="module")
+def results_without_input(request, spark, empty_dir):
+    return run_ahead(
+        request, "test_empty_tables", lambda name: JOBS[name](spark, empty_dir).collect()
+    )
+
+
 @pytest.mark.parametrize("name", sorted(set(TABLE_JOBS) - set(sql_statements())))
-def test_empty_tables(spark, empty_dir, name):
-    assert len(JOBS[name](spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+def test_empty_tables(results_without_input, name):
+    assert len(results_without_input[name].result()) == ROWS_WITHOUT_INPUT.get(name, 0)
 
 
 def test_every_job_is_in_the_readme():

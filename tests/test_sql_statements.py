@@ -4,26 +4,31 @@ import pytest
 
 from nextshelf.cli import JOBS
 from nextshelf.statements import sql_statements
-from tests.helpers import assert_same_rows, sql
+from tests.helpers import TIGHT_LIMITS, assert_same_rows, run_ahead, settings, sql
 
 STATEMENTS = sql_statements()
-pytestmark = pytest.mark.parametrize("name", STATEMENTS)
 
 
-def compare(spark, name, data_dir):
-    result, expected = JOBS[name](spark, data_dir), sql(data_dir, STATEMENTS[name])
-    assert result.columns == expected.column_names
-    assert_same_rows(result, expected)
-    return len(expected)
-
+@pytest.fixture(scope="module", params=["typical", "odd and cut into many tasks", "empty"])
+def tables(request, medium_dir, odd_dir, empty_dir):
+    """A data folder, and the session settings to run the jobs with."""
+    plain = {"typical": (medium_dir, {}), "empty": (empty_dir, {})}
+    return plain.get(request.param, (odd_dir, TIGHT_LIMITS))
 
-def test_typical_tables(spark, medium_dir, name):
-    assert compare(spark, name, medium_dir) > 0
 
+@pytest.fixture(scope="module")
+def results(request, spark, tables):
+    data_dir, conf = tables
+    with settings(spark, conf):
+        return run_ahead(
+            request, "test_job_equals_statement", lambda name: JOBS[name](spark, data_dir).toArrow()
+        )
 
-def test_odd_tables_cut_into_many_tasks(spark, tight_limits, odd_dir, name):
-    assert compare(spark, name, odd_dir) > 0
 
-
-def test_empty_tables(spark, empty_dir, name):
-    compare(spark, name, empty_dir)
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_job_equals_statement(tables, results, empty_dir, name):
+    data_dir, _ = tables
+    result, expected = results[name].result(), sql(data_dir, STATEMENTS[name])
+    assert result.column_names == expected.column_names
+    assert_same_rows(result, expected)
+    assert len(expected) > 0 or data_dir == empty_dir
