@@ -12,18 +12,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextshelf.functions.arrays import to_matrix
+from nextshelf.functions.draws import uniform
 from nextshelf.limits import Limits, pieces
 from nextshelf.operators.tiles import chunks
 from nextshelf.sources.storage import materialize
 
 MIN_PARTITIONS = 8
 ROUGH_STEPS = 5
+SPARE_SAMPLES = 100
 
 
 def sample_vectors(vectors: DataFrame, count: int, seed: int) -> pa.Table:
     """At most ``count`` random rows in random order, decided by their unique first column."""
     identifier = vectors.columns[0]
-    return vectors.orderBy(F.xxhash64(F.lit(seed), identifier), identifier).limit(count).toArrow()
+    draw = uniform(identifier, "vectors", seed)
+    # Unfiltered, every partition would send ``count`` rows to the task that merges them.
+    likely = vectors.where(draw * vectors.count() < 2 * count + SPARE_SAMPLES)
+    return likely.orderBy(draw, identifier).limit(count).toArrow()
 
 
 def nearest_centre(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:

@@ -12,7 +12,7 @@ from nextshelf.functions.draws import bucket
 from nextshelf.limits import Limits, pieces
 from nextshelf.operators.factor_model import SIDES, by_entity
 from nextshelf.operators.skew import HotKeys, lookup
-from nextshelf.sources.storage import materialize
+from nextshelf.sources.storage import IterationState, materialize
 
 # An id that can lose at most this many links before it drops out may be part of a chain reaction.
 FRAGILE_SLACK = 30
@@ -89,8 +89,9 @@ def dense_core(pairs: DataFrame, min_books: int, min_users: int) -> DataFrame:
     """
     task_rows = Limits.of(pairs.sparkSession).task_rows
     needed = F.when(F.col("side") == "user", min_books).otherwise(min_users)
+    state = IterationState()
     while True:
-        pairs = materialize(pairs)
+        pairs = state.advance(pairs)
         degrees = by_entity(pairs).groupBy("side", "entity_id").count()
         slack = degrees.withColumn("slack", F.col("count") - needed)
         fragile = materialize(slack.where(F.col("slack") <= FRAGILE_SLACK))

@@ -72,7 +72,7 @@ def _with_range(rows: DataFrame, order: str, hot: HotKeys) -> DataFrame:
     stride = min(SAMPLES_PER_RANGE, hot.slice_rows)
     spaced = F.filter(F.sort_array(F.collect_list(order)), lambda _, i: i % stride == stride - 1)
     cuts = materialize(
-        rows.sample(stride / hot.slice_rows, seed=0)
+        rows.sample(fraction=stride / hot.slice_rows, seed=0)
         .groupBy(hot.key)
         .agg(F.slice(F.array_distinct(spaced), 1, 2**search_steps - 1).alias("_cuts"))
     )

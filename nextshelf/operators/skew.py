@@ -40,7 +40,7 @@ class HotKeys:
     def counts(self) -> dict[int | None, int]:
         """Estimated rows per hot id, heaviest first."""
         stride = pieces(self._threshold, SIGHTINGS)
-        sample = self._rows.select(self.key).sample(1 / stride, seed=0)
+        sample = self._rows.select(self.key).sample(fraction=1 / stride, seed=0)
         sizes = sample.groupBy(self.key).agg((F.count("*") * stride).alias("rows"))
         heavy = sizes.where(F.col("rows") > self._threshold)
         return dict(heavy.orderBy(F.desc("rows"), self.key).limit(MAX_HOT_KEYS).collect())

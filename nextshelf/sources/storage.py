@@ -77,7 +77,11 @@ class Location:
         try:
             yield draft
         finally:
-            self._file_system.delete(draft._hadoop_path, True)
+            draft._remove()
+
+    def _remove(self) -> None:
+        """Only for the drafts and scratch folders that this module has named in this run."""
+        self._file_system.delete(self._hadoop_path, True)
 
     def adopt(self, draft: Location) -> None:
         """Give a finished draft this name, in one step."""
@@ -195,7 +199,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scratch_scope.reset(token)
-        root._file_system.delete(root._hadoop_path, True)
+        root._remove()
 
 
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
@@ -203,7 +207,24 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
 
     The result has no lineage, outlives any executor, and has a measured size for join planning.
     """
-    spark = reader or rows.sparkSession
-    path = scratch_folder(spark).path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored_in(scratch_folder(reader or rows.sparkSession), rows)
+
+
+class IterationState:
+    """Scratch space for a loop in which each state is computed from the one before."""
+
+    def __init__(self) -> None:
+        self._current: Location | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``, but then removes the previous state, so that they don't pile up."""
+        previous, self._current = self._current, scratch_folder(rows.sparkSession)
+        stored = _stored_in(self._current, rows)
+        if previous:
+            previous._remove()
+        return stored
+
+
+def _stored_in(folder: Location, rows: DataFrame) -> DataFrame:
+    rows.write.parquet(folder.path)
+    return folder.spark.read.schema(rows.schema).parquet(folder.path)

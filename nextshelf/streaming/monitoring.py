@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from nextshelf.functions.rules import has_pair, is_removal, qualifies
 from nextshelf.operators import metrics
-from nextshelf.operators.factor_model import FactorModel, by_entity
+from nextshelf.operators.factor_model import ENTITY, FactorModel, by_entity
 from nextshelf.sources.storage import output_folder
 from nextshelf.sources.tables import PAIR
 from nextshelf.sources.versioned import VersionedTable
@@ -17,8 +17,21 @@ DAY_MICROS = 24 * 60 * 60 * 1_000_000
 
 
 def new_ratings(events: DataFrame) -> DataFrame:
-    """The events that leave a book read, reviewed and rated, each delivered once."""
-    return events.where(qualifies() & ~is_removal()).dropDuplicates(["event_id"])
+    """The events that leave a book read, reviewed and rated, each only in its first batch.
+
+    Unlike ``dropDuplicates``, an aggregation merges the copies of an event before the shuffle, so a
+    producer that is stuck repeating one cannot flood a task. In a stream the current timestamp
+    names the batch, also when that is run again.
+    """
+    fields = [F.first(name).alias(name) for name in ("event_time", "received_at", *PAIR, "rating")]
+    return (
+        events.where(qualifies() & ~is_removal())
+        .withColumn("batch", F.current_timestamp())
+        .groupBy("event_id")
+        .agg(*fields, (F.min("batch") == F.max("batch")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
 
 
 def _utc_day(column: str) -> Column:
@@ -77,23 +90,23 @@ def stream_cold_start_queue(
         folder / "queue",
         "side string, entity_id bigint, event_count bigint, "
         "first_seen timestamp, last_seen timestamp",
-        ["side", "entity_id"],
+        ENTITY,
     )
+    totals = [
+        F.sum("event_count").alias("event_count"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+    ]
 
-    def apply(changes: DataFrame, version: int) -> None:
-        queue.upsert(changes.join(known, queue.keys, "left_anti"), version)
-
-    ratings = new_ratings(feed.events(spark).where(has_pair()))
-    totals = (
-        by_entity(ratings, "event_time")
-        .groupBy(queue.keys)
-        .agg(
-            F.count("*").alias("event_count"),
-            F.min("event_time").alias("first_seen"),
-            F.max("event_time").alias("last_seen"),
+    def apply(ratings: DataFrame, version: int) -> None:
+        sightings = by_entity(ratings, "event_time").selectExpr(
+            *ENTITY, "1 AS event_count", "event_time AS first_seen", "event_time AS last_seen"
         )
-    )
-    feed.for_each_change(totals, folder, apply)
+        cold = sightings.groupBy(ENTITY).agg(*totals).join(known, ENTITY, "left_anti")
+        queued = queue.read(version - 1, only=lambda rows: rows.join(cold, ENTITY, "left_semi"))
+        queue.upsert(cold.unionByName(queued).groupBy(ENTITY).agg(*totals), version)
+
+    feed.for_each_change(new_ratings(feed.events(spark).where(has_pair())), folder, apply)
     return queue.read()
 
 

@@ -40,6 +40,12 @@ def test_hot_ids_are_found_even_if_null(spark):
     assert set(HotKeys(rows, "user_id").counts) == {HOT_USER, None}
 
 
+def test_hot_ids_are_estimated_alike_in_every_run(spark):
+    with settings(spark, {"spark.nextshelf.hot_key_rows": 1_000}):
+        estimates = {HotKeys(skewed(spark), "user_id").counts[HOT_USER] for _ in range(3)}
+    assert list(estimates) == [pytest.approx(HOT_ROWS, rel=0.2)]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join(spark, how):
     rows = skewed(spark).selectExpr("if(user_id > 400, NULL, user_id) AS user_id", "book_id")
