@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +25,7 @@ from nextshelf.plans import (
     recommendations,
 )
 from nextshelf.session import local_session
+from nextshelf.sources.storage import Location
 from nextshelf.streaming import csv_files, monitoring, online_model, shelves
 from nextshelf.streaming.feed import Feed
 
@@ -63,7 +66,12 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         text = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
+        command = commands.add_parser(
+            name,
+            help=text.splitlines()[0],
+            description=text,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_parameter(command, parameter)
         command.add_argument("--save", help="write the result to this new Parquet folder")
@@ -77,27 +85,46 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
         command.add_argument(parameter.name)
         return
     if parameter.name == "feed":
-        reading = {"type": Feed, "metavar": "FOLDER"}
-    elif isinstance(default, bool):
+        command.add_argument("--feed", metavar="FOLDER", help="default: replay the stored table")
+        command.add_argument("--files-per-batch", type=int, default=Feed.files_per_batch)
+        command.add_argument("--interval", help="such as '5 minutes'; default: stop when caught up")
+        return
+    if isinstance(default, bool):
         reading = {"action": argparse.BooleanOptionalAction}
     elif isinstance(default, tuple):
         reading = {"type": type(default[0]), "nargs": "+"}
     else:
         reading = {"type": str if default is None else type(default)}
+    shown = "a new folder in spark.checkpoint.dir" if parameter.name == "out" else "%(default)s"
     option = "--" + parameter.name.replace("_", "-")
-    command.add_argument(option, default=default, help="default: %(default)s", **reading)
+    command.add_argument(option, default=default, help=f"default: {shown}", **reading)
+
+
+def parse_arguments(argv: Sequence[str] | None = None) -> dict[str, Any]:
+    """The job's keyword arguments, along with ``job``, ``save`` and ``local``."""
+    parser = build_parser()
+    arguments = vars(parser.parse_args(argv))
+    if "feed" in arguments:
+        options = {name: arguments.pop(name) for name in ("files_per_batch", "interval")}
+        if arguments["feed"]:
+            arguments["feed"] = Feed(arguments["feed"], **options)
+        elif options["interval"]:
+            parser.error("--interval needs --feed")
+    return arguments
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, then save its result or show the first rows."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = parse_arguments(argv)
     name, save, cpus = (arguments.pop(key) for key in ("job", "save", "local"))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("nextshelf").setLevel(logging.INFO)
     if cpus:
         spark = local_session(cpus)
     else:
         spark = SparkSession.builder.appName(f"nextshelf {name}").getOrCreate()
     result = JOBS[name](spark, **arguments)
     if save:
-        result.write.parquet(save)
+        Location(spark, save).write(result)
     else:
         result.show(truncate=60)

@@ -18,12 +18,14 @@ class Limits:
         task_rows: ratings, links or lines that one task holds at a time.
         shard_vectors: catalogue vectors that one scoring task holds.
         block_vectors: query vectors that one scoring task holds.
+        restored_files: an archive of more JSON files than this is parsed without unpacking it.
     """
 
     hot_key_rows: int = 100_000
     task_rows: int = 500_000
     shard_vectors: int = 250_000
     block_vectors: int = 8_192
+    restored_files: int = 10_000
 
     @classmethod
     def of(cls, spark: SparkSession) -> Limits:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -13,6 +14,8 @@ from nextshelf.functions.rules import has_pair
 from nextshelf.limits import Limits, pieces
 from nextshelf.sources.tables import PAIR
 
+log = logging.getLogger(__name__)
+
 # Only the heaviest ids are treated specially; any other holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
 # Slices grow once the hot ids would need more than this many between them.
@@ -43,7 +46,10 @@ class HotKeys:
         sample = self._rows.select(self.key).sample(fraction=1 / stride, seed=0)
         sizes = sample.groupBy(self.key).agg((F.count("*") * stride).alias("rows"))
         heavy = sizes.where(F.col("rows") > self._threshold)
-        return dict(heavy.orderBy(F.desc("rows"), self.key).limit(MAX_HOT_KEYS).collect())
+        counts = dict(heavy.orderBy(F.desc("rows"), self.key).limit(MAX_HOT_KEYS).collect())
+        if counts:
+            log.info("%d hot %s hold about %d rows", len(counts), self.key, sum(counts.values()))
+        return counts
 
     @cached_property
     def slice_rows(self) -> int:

@@ -19,12 +19,12 @@ from pyspark.sql.types import StructType
 from nextshelf.functions.draws import bucket
 from nextshelf.limits import Limits, pieces
 from nextshelf.operators.skew import fits_broadcast
+from nextshelf.session import task_count
 
 # Below this many queries, shipping a shard costs more than scoring it.
 MIN_BLOCK_VECTORS = 64
 # Scores that a task holds in memory at a time.
 CHUNK_SCORES = 2_000_000
-MAX_TASKS = 200_000
 
 
 @dataclass(frozen=True)
@@ -74,7 +74,8 @@ class Grid:
 
 def _fan_out(rows: DataFrame, tiles: Column, extra_rows: int) -> DataFrame:
     # One small input file can fan out to far more than a task should write.
-    tasks = min(pieces(4 * extra_rows, Limits.of(rows.sparkSession).task_rows), MAX_TASKS)
+    spark = rows.sparkSession
+    tasks = task_count(spark, pieces(4 * extra_rows, Limits.of(spark).task_rows))
     spread = rows.repartition(tasks, rows.columns[0]) if tasks > 1 else rows
     return spread.withColumn("tile", F.explode(tiles))
 
@@ -107,7 +108,7 @@ def with_pairs(vectors: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def by_tile(rows: DataFrame, tasks: int) -> GroupedData:
     """Group by ``tile``. Tiles are heavy in work, so they are dealt out evenly, not by hash."""
-    return rows.repartitionById(min(tasks, MAX_TASKS), "tile").groupBy("tile")
+    return rows.repartitionById(task_count(rows.sparkSession, tasks), "tile").groupBy("tile")
 
 
 def on_all_cores(vectors: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from nextshelf.functions.rules import has_pair
 from nextshelf.operators.changes import apply_events
 from nextshelf.operators.factor_model import StoredVectors
 from nextshelf.session import concurrently
-from nextshelf.sources.archive import restore_csv_export, restore_json_files
+from nextshelf.sources.archive import read_json_archive, restore_csv_export
 from nextshelf.sources.interaction_csv import FIELDS, check_lines, read_interaction_csv
 from nextshelf.sources.json_exports import (
     is_usable,
@@ -57,13 +57,19 @@ def quarantine_interaction_lines(
 
 
 def import_factors(
-    spark: SparkSession, path: str, out: str | None = None, size: int = VECTOR_SIZE
+    spark: SparkSession,
+    path: str,
+    out: str | None = None,
+    size: int = VECTOR_SIZE,
+    archived: bool = False,
 ) -> DataFrame:
     """Load JSON files of book vectors of ``size`` numbers into ``entries``.
 
-    Broken files and unusable entries go to ``quarantine``, each with its reason.
+    Broken files and unusable entries go to ``quarantine``, each with its reason. Set
+    ``archived`` if ``path`` is a table of files.
     """
-    parsed = materialize(parse_factor_files(read_json_files(spark, path), size))
+    files = (read_json_archive if archived else read_json_files)(spark, path)
+    parsed = materialize(parse_factor_files(files, size))
     stored = output_folder(spark, out, "factor-entries").write_all(
         entries=parsed.where(is_usable()).select("file_id", "entry_no", "book_id", "features"),
         quarantine=parsed.where(~is_usable()).drop("features"),
@@ -73,13 +79,18 @@ def import_factors(
 
 def load_factor_files(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Load the archived JSON files of book vectors, setting aside broken files and entries."""
-    files = restore_json_files(spark, table_path(data_dir, "factor_files"))
-    return import_factors(spark, files, out)
+    return import_factors(spark, table_path(data_dir, "factor_files"), out, archived=True)
 
 
-def import_genres(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
-    """Load JSON genre maps into ``memberships``, and what is unusable into ``quarantine``."""
-    parsed = materialize(parse_genre_files(read_json_files(spark, path)))
+def import_genres(
+    spark: SparkSession, path: str, out: str | None = None, archived: bool = False
+) -> DataFrame:
+    """Load JSON genre maps into ``memberships``, and what is unusable into ``quarantine``.
+
+    Set ``archived`` if ``path`` is a table of files.
+    """
+    files = (read_json_archive if archived else read_json_files)(spark, path)
+    parsed = materialize(parse_genre_files(files))
     memberships = (
         parsed.where(is_usable())
         .groupBy("genre", "book_id")
@@ -93,8 +104,7 @@ def import_genres(spark: SparkSession, path: str, out: str | None = None) -> Dat
 
 def load_genre_files(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Load the archived JSON genre maps into one table of distinct memberships."""
-    files = restore_json_files(spark, table_path(data_dir, "genre_files"))
-    return import_genres(spark, files, out)
+    return import_genres(spark, table_path(data_dir, "genre_files"), out, archived=True)
 
 
 def export_book_factors(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

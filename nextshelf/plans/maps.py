@@ -22,7 +22,6 @@ from nextshelf.operators.skew import HotKeys, lookup
 from nextshelf.operators.top_k import NEGATIVE_DISTANCE, top_k
 from nextshelf.plans.ingest import import_factors, load_factor_files, load_genre_files
 from nextshelf.session import concurrently
-from nextshelf.sources.archive import restore_json_files
 from nextshelf.sources.reports import report_rows, write_report
 from nextshelf.sources.storage import materialize, output_folder
 from nextshelf.sources.tables import VECTOR_SIZE, read_memberships, small_table, table_path
@@ -37,14 +36,15 @@ def draw_book_map(
     out: str | None = None,
     seed: int = 42,
     size: int = VECTOR_SIZE,
+    archived: bool = False,
 ) -> DataFrame:
     """Draw books with replacement from JSON files of vectors, and lay them out with t-SNE.
 
     The perplexity is the square root of ``draws``. Stores ``points`` for plotting, and unusable
-    files and entries in ``quarantine``.
+    files and entries in ``quarantine``. Set ``archived`` if ``path`` is a table of files.
     """
     folder = output_folder(spark, out, "book-map")
-    entries = import_factors(spark, path, folder.path, size)
+    entries = import_factors(spark, path, folder.path, size, archived)
     drawn = draw_with_replacement(entries, ["file_id", "entry_no"], draws, seed)
     points = tsne_layout(drawn, math.isqrt(draws), MAP_LEARNING_RATE, seed)
     return (folder / "points").write(points.drop("features"))
@@ -52,8 +52,7 @@ def draw_book_map(
 
 def book_map(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Map a thousand books drawn from the archived JSON files of vectors."""
-    files = restore_json_files(spark, table_path(data_dir, "factor_files"))
-    return draw_book_map(spark, files, out=out)
+    return draw_book_map(spark, table_path(data_dir, "factor_files"), out=out, archived=True)
 
 
 def book_map_by_genre(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

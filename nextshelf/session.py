@@ -16,6 +16,7 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 MAX_CONCURRENT_JOBS = 6
+TASKS_PER_CORE = 4
 LOCAL_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -53,6 +54,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(spark: SparkSession, pieces: int) -> int:
+    """Tasks for ``pieces`` of work: one each, up to the width of shuffle that suits the cluster."""
+    waves = TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    return min(pieces, max(shuffle_partitions(spark), waves))
+
+
 @contextmanager
 def session_conf(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Apply session settings inside a short ``with`` block and put the earlier ones back.

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextshelf.limits import Limits
-from nextshelf.session import shuffle_partitions
 from nextshelf.sources.interaction_csv import HEADER
+from nextshelf.sources.json_exports import read_json_files
 from nextshelf.sources.storage import Location, scratch_folder
 from nextshelf.sources.tables import ARCHIVED_FILES, ARCHIVED_LINES
 
@@ -56,10 +56,16 @@ def _data_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.withColumn("line_text", text)
 
 
-def restore_json_files(spark: SparkSession, path: str) -> str:
-    """Restore a table of ``file_id, body`` to a scratch folder with one file per row."""
+def read_json_archive(spark: SparkSession, path: str) -> DataFrame:
+    """Like ``read_json_files``, for a table of ``file_id, body`` with one file per row.
+
+    The files are restored to a scratch folder and read like any delivery. If there are so many
+    that this would strain the file system, the bodies are taken straight from the table.
+    """
+    files = spark.read.schema(ARCHIVED_FILES).parquet(str(path))
+    if files.count() > Limits.of(spark).restored_files:
+        return files.select("file_id", "_metadata.file_name", "body")
     folder = scratch_folder(spark) / "json"
-    files = spark.read.schema(ARCHIVED_FILES).parquet(path)
-    spread = files.repartition(shuffle_partitions(spark), "file_id")
+    spread = files.repartition(spark.sparkContext.defaultParallelism, "file_id")
     spread.write.partitionBy("file_id").text(folder.path)
-    return folder.path
+    return read_json_files(spark, folder.path)

@@ -7,6 +7,7 @@ path that exists is finished, and a stopped job leaves nothing that a reader cou
 from __future__ import annotations
 
 import json
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -19,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nextshelf.session import concurrently
 
+log = logging.getLogger(__name__)
+
 _scratch_scope: ContextVar[Location | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -88,6 +91,7 @@ class Location:
         self._refuse_overwrite()
         if not self._file_system.rename(draft._hadoop_path, self._hadoop_path):
             raise OSError(f"could not rename {draft} to {self}")
+        log.info("published %s", self)
 
     @contextmanager
     def publishing(self) -> Iterator[Location]:
@@ -125,7 +129,10 @@ class Location:
 
     def read_or_write(self, build: Callable[[], DataFrame]) -> DataFrame:
         """A restartable stage: reuse the table if it is finished, otherwise build it."""
-        return self.read() if self.exists() else self.write(build())
+        if not self.exists():
+            return self.write(build())
+        log.info("reusing %s", self)
+        return self.read()
 
     def read_json(self) -> Any:
         stream = self._file_system.open(self._hadoop_path)

@@ -7,6 +7,7 @@ import pytest
 
 from nextshelf.plans import ingest, matrices
 from nextshelf.sources import json_exports
+from nextshelf.statements import sql_statements
 from tests.helpers import (
     assert_same_rows,
     rated,
@@ -52,7 +53,8 @@ def test_accepted_and_bad_lines_make_up_the_input(spark, odd_dir, out):
 
 
 def test_broken_factor_files_and_entries_are_set_aside_with_reasons(spark, odd_dir, out):
-    ingest.load_factor_files(spark, odd_dir, out)
+    loaded = ingest.load_factor_files(spark, odd_dir, out)
+    assert_same_rows(loaded, sql(odd_dir, sql_statements()["load_factor_files"]))
     assert Counter(reason for (reason,) in stored(out / "quarantine", "reason")) == {
         "empty_file": 1,
         "invalid_json": 3,
@@ -64,7 +66,8 @@ def test_broken_factor_files_and_entries_are_set_aside_with_reasons(spark, odd_d
 
 
 def test_broken_genre_files_are_set_aside_with_reasons(spark, odd_dir, out):
-    ingest.load_genre_files(spark, odd_dir, out)
+    loaded = ingest.load_genre_files(spark, odd_dir, out)
+    assert_same_rows(loaded, sql(odd_dir, sql_statements()["load_genre_files"]))
     assert Counter(reason for (reason,) in stored(out / "quarantine", "reason")) == {
         "empty_file": 1,
         "invalid_json": 2,

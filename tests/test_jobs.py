@@ -44,11 +44,17 @@ def test_every_job_is_in_the_readme():
 
 
 def test_options_take_the_types_of_their_defaults():
-    parse = cli.build_parser().parse_args
-    tuning = parse("als_tune data --regs 1 0.5 --iterations 3".split())
-    assert (tuning.data_dir, tuning.regs, tuning.iterations) == ("data", [1.0, 0.5], 3)
-    assert parse("build_rating_matrices data --strict".split()).strict is True
-    assert parse("stream_shelf_state data --feed inbox".split()).feed == Feed("inbox")
+    tuning = cli.parse_arguments("als_tune data --regs 1 0.5 --iterations 3".split())
+    assert (tuning["data_dir"], tuning["regs"], tuning["iterations"]) == ("data", [1.0, 0.5], 3)
+    assert cli.parse_arguments("build_rating_matrices data --strict".split())["strict"] is True
+
+
+def test_stream_options_make_up_a_feed():
+    command = ["stream_shelf_state", "data", "--interval", "1 hour"]
+    feed = cli.parse_arguments([*command, "--feed", "inbox"])["feed"]
+    assert feed == Feed("inbox", interval="1 hour")
+    with pytest.raises(SystemExit):
+        cli.parse_arguments(command)
 
 
 @pytest.mark.parametrize(
