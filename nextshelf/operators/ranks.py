@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from nextshelf.limits import pieces
 from nextshelf.operators.skew import HotKeys, salt
+from nextshelf.session import task_count
 from nextshelf.sources.storage import materialize
 
 SAMPLES_PER_RANGE = 20
@@ -52,9 +53,14 @@ def _rank_by_ranges(rows: DataFrame, order: str, hot: HotKeys) -> DataFrame:
     )
     # All rows of an odd range tie, so they can be ranked in any number of tasks.
     tie_slices = F.when(F.col("_range") % 2 != 0, hot.slices()).otherwise(1)
-    in_range = Window.partitionBy(hot.key, "_range", "_salt").orderBy(order)
+    piece = [hot.key, "_range", "_salt"]
+    in_range = Window.partitionBy(piece).orderBy(order)
+    # Copies compress to almost nothing, so adaptive execution would merge the slices again if it
+    # were left to choose the number of tasks.
+    tasks = task_count(rows.sparkSession, 2 * pieces(sum(hot.counts.values()), hot.slice_rows))
     return (
         ranged.withColumn("_salt", salt(rows, tie_slices))
+        .repartition(tasks, *piece)
         .withColumn("_within", F.rank().over(in_range) - 1)
         .join(F.broadcast(offsets), [hot.key, "_range"])
         .withColumn("rows_before", F.col("_offset") + F.col("_within"))

@@ -75,7 +75,8 @@ def test_ranks_equal_a_window_but_are_spread(spark, book):
     ranked = with_rank(rows, "book_id", by="user_id")
     expected = rows.select("*", F.rank().over(user.orderBy("book_id")) - 1, F.count("*").over(user))
     assert_same_rows(ranked, expected)
-    assert most_hot_rows_in_a_task(ranked) < HOT_ROWS / 2
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": True}):
+        assert most_hot_rows_in_a_task(ranked) < HOT_ROWS / 2
 
 
 def test_ranks_over_a_whole_table(spark):
