@@ -26,17 +26,19 @@ class FactorModel:
         users: ``user_id, features``, one row per user.
         books: ``book_id, features``, one row per book.
         size: the length of every vector.
+        paths: where a stored model was read from.
     """
 
     users: DataFrame
     books: DataFrame
     size: int
+    paths: tuple[str, ...] = ()
 
     @classmethod
     def stored(cls, spark: SparkSession, data_dir: str) -> FactorModel:
         """The model of a data folder."""
         users, books = (StoredVectors.of(spark, data_dir, side) for side in SIDES)
-        return cls(users.vectors, books.vectors, books.size)
+        return cls(users.vectors, books.vectors, books.size, (users.path, books.path))
 
     @classmethod
     def from_factors(cls, factors: DataFrame, size: int) -> FactorModel:
@@ -98,10 +100,11 @@ class StoredVectors:
         if not fitted.exists():
             name = f"{side}_factors"
             return cls(read_table(spark, data_dir, name), VECTOR_SIZE, table_path(data_dir, name))
-        settings, factors = fitted.pinned(), fitted / "factors"
-        size = settings.get("rank") or settings["components"]
-        model = FactorModel.from_factors(factors.read(), size)
-        return cls(model.users if side == "user" else model.books, model.size, factors.path)
+        table = fitted / "factors"
+        factors = table.read()
+        first = factors.first()
+        model = FactorModel.from_factors(factors, len(first.features) if first else VECTOR_SIZE)
+        return cls(model.users if side == "user" else model.books, model.size, table.path)
 
 
 def side_vectors(factors: DataFrame, side: str) -> DataFrame:

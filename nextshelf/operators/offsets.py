@@ -11,19 +11,19 @@ from nextshelf.operators.factor_model import SIDES, by_side
 from nextshelf.operators.skew import HotKeys, lookup
 from nextshelf.sources.storage import materialize
 
+# Iterations that form one query; the time to plan it grows quickly with their number.
 ITERATIONS_PER_SAVE = 3
 
 
 def fit_offsets(
-    ratings: DataFrame, iterations: int = 15, damping: float = 10
-) -> tuple[float | None, DataFrame]:
-    """The mean rating and ``side, entity_id, offset``, fitted to books and users in turn.
+    ratings: DataFrame, mean: float | None, iterations: int = 15, damping: float = 10
+) -> DataFrame:
+    """``side, entity_id, offset`` from the ``mean`` rating, fitted to books and users in turn.
 
     ``damping`` acts like that many extra ratings at the mean, which keeps rare ids near it.
     """
     if iterations < 1:
         raise ValueError(f"iterations must be at least 1, got {iterations}")
-    mean = ratings.agg(F.avg("rating")).first()[0]
     hot = {side: HotKeys(ratings, f"{side}_id") for side in SIDES}
     unexplained = F.sum(F.col("rating") - F.lit(mean or 0.0) - F.col("offset"))
     offset = (unexplained / (F.count("*") + damping)).alias("offset")
@@ -37,7 +37,7 @@ def fit_offsets(
         if iteration % ITERATIONS_PER_SAVE == 0 or iteration == iterations:
             books = materialize(books)
         users = with_books(books).groupBy("user_id").agg(offset)
-    return mean, by_side(users, books)
+    return by_side(users, books)
 
 
 def predict_with_offsets(pairs: DataFrame, mean: float | None, offsets: DataFrame) -> DataFrame:

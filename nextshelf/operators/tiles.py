@@ -52,12 +52,15 @@ class Grid:
         return self.blocks * self.shards
 
     def block(self, query: str) -> Column:
+        """The block of the id in the column ``query``."""
         return bucket(self.blocks, F.lit("block"), query)
 
     def shard(self, item: str) -> Column:
+        """The shard of the id in the column ``item``."""
         return bucket(self.shards, F.lit("shard"), item)
 
     def tile(self, block: Column, shard: Column) -> Column:
+        """The tile in which a block meets a shard."""
         return block * self.shards + shard
 
     def to_every_shard(self, rows: DataFrame, block: Column) -> DataFrame:

@@ -10,8 +10,8 @@ from nextshelf.operators import metrics
 from nextshelf.operators.offsets import fit_offsets, predict_with_offsets
 from nextshelf.operators.popularity import book_popularity, place_by_popularity
 from nextshelf.sources.reports import report_rows, write_report
-from nextshelf.sources.storage import materialize, output_folder
-from nextshelf.sources.tables import HELD_OUT, read_splits, read_table
+from nextshelf.sources.storage import materialize, run_folder
+from nextshelf.sources.tables import HELD_OUT, read_splits, read_table, split_paths
 
 
 def popularity_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,15 +37,15 @@ def bias_baseline(
     Stores ``offsets`` and ``predictions``; the report has the mean, and each split's RMSE next to
     that of predicting the mean alone.
     """
-    folder = output_folder(spark, out, "bias-baseline")
+    parameters = {"iterations": iterations, "damping": damping}
+    folder = run_folder(spark, out, "bias-baseline", split_paths(data_dir), **parameters)
     train = read_table(spark, data_dir, "train_ratings").where(has_book())
-    mean, offsets = fit_offsets(train, iterations, damping)
+    mean = train.agg(F.avg("rating")).first()[0]
+    offsets = (folder / "offsets").read_or_write(lambda: fit_offsets(train, mean, **parameters))
     held_out = read_splits(spark, data_dir, HELD_OUT).where(has_book())
-    predicted = predict_with_offsets(held_out, mean, (folder / "offsets").write(offsets))
-    predictions = (folder / "predictions").write(predicted)
+    predictions = (folder / "predictions").write(predict_with_offsets(held_out, mean, offsets))
     errors = metrics.per_split(predictions, HELD_OUT).agg(
         metrics.rmse().alias("rmse"), metrics.rmse(F.lit(mean)).alias("mean_only_rmse")
     )
-    parameters = {"iterations": iterations, "damping": damping}
     write_report(folder, report_rows(errors), mean_rating=mean, parameters=parameters)
     return predictions

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from nextshelf.functions.rules import has_pair
 from nextshelf.operators.changes import apply_events
 from nextshelf.operators.factor_model import StoredVectors
 from nextshelf.session import concurrently
-from nextshelf.sources.archive import read_json_archive, restore_csv_export
+from nextshelf.sources.archive import read_csv_archive, read_json_archive
 from nextshelf.sources.interaction_csv import FIELDS, check_lines, read_interaction_csv
 from nextshelf.sources.json_exports import (
     is_usable,
@@ -18,21 +20,25 @@ from nextshelf.sources.json_exports import (
     read_json_files,
     write_factor_files,
 )
-from nextshelf.sources.storage import materialize, output_folder
+from nextshelf.sources.storage import materialize, output_folder, run_folder
 from nextshelf.sources.tables import INTERACTIONS, VECTOR_SIZE, read_table, table_path
 from nextshelf.sources.versioned import VersionedTable
 
 
-def import_interactions(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
-    """Load CSV files into the typed table ``interactions``; unreadable fields become nulls."""
-    folder = output_folder(spark, out, "interactions")
-    return (folder / "interactions").write(read_interaction_csv(spark, path))
+def import_interactions(
+    spark: SparkSession, path: str, out: str | None = None, archived: bool = False
+) -> DataFrame:
+    """Load CSV files into the typed table ``interactions``; unreadable fields become nulls.
+
+    Set ``archived`` if ``path`` is a table of lines.
+    """
+    read = partial(read_csv_archive if archived else read_interaction_csv, spark, path)
+    return (run_folder(spark, out, "interactions", [path]) / "interactions").read_or_write(read)
 
 
 def load_interaction_csv(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Load the archived CSV export into a typed interaction table."""
-    files = restore_csv_export(spark, table_path(data_dir, "interaction_lines"))
-    return import_interactions(spark, files, out)
+    return import_interactions(spark, table_path(data_dir, "interaction_lines"), out, archived=True)
 
 
 def quarantine_interaction_lines(
@@ -43,7 +49,7 @@ def quarantine_interaction_lines(
     Stores ``accepted`` as a typed table, the bad lines in ``quarantine``, and their ``counts``
     per file and reason.
     """
-    folder = output_folder(spark, out, "checked-lines")
+    folder = run_folder(spark, out, "checked-lines", [table_path(data_dir, "interaction_lines")])
     lines = read_table(spark, data_dir, "interaction_lines").where("line_no != 1")
     only_if_bad = F.when(F.col("reason").isNotNull(), F.col("line_text"))
     checked = materialize(check_lines(lines).withColumn("line_text", only_if_bad))
@@ -68,9 +74,10 @@ def import_factors(
     Broken files and unusable entries go to ``quarantine``, each with its reason. Set
     ``archived`` if ``path`` is a table of files.
     """
+    folder = run_folder(spark, out, "factor-entries", [path], size=size)
     files = (read_json_archive if archived else read_json_files)(spark, path)
     parsed = materialize(parse_factor_files(files, size))
-    stored = output_folder(spark, out, "factor-entries").write_all(
+    stored = folder.write_all(
         entries=parsed.where(is_usable()).select("file_id", "entry_no", "book_id", "features"),
         quarantine=parsed.where(~is_usable()).drop("features"),
     )
@@ -89,6 +96,7 @@ def import_genres(
 
     Set ``archived`` if ``path`` is a table of files.
     """
+    folder = run_folder(spark, out, "genres", [path])
     files = (read_json_archive if archived else read_json_files)(spark, path)
     parsed = materialize(parse_genre_files(files))
     memberships = (
@@ -96,7 +104,7 @@ def import_genres(
         .groupBy("genre", "book_id")
         .agg(F.count("*").alias("mention_count"), F.count_distinct("file_id").alias("file_count"))
     )
-    stored = output_folder(spark, out, "genres").write_all(
+    stored = folder.write_all(
         memberships=memberships, quarantine=parsed.where(~is_usable()).drop("book_id")
     )
     return stored["memberships"]
@@ -112,9 +120,8 @@ def export_book_factors(spark: SparkSession, data_dir: str, out: str | None = No
 
     A rerun on the same folder keeps the finished export.
     """
-    folder = output_folder(spark, out, "book-export")
     books = StoredVectors.of(spark, data_dir, "book")
-    folder.pin([books.path])
+    folder = run_folder(spark, out, "book-export", [books.path])
     export = folder / "book_factors_json"
     if not export.exists():
         write_factor_files(books.vectors, export)

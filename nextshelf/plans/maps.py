@@ -23,7 +23,7 @@ from nextshelf.operators.top_k import NEGATIVE_DISTANCE, top_k
 from nextshelf.plans.ingest import import_factors, load_factor_files, load_genre_files
 from nextshelf.session import concurrently
 from nextshelf.sources.reports import report_rows, write_report
-from nextshelf.sources.storage import materialize, output_folder
+from nextshelf.sources.storage import materialize, run_folder
 from nextshelf.sources.tables import VECTOR_SIZE, read_memberships, small_table, table_path
 
 MAP_LEARNING_RATE = 50
@@ -41,10 +41,10 @@ def draw_book_map(
     """Draw books with replacement from JSON files of vectors, and lay them out with t-SNE.
 
     The perplexity is the square root of ``draws``. Stores ``points`` for plotting, and unusable
-    files and entries in ``quarantine``. Set ``archived`` if ``path`` is a table of files.
+    files and entries in ``factors/quarantine``. Set ``archived`` if ``path`` is a table of files.
     """
-    folder = output_folder(spark, out, "book-map")
-    entries = import_factors(spark, path, folder.path, size, archived)
+    folder = run_folder(spark, out, "book-map", [path], draws=draws, seed=seed)
+    entries = import_factors(spark, path, (folder / "factors").path, size, archived)
     drawn = draw_with_replacement(entries, ["file_id", "entry_no"], draws, seed)
     points = tsne_layout(drawn, math.isqrt(draws), MAP_LEARNING_RATE, seed)
     return (folder / "points").write(points.drop("features"))
@@ -57,7 +57,8 @@ def book_map(spark: SparkSession, data_dir: str, out: str | None = None) -> Data
 
 def book_map_by_genre(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Project every exported book vector on the two principal axes, once per genre of its book."""
-    folder = output_folder(spark, out, "genre-map")
+    inputs = [table_path(data_dir, name) for name in ("factor_files", "genre_files")]
+    folder = run_folder(spark, out, "genre-map", inputs)
     entries, genres = concurrently(
         spark,
         [
@@ -104,12 +105,14 @@ def cluster_books(
     spark: SparkSession, data_dir: str, out: str | None = None, clusters: int = 10, seed: int = 1
 ) -> DataFrame:
     """Group all books by their vectors with k-means; stores ``centres`` with the cluster sizes."""
-    centres, books = k_means(StoredVectors.of(spark, data_dir, "book").vectors, clusters, seed)
+    stored = StoredVectors.of(spark, data_dir, "book")
+    folder = run_folder(spark, out, "clusters", [stored.path], clusters=clusters, seed=seed)
+    centres, books = k_means(stored.vectors, clusters, seed)
     summary = (
         {"cluster_id": cluster, "book_count": count, "centre": centres[cluster].tolist()}
         for cluster, count in books.groupBy("cluster_id").count().collect()
     )
-    (output_folder(spark, out, "clusters") / "centres").write(
+    (folder / "centres").write(
         small_table(spark, summary, "cluster_id int, book_count bigint, centre array<double>")
     )
     return books.drop("features")
@@ -143,8 +146,9 @@ def predict_book_genre(
 
     The report compares the accuracy on held-out books with always naming the commonest genre.
     """
-    folder = output_folder(spark, out, "genre-prediction")
     books = StoredVectors.of(spark, data_dir, "book")
+    inputs = [books.path, table_path(data_dir, "book_genres")]
+    folder = run_folder(spark, out, "genre-model", inputs, holdout_share=holdout_share, seed=seed)
     labels = materialize(read_memberships(spark, data_dir).join(books.vectors, "book_id"))
     is_drawn = uniform("book_id", "holdout", seed) < holdout_share
     predicted = predict_genres(labels.where(~is_drawn), books.vectors, books.size)

@@ -19,7 +19,7 @@ from nextshelf.operators.encoding import (
 )
 from nextshelf.session import concurrently
 from nextshelf.sources.reports import report_rows, write_report
-from nextshelf.sources.storage import Location, output_folder
+from nextshelf.sources.storage import Location, output_folder, run_folder
 from nextshelf.sources.tables import HELD_OUT, read_checked_splits, read_splits, split_paths
 from nextshelf.sources.versioned import VersionedTable
 
@@ -49,8 +49,7 @@ def build_rating_matrices(
     codes, or with ``raw_ratings`` the ratings themselves. Held-out rows of unseen books are
     dropped. Those with an unseen user or rating go to ``set_aside``, and fail a ``strict`` run.
     """
-    folder = output_folder(spark, out, "matrices")
-    folder.pin(split_paths(data_dir), raw_ratings=raw_ratings)
+    folder = run_folder(spark, out, "matrices", split_paths(data_dir), raw_ratings=raw_ratings)
     ratings = read_checked_splits(spark, *split_paths(data_dir)).where(has_book())
     codes = (folder / "codes").read_or_write(lambda: learn_codes(ratings.where("split = 'train'")))
 
@@ -61,12 +60,12 @@ def build_rating_matrices(
             .where("book_idx IS NOT NULL AND (user_idx IS NULL OR rating_idx IS NULL)")
             .select(*ratings.columns, reason.alias("reason"))
         )
-        stored = (folder / "set_aside").write(unseen, keep_finished=True)
+        stored = (folder / "set_aside").write(unseen)
         return report_rows(stored.groupBy("split", "reason").count())
 
     def matrices() -> DataFrame:
         cells = matrix_cells(encode(ratings, codes), "rating" if raw_ratings else "rating_idx")
-        return (folder / "matrices").write(cells, partition_by=["split"], keep_finished=True)
+        return (folder / "matrices").write(cells, partition_by=["split"])
 
     if strict and (unseen_rows := set_aside()):
         raise ValueError(f"held-out rows have values that training lacks: {unseen_rows}")

@@ -18,9 +18,9 @@ from nextshelf.operators.splitting import (
     with_shelf_position,
     with_split,
 )
-from nextshelf.sources.archive import restore_csv_export
+from nextshelf.sources.archive import read_csv_archive
 from nextshelf.sources.interaction_csv import read_interaction_csv
-from nextshelf.sources.storage import Location, materialize, output_folder
+from nextshelf.sources.storage import Location, materialize, output_folder, run_folder
 from nextshelf.sources.tables import (
     INTERACTIONS,
     PAIR,
@@ -57,7 +57,7 @@ def make_splits(
     readers: dict[str, Callable[[], DataFrame]] = {
         "csv": lambda: read_interaction_csv(spark, path),
         "parquet": lambda: read_checked(spark, path, INTERACTIONS),
-        "archive": lambda: read_interaction_csv(spark, restore_csv_export(spark, path)),
+        "archive": lambda: read_csv_archive(spark, path),
     }
     if input_format not in readers:
         raise ValueError(f"input_format must be one of {list(readers)}, got {input_format!r}")
@@ -67,7 +67,8 @@ def make_splits(
     missing = {split: target for split, target in targets if not target.exists()}
     if not missing:
         raise FileExistsError(f"refusing to overwrite the finished splits in {folder}")
-    folder.pin([path], sample_size=sample_size, seed=seed, threshold=threshold)
+    draw = {"sample_size": sample_size, "seed": seed, "threshold": threshold}
+    folder = run_folder(spark, folder.path, "splits", [path], **draw)
 
     # Sampling comes first: it does not depend on activity, and it shrinks the shuffle.
     ratings = qualifying_ratings(readers[input_format]()).where(is_sampled)
@@ -103,7 +104,8 @@ def active_user_interactions(
 ) -> DataFrame:
     """Store the read, reviewed and rated rows of users who have more than ``threshold`` of them."""
     rows = read_table(spark, data_dir, "interactions").where(qualifies() & has_user())
-    folder = output_folder(spark, out, "active-users")
+    inputs = [table_path(data_dir, "interactions")]
+    folder = run_folder(spark, out, "active-users", inputs, threshold=threshold)
     return (folder / "interactions").write(of_active_users(rows, threshold))
 
 
@@ -125,9 +127,11 @@ def nested_user_samples(
     Their ratings are stored in ``ratings``, partitioned by the smallest sample that holds them, so
     a filter ``sample_percent <= p`` reads the files of sample ``p`` and no others.
     """
+    inputs = [table_path(data_dir, "interactions")]
+    folder = run_folder(spark, out, "user-samples", inputs, percents=percents, seed=seed)
     ratings = of_active_users(qualifying_ratings(read_table(spark, data_dir, "interactions")))
     sampled = ratings.withColumn("sample_percent", smallest_user_sample(percents, seed))
-    stored = (output_folder(spark, out, "user-samples") / "ratings").write(
+    stored = (folder / "ratings").write(
         sampled.dropna(subset="sample_percent"), partition_by=["sample_percent"]
     )
     return stored.select("user_id", "user_rows", "sample_percent").distinct()
@@ -146,5 +150,8 @@ def dense_core_ratings(
     """
     ratings = qualifying_ratings(read_table(spark, data_dir, "interactions")).where(has_book())
     pairs = ratings.groupBy(PAIR).agg(F.max("rating").alias("rating"))
-    core = dense_core(pairs, min_books, min_users).select(pairs.columns)
-    return (output_folder(spark, out, "dense-core") / "ratings").write(core)
+    inputs = [table_path(data_dir, "interactions")]
+    folder = run_folder(spark, out, "dense-core", inputs, min_books=min_books, min_users=min_users)
+    return (folder / "ratings").read_or_write(
+        lambda: dense_core(pairs, min_books, min_users).select(pairs.columns)
+    )

@@ -9,16 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextshelf.limits import Limits
-from nextshelf.sources.interaction_csv import HEADER
+from nextshelf.sources.interaction_csv import HEADER, read_interaction_csv
 from nextshelf.sources.json_exports import read_json_files
 from nextshelf.sources.storage import Location, scratch_folder
 from nextshelf.sources.tables import ARCHIVED_FILES, ARCHIVED_LINES
 
 
-def restore_csv_export(spark: SparkSession, path: str) -> str:
-    """Restore a table of ``file_id, line_no, line_text`` to a scratch folder of CSV files.
+def read_csv_archive(spark: SparkSession, path: str) -> DataFrame:
+    """Like ``read_interaction_csv``, for a table of ``file_id, line_no, line_text``.
 
-    Each task writes the lines that it reads under the standard header, so nothing is shuffled.
+    Each task restores its lines to a scratch file with the standard header; nothing is shuffled.
     """
     # The lower 33 bits of this id number the rows of a task.
     is_first = F.monotonically_increasing_id() % 2**33 == 0
@@ -26,7 +26,7 @@ def restore_csv_export(spark: SparkSession, path: str) -> str:
     folder = scratch_folder(spark) / "csv"
     lines = _data_lines(spark, path).select(F.concat(header, "line_text"))
     lines.write.option("maxRecordsPerFile", 0).text(folder.path)
-    return folder.path
+    return read_interaction_csv(spark, folder.path)
 
 
 def restore_csv_files(spark: SparkSession, path: str, folder: Location) -> None:
@@ -49,7 +49,7 @@ def restore_csv_files(spark: SparkSession, path: str, folder: Location) -> None:
 
 
 def _data_lines(spark: SparkSession, path: str) -> DataFrame:
-    lines = spark.read.schema(ARCHIVED_LINES).parquet(path).where("line_no != 1")
+    lines = spark.read.schema(ARCHIVED_LINES).parquet(str(path)).where("line_no != 1")
     # Unquoted, a field of nothing but tabs would be taken for a blank line.
     invisible = F.col("line_text").rlike(r"\A *[\x00-\x1f][\x00-\x20]*\z")
     text = F.when(invisible, F.format_string('"%s"', "line_text")).otherwise(F.col("line_text"))

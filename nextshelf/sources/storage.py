@@ -26,14 +26,19 @@ _scratch_scope: ContextVar[Location | None] = ContextVar("scratch_scope", defaul
 
 
 class Location:
-    """A file or folder that every machine of the cluster can reach."""
+    """A file or folder that every machine of the cluster can reach.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    Writing a table that exists is an error. With ``resumable``, which passes on to everything in
+    a folder, the existing table is taken instead.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, resumable: bool = False) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self.resumable = resumable
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path}/{name}")
+        return Location(self.spark, f"{self.path}/{name}", self.resumable)
 
     def __str__(self) -> str:
         return self.path
@@ -47,6 +52,7 @@ class Location:
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
+        """Whether the path is there, and so, if it is published output, complete."""
         return self._file_system.exists(self._hadoop_path)
 
     def names(self) -> list[str]:
@@ -70,6 +76,7 @@ class Location:
         }
 
     def set_modified(self, epoch_seconds: float) -> None:
+        """Set the file's modification time."""
         self._file_system.setTimes(self._hadoop_path, int(epoch_seconds * 1000), -1)
 
     @contextmanager
@@ -107,16 +114,12 @@ class Location:
             raise FileExistsError(f"refusing to overwrite {self}")
 
     def read(self) -> DataFrame:
+        """The Parquet table at this path."""
         return self.spark.read.parquet(self.path)
 
-    def write(
-        self, rows: DataFrame, partition_by: Sequence[str] = (), keep_finished: bool = False
-    ) -> DataFrame:
-        """Publish ``rows`` as Parquet and return them as read back.
-
-        A table that is already there is an error, or with ``keep_finished`` is taken instead.
-        """
-        if not (keep_finished and self.exists()):
+    def write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Publish ``rows`` as Parquet and return them as read back."""
+        if not (self.resumable and self.exists()):
             with self.publishing() as draft:
                 rows.write.parquet(draft.path, partitionBy=list(partition_by))
         stored = self.spark.read.schema(rows.schema).parquet(self.path)
@@ -135,6 +138,7 @@ class Location:
         return self.read()
 
     def read_json(self) -> Any:
+        """A small document written by ``write_json``."""
         stream = self._file_system.open(self._hadoop_path)
         try:
             return json.loads(bytes(stream.readAllBytes()))
@@ -150,20 +154,6 @@ class Location:
             finally:
                 stream.close()
 
-    def pin(self, inputs: Iterable[str], **parameters: Any) -> None:
-        """Record inputs and parameters in this folder, so that a restart cannot mix two runs."""
-        summaries = [Location(self.spark, path).summary() for path in inputs]
-        settings = {"inputs": summaries, **parameters}
-        record = self / "settings.json"
-        if not record.exists():
-            record.write_json(settings)
-        elif (pinned := self.pinned()) != json.loads(json.dumps(settings)):
-            raise ValueError(f"{self} was started with {pinned}, not with {settings}")
-
-    def pinned(self) -> dict[str, Any]:
-        """What ``pin`` has recorded."""
-        return (self / "settings.json").read_json()
-
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -183,6 +173,24 @@ def output_folder(spark: SparkSession, out: str | None, job: str) -> Location:
     return Location(spark, out) if out else shared_folder(spark) / f"{job}-{uuid.uuid4().hex}"
 
 
+def run_folder(
+    spark: SparkSession, out: str | None, job: str, inputs: Iterable[str], **parameters: Any
+) -> Location:
+    """The output folder of a run that can be started again, keeping what it has finished.
+
+    Job, inputs and parameters are recorded and must be the same then, so two runs never mix.
+    """
+    summaries = [Location(spark, path).summary() for path in inputs]
+    settings = {"job": job, "inputs": summaries, **parameters}
+    folder = Location(spark, output_folder(spark, out, job).path, resumable=True)
+    record = folder / "settings.json"
+    if not record.exists():
+        record.write_json(settings)
+    elif (recorded := record.read_json()) != json.loads(json.dumps(settings)):
+        raise ValueError(f"{folder} was started with {recorded}, not with {settings}")
+    return folder
+
+
 def scratch_folder(spark: SparkSession) -> Location:
     """A new path in the shared folder, removed with the enclosing scope or the application."""
     root = _scratch_scope.get() or _application_scratch(spark, shared_folder(spark).path)

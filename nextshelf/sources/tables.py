@@ -64,9 +64,9 @@ def read_checked(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return table.select([F.col(field.name).cast(field.dataType) for field in wanted])
 
 
-def split_paths(data_dir: str) -> list[str]:
-    """Paths of the stored training, validation and test sets."""
-    return [table_path(data_dir, f"{split}_ratings") for split in SPLITS]
+def split_paths(data_dir: str, splits: Iterable[str] = SPLITS) -> list[str]:
+    """Paths of stored rating sets, by default those for training, validation and test."""
+    return [table_path(data_dir, f"{split}_ratings") for split in splits]
 
 
 def read_splits(spark: SparkSession, data_dir: str, splits: Iterable[str] = SPLITS) -> DataFrame:

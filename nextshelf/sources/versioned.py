@@ -30,6 +30,7 @@ class VersionedTable:
         self.columns = StructType.fromDDL(schema).names
 
     def latest_version(self) -> int | None:
+        """The highest finished version, or None before the first."""
         return max((version for version, _ in self._parts()), default=None)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from nextshelf.functions.rules import qualifies
 from nextshelf.limits import pieces
 from nextshelf.sources.archive import restore_csv_files
 from nextshelf.sources.interaction_csv import stream_interaction_csv
-from nextshelf.sources.storage import Location, output_folder
+from nextshelf.sources.storage import Location, run_folder
 from nextshelf.sources.tables import RATINGS, table_path
 from nextshelf.streaming.feed import REPLAY_BATCHES, Feed
 
@@ -20,7 +20,7 @@ def stream_csv_ingest(
 
     The Parquet sink's commit log makes every file count exactly once.
     """
-    folder = output_folder(spark, out, "csv-ingest")
+    folder = run_folder(spark, out, "csv-ingest", [])
     feed = feed or _replay_archive(table_path(data_dir, "interaction_lines"), folder)
     rows = stream_interaction_csv(spark, feed.folder, feed.files_per_batch)
     ratings = rows.where(qualifies()).select("user_id", "book_id", "rating")

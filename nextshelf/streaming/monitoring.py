@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from nextshelf.functions.rules import has_pair, is_removal, qualifies
 from nextshelf.operators import metrics
 from nextshelf.operators.factor_model import ENTITY, FactorModel, by_entity
-from nextshelf.sources.storage import output_folder
+from nextshelf.sources.storage import run_folder
 from nextshelf.sources.tables import PAIR
 from nextshelf.sources.versioned import VersionedTable
 from nextshelf.streaming.feed import Feed, replay
@@ -46,7 +46,7 @@ def stream_daily_model_error(
 
     An event is late if it arrives more than a day after it happened; it still counts for its day.
     """
-    folder = output_folder(spark, out, "daily-error")
+    folder = run_folder(spark, out, "daily-error", [])
     feed = feed or replay(data_dir, folder)
     model = FactorModel.stored(spark, data_dir)
     days = VersionedTable(
@@ -83,7 +83,7 @@ def stream_cold_start_queue(
     spark: SparkSession, data_dir: str, out: str | None = None, feed: Feed | None = None
 ) -> DataFrame:
     """Collect in ``queue`` the users and books that receive ratings but have no vector."""
-    folder = output_folder(spark, out, "cold-start-queue")
+    folder = run_folder(spark, out, "cold-start-queue", [])
     feed = feed or replay(data_dir, folder)
     known = FactorModel.stored(spark, data_dir).factors()
     queue = VersionedTable(
@@ -123,8 +123,7 @@ def stream_trending_books(
     Reader counts only grow, so a new chart can hold only books of the old chart and books whose
     count has just changed. The rest of the catalogue is never ranked again.
     """
-    folder = output_folder(spark, out, "trending")
-    folder.pin([], days=days, k=k)
+    folder = run_folder(spark, out, "trending", [], days=days, k=k)
     feed = feed or replay(data_dir, folder)
     charts = VersionedTable(
         folder / "charts", "window_start date, place int, book_id bigint, reader_count bigint"

@@ -12,7 +12,7 @@ from nextshelf.operators.factor_model import ENTITY, FactorModel, by_entity
 from nextshelf.operators.least_squares import Penalty, solve_vectors
 from nextshelf.operators.skew import HotKeys
 from nextshelf.session import concurrently
-from nextshelf.sources.storage import materialize, output_folder
+from nextshelf.sources.storage import materialize, run_folder
 from nextshelf.sources.tables import PAIR
 from nextshelf.sources.versioned import VersionedTable
 from nextshelf.streaming.feed import Feed, replay
@@ -37,8 +37,7 @@ def stream_online_factor_updates(
     """
     if inertia <= 0:
         raise ValueError(f"inertia must be positive, got {inertia}")
-    folder = output_folder(spark, out, "online-model")
-    folder.pin([], inertia=inertia)
+    folder = run_folder(spark, out, "online-model", [], inertia=inertia)
     feed = feed or replay(data_dir, folder)
     stored = FactorModel.stored(spark, data_dir)
     factors = VersionedTable(

@@ -18,7 +18,7 @@ from nextshelf.operators.skew import lookup
 from nextshelf.operators.splitting import qualifying_ratings, with_split
 from nextshelf.operators.top_k import top_k
 from nextshelf.session import concurrently
-from nextshelf.sources.storage import materialize, output_folder
+from nextshelf.sources.storage import materialize, run_folder
 from nextshelf.sources.tables import INTERACTIONS, PAIR, RATINGS, read_table
 from nextshelf.sources.versioned import VersionedTable
 from nextshelf.streaming.feed import Feed, replay
@@ -42,7 +42,7 @@ def stream_shelf_state(
 
     Events that lack a user or a book go to ``quarantine``, once each.
     """
-    folder = output_folder(spark, out, "shelf-state")
+    folder = run_folder(spark, out, "shelf-state", [])
     feed = feed or replay(data_dir, folder)
     shelves = VersionedTable(folder / "shelves", SHELF_STATE, PAIR)
     quarantine = VersionedTable(
@@ -77,7 +77,7 @@ def stream_active_users(
     ``pairs`` holds the qualifying rows of each pair. A batch compares its pairs with that table
     and adds the differences to ``users``, so no shelf is ever counted again.
     """
-    folder = output_folder(spark, out, "active-users")
+    folder = run_folder(spark, out, "live-active-users", [])
     feed = feed or replay(data_dir, folder)
     pairs = VersionedTable(folder / "pairs", "user_id bigint, book_id bigint, rows bigint", PAIR)
     users = VersionedTable(
@@ -122,8 +122,7 @@ def stream_maintain_splits(
     ``ratings`` also holds the rows of users who are not active yet, with a null ``split``. A batch
     splits the users it touches again and writes the rows that came out differently.
     """
-    folder = output_folder(spark, out, "live-splits")
-    folder.pin([], seed=seed)
+    folder = run_folder(spark, out, "live-splits", [], seed=seed)
     feed = feed or replay(data_dir, folder)
     ratings = VersionedTable(folder / "ratings", f"{RATINGS}, split string", PAIR)
 
@@ -148,8 +147,7 @@ def stream_refresh_recommendations(
     k: int = 10,
 ) -> DataFrame:
     """Replace a user's list of unshelved books in ``lists`` whenever their shelf changes."""
-    folder = output_folder(spark, out, "live-recommendations")
-    folder.pin([], k=k)
+    folder = run_folder(spark, out, "live-recommendations", [], k=k)
     feed = feed or replay(data_dir, folder)
     model = FactorModel.stored(spark, data_dir)
     shelves = VersionedTable(folder / "shelves", "user_id bigint, book_id bigint", PAIR)

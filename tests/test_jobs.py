@@ -10,7 +10,7 @@ from nextshelf.cli import JOBS
 from nextshelf.statements import sql_statements
 from nextshelf.streaming.feed import Feed
 from tests.brute_force import Model, shelves
-from tests.helpers import assert_same_rows, report_in, rows_of, run_ahead, stored
+from tests.helpers import assert_same_rows, files_in, report_in, rows_of, run_ahead, stored
 
 # Rows that a job without a SQL statement returns for empty tables, if it returns any.
 ROWS_WITHOUT_INPUT = {
@@ -38,6 +38,43 @@ def test_empty_tables(results_without_input, name):
     assert len(results_without_input[name].result()) == ROWS_WITHOUT_INPUT.get(name, 0)
 
 
+@pytest.fixture(scope="module")
+def repeated_runs(request, spark, odd_dir, tmp_path_factory):
+    root = tmp_path_factory.mktemp("reruns")
+
+    def run(name):
+        return rows_of(JOBS[name](spark, odd_dir, root / name)), files_in(root / name)
+
+    return run_ahead(request, "test_rerun_keeps_the_output", lambda name: (run(name), run(name)))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "load_interaction_csv",
+        "quarantine_interaction_lines",
+        "active_user_interactions",
+        "nested_user_samples",
+        "dense_core_ratings",
+        "build_rating_matrices",
+        "als_predict_ratings",
+        "ranker_recommend",
+        "bias_baseline",
+        "score_heldout_ratings",
+        "user_auc_precision",
+        "recommend_top_500",
+        "book_map",
+        "book_map_by_genre",
+        "cluster_books",
+        "predict_book_genre",
+    ],
+)
+def test_rerun_keeps_the_output(repeated_runs, name):
+    (rows, files), second = repeated_runs[name].result()
+    assert rows and files
+    assert second == (rows, files)
+
+
 def test_every_job_is_in_the_readme():
     readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
     assert [name for name in JOBS if f"`{name}`" not in readme] == []
