@@ -146,7 +146,11 @@ def stream_refresh_recommendations(
     feed: Feed | None = None,
     k: int = 10,
 ) -> DataFrame:
-    """Replace a user's list of unshelved books in ``lists`` whenever their shelf changes."""
+    """Replace a user's list of unshelved books in ``lists`` whenever their shelf changes.
+
+    Shelving a book that is not on the list leaves the list as it is, so the catalogue is scored
+    again only for new users, for removals, and when a listed book is shelved.
+    """
     folder = run_folder(spark, out, "live-recommendations", [], k=k)
     feed = feed or replay(data_dir, folder)
     model = FactorModel.stored(spark, data_dir)
@@ -161,8 +165,12 @@ def stream_refresh_recommendations(
 
     def apply(changes: DataFrame, version: int) -> None:
         relevant = model.known(changes).withColumn("is_deleted", is_removal())
+        listed = lists.read(version - 1, only=_of_users(changes))
+        outdated = lookup(changes, listed, "user_id", "left").where(
+            is_removal() | F.expr("books IS NULL OR array_contains(books.book_id, book_id)")
+        )
         touched, _ = concurrently(
-            spark, [lambda: model.for_users(changes), lambda: shelves.upsert(relevant, version)]
+            spark, [lambda: model.for_users(outdated), lambda: shelves.upsert(relevant, version)]
         )
         shelved = shelves.read(version, only=_of_users(touched.users))
         best = top_k(touched.users, model.books, k, exclude=shelved)

@@ -7,6 +7,8 @@ import pytest
 
 from nextshelf import cli
 from nextshelf.cli import JOBS
+from nextshelf.operators import popularity
+from nextshelf.sources.tables import PAIR
 from nextshelf.statements import sql_statements
 from nextshelf.streaming.feed import Feed
 from tests.brute_force import Model, shelves
@@ -132,6 +134,27 @@ def test_unscored_rows_are_reported(spark, odd_dir, out):
         assert split["rmse"] == pytest.approx(errors.mean() ** 0.5)
 
 
+def test_mean_auc_and_precision_are_reported(spark, odd_dir, out):
+    users = JOBS["user_auc_precision"](spark, odd_dir, out).toPandas().groupby("split").mean()
+    for split in report_in(out)["metrics"]:
+        means = users.loc[split["split"]]
+        assert split["mean_auc"] == pytest.approx(means.auc)
+        assert split["precision_at_10"] == pytest.approx(means.precision_at_10)
+
+
+def test_cold_users_who_have_all_the_bestsellers_get_full_lists(spark, monkeypatch):
+    monkeypatch.setattr(popularity, "HEAD_BOOKS", 1)
+    books = spark.range(100).selectExpr("id AS book_id", "50 - id div 2 AS popularity")
+    shelved = [(user, book) for user in (1, 30, 98) for book in range(user)]
+    lists = popularity.popular_unshelved(books, spark.createDataFrame(shelved, PAIR), k=3)
+    expected = [
+        (user, place, book, 50 - book // 2)
+        for user in (1, 30, 98)
+        for place, book in enumerate(range(user, 100)[:3], 1)
+    ]
+    assert_same_rows(lists, expected)
+
+
 def plan_of(result, capsys):
     result.explain("formatted")
     return capsys.readouterr().out

@@ -1,7 +1,9 @@
 """Streams that are stopped in the middle of a batch, and whose events come shuffled and twice."""
 
 import random
+import time
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pytest
@@ -20,7 +22,7 @@ from tests.helpers import (
     write_table,
     write_tables,
 )
-from tests.odd_tables import BULK_USER, HEADER, odd_tables
+from tests.odd_tables import BULK_USER, FIRST_DAY, HEADER, odd_tables
 
 # The table that each job writes last in its second batch.
 SECOND_BATCH = {
@@ -95,6 +97,43 @@ def test_csv_files_count_once_despite_a_stop(spark, tmp_path, out):
         forget_last_commit(out)
 
 
+def test_lists_follow_the_shelf_and_are_rewritten_only_if_they_may_change(spark, tmp_path, out):
+    data_dir = write_tables(
+        tmp_path,
+        user_factors=[(1, [1.0] * 20)],
+        book_factors=[(book, [float(book)] * 20) for book in (1, 2, 3)],
+    )
+    folder = tmp_path / "feed"
+    folder.mkdir()
+    # The book, whether it is removed, and the list after that.
+    story = [(1, 0, [3]), (2, 0, [3]), (3, 0, []), (2, 1, [2])]
+    for event_id, (book, is_removed, wanted) in enumerate(story):
+        event = (event_id, FIRST_DAY, FIRST_DAY, 1, book, 1, 5, 1, is_removed)
+        write_table(folder / f"{event_id}.parquet", "shelf_events", [event])
+        lists = JOBS["stream_refresh_recommendations"](spark, data_dir, out, Feed(folder), k=1)
+        assert [row.book_id for row in lists.collect()] == wanted
+    assert stored(out / "lists" / "0000000002-changes", "user_id") == []
+
+
+def test_running_stream_takes_files_until_it_is_stopped(spark, odd_dir, tmp_path, out):
+    folder, events = tmp_path / "feed", odd_tables()["shelf_events"]
+    folder.mkdir()
+    feed = Feed(folder, interval="1 second")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(JOBS["stream_shelf_state"], spark, odd_dir, out, feed)
+        for batch, some in enumerate((events[:900], events[900:])):
+            write_table(tmp_path / "arriving", "shelf_events", some)
+            (tmp_path / "arriving").rename(folder / f"{batch}.parquet")
+            commit, deadline = out / f"checkpoint/commits/{batch}", time.monotonic() + 120
+            while not commit.exists() and time.monotonic() < deadline:
+                time.sleep(0.2)
+        for query in spark.streams.active:
+            query.stop()
+    assert_same_rows(running.result(), sql(odd_dir, sql_statements()["stream_shelf_state"]))
+    incomplete = {(event[0],) for event in events if None in event[3:5]}
+    assert set(stored(out / "quarantine", "event_id")) == incomplete
+
+
 def stepped(vectors, fixed, rows, inertia):
     groups = defaultdict(list)
     for own, other, rating in rows:
