@@ -80,7 +80,17 @@ def salt(rows: DataFrame, slices: int | Column) -> Column:
     The input partition is part of the hash, so that even exact copies of a row are spread.
     """
     scalars = [name for name, kind in rows.dtypes if kind in ("int", "bigint", "string")]
-    return bucket(slices, *scalars, F.spark_partition_id())
+    quoted = ["`" + name.replace("`", "``") + "`" for name in scalars]
+    return bucket(slices, *quoted, F.spark_partition_id())
+
+
+def unused_name(rows: DataFrame, stem: str) -> str:
+    """A name for a working column that none of the table's own columns has."""
+    taken = {column.lower() for column in rows.columns}
+    name = f"_{stem}"
+    while name in taken:
+        name = f"_{name}"
+    return name
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -111,11 +121,12 @@ def lookup(
         return rows.join(F.broadcast(table), keys, how)
     if not hot.counts:
         return rows.join(table, keys, how)
-    salted = rows.withColumn("_salt", salt(rows, hot.slices()))
+    name = unused_name(rows, "salt")
+    salted = rows.withColumn(name, salt(rows, hot.slices()))
     repeated = table.where(F.col(hot.key).isNotNull()).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), hot.slices() - 1))
+        name, F.explode(F.sequence(F.lit(0), hot.slices() - 1))
     )
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    return salted.join(repeated, [*keys, name], how).drop(name)
 
 
 def lookup_pairs(rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
