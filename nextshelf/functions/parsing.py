@@ -6,6 +6,9 @@ from pyspark.sql.types import DataType
 
 # An optional sign and ASCII digits, with nothing around them.
 INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
+# What may stand between the quotes of a JSON string.
+IN_STRING = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def strict_integer(text: Column, data_type: DataType) -> Column:
@@ -19,18 +22,32 @@ def unquoted(text: Column) -> Column:
 
 
 def whole_json(text: Column) -> Column:
-    """The text as a variant; null unless all of it is one valid JSON value.
+    """The text in compact form with its string values emptied; null unless it is one JSON value.
 
-    ``try_parse_json`` stops after the first value and ignores what follows. Placing the text in
-    an object that ends with the text's own hash makes the parser account for every character.
+    The text is streamed through the parser, so unlike a variant it may have any size. That parser
+    stops after the first value. Placing the text in an array that ends with the text's own hash
+    makes it account for every character. It also hands out parts without telling a string from
+    the JSON that the string spells, which is why only the keys of objects keep their content.
     """
-    end_key = F.concat(F.lit("end"), F.xxhash64(text).cast("string"))
-    wrapped = F.concat(F.lit('{"body":'), text, F.lit(',"'), end_key, F.lit('":0}'))
-    members = F.try_parse_json(wrapped).try_cast("map<string,variant>")
-    complete = F.filter(
-        F.array(members), lambda found: (F.size(found) == 2) & F.map_contains_key(found, end_key)
-    )
-    return F.get(complete, 0)["body"]
+    emptied = F.regexp_replace(text, rf'"(?:({IN_STRING})(?="\s*:)|{IN_STRING})"', '"$1"')
+    end = F.xxhash64(text).cast("string")
+    parts = array_parts(F.concat(F.lit("["), emptied, F.lit(","), end, F.lit("]")))
+
+    def document(found: Column) -> Column:
+        is_complete = (F.size(found) == 2) & (F.get(found, 1) == end)
+        return F.when(is_complete, F.coalesce(found[0], F.lit("null")))
+
+    return F.transform(F.array(parts), document)[0]
+
+
+def array_parts(document: Column) -> Column:
+    """The texts of an array's elements, for ``whole_json`` or a part of it; null if no array."""
+    return F.when(document.startswith("["), F.from_json(document, "array<string>", STRICT_JSON))
+
+
+def object_parts(document: Column) -> Column:
+    """The texts of an object's values by key, for ``whole_json``; null if it is no object."""
+    return F.when(document.startswith("{"), F.from_json(document, "map<string,string>"))
 
 
 def json_elements(value: Column) -> Column:

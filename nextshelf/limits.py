@@ -7,6 +7,7 @@ from dataclasses import dataclass, fields
 from pyspark.sql import SparkSession
 
 CONF_PREFIX = "spark.nextshelf."
+MIN_TRAINING_BLOCKS = 8
 
 
 @dataclass(frozen=True)
@@ -18,14 +19,12 @@ class Limits:
         task_rows: ratings, links or lines that one task holds at a time.
         shard_vectors: catalogue vectors that one scoring task holds.
         block_vectors: query vectors that one scoring task holds.
-        restored_files: an archive of more JSON files than this is parsed without unpacking it.
     """
 
     hot_key_rows: int = 100_000
     task_rows: int = 500_000
     shard_vectors: int = 250_000
     block_vectors: int = 8_192
-    restored_files: int = 10_000
 
     @classmethod
     def of(cls, spark: SparkSession) -> Limits:
@@ -41,3 +40,13 @@ class Limits:
 def pieces(total: int, piece_size: int) -> int:
     """How many pieces of at most ``piece_size`` hold ``total`` things; at least one."""
     return max(1, -(-total // piece_size))
+
+
+def training_blocks(spark: SparkSession, rows: int, tasks_per_block: int) -> int:
+    """Blocks of up to ``tasks_per_block`` times a task's usual rows, and smaller if cores are idle.
+
+    Every block needs its own copies of the vectors, so none is cut below a fifth of a task's rows.
+    """
+    task_rows = Limits.of(spark).task_rows
+    for_cores = min(spark.sparkContext.defaultParallelism, pieces(5 * rows, task_rows))
+    return max(MIN_TRAINING_BLOCKS, pieces(rows, tasks_per_block * task_rows), for_cores)

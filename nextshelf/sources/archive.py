@@ -5,23 +5,31 @@ The jobs read files. Restoring an archive lets them run again on past deliveries
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextshelf.limits import Limits
+from nextshelf.limits import Limits, pieces
+from nextshelf.session import concurrently
 from nextshelf.sources.interaction_csv import HEADER, read_interaction_csv
 from nextshelf.sources.json_exports import read_json_files
-from nextshelf.sources.storage import Location, scratch_folder
+from nextshelf.sources.storage import Location, materialize, scratch_folder
 from nextshelf.sources.tables import ARCHIVED_FILES, ARCHIVED_LINES
 
+FILES_PER_TASK = 2_000
+# Spark's row ids number the rows of a task in their lower 33 bits, and the task in the others.
+ROWS_PER_TASK_ID = 2**33
+# The name of a file that Spark writes holds the task's number and the file's number in the task.
+PART_NAME = r"^part-(\d+)-.*[-.]c(\d+)\.txt"
+
 
 def read_csv_archive(spark: SparkSession, path: str) -> DataFrame:
     """Like ``read_interaction_csv``, for a table of ``file_id, line_no, line_text``.
 
     Each task restores its lines to a scratch file with the standard header; nothing is shuffled.
     """
-    # The lower 33 bits of this id number the rows of a task.
-    is_first = F.monotonically_increasing_id() % 2**33 == 0
+    is_first = F.monotonically_increasing_id() % ROWS_PER_TASK_ID == 0
     header = F.when(is_first, HEADER + "\n").otherwise("")
     folder = scratch_folder(spark) / "csv"
     lines = _data_lines(spark, path).select(F.concat(header, "line_text"))
@@ -59,13 +67,20 @@ def _data_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_json_archive(spark: SparkSession, path: str) -> DataFrame:
     """Like ``read_json_files``, for a table of ``file_id, body`` with one file per row.
 
-    The files are restored to a scratch folder and read like any delivery. If there are so many
-    that this would strain the file system, the bodies are taken straight from the table.
+    The files are restored to one scratch folder and read like any delivery. Spark numbers the
+    files of each task in the order of its rows, and those numbers lead back to the ``file_id``.
+    A file is reported under the name ``<file_id>.json``.
     """
     files = spark.read.schema(ARCHIVED_FILES).parquet(str(path))
-    if files.count() > Limits.of(spark).restored_files:
-        return files.select("file_id", "_metadata.file_name", "body")
+    tasks = max(spark.sparkContext.defaultParallelism, pieces(files.count(), FILES_PER_TASK))
+    ordered = files.repartition(tasks, "file_id").sortWithinPartitions("file_id")
     folder = scratch_folder(spark) / "json"
-    spread = files.repartition(spark.sparkContext.defaultParallelism, "file_id")
-    spread.write.partitionBy("file_id").text(folder.path)
-    return read_json_files(spark, folder.path)
+    write = partial(ordered.select("body").write.option("maxRecordsPerFile", 1).text, folder.path)
+    numbers = ordered.select(F.monotonically_increasing_id().alias("number"), "file_id")
+    _, numbers = concurrently(spark, [write, partial(materialize, numbers)])
+
+    task, row = (F.regexp_extract("file_name", PART_NAME, i).try_cast("bigint") for i in (1, 2))
+    restored = read_json_files(spark, folder.path)
+    restored = restored.select((task * ROWS_PER_TASK_ID + row).alias("number"), "body")
+    name = F.format_string("%d.json", "file_id").alias("file_name")
+    return restored.join(numbers, "number", "left").select("file_id", name, "body")

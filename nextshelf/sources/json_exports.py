@@ -1,15 +1,27 @@
 """Whole-file JSON exports: ``[[book id, [numbers]], ...]`` and ``{"genre": [book id, ...]}``.
 
-The parsers keep what they reject. Such rows have a ``reason``; usable rows have none.
+A file's syntax is checked as a whole, and its entries are then parsed one by one. The parsers keep
+what they reject. Such rows have a ``reason``; usable rows have none.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from nextshelf.functions.draws import bucket
-from nextshelf.functions.parsing import json_elements, json_integer, json_numbers, whole_json
+from nextshelf.functions.parsing import (
+    array_parts,
+    json_elements,
+    json_integer,
+    json_numbers,
+    object_parts,
+    strict_integer,
+    whole_json,
+)
 from nextshelf.limits import pieces
 from nextshelf.session import session_conf
 from nextshelf.sources.storage import Location
@@ -41,11 +53,12 @@ def parse_factor_files(files: DataFrame, size: int = VECTOR_SIZE) -> DataFrame:
 
     There is a row per entry, and a row without ``entry_no`` for each broken file.
     """
-    entries = _documents(files, "array<variant>", "not_an_array").select(
+    entries = _documents(files, array_parts, "not_an_array").select(
         "file_id", "file_name", "reason", F.posexplode_outer("content").alias("position", "entry")
     )
-    parts = json_elements(F.col("entry"))
-    parsed = entries.where("position IS NOT NULL OR reason IS NOT NULL").select(
+    entries = entries.where("position IS NOT NULL OR reason IS NOT NULL")
+    parts = F.col("entry")
+    parsed = entries.withColumn("entry", json_elements(F.try_parse_json("entry"))).select(
         "*",
         F.array_size(parts).alias("parts"),
         json_integer(F.get(parts, 0)).alias("book_id"),
@@ -68,10 +81,10 @@ def parse_factor_files(files: DataFrame, size: int = VECTOR_SIZE) -> DataFrame:
 
 def parse_genre_files(files: DataFrame) -> DataFrame:
     """``file_id, file_name, genre, book_id, reason``: a row per mention or per thing skipped."""
-    lists = _documents(files, "map<string,variant>", "not_an_object").select(
+    lists = _documents(files, object_parts, "not_an_object").select(
         "file_id", "file_name", "reason", F.explode_outer("content").alias("genre", "value")
     )
-    elements = json_elements(F.col("value"))
+    elements = array_parts(F.col("value"))
     no_list = F.when(F.col("genre").isNotNull() & elements.isNull(), "not_a_list")
     mentions = lists.select(
         "file_id",
@@ -80,7 +93,7 @@ def parse_genre_files(files: DataFrame) -> DataFrame:
         F.coalesce("reason", no_list).alias("reason"),
         elements.alias("elements"),
     ).select("*", F.posexplode_outer("elements").alias("position", "element"))
-    book_id = json_integer(F.col("element"))
+    book_id = strict_integer(F.col("element"), LongType())
     return mentions.where("position IS NOT NULL OR reason IS NOT NULL").select(
         "file_id",
         "file_name",
@@ -95,9 +108,9 @@ def is_usable() -> Column:
     return F.col("reason").isNull()
 
 
-def _documents(files: DataFrame, shape: str, wrong_shape: str) -> DataFrame:
+def _documents(files: DataFrame, split: Callable[[Column], Column], wrong_shape: str) -> DataFrame:
     documents = files.withColumn("document", whole_json(F.col("body")))
-    shaped = documents.withColumn("content", F.col("document").try_cast(shape))
+    shaped = documents.withColumn("content", split(F.col("document")))
     reason = (
         F.when(F.col("body").rlike(r"\A\s*\z"), "empty_file")
         .when(F.col("document").isNull(), "invalid_json")

@@ -21,7 +21,6 @@ TIGHT_LIMITS = {
     "spark.nextshelf.task_rows": 400,
     "spark.nextshelf.shard_vectors": 30,
     "spark.nextshelf.block_vectors": 16,
-    "spark.nextshelf.restored_files": 5,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.execution.arrow.maxRecordsPerBatch": 37,
     "spark.sql.session.timeZone": "America/Los_Angeles",
