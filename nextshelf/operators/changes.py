@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from nextshelf.functions.rules import has_pair, is_removal
 from nextshelf.operators.skew import lookup_pairs
-from nextshelf.sources.storage import materialize
 from nextshelf.sources.tables import PAIR
 
 
@@ -22,9 +21,11 @@ def deciding_events(events: DataFrame) -> DataFrame:
     return events.where(has_pair()).groupBy(PAIR).agg(latest_event()).select(*PAIR, "latest.*")
 
 
-def apply_events(snapshot: DataFrame, events: DataFrame) -> DataFrame:
-    """The snapshot after the events, with ``origin``: ``snapshot``, ``updated`` or ``inserted``."""
-    decided = materialize(deciding_events(events))
+def apply_events(snapshot: DataFrame, decided: DataFrame) -> DataFrame:
+    """The snapshot after the stored ``deciding_events``.
+
+    Each row has its ``origin``: ``snapshot``, ``updated`` or ``inserted``.
+    """
     changed = decided.select(PAIR)
     untouched = lookup_pairs(snapshot, changed, "left_anti").withColumn("origin", F.lit("snapshot"))
     existing = lookup_pairs(snapshot.select(PAIR), changed, "left_semi").distinct()

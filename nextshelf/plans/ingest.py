@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextshelf.functions.rules import has_pair
-from nextshelf.operators.changes import apply_events
+from nextshelf.operators.changes import apply_events, deciding_events
 from nextshelf.operators.factor_model import StoredVectors
 from nextshelf.session import concurrently
 from nextshelf.sources.archive import read_csv_archive, read_json_archive
@@ -134,7 +134,9 @@ def merge_shelf_events(spark: SparkSession, data_dir: str, out: str | None = Non
     """Bring the interaction snapshot up to date with the change feed.
 
     Each run adds a version to the table ``interactions``, building on the last one in ``out`` if
-    there is any. Events that lack a user or a book go to ``quarantine``.
+    there is any. ``decisions`` keeps the deciding event of every pair, removals included, so that
+    a late event cannot undo a newer one of an earlier run. Events that lack a user or a book go to
+    ``quarantine``.
     """
     folder = output_folder(spark, out, "merged-interactions")
     events = read_table(spark, data_dir, "shelf_events")
@@ -144,10 +146,12 @@ def merge_shelf_events(spark: SparkSession, data_dir: str, out: str | None = Non
         snapshot = read_table(spark, data_dir, "interactions")
     else:
         snapshot = merged.read().drop("origin")
+    decisions = VersionedTable(folder / "decisions", events.drop("received_at").schema.toDDL())
+    latest = deciding_events(decisions.read().unionByName(events.drop("received_at")))
     result, _ = concurrently(
         spark,
         [
-            lambda: merged.replace(apply_events(snapshot, events)),
+            lambda: merged.replace(apply_events(snapshot, decisions.replace(latest))),
             lambda: quarantine.replace(events.where(~has_pair()).distinct()),
         ],
     )

@@ -63,18 +63,6 @@ class Location:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def summary(self) -> dict[str, Any]:
-        """Path, file count and size: enough to notice that an input has been exchanged."""
-        matches = self._file_system.globStatus(self._hadoop_path)
-        if not matches:
-            raise FileNotFoundError(self.path)
-        contents = [self._file_system.getContentSummary(match.getPath()) for match in matches]
-        return {
-            "path": self.path,
-            "files": sum(content.getFileCount() for content in contents),
-            "bytes": sum(content.getLength() for content in contents),
-        }
-
     def set_modified(self, epoch_seconds: float) -> None:
         """Set the file's modification time."""
         self._file_system.setTimes(self._hadoop_path, int(epoch_seconds * 1000), -1)
@@ -180,8 +168,7 @@ def run_folder(
 
     Job, inputs and parameters are recorded and must be the same then, so two runs never mix.
     """
-    summaries = [Location(spark, path).summary() for path in inputs]
-    settings = {"job": job, "inputs": summaries, **parameters}
+    settings = {"job": job, "inputs": _describe_inputs(spark, inputs), **parameters}
     folder = Location(spark, output_folder(spark, out, job).path, resumable=True)
     record = folder / "settings.json"
     if not record.exists():
@@ -191,6 +178,20 @@ def run_folder(
     return folder
 
 
+def _describe_inputs(spark: SparkSession, inputs: Iterable[str]) -> dict[str, Any]:
+    """The paths, and a hash of the names, sizes and times of their files. No content is read."""
+    locations = [Location(spark, path) for path in inputs]
+    for location in locations:
+        if not location._file_system.globStatus(location._hadoop_path):
+            raise FileNotFoundError(location.path)
+    if not (paths := [location.path for location in locations]):
+        return {}
+    files = spark.read.load(sorted(set(paths)), "binaryFile", recursiveFileLookup=True)
+    stamp = "bit_xor(xxhash64(path, length, modificationTime)) AS stamp"
+    totals = files.selectExpr("count(*) AS files", "sum(length) AS bytes", stamp).first()
+    return {"paths": paths, **totals.asDict()}
+
+
 def scratch_folder(spark: SparkSession) -> Location:
     """A new path in the shared folder, removed with the enclosing scope or the application."""
     root = _scratch_scope.get() or _application_scratch(spark, shared_folder(spark).path)

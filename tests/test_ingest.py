@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from datetime import timedelta
 
 import pytest
 
@@ -19,7 +20,7 @@ from tests.helpers import (
     stored,
     write_tables,
 )
-from tests.odd_tables import HEADER, odd_tables
+from tests.odd_tables import FIRST_DAY, HEADER, odd_tables
 
 
 def test_every_csv_file_loses_exactly_its_header(spark, tmp_path):
@@ -77,6 +78,56 @@ def test_broken_genre_files_are_set_aside_with_reasons(spark, odd_dir, out):
     }
 
 
+def test_a_file_beyond_the_size_of_a_variant_loads_whole_or_not_at_all(spark):
+    entries, vector = 70_000, json.dumps([0.1234567890123] * 200, separators=(",", ":"))
+    body = f"array_join(transform(sequence(1, {entries} + id), i -> '[' || i || ',{vector}]'), ',')"
+    files = spark.range(2).selectExpr(
+        "id AS file_id", "'' AS file_name", f"concat('[', {body}, if(id = 0, ']', '')) AS body"
+    )
+    assert entries * len(vector) > 2**27
+    parsed = json_exports.parse_factor_files(files.coalesce(1), size=200)
+    counts = parsed.groupBy("file_id", "reason").count()
+    assert_same_rows(counts, [(0, None, entries), (1, "invalid_json", 1)])
+
+
+def test_a_bad_entry_costs_only_itself(spark, tmp_path, out):
+    # The corrupted files are made up for the test.
+    vector = json.dumps([0.5] * 20)
+    bodies = {
+        -5: f'[[1,{vector}],{{"a":1,"a":2}},"[3,{vector}]",["4",{vector}],[2,{vector}]]',
+        2**40: f'[[1,{vector}],"\\x"]',
+        7: f"[[1,{vector}]],[2]",
+        8: f"[[1,{vector}],NaN]",
+    }
+    genres = [(1, '{"a\\":": [1, "2", {"b": 3, "b": 4}, 5.0], "c": "[6]", "d": [7]}')]
+    data_dir = write_tables(tmp_path, factor_files=bodies.items(), genre_files=genres)
+    loaded = ingest.load_factor_files(spark, data_dir, out)
+    assert_same_rows(loaded.drop("features"), [(-5, 1, 1), (-5, 5, 2)])
+    assert set(stored(out / "quarantine", "file_name")) == {(f"{key}.json",) for key in bodies}
+    assert_same_rows(ingest.load_genre_files(spark, data_dir), [('a":', 1, 1, 1), ("d", 7, 1, 1)])
+
+
+def test_a_changed_file_of_the_same_size_is_noticed(spark, tmp_path, out):
+    file = tmp_path / "a.csv"
+    file.write_text(f"{HEADER}\n1,2,1,5,1\n")
+    ingest.import_interactions(spark, file, out)
+    file.write_text(f"{HEADER}\n7,8,1,3,1\n")
+    with pytest.raises(ValueError, match="was started with"):
+        ingest.import_interactions(spark, file, out)
+
+
+def test_a_late_event_of_a_later_run_does_not_undo_a_removal(spark, tmp_path, out):
+    def merged(event_id, day, is_removed):
+        time = FIRST_DAY + timedelta(days=day)
+        events = [(event_id, time, time, 1, 2, 1, day, 1, is_removed)]
+        tables = {"interactions": [(1, 2, 0, 0, 0)], "shelf_events": events}
+        data_dir = write_tables(tmp_path / str(event_id), **tables)
+        return rows_of(ingest.merge_shelf_events(spark, data_dir, out).drop("origin"))
+
+    assert merged(1, day=3, is_removed=1) == merged(2, day=1, is_removed=0) == []
+    assert merged(3, day=5, is_removed=0) == merged(4, day=4, is_removed=1) == [(1, 2, 1, 5, 1)]
+
+
 def test_export_is_lossless_and_a_rerun_doubles_nothing(spark, tmp_path, out, monkeypatch):
     monkeypatch.setattr(json_exports, "ENTRIES_PER_FILE", 10)
     extremes = (905, [1e-45, 3.4e38, -1e-10, 1 / 3, 16_777_217.0] * 4)
