@@ -80,15 +80,20 @@ def _list_metrics_at(k: int) -> Column:
 def user_auc(placed: DataFrame, cutoffs: Sequence[int] = ()) -> DataFrame:
     """``split, user_id, positive_count, auc`` and ``precision_at_<k>`` for each cutoff.
 
-    ``placed`` comes from the placement operators. P positives win P²/2 times among themselves;
-    the rest of their wins are against negatives. ``auc`` is null for a user without negatives.
+    ``placed`` has sums from the placement operators, or one row per positive with its ``place``.
+    P positives win P²/2 times among themselves; the rest of their wins are against negatives.
+    ``auc`` is null for a user without negatives.
     """
-    positives = F.count("wins")
+    if "positives" not in placed.columns:
+        one_each = {"positives": F.expr("int(wins IS NOT NULL)"), "places": F.array("place")}
+        placed = placed.withColumns(one_each)
+    positives = F.sum("positives")
     pairs = positives.cast("double") * (F.max("book_count") - positives)
+    hits = "sum(array_size(filter(places, place -> place <= {0}))) / {0} AS precision_at_{0}"
     return placed.groupBy(USER).agg(
         positives.alias("positive_count"),
         F.try_divide(F.sum("wins") - positives**2 / 2, pairs).alias("auc"),
-        *[(F.count_if(F.col("place") <= k) / k).alias(f"precision_at_{k}") for k in cutoffs],
+        *[F.expr(hits.format(k)) for k in cutoffs],
     )
 
 

@@ -29,7 +29,8 @@ def with_rank(rows: DataFrame, order: str, by: str | None = None) -> DataFrame:
     hot = HotKeys(rows, by)
     in_order = Window.partitionBy(by).orderBy(order)
     whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = rows.where(~hot.is_hot()).withColumns(
+    ordinary_rows, hot_rows = hot.split(rows)
+    ranked = ordinary_rows.withColumns(
         {
             "rows_before": (F.rank().over(in_order) - 1).cast("bigint"),
             "group_rows": F.count("*").over(whole_group),
@@ -37,7 +38,7 @@ def with_rank(rows: DataFrame, order: str, by: str | None = None) -> DataFrame:
     )
     if not hot.counts:
         return ranked
-    return ranked.unionByName(_rank_by_ranges(rows.where(hot.is_hot()), order, hot))
+    return ranked.unionByName(_rank_by_ranges(hot_rows, order, hot))
 
 
 def _rank_by_ranges(rows: DataFrame, order: str, hot: HotKeys) -> DataFrame:
@@ -52,14 +53,15 @@ def _rank_by_ranges(rows: DataFrame, order: str, hot: HotKeys) -> DataFrame:
         .drop("count")
     )
     # All rows of an odd range tie, so they can be ranked in any number of tasks.
-    tie_slices = F.when(F.col("_range") % 2 != 0, hot.slices()).otherwise(1)
+    tie_slices = F.when(F.col("_range") % 2 != 0, F.col("_slices")).otherwise(1)
     piece = [hot.key, "_range", "_salt"]
     in_range = Window.partitionBy(piece).orderBy(order)
     # Copies compress to almost nothing, so adaptive execution would merge the slices again if it
     # were left to choose the number of tasks.
     tasks = task_count(rows.sparkSession, 2 * pieces(sum(hot.counts.values()), hot.slice_rows))
     return (
-        ranged.withColumn("_salt", salt(rows, tie_slices))
+        hot.with_slices(ranged, "_slices")
+        .withColumn("_salt", salt(rows, tie_slices))
         .repartition(tasks, *piece)
         .withColumn("_within", F.rank().over(in_range) - 1)
         .join(F.broadcast(offsets), [hot.key, "_range"])

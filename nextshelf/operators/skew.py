@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 from nextshelf.functions.draws import bucket
 from nextshelf.functions.rules import has_pair
 from nextshelf.limits import Limits, pieces
-from nextshelf.sources.tables import PAIR
+from nextshelf.sources.tables import PAIR, small_table
 
 log = logging.getLogger(__name__)
 
-# Only the heaviest ids are treated specially; any other holds under a thousandth of the rows.
-MAX_HOT_KEYS = 1_000
-# Slices grow once the hot ids would need more than this many between them.
-MAX_SLICES = 20_000
+# Slices grow once the hot ids would need more than this many between them. No more ids than this
+# are hot, since any further one has fewer rows than such a slice.
+MAX_SLICES = 200_000
+# Up to this many hot ids are written into the plan. More are joined to the rows as a table.
+LITERAL_KEYS = 100
 # Rows are sampled so that an id on the verge of being hot is seen about this often.
 SIGHTINGS = 200
 
@@ -46,7 +47,7 @@ class HotKeys:
         sample = self._rows.select(self.key).sample(fraction=1 / stride, seed=0)
         sizes = sample.groupBy(self.key).agg((F.count("*") * stride).alias("rows"))
         heavy = sizes.where(F.col("rows") > self._threshold)
-        counts = dict(heavy.orderBy(F.desc("rows"), self.key).limit(MAX_HOT_KEYS).collect())
+        counts = dict(heavy.orderBy(F.desc("rows"), self.key).limit(MAX_SLICES).collect())
         if counts:
             log.info("%d hot %s hold about %d rows", len(counts), self.key, sum(counts.values()))
         return counts
@@ -56,22 +57,33 @@ class HotKeys:
         """Rows of a hot id that go to one task."""
         return max(self._threshold, pieces(sum(self.counts.values()), MAX_SLICES))
 
-    def is_hot(self) -> Column:
-        """Whether the row's id is hot. Never null."""
-        null_is_hot = str(None in self.counts).lower()
-        return F.expr(f"if({self.key} IS NULL, {null_is_hot}, {self._is_listed()})")
-
-    def slices(self) -> Column:
-        """Over how many tasks the id's rows should be spread."""
-        slices = {key: pieces(rows, self.slice_rows) for key, rows in self.counts.items()}
-        for_null = slices.pop(None, 1)
-        entries = ", ".join(f"{key}L, {count}" for key, count in slices.items())
-        for_id = f"if({self._is_listed()}, map({entries})[{self.key}], 1)" if slices else "1"
-        return F.expr(f"if({self.key} IS NULL, {for_null}, {for_id})")
-
-    def _is_listed(self) -> str:
-        ids = ", ".join(f"{key}L" for key in self.counts if key is not None)
-        return f"{self.key} IN ({ids})" if ids else "false"
+    def with_slices(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the column ``name``: over how many tasks a hot id's rows go; null for other ids."""
+        slices = {key: pieces(count, self.slice_rows) for key, count in self.counts.items()}
+        if len(slices) <= LITERAL_KEYS:
+            cases = [F.when(F.col(self.key).eqNullSafe(key), n) for key, n in slices.items()]
+            return rows.withColumn(name, F.coalesce(*cases, F.lit(None)).cast("int"))
+        listed = unused_name(rows, "hot")
+        entries = ({listed: key, name: n} for key, n in slices.items())
+        table = F.broadcast(small_table(rows.sparkSession, entries, f"{listed} bigint, {name} int"))
+        return rows.join(table, F.col(self.key).eqNullSafe(F.col(listed)), "left").drop(listed)
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of ordinary ids, and those of hot ones."""
+        name = unused_name(rows, "slices")
+        marked, is_hot = self.with_slices(rows, name), F.col(name).isNotNull()
+        return marked.where(~is_hot).drop(name), marked.where(is_hot).drop(name)
+
+    def in_one_slice(self, rows: DataFrame, name: str, by: str | None = None) -> DataFrame:
+        """Add each row's slice as ``name``. Rows that are equal in the column ``by`` share it."""
+        slices = F.coalesce(name, F.lit(1))
+        own = salt(rows, slices) if by is None else bucket(slices, by)
+        return self.with_slices(rows, name).withColumn(name, own)
+
+    def in_every_slice(self, rows: DataFrame, name: str) -> DataFrame:
+        """Repeat each row for every slice of its id, with the slice as ``name``."""
+        every = F.sequence(F.lit(0), F.coalesce(name, F.lit(1)) - 1)
+        return self.with_slices(rows, name).withColumn(name, F.explode(every))
 
 
 def salt(rows: DataFrame, slices: int | Column) -> Column:
@@ -122,11 +134,8 @@ def lookup(
     if not hot.counts:
         return rows.join(table, keys, how)
     name = unused_name(rows, "salt")
-    salted = rows.withColumn(name, salt(rows, hot.slices()))
-    repeated = table.where(F.col(hot.key).isNotNull()).withColumn(
-        name, F.explode(F.sequence(F.lit(0), hot.slices() - 1))
-    )
-    return salted.join(repeated, [*keys, name], how).drop(name)
+    repeated = hot.in_every_slice(table.where(F.col(hot.key).isNotNull()), name)
+    return hot.in_one_slice(rows, name).join(repeated, [*keys, name], how).drop(name)
 
 
 def lookup_pairs(rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:

@@ -58,6 +58,15 @@ def test_lookup_spreads_a_hot_user(spark):
     assert most_hot_rows_in_a_task(lookup(skewed(spark), table, "user_id")) < HOT_ROWS / 3
 
 
+def test_more_than_a_thousand_hot_ids_are_all_spread(spark):
+    rows = spark.range(120_000).selectExpr("nullif(id % 1200, 0) AS user_id", "id AS book_id")
+    with settings(spark, {"spark.nextshelf.hot_key_rows": 10}):
+        found = lookup(rows, spark.range(1_200).toDF("user_id"), "user_id", "left")
+    tasks = found.withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
+    spread = tasks.groupby("user_id", dropna=False).task.nunique()
+    assert (len(tasks), len(spread)) == (120_000, 1_200) and spread.min() > 1
+
+
 def test_lookup_spreads_the_copies_of_one_pair(spark):
     rows = skewed(spark, book="id % 3")
     found = lookup_pairs(rows, rows.distinct(), "left_semi")
