@@ -35,6 +35,11 @@ def constant_vector(values: Sequence[float]) -> Column:
     return F.expr(f"array({', '.join(f'{float(value)!r}D' for value in values)})")
 
 
+def constant_matrix(rows: Sequence[Sequence[float]]) -> Column:
+    """A literal ``array<array<double>>``."""
+    return F.array(*map(constant_vector, rows)).cast("array<array<double>>")
+
+
 def is_nonzero(column: str) -> Column:
     """The vector has a direction."""
     return (F.array_max(column) != 0) | (F.array_min(column) != 0)

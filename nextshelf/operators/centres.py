@@ -1,34 +1,20 @@
-"""Bounded samples of vectors, and cluster centres."""
+"""Cluster centres of vectors."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nextshelf.functions.arrays import to_matrix
-from nextshelf.functions.draws import uniform
+from nextshelf.functions.vectors import constant_matrix
 from nextshelf.limits import Limits, pieces
 from nextshelf.operators.tiles import chunks
 from nextshelf.sources.storage import materialize
 
 MIN_PARTITIONS = 8
 ROUGH_STEPS = 5
-SPARE_SAMPLES = 100
-
-
-def sample_vectors(vectors: DataFrame, count: int, seed: int) -> pa.Table:
-    """At most ``count`` random rows in random order, decided by their unique first column."""
-    identifier = vectors.columns[0]
-    draw = uniform(identifier, "vectors", seed)
-    # Unfiltered, every partition would send ``count`` rows to the task that merges them.
-    likely = vectors.where(draw * vectors.count() < 2 * count + SPARE_SAMPLES)
-    return likely.orderBy(draw, identifier).limit(count).toArrow()
 
 
 def nearest_centre(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -74,12 +60,11 @@ def k_means(vectors: DataFrame, k: int, seed: int) -> tuple[np.ndarray, DataFram
 
 
 def _assign(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            matrix = to_matrix(batch["features"])
-            distances = np.array([np.linalg.norm(matrix - centre, axis=1) for centre in centres])
-            batch = batch.append_column("cluster_id", pa.array(distances.argmin(0), pa.int32()))
-            yield batch.append_column("centre_distance", pa.array(distances.min(0)))
-
-    schema = f"{vectors.schema.toDDL()}, cluster_id int, centre_distance double"
-    return vectors.mapInArrow(assign, schema)
+    def candidate(centre: Column, number: Column) -> Column:
+        gaps = F.zip_with("features", centre, lambda own, other: own - other)
+        distance = F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap))
+        return F.struct(distance.alias("centre_distance"), number.alias("cluster_id"))
+
+    nearest = F.array_min(F.transform(constant_matrix(centres), candidate))
+    assigned = vectors.select("*", F.inline(F.array(nearest)))
+    return assigned.select(*vectors.columns, "cluster_id", "centre_distance")

@@ -6,11 +6,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextshelf.functions.arrays import to_lists, to_matrix
-from nextshelf.functions.vectors import vector_mean
+from nextshelf.functions.vectors import constant_matrix, vector_mean
 from nextshelf.operators.moments import gram_matrix
 from nextshelf.operators.top_k import top_k
 from nextshelf.session import concurrently
@@ -18,6 +18,8 @@ from nextshelf.sources.storage import materialize
 
 # Share of the mean variance added to every direction, so that the covariance can be inverted.
 SHRINKAGE = 1e-3
+# Up to this many genres are written into the plan.
+LITERAL_GENRES = 200
 
 
 def genre_centres(members: DataFrame, size: int) -> DataFrame:
@@ -37,7 +39,8 @@ def predict_genres(members: DataFrame, books: DataFrame, size: int) -> DataFrame
     """``book_id, genre`` for all ``books``, by linear discriminant analysis of ``members``.
 
     The classifier has a closed form, so it takes two passes rather than one per optimiser step.
-    Picking a book's best genre is then the same task as picking a user's best book.
+    Picking a book's best genre is then an expression, or, among very many genres, the same task as
+    picking a user's best book.
     """
     centres = materialize(genre_centres(members, size))
     weighted = centres.selectExpr("transform(features, x -> x * sqrt(book_count)) AS features")
@@ -60,4 +63,15 @@ def predict_genres(members: DataFrame, books: DataFrame, size: int) -> DataFrame
 
     genres = centres.mapInArrow(discriminants, "genre string, features array<double>")
     extended = books.selectExpr("book_id", "array_append(features, 1F) AS features")
-    return top_k(extended, genres, 1).select("book_id", "genre")
+    few = genres.orderBy("genre").limit(LITERAL_GENRES + 1).toArrow().to_pydict()
+    if len(few["genre"]) > LITERAL_GENRES:
+        return top_k(extended, genres, 1).select("book_id", "genre")
+
+    def candidate(weights: Column, genre: Column) -> Column:
+        terms = F.zip_with("features", weights, lambda value, weight: value * weight)
+        cost = F.aggregate(terms, F.lit(0.0), lambda total, term: total - term)
+        return F.struct(cost, genre.alias("genre"))
+
+    names = F.lit(few["genre"]).cast("array<string>")
+    best = F.array_min(F.zip_with(constant_matrix(few["features"]), names, candidate))
+    return extended.select("book_id", best["genre"].alias("genre"))

@@ -2,59 +2,46 @@
 
 Queries that point the same way want the same items. They are grouped into cells by direction, and
 each cell is scored exactly, but only against a shortlist: the items that suit the cell's centre
-best. The shortlists' length is not a guess. It is set by the exact answers of a sample of queries,
-so data without structure gets longer lists instead of worse results.
+best. Tasks split the cells level by level, each from its own sample, until a cell has a few hundred
+queries. A cell's shortlist is a share of its parent's, so the share of all pairs that is scored
+falls as the input grows. That share is not a guess. It is set by the exact answers of some trial
+queries, so data without structure gets longer lists instead of worse results.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+import math
+from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nextshelf.functions.arrays import run_positions, to_matrix, unit_rows
+from nextshelf.functions.arrays import to_lists, to_matrix, unit_rows
+from nextshelf.functions.draws import bucket, uniform
 from nextshelf.limits import Limits, pieces
-from nextshelf.operators.centres import nearest_centre, rough_centres, sample_vectors
-from nextshelf.operators.tiles import chunks, on_all_cores
-from nextshelf.operators.top_k import DOT, Metric, Transform, top_k, top_k_of_tiles
+from nextshelf.operators.centres import nearest_centre, rough_centres
+from nextshelf.operators.tiles import chunks, score_tiles
+from nextshelf.operators.top_k import DOT, Metric, merge_lists, top_k, top_k_of_tiles
 from nextshelf.session import concurrently
+from nextshelf.sources.storage import materialize
 
 CALIBRATION_QUERIES = 1_000
 QUERIES_PER_CELL = 500
-MAX_CELLS = 4_096
-SAMPLES_PER_CELL = 32
-ITEM_SAMPLES = 32_768
-
-
-@dataclass(frozen=True)
-class _Cells:
-    """Per cell: its centre, the least score against it that is shortlisted, and its tiling."""
-
-    centres: np.ndarray
-    floors: np.ndarray
-    blocks: np.ndarray
-    shards: np.ndarray
-
-    def tiles(self, cell: np.ndarray, block: np.ndarray, shard: np.ndarray) -> np.ndarray:
-        firsts = np.r_[0, np.cumsum(self.blocks * self.shards)]
-        return firsts[cell] + block * self.shards[cell] + shard
-
-    def route_queries(self, vectors: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, ...]:
-        cells = nearest_centre(unit_rows(vectors), self.centres)
-        rows = np.repeat(np.arange(len(cells)), self.shards[cells])
-        block = hashes[rows] % self.blocks[cells[rows]]
-        return rows, self.tiles(cells[rows], block, run_positions(rows))
-
-    def route_items(self, vectors: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, ...]:
-        rows, cells = np.nonzero(vectors @ self.centres.T >= self.floors)
-        copies = np.repeat(np.arange(len(rows)), self.blocks[cells])
-        rows, cells = rows[copies], cells[copies]
-        return rows, self.tiles(cells, run_positions(copies), hashes[rows] % self.shards[cells])
+# Children of a cell, and the queries per child and the items that its split is learned from.
+MAX_WAYS = 256
+SAMPLES_PER_CHILD = 32
+ITEM_SAMPLES = 8_192
+# The shares of a parent's items that a shortlist can have.
+SHARES = 2 ** -np.arange(0, 10, 1 / 8)
+# Every row carries its cell and that cell's estimated size.
+CELL = ["cell", "queries", "items"]
+CHILDREN = (
+    "parent bigint, parts bigint, cell bigint, queries double, items double, "
+    "centre array<double>, floors array<double>, shares array<double>"
+)
 
 
 def approximate_top_k(
@@ -66,90 +53,153 @@ def approximate_top_k(
     seed: int = 1,
 ) -> DataFrame:
     """Like ``top_k`` and with true scores, but only about ``recall`` of the rows are the best."""
-    spark = queries.sparkSession
-    query_count, item_count = concurrently(spark, [queries.count, items.count])
-    if query_count <= CALIBRATION_QUERIES or item_count <= k or k > ITEM_SAMPLES:
-        return top_k(queries, items, k, metric)
-
-    cell_count = min(MAX_CELLS, pieces(query_count, QUERIES_PER_CELL))
-    query_samples = CALIBRATION_QUERIES + SAMPLES_PER_CELL * cell_count
-    query_sample, item_sample = concurrently(
-        spark,
-        [
-            lambda: sample_vectors(queries, query_samples, seed),
-            lambda: sample_vectors(items, ITEM_SAMPLES, seed + 1),
-        ],
-    )
-    directions = unit_rows(metric.query_form(to_matrix(query_sample["features"])))
-    centres = rough_centres(directions[CALIBRATION_QUERIES:], cell_count)
-    sample_cells = nearest_centre(directions, centres)
-    item_forms = metric.item_form(to_matrix(item_sample["features"]))
-
-    asked, wanted = _exact_answers(query_sample[:CALIBRATION_QUERIES], items, k, metric)
-    depths = _depths(centres, item_forms, sample_cells[asked], metric.item_form(wanted))
-    # Any items are the best ones for an all-zero query.
-    depths[~directions[asked].any(axis=1)] = 0
-    floors = _floors(centres, item_forms, max(k, int(np.quantile(depths, recall)) + 1))
-
-    limits = Limits.of(spark)
-    query_shares = np.bincount(sample_cells, minlength=len(centres)) / len(sample_cells)
-    item_shares = np.array([(item_forms @ c >= floor).mean() for c, floor in zip(centres, floors)])
-    cells = _Cells(
-        centres,
-        floors,
-        blocks=(query_shares * query_count // limits.block_vectors + 1).astype(int),
-        shards=(item_shares * item_count // limits.shard_vectors + 1).astype(int),
-    )
-    routed_rows = query_count + int(item_count * item_shares @ cells.blocks)
-    tasks = max(spark.sparkContext.defaultParallelism, pieces(routed_rows, limits.shard_vectors))
-    return top_k_of_tiles(
-        _routed(queries, metric.query_form, cells.route_queries, 1),
-        _routed(items, metric.item_form, cells.route_items, cell_count),
+    spark, limits = queries.sparkSession, Limits.of(queries.sparkSession)
+    queries, items, cells, longest = shortlists(queries, items, k, metric, recall, seed)
+    blocks = F.floor(F.col("queries") / limits.block_vectors) + 1
+    shards = F.floor(F.col("items") / limits.shard_vectors) + 1
+
+    def tiled(rows: DataFrame, own: str, owns: Column, other: str, others: Column) -> DataFrame:
+        rows = rows.withColumn(own, bucket(owns, rows.columns[0]))
+        rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), others - 1)))
+        return rows.withColumn("tile", (rows.block * shards + rows.shard) * cells + rows.cell)
+
+    best = top_k_of_tiles(
+        tiled(queries, "block", blocks, "shard", shards),
+        tiled(items, "shard", shards, "block", blocks),
         k,
         metric,
-        tasks=min(tasks, int(cells.blocks @ cells.shards)),
-        merge=bool(cells.shards.max() > 1),
+        tasks=max(spark.sparkContext.defaultParallelism, cells // 16),
+    )
+    return merge_lists(best, k) if longest >= limits.shard_vectors else best.drop("sort_key")
+
+
+def shortlists(
+    queries: DataFrame, items: DataFrame, k: int, metric: Metric, recall: float, seed: int
+) -> tuple[DataFrame, DataFrame, int, float]:
+    """The queries and the listed items with their ``CELL``, the cells, and the longest list."""
+    spark, (query, item) = queries.sparkSession, (queries.columns[0], items.columns[0])
+    counts = concurrently(spark, [queries.count, items.count])
+    wanted_cells = pieces(counts[0], QUERIES_PER_CELL)
+    levels = max(1, math.ceil(math.log(wanted_cells, MAX_WAYS)))
+    ways = math.ceil(wanted_cells ** (1 / levels))
+    root = dict(zip(CELL, [F.lit(0).cast("bigint"), *(F.lit(float(n)) for n in counts)]))
+
+    tried = queries.where(uniform(query, "trial", seed) * counts[0] < CALIBRATION_QUERIES)
+    answers = F.broadcast(top_k(tried, items, k, metric).select(query, item))
+    trial = items.toDF(item, "wanted").join(answers, item).join(F.broadcast(tried), query)
+    queries, items, trial = (rows.withColumns(root) for rows in (queries, items, trial))
+
+    block_vectors = Limits.of(spark).block_vectors
+    tasks = pieces(max(counts), block_vectors)
+    for level in range(levels):
+        if level:
+            queries, items = _stored(queries, items)
+        # A cell's first query is always sampled, so that none is left without children.
+        firsts = queries.groupBy("cell").agg(F.min(F.struct("*")).alias("row")).select("row.*")
+        asking = _sample(queries, "queries", SAMPLES_PER_CHILD * ways, seed + level)
+        offered = _sample(items, "items", ITEM_SAMPLES, seed + level)
+        samples = (rows.withColumn("tile", rows.cell) for rows in (asking.union(firsts), offered))
+        split = partial(_split, metric, k, ways, block_vectors)
+        children, trial = _stored(score_tiles(*samples, ways**level, split, CHILDREN), trial)
+        descend = partial(_descend, children, ways**level, tasks)
+
+        trial = descend(trial.withColumn("step", F.lit(0)), partial(_route_trial, metric))
+        trial = materialize(trial)
+        missed = F.percentile("step", 1 - recall ** (1 / levels))
+        step = int(trial.agg(missed).first()[0] or 0)
+        trial = trial.where(F.col("step") >= step)
+        queries = descend(queries, partial(_route_queries, metric, step))
+        items = descend(items, partial(_route_items, metric, step))
+    longest = children.agg(F.max(F.col("items") * F.col("shares")[step])).first()[0]
+    return queries, items, ways**levels, longest or 0
+
+
+def _stored(*tables: DataFrame) -> list[DataFrame]:
+    return concurrently(tables[0].sparkSession, [partial(materialize, table) for table in tables])
+
+
+def _sample(rows: DataFrame, size: str, count: int, seed: int) -> DataFrame:
+    return rows.where(uniform(rows.columns[0], "split", seed) * F.col(size) < count)
+
+
+def _split(
+    metric: Metric, k: int, ways: int, part_rows: int, queries: pa.Table, items: pa.Table
+) -> dict:
+    """A cell's children, each with the least score for every one of the ``SHARES``."""
+    parent, query_count, item_count = (queries[name][0].as_py() for name in CELL)
+    vectors = to_matrix(queries.sort_by(queries.column_names[0])["features"])
+    directions = np.random.default_rng(0).permutation(unit_rows(metric.query_form(vectors)))
+    centres = rough_centres(directions, ways)
+    sizes = np.bincount(nearest_centre(directions, centres), minlength=len(centres))
+
+    floors = np.full((len(centres), len(SHARES)), -np.inf)
+    shares, depths = np.ones(floors.shape), np.maximum(k, np.ceil(SHARES * len(items))).astype(int)
+    if (cuts := depths < len(items)).any():
+        forms = metric.item_form(to_matrix(items["features"]))
+        slack = 1e-12 * np.abs(forms).max()
+        for child, costs in enumerate(np.sort(-centres @ forms.T)):
+            floors[child, cuts] = -costs[depths[cuts] - 1] - slack
+            shares[child] = costs.searchsorted(-floors[child], "right") / len(items)
+    return {
+        "parent": np.full(len(centres), parent),
+        "parts": np.full(len(centres), pieces(int(max(query_count, item_count)), part_rows)),
+        "cell": parent * ways + np.arange(len(centres)),
+        "queries": sizes / len(directions) * query_count,
+        "items": np.full(len(centres), item_count),
+        "centre": to_lists(centres),
+        "floors": to_lists(floors),
+        "shares": to_lists(shares),
+    }
+
+
+def _descend(
+    children: DataFrame, cells: int, tasks: int, rows: DataFrame, route: Callable[..., dict]
+) -> DataFrame:
+    """``rows`` in the children that ``route`` names. A large cell is routed in several parts."""
+    block_vectors, columns = Limits.of(rows.sparkSession).block_vectors, rows.columns
+    parts = F.greatest(F.ceil(F.floor(F.greatest("queries", "items")) / block_vectors), F.lit(1))
+    part = F.lit(0) if "step" in rows.columns else bucket(parts, rows.columns[0])
+    every_part = F.explode(F.expr(f"sequence(parent, parent + (parts - 1) * {cells}, {cells})"))
+    return score_tiles(
+        rows.withColumn("tile", part.cast("bigint") * cells + F.col("cell")),
+        children.withColumn("tile", every_part),
+        tasks,
+        lambda some, options: route(some.select(columns), options.sort_by("cell")),
+        ", ".join(" ".join(column) for column in rows.dtypes),
     )
 
 
-def _exact_answers(
-    sample: pa.Table, items: DataFrame, k: int, metric: Metric
-) -> tuple[np.ndarray, np.ndarray]:
-    """For each of the sample's best items: the position of its query, and the item's vector."""
-    query = sample.column_names[0]
-    best = top_k(items.sparkSession.createDataFrame(sample), items, k, metric)
-    answers = items.join(F.broadcast(best), items.columns[0]).select(query, "features").toArrow()
-    return pc.index_in(answers[query], sample[query]).to_numpy(), to_matrix(answers["features"])
+def _route_queries(metric: Metric, step: int, queries: pa.Table, children: pa.Table) -> dict:
+    return _moved(queries, children, _nearest_child(metric, queries, children), step)
 
 
-def _depths(
-    centres: np.ndarray, sample: np.ndarray, cells: np.ndarray, wanted: np.ndarray
-) -> np.ndarray:
-    """How many sampled items suit the cell's centre better than each wanted item does."""
-    depths = np.zeros(len(wanted), int)
-    for cell in np.unique(cells):
-        ranking = np.sort(-(sample @ centres[cell]))
-        depths[cells == cell] = ranking.searchsorted(-(wanted[cells == cell] @ centres[cell]))
-    return depths
+def _route_items(metric: Metric, step: int, items: pa.Table, children: pa.Table) -> dict | None:
+    if not len(children):
+        return None
+    forms, centres = metric.item_form(to_matrix(items["features"])), to_matrix(children["centre"])
+    floors = to_matrix(children["floors"])[:, step]
+    is_listed = [forms[part] @ centres.T >= floors for part in chunks(len(forms), len(centres))]
+    rows, chosen = np.nonzero(np.vstack(is_listed))
+    return _moved(items.take(rows), children, chosen, step)
 
 
-def _floors(centres: np.ndarray, sample: np.ndarray, depth: int) -> np.ndarray:
-    """Per centre, a score just under that of its ``depth``-th best sampled item."""
-    if depth >= len(sample):
-        return np.full(len(centres), -np.inf)
-    scores = np.array([np.partition(sample @ centre, -depth)[-depth] for centre in centres])
-    return scores - 1e-12 * np.abs(sample).max()
+def _route_trial(metric: Metric, trial: pa.Table, children: pa.Table) -> dict:
+    """``step`` is the last of the shares at which the ``wanted`` item is still on the list."""
+    chosen = _nearest_child(metric, trial, children)
+    wanted = metric.item_form(to_matrix(trial["wanted"]))
+    scores = (wanted * to_matrix(children["centre"])[chosen]).sum(axis=1, keepdims=True)
+    # Any items are the best ones for an all-zero query.
+    scores[~metric.query_form(to_matrix(trial["features"])).any(axis=1)] = np.inf
+    steps = (scores >= to_matrix(children["floors"])[chosen]).sum(axis=1) - 1
+    return _moved(trial, children, chosen, 0) | {"step": steps}
 
 
-def _routed(vectors: DataFrame, form: Transform, route: Callable, fan_out: int) -> DataFrame:
-    """``vectors`` once per ``tile`` that ``route`` names, which is about ``fan_out`` at most."""
+def _nearest_child(metric: Metric, queries: pa.Table, children: pa.Table) -> np.ndarray:
+    directions = unit_rows(metric.query_form(to_matrix(queries["features"])))
+    return nearest_centre(directions, to_matrix(children["centre"]))
 
-    def add_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in (batch[chunk] for chunk in chunks(len(batch), fan_out)):
-                rows, tiles = route(form(to_matrix(part["features"])), part["hash"].to_numpy())
-                copies = part.drop_columns("hash").take(rows)
-                yield copies.append_column("tile", pa.array(tiles, pa.int32()))
 
-    hashed = on_all_cores(vectors).withColumn("hash", F.xxhash64(vectors.columns[0]))
-    return hashed.mapInArrow(add_tiles, f"{vectors.schema.toDDL()}, tile int")
+def _moved(rows: pa.Table, children: pa.Table, chosen: np.ndarray, step: int) -> dict:
+    cells = {name: children[name].to_numpy()[chosen] for name in CELL}
+    cells["items"] *= to_matrix(children["shares"])[chosen, step]
+    return dict(zip(rows.column_names, rows.columns)) | cells

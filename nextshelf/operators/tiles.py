@@ -18,7 +18,6 @@ from pyspark.sql.types import StructType
 
 from nextshelf.functions.draws import bucket
 from nextshelf.limits import Limits, pieces
-from nextshelf.operators.skew import fits_broadcast
 from nextshelf.session import task_count
 
 # Below this many queries, shipping a shard costs more than scoring it.
@@ -37,7 +36,7 @@ class Grid:
     shards: int
 
     @classmethod
-    def plan(cls, spark: SparkSession, queries: int, items: int) -> Grid:
+    def plan(cls, spark: SparkSession, queries: int, items: int, block_factor: int = 1) -> Grid:
         """Tiles that fit the session's limits and fill its cores in whole waves."""
         limits = Limits.of(spark)
         shards = pieces(items, limits.shard_vectors)
@@ -45,7 +44,8 @@ class Grid:
             pieces(spark.sparkContext.defaultParallelism, shards),
             pieces(queries, MIN_BLOCK_VECTORS),
         )
-        return cls(queries, items, wave * pieces(queries, wave * limits.block_vectors), shards)
+        waves = pieces(queries, wave * block_factor * limits.block_vectors)
+        return cls(queries, items, wave * waves, shards)
 
     @property
     def tiles(self) -> int:
@@ -67,16 +67,16 @@ class Grid:
         """Query-side rows, once per tile of their block."""
         first = block * self.shards
         tiles = F.sequence(first, first + (self.shards - 1))
-        return _fan_out(rows, tiles, self.queries * (self.shards - 1))
+        return fan_out(rows, tiles, self.queries * (self.shards - 1))
 
     def to_every_block(self, rows: DataFrame, shard: Column) -> DataFrame:
         """Catalogue rows, once per tile of their shard."""
         tiles = F.sequence(shard, shard + (self.tiles - self.shards), F.lit(self.shards))
-        return _fan_out(rows, tiles, self.items * (self.blocks - 1))
+        return fan_out(rows, tiles, self.items * (self.blocks - 1))
 
 
-def _fan_out(rows: DataFrame, tiles: Column, extra_rows: int) -> DataFrame:
-    # One small input file can fan out to far more than a task should write.
+def fan_out(rows: DataFrame, tiles: Column, extra_rows: int) -> DataFrame:
+    """Each row once per ``tile``. One small file can fan out to more than a task should write."""
     spark = rows.sparkSession
     tasks = task_count(spark, pieces(4 * extra_rows, Limits.of(spark).task_rows))
     spread = rows.repartition(tasks, rows.columns[0]) if tasks > 1 else rows
@@ -111,13 +111,9 @@ def with_pairs(vectors: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def by_tile(rows: DataFrame, tasks: int) -> GroupedData:
     """Group by ``tile``. Tiles are heavy in work, so they are dealt out evenly, not by hash."""
-    return rows.repartitionById(task_count(rows.sparkSession, tasks), "tile").groupBy("tile")
-
-
-def on_all_cores(vectors: DataFrame) -> DataFrame:
-    """Spread a table that is too small to fill the cluster, but is about to cost much per row."""
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    return vectors.repartition(cores, vectors.columns[0]) if fits_broadcast(vectors) else vectors
+    tasks = task_count(rows.sparkSession, tasks)
+    rows = rows.withColumn("task", (F.col("tile") % tasks).cast("int"))
+    return rows.repartitionById(tasks, "task").groupBy("task", "tile")
 
 
 def chunks(queries: int, items: int) -> Iterator[slice]:

@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from nextshelf.functions.arrays import run_positions, to_matrix, unit_rows
 from nextshelf.functions.screening import Screen, by_direction
+from nextshelf.limits import Limits
+from nextshelf.operators.shells import Shells, Transform
+from nextshelf.operators.skew import lookup
 from nextshelf.operators.tiles import Grid, score_tiles, with_pairs
 from nextshelf.session import concurrently
-
-Transform = Callable[[np.ndarray], np.ndarray]
+from nextshelf.sources.storage import materialize
 
 # A task works through its queries and their contenders in pieces that stay in the cache.
 SCREENED_QUERIES = 256
@@ -77,21 +79,43 @@ def top_k(
     ``queries`` and ``items`` each have a unique id, named differently, followed by ``features``.
     ``exclude`` holds distinct id pairs to leave out. A pair goes only to its own tile and is masked
     before the selection, so lists are complete however much a query excludes.
+
+    A catalogue that is too large for one task is cut into ``Shells``. Every query meets the
+    outermost, and then only those that could still beat its ``k``-th item.
     """
     spark = queries.sparkSession
     query, item = queries.columns[0], items.columns[0]
-    grid = Grid.plan(spark, *concurrently(spark, [queries.count, items.count]))
+    query_count, item_count = concurrently(spark, [queries.count, items.count])
+    shard_vectors = Limits.of(spark).shard_vectors
+    grid = Grid.plan(spark, query_count, min(item_count, shard_vectors))
+
+    def best_of(shard: DataFrame, pairs: DataFrame | None) -> DataFrame:
+        asking = grid.to_every_shard(queries, grid.block(query))
+        offered = grid.to_every_block(shard, F.lit(0))
+        pairs = None if pairs is None else pairs.withColumn("tile", grid.block(query))
+        return top_k_of_tiles(asking, offered, k, metric, grid.tiles, pairs)
+
+    if item_count <= shard_vectors:
+        return best_of(items, exclude).drop("sort_key")
+
+    shells = Shells.of(items, item_count, metric.item_form)
     if exclude is not None:
-        exclude = exclude.withColumn("tile", grid.tile(grid.block(query), grid.shard(item)))
-    return top_k_of_tiles(
-        grid.to_every_shard(queries, grid.block(query)),
-        grid.to_every_block(items, grid.shard(item)),
-        k,
-        metric,
-        tasks=grid.tiles,
-        merge=grid.shards > 1,
-        exclude=exclude,
-    )
+        exclude = materialize(lookup(exclude, shells.items.select(item, "shell"), item))
+    outer_pairs = None if exclude is None else exclude.where("shell = 0")
+    outer = materialize(best_of(shells.items.where("shell = 0"), outer_pairs))
+    last_items = lookup(outer.where(F.col("place") == k), shells.items.where("shell = 0"), item)
+    rivals = queries.join(last_items.selectExpr(query, "features AS rival"), query, "left")
+    tiles = shells.inner_tiles(rivals, metric.query_form, metric.tolerance)
+    pairs = None if exclude is None else tiles.place(exclude)
+    inner = top_k_of_tiles(tiles.queries, tiles.items, k, metric, tiles.count or 1, pairs)
+    return merge_lists(outer.unionByName(inner), k)
+
+
+def merge_lists(best: DataFrame, k: int) -> DataFrame:
+    """One list per query from the results of ``top_k_of_tiles``."""
+    order = Window.partitionBy(best.columns[0]).orderBy(F.desc("sort_key"), best.columns[2])
+    merged = best.withColumn("place", F.row_number().over(order))
+    return merged.where(F.col("place") <= k).drop("sort_key")
 
 
 def top_k_of_tiles(
@@ -100,10 +124,9 @@ def top_k_of_tiles(
     k: int,
     metric: Metric,
     tasks: int,
-    merge: bool,
     exclude: DataFrame | None = None,
 ) -> DataFrame:
-    """``top_k`` for inputs that have a ``tile``. Set ``merge`` if a query has several tiles."""
+    """``top_k`` within each ``tile``, with the ``sort_key`` that ``merge_lists`` goes by."""
     if k < 1:
         raise ValueError(f"k must be at least 1, got {k}")
     (query, query_type), (item, item_type) = queries.dtypes[0], items.dtypes[0]
@@ -120,10 +143,7 @@ def top_k_of_tiles(
         partial(_best_in_tile, k=k, metric=metric),
         f"query {query_type}, place int, item {item_type}, score double, sort_key double",
     )
-    if merge:
-        order = Window.partitionBy("query").orderBy(F.desc("sort_key"), "item")
-        best = best.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k)
-    return best.select(F.col("query").alias(query), "place", F.col("item").alias(item), "score")
+    return best.toDF(query, "place", item, "score", "sort_key")
 
 
 def _best_in_tile(query_side: pa.Table, items: pa.Table, k: int, metric: Metric) -> dict | None:

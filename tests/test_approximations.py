@@ -5,7 +5,9 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from nextshelf.functions.vectors import is_nonzero
 from nextshelf.operators import placement, shortlists
+from nextshelf.operators.top_k import COSINE
 from nextshelf.plans import evaluation, profiling, recommendations
 from tests.brute_force import Model
 from tests.helpers import by, rated, rows_of, settings, sql, stored, write_tables
@@ -43,6 +45,7 @@ def vectors_dir(request, spark, large_dir, odd_dir, tmp_path, monkeypatch):
         yield large_dir
     elif request.param == "odd":
         monkeypatch.setattr(shortlists, "CALIBRATION_QUERIES", 20)
+        monkeypatch.setattr(shortlists, "MAX_WAYS", 4)
         monkeypatch.setattr(shortlists, "QUERIES_PER_CELL", 10)
         yield odd_dir
     else:
@@ -64,6 +67,18 @@ def test_near_neighbours(spark, vectors_dir):
     assert recall(Model(directions, directions), result, decimals=6) >= 0.9
 
 
+def test_the_scored_share_falls_as_the_catalogue_grows(spark, large_dir):
+    books = spark.read.parquet(f"{large_dir}/book_factors.parquet").where(is_nonzero("features"))
+
+    def scored_share(books):
+        others = books.toDF("other_id", "features")
+        queries, items, _, _ = shortlists.shortlists(books, others, 10, COSINE, 0.96, 1)
+        asking, listed = (dict(rows.groupBy("cell").count().collect()) for rows in (queries, items))
+        return sum(count * listed[cell] for cell, count in asking.items()) / books.count() ** 2
+
+    assert scored_share(books) < scored_share(books.where("xxhash64(book_id) % 6 = 0")) / 2
+
+
 def test_mean_auc_from_samples(spark, large_dir):
     exact = evaluation.user_auc_precision(spark, large_dir).groupBy("split")
     exact = by("split", exact.agg({"auc": "avg", "user_id": "count"}))

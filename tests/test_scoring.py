@@ -10,6 +10,7 @@ from nextshelf.functions.screening import Screen
 from nextshelf.operators import metrics
 from nextshelf.operators.factor_model import FactorModel
 from nextshelf.operators.placement import place_positives
+from nextshelf.operators.shells import Shells
 from nextshelf.operators.top_k import COSINE, top_k
 from tests.brute_force import Model, shelves
 from tests.helpers import assert_same_rows
@@ -108,6 +109,23 @@ def test_auc_and_precision_are_exact(spark, kind):
     assert_same_rows(found, expected)
 
 
+def test_hopeless_shards_are_never_sent(spark, monkeypatch):
+    inner_tiles, planned = Shells.inner_tiles, []
+
+    def watched(*arguments):
+        planned.append(inner_tiles(*arguments))
+        return planned[-1]
+
+    monkeypatch.setattr(Shells, "inner_tiles", watched)
+    model, _ = made_up("plain", users=100, books=10_000)
+    del model.users[99]
+    with session_settings(spark, {"spark.nextshelf.shard_vectors": 500}):
+        assert_same_rows(as_spark(spark, model).recommend(10), model.lists(10))
+    (tiles,) = planned
+    assert 0 < tiles.queries.count() < 100 * 19 / 4
+    assert tiles.items.select("book_id").distinct().count() < 10_000 / 3
+
+
 def test_the_first_ids_stand_for_a_group_of_equal_vectors(spark):
     vectors = np.random.default_rng(0).normal(size=(7, 20))
     books = {book: vectors[book % 7] for book in range(63)}
