@@ -1,16 +1,14 @@
-"""t-SNE (van der Maaten and Hinton, 2008) for the bounded patch of points that one task holds."""
+"""t-SNE (van der Maaten and Hinton, 2008) for the bounded patch of a map that one task holds.
 
-import numpy as np
+A place on the map is the complex number ``x + iy``.
+"""
 
-EXAGGERATION = 12
-BISECTION_STEPS = 20
-NEIGHBOURS_PER_PERPLEXITY = 3
+from dataclasses import dataclass
 
+import numpy as np
 
-def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Squared Euclidean distances between the rows of two matrices."""
-    lengths = np.square(left).sum(axis=1)[:, None] + np.square(right).sum(axis=1)
-    return np.maximum(lengths - 2 * left @ right.T, 0)
+BISECTION_STEPS = 20
+MOMENTUM = 0.8
 
 
 def neighbour_weights(distances: np.ndarray, perplexity: float) -> np.ndarray:
@@ -26,42 +24,52 @@ def neighbour_weights(distances: np.ndarray, perplexity: float) -> np.ndarray:
     return weights
 
 
-def tsne(vectors: np.ndarray, perplexity: float, learning_rate: float, steps: int) -> np.ndarray:
-    """Two coordinates per vector. Starting from the principal axes leaves nothing to chance."""
-    count = len(vectors)
-    centred = vectors - vectors.mean(axis=0)
-    start = centred @ np.linalg.eigh(centred.T @ centred).eigenvectors[:, [-1, -2]]
-    if count < 3 or not np.ptp(vectors, axis=0).any():
-        return start
-    attraction = _joint_weights(centred, perplexity)
-    points = (start * (1e-4 / start[:, 0].std())).astype(np.float32)
-    velocity, gains = np.zeros_like(points), np.ones_like(points)
-    ones = np.ones((count, 1), np.float32)
-    kernel, forces = np.empty_like(attraction), np.empty_like(attraction)
-    for step in range(steps):
-        boost, momentum = (EXAGGERATION, 0.5) if step < steps // 4 else (1, 0.8)
-        lengths = np.square(points).sum(axis=1, keepdims=True)
-        left = np.hstack([points, lengths + 1, ones])
-        right = np.hstack([-2 * points, ones, lengths])
-        np.divide(1, np.matmul(left, right.T, out=kernel), out=kernel)
-        np.fill_diagonal(kernel, 0)
-        np.multiply(kernel, -1 / (boost * kernel.sum()), out=forces)
-        forces += attraction
-        forces *= kernel
-        pulls = forces @ np.hstack([points, ones])
-        gradient = 4 * boost * (pulls[:, 2:] * points - pulls[:, :2])
-        gains = np.maximum(np.where(gradient * velocity < 0, gains + 0.2, gains * 0.8), 0.01)
-        velocity = momentum * velocity - learning_rate * gains * gradient
-        points += velocity
-    return points.astype(np.float64)
+@dataclass(frozen=True)
+class Patch:
+    """The points that move, and what the rest of the map does to them meanwhile.
 
+    Attributes:
+        starts: where the edges of each point begin; every point has one.
+        targets: the other end of each edge, numbered through the patch and on through ``pinned``.
+        weights: the joint probability of each edge.
+        pinned: the places of neighbours outside the patch.
+        crowds: rows of x, y, variance and size for groups that make up all points outside.
+    """
 
-def _joint_weights(vectors: np.ndarray, perplexity: float) -> np.ndarray:
-    distances = squared_distances(vectors, vectors)
-    np.fill_diagonal(distances, np.inf)
-    count = min(len(vectors) - 1, int(NEIGHBOURS_PER_PERPLEXITY * perplexity) + 1)
-    nearest = np.argpartition(distances, count - 1, axis=1)[:, :count]
-    weights = np.zeros(distances.shape, np.float32)
-    conditional = neighbour_weights(np.take_along_axis(distances, nearest, axis=1), perplexity)
-    np.put_along_axis(weights, nearest, conditional, axis=1)
-    return (weights + weights.T) / (2 * len(vectors))
+    starts: np.ndarray
+    targets: np.ndarray
+    weights: np.ndarray
+    pinned: np.ndarray
+    crowds: np.ndarray
+
+    def descend(self, places: np.ndarray, boost: float, rate: float, steps: int) -> np.ndarray:
+        """Gradient steps with momentum and adaptive gains; attraction is ``boost`` times itself."""
+        points = np.c_[places.real, places.imag].astype(np.float32)
+        velocity, gains = np.zeros_like(points), np.ones_like(points)
+        kernel = np.empty((len(points), len(points) + len(self.crowds)), np.float32)
+        for _ in range(steps):
+            gradient = 4 * (boost * self._attraction(points) - self._repulsion(points, kernel))
+            gains = np.maximum(np.where(gradient * velocity < 0, gains + 0.2, gains * 0.8), 0.01)
+            velocity = MOMENTUM * velocity - rate * gains * gradient
+            points += velocity
+        return points.astype(np.float64) @ [1, 1j]
+
+    def _attraction(self, points: np.ndarray) -> np.ndarray:
+        own = points.view(np.complex64).ravel()
+        gaps = own.repeat(np.diff(self.starts, append=len(self.targets)))
+        gaps -= np.concatenate([own, self.pinned], dtype=np.complex64).take(self.targets)
+        gaps *= self.weights / (1 + gaps.real**2 + gaps.imag**2)
+        return np.add.reduceat(gaps, self.starts).view(np.float32).reshape(-1, 2)
+
+    def _repulsion(self, points: np.ndarray, kernel: np.ndarray) -> np.ndarray:
+        """The patch's mean kernel sum stands for that of all points in the normalisation."""
+        own = np.c_[points, np.tile(np.float32([0, 1]), (len(points), 1))]
+        others, variance, size = np.hsplit(np.vstack([own, self.crowds], dtype=np.float32), [2, 3])
+        lengths, ones = np.square(others).sum(axis=1, keepdims=True), np.ones_like(size)
+        left = np.hstack([others, lengths + 1, ones])[: len(points)]
+        np.matmul(left, np.hstack([-2 * others, ones, lengths + variance]).T, out=kernel)
+        np.divide(1, kernel, out=kernel)
+        np.fill_diagonal(kernel, 0)
+        total = (kernel @ size).mean() * size.sum()
+        pushes = np.square(kernel, out=kernel) @ np.hstack([others * size, size])
+        return (pushes[:, 2:] * points - pushes[:, :2]) / total

@@ -1,30 +1,45 @@
-"""Two-dimensional maps on which similar vectors lie close together."""
+"""Two-dimensional maps on which similar vectors lie close together.
+
+The method is t-SNE on a neighbour graph, by block-coordinate descent. In each stage the map is cut
+into patches of nearby points, along new seams. A task moves one patch, with exact forces inside it.
+Neighbours outside stay where they are, and the rest of the map repels as a grid of crowds.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextshelf.functions.arrays import to_matrix
+from nextshelf.functions.arrays import run_starts, to_lists, to_matrix
 from nextshelf.functions.draws import uniform
-from nextshelf.functions.tsne import neighbour_weights, squared_distances, tsne
-from nextshelf.operators.centres import rough_centres, sample_vectors
+from nextshelf.functions.tsne import Patch, neighbour_weights
+from nextshelf.limits import pieces
+from nextshelf.operators.moments import with_principal_coordinates
 from nextshelf.operators.ranks import with_rank
-from nextshelf.operators.tiles import chunks, on_all_cores
-from nextshelf.sources.storage import materialize
-
-# Exact t-SNE is quadratic, so one task runs it on at most this many points.
-MAX_EXACT_POINTS = 2_000
-STEPS = 300
-ANCHORS = 1_000
-ANCHOR_PERPLEXITY = 10
-SAMPLES_PER_ANCHOR = 32
-NEAR_ANCHORS = 8
-PLACING_STEPS = 3
+from nextshelf.operators.skew import HotKeys, lookup
+from nextshelf.operators.tiles import score_tiles
+from nextshelf.operators.top_k import NEGATIVE_DISTANCE, top_k
+from nextshelf.session import concurrently
+from nextshelf.sources.storage import IterationState, materialize
+
+# Forces inside a patch cost the square of this.
+PATCH_POINTS = 1_000
+GRID_SIDE = 24
+# The attraction of each stage. It is exaggerated at first, so that clusters find together.
+BOOSTS = (4, 4, 1, 1, 1, 1, 1, 1)
+STEPS_PER_STAGE = 40
+NEIGHBOURS_PER_PERPLEXITY = 3
+# The spread of the start, over the root of the number of points: well below that of the result.
+START_SPREAD = 0.05
+# Turning by this between stages, seams never come back to the same direction.
+GOLDEN_ANGLE = math.pi * (3 - math.sqrt(5))
 
 
 def draw_with_replacement(rows: DataFrame, keys: list[str], draws: int, seed: int) -> DataFrame:
@@ -39,40 +54,51 @@ def draw_with_replacement(rows: DataFrame, keys: list[str], draws: int, seed: in
     return drawn.join(rows, keys).select("draw_no", *rows.columns)
 
 
-def tsne_layout(points: DataFrame, perplexity: float, learning_rate: float, seed: int) -> DataFrame:
-    """Add t-SNE coordinates ``x`` and ``y``: exact for few points, by anchors for many.
+def tsne_layout(
+    points: DataFrame,
+    perplexity: float,
+    learning_rate: float | None = None,
+    neighbours: int | None = None,
+    boosts: Sequence[float] = BOOSTS,
+    search: Callable[..., DataFrame] = top_k,
+) -> DataFrame:
+    """Add t-SNE coordinates ``x`` and ``y`` to stored rows with ``features``.
 
-    The first column identifies a point, and ``features`` is its vector.
+    Rows with equal vectors are one point. Each is attracted by its nearest ``neighbours``, by
+    default three times the perplexity, which ``search`` finds. The learning rate is by default a
+    twelfth of the points. The start is the principal axes, so nothing is left to chance.
     """
-    if points.count() > MAX_EXACT_POINTS:
-        return anchored_layout(points, learning_rate, seed)
-    identifier = points.columns[0]
-
-    def lay_out(table: pa.Table) -> pa.Table:
-        table = table.sort_by(identifier)
-        return _with_xy(table, tsne(to_matrix(table["features"]), perplexity, learning_rate, STEPS))
-
-    return points.groupBy().applyInArrow(lay_out, _schema_with_xy(points))
-
-
-def anchored_layout(points: DataFrame, learning_rate: float, seed: int) -> DataFrame:
-    """Add ``x`` and ``y`` to any number of points, in one pass and without a shuffle.
-
-    A fixed number of cluster centres is laid out by t-SNE. Each point then finds its own place
-    among its nearest anchors, under the heavy-tailed attraction that t-SNE itself uses.
-    """
-    sample = sample_vectors(points, ANCHORS * SAMPLES_PER_ANCHOR, seed)
-    if not len(sample):
+    rows = points.withColumn("point", F.xxhash64("features"))
+    vectors = materialize(rows.groupBy("point").agg(F.min("features").alias("features")))
+    count, size = vectors.agg(F.count("*"), F.max(F.size("features"))).first()
+    if count < 2:
         return points.withColumns({"x": F.lit(0.0), "y": F.lit(0.0)})
-    anchors = rough_centres(to_matrix(sample["features"]), ANCHORS)
-    positions = tsne(anchors, ANCHOR_PERPLEXITY, learning_rate, STEPS)
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in (batch[chunk] for chunk in chunks(len(batch), len(anchors))):
-                yield _with_xy(part, _place(to_matrix(part["features"]), anchors, positions))
 
-    return on_all_cores(points).mapInArrow(place, _schema_with_xy(points))
+    def start() -> DataFrame:
+        axes = with_principal_coordinates(vectors, size)
+        scale = START_SPREAD * math.sqrt(count) / (axes.agg(F.stddev_pop("x")).first()[0] or 1)
+        return axes.select("point", *[F.round(axes[axis] * scale, 4).alias(axis) for axis in "xy"])
+
+    degree = min(neighbours or math.ceil(NEIGHBOURS_PER_PERPLEXITY * perplexity), count - 1)
+    graph = partial(_edges, vectors, count, degree, perplexity, search)
+    edges, places = concurrently(points.sparkSession, [graph, start])
+    move = partial(_move_patch, learning_rate or count / 12)
+    patches, state = pieces(count, PATCH_POINTS), IterationState()
+    schema = "point bigint, x double, y double"
+    if patches == 1:
+        # Without a second patch there is nothing to exchange between the stages.
+        whole = (table.withColumn("tile", F.lit(0)) for table in (places, edges))
+        places = state.advance(score_tiles(*whole, 1, partial(move, boosts, None), schema))
+    else:
+        hubs = {end: HotKeys(edges, end) for end in ("point", "other")}
+        for stage, boost in enumerate(boosts):
+            tiled, grid = _cut(places, count, patches, stage * GOLDEN_ANGLE, state)
+            theirs = tiled.selectExpr("point AS other", "x", "y")
+            pulls = lookup(edges, tiled.select("point", "tile"), hubs["point"])
+            pulls = lookup(pulls, theirs, hubs["other"])
+            moved = score_tiles(tiled, pulls, patches, partial(move, [boost], grid), schema)
+            places = state.advance(moved)
+    return lookup(rows, places, "point").select(*points.columns, "x", "y")
 
 
 def with_grid_square(points: DataFrame, squares: int) -> DataFrame:
@@ -87,22 +113,80 @@ def with_grid_square(points: DataFrame, squares: int) -> DataFrame:
     return points
 
 
-def _place(vectors: np.ndarray, anchors: np.ndarray, positions: np.ndarray) -> np.ndarray:
-    distances = squared_distances(vectors, anchors)
-    count = min(NEAR_ANCHORS, len(anchors))
-    nearest = np.argpartition(distances, count - 1, axis=1)[:, :count]
-    weights = neighbour_weights(np.take_along_axis(distances, nearest, axis=1), count / 2)
-    targets, places = positions[nearest], positions[distances.argmin(axis=1)]
-    for _ in range(PLACING_STEPS):
-        pulls = weights / (1 + np.square(targets - places[:, None]).sum(axis=2))
-        places = (pulls[:, :, None] * targets).sum(axis=1) / pulls.sum(axis=1, keepdims=True)
-    return places
+def _edges(
+    vectors: DataFrame, count: int, degree: int, perplexity: float, search: Callable[..., DataFrame]
+) -> DataFrame:
+    """``point, other, weight`` in both directions. A pair's weights add up to its probability."""
 
+    @F.arrow_udf("array<double>")
+    def weights(distances: pa.Array) -> pa.Array:
+        return to_lists(neighbour_weights(to_matrix(distances) ** 2, perplexity) / (2 * count))
 
-def _with_xy(rows: pa.Table | pa.RecordBatch, places: np.ndarray) -> pa.Table | pa.RecordBatch:
-    x, y = map(pa.array, places.T)
-    return rows.append_column("x", x).append_column("y", y)
+    found = search(vectors, vectors.toDF("other", "features"), degree + 1, NEGATIVE_DISTANCE)
+    nearest = F.sort_array(F.collect_list(F.expr("struct(-score AS distance, other)")))
+    lists = found.where("point != other").groupBy("point")
+    lists = lists.agg(F.slice(nearest, 1, degree).alias("nearest"))
+    lists = lists.select("point", "nearest.other", weights("nearest.distance").alias("weight"))
+    edges = materialize(lists).select("point", F.inline(F.arrays_zip("other", "weight")))
+    return edges.selectExpr("stack(2, point, other, other, point) AS (point, other)", "weight")
 
 
-def _schema_with_xy(points: DataFrame) -> str:
-    return f"{points.schema.toDDL()}, x double, y double"
+def _cut(
+    places: DataFrame, count: int, patches: int, angle: float, state: IterationState
+) -> tuple[DataFrame, np.ndarray]:
+    """The places with their ``tile`` and grid ``cell``, and the sums of 1, x, y, x² + y² by cell.
+
+    Patches are equal shares of the points along strips that run to and fro across the map.
+    """
+    spread = round(places.agg(F.sqrt(F.var_pop("x") + F.var_pop("y"))).first()[0], 3) or 1
+    x, y, cos, sin = F.col("x"), F.col("y"), math.cos(angle), math.sin(angle)
+    strip = F.floor((x * cos + y * sin) * math.sqrt(patches) / (2.5 * spread))
+    along = (y * cos - x * sin) * (1 - 2 * F.pmod(strip, F.lit(2)))
+    ranked = with_rank(places.withColumn("path", F.struct(strip, along, "point")), "path")
+    column, row = (f"width_bucket({axis} / {spread}D, -2, 2, {GRID_SIDE - 2})" for axis in "xy")
+    tile = f"int(rows_before div {pieces(count, patches)}) AS tile"
+    square = f"{row} * {GRID_SIDE} + {column} AS cell"
+    tiled = state.advance(ranked.selectExpr("point", "x", "y", tile, square))
+    grid = np.zeros((GRID_SIDE**2, 4))
+    sums = tiled.groupBy("cell").agg(F.count("*"), F.sum(x), F.sum(y), F.sum(x * x + y * y))
+    for cell, *totals in sums.collect():
+        grid[cell] = totals
+    return tiled, grid
+
+
+def _move_patch(
+    rate: float, boosts: Sequence[float], grid: np.ndarray | None, own: pa.Table, edges: pa.Table
+) -> dict:
+    """Inputs are sorted first, so a retry repeats it exactly. Places are relative to the patch."""
+    own = own.sort_by("point")
+    edges = edges.sort_by([(column, "ascending") for column in ("point", "other", "weight")])
+    places = _places(own)
+    middle = places.mean()
+    targets = pc.index_in(edges["other"], own["point"]).fill_null(-1).to_numpy().astype(np.intp)
+    outside = np.flatnonzero(targets < 0)
+    targets[outside] = len(own) + np.arange(len(outside))
+    patch = Patch(
+        run_starts(edges["point"].to_numpy()),
+        targets,
+        edges["weight"].to_numpy().astype(np.float32),
+        np.empty(0) if grid is None else _places(edges)[outside] - middle,
+        np.empty((0, 4)) if grid is None else _crowds(grid, own["cell"].to_numpy(), places, middle),
+    )
+    for boost in boosts:
+        places = middle + patch.descend(places - middle, boost, rate, STEPS_PER_STAGE)
+    return {"point": own["point"], "x": places.real, "y": places.imag}
+
+
+def _places(rows: pa.Table) -> np.ndarray:
+    return rows["x"].to_numpy() + 1j * rows["y"].to_numpy()
+
+
+def _crowds(grid: np.ndarray, cells: np.ndarray, places: np.ndarray, middle: complex) -> np.ndarray:
+    """The grid without the patch's own points. Rounding hides the order in which it was summed."""
+    others = grid.copy()
+    own = np.c_[np.ones(len(places)), places.real, places.imag, np.abs(places) ** 2]
+    np.subtract.at(others, cells, own)
+    size, x, y, squares = others[others[:, 0] > 0].T
+    centres = (x + 1j * y) / size
+    variances = (squares / size - np.abs(centres) ** 2).clip(min=0)
+    return np.c_[(centres - middle).real, (centres - middle).imag, variances, size].round(3)

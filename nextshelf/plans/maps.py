@@ -11,19 +11,15 @@ from nextshelf.functions.draws import uniform
 from nextshelf.operators.centres import k_means
 from nextshelf.operators.factor_model import StoredVectors
 from nextshelf.operators.genres import genre_centres, predict_genres
-from nextshelf.operators.layout import (
-    anchored_layout,
-    draw_with_replacement,
-    tsne_layout,
-    with_grid_square,
-)
+from nextshelf.operators.layout import BOOSTS, draw_with_replacement, tsne_layout, with_grid_square
 from nextshelf.operators.moments import with_principal_coordinates
+from nextshelf.operators.shortlists import approximate_top_k
 from nextshelf.operators.skew import HotKeys, lookup
 from nextshelf.operators.top_k import NEGATIVE_DISTANCE, top_k
-from nextshelf.plans.ingest import import_factors, load_factor_files, load_genre_files
+from nextshelf.plans.ingest import import_factors, import_genres
 from nextshelf.session import concurrently
 from nextshelf.sources.reports import report_rows, write_report
-from nextshelf.sources.storage import materialize, run_folder
+from nextshelf.sources.storage import Location, materialize, run_folder
 from nextshelf.sources.tables import VECTOR_SIZE, read_memberships, small_table, table_path
 
 MAP_LEARNING_RATE = 50
@@ -46,7 +42,7 @@ def draw_book_map(
     folder = run_folder(spark, out, "book-map", [path], draws=draws, seed=seed)
     entries = import_factors(spark, path, (folder / "factors").path, size, archived)
     drawn = draw_with_replacement(entries, ["file_id", "entry_no"], draws, seed)
-    points = tsne_layout(drawn, math.isqrt(draws), MAP_LEARNING_RATE, seed)
+    points = tsne_layout(materialize(drawn), math.isqrt(draws), MAP_LEARNING_RATE)
     return (folder / "points").write(points.drop("features"))
 
 
@@ -55,38 +51,99 @@ def book_map(spark: SparkSession, data_dir: str, out: str | None = None) -> Data
     return draw_book_map(spark, table_path(data_dir, "factor_files"), out=out, archived=True)
 
 
+def project_genre_map(
+    spark: SparkSession,
+    factor_path: str,
+    genre_path: str,
+    out: str | None = None,
+    size: int = VECTOR_SIZE,
+    archived: bool = False,
+) -> DataFrame:
+    """Project the vectors of JSON files on their principal axes, once per genre in other files.
+
+    Set ``archived`` if the paths are tables of files.
+    """
+    folder = run_folder(spark, out, "genre-map", [factor_path, genre_path], size=size)
+    entries, genres = _import_both(folder, factor_path, genre_path, size, archived)
+    points = with_principal_coordinates(entries, size).drop("features")
+    labelled = lookup(points, genres, HotKeys(entries, "book_id"))
+    columns = ["file_id", "entry_no", "genre", "book_id", "x", "y"]
+    return (folder / "points").write(labelled.select(columns))
+
+
 def book_map_by_genre(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Project every exported book vector on the two principal axes, once per genre of its book."""
-    inputs = [table_path(data_dir, name) for name in ("factor_files", "genre_files")]
-    folder = run_folder(spark, out, "genre-map", inputs)
-    entries, genres = concurrently(
+    """Project every archived book vector on the two principal axes, once per genre of its book."""
+    return project_genre_map(spark, *_archives(data_dir), out, archived=True)
+
+
+def draw_genre_map(
+    spark: SparkSession,
+    factor_path: str,
+    genre_path: str,
+    out: str | None = None,
+    size: int = VECTOR_SIZE,
+    archived: bool = False,
+) -> DataFrame:
+    """Lay out all vectors of JSON files with t-SNE, and list their genres from other files.
+
+    Stores ``points`` with a row per entry and genre for plotting, and what is unusable in
+    ``factors/quarantine`` and ``genres/quarantine``. Set ``archived`` if the paths are tables of
+    files.
+    """
+    folder = run_folder(spark, out, "labelled-map", [factor_path, genre_path], size=size)
+    entries, genres = _import_both(folder, factor_path, genre_path, size, archived)
+    lists = genres.groupBy("book_id").agg(F.sort_array(F.collect_list("genre")).alias("genres"))
+
+    def lay_out() -> DataFrame:
+        labelled = lookup(_catalogue_layout(entries), lists, HotKeys(entries, "book_id"), "left")
+        names = "nvl(genres, array()) AS genres"
+        return labelled.selectExpr("file_id", "entry_no", "book_id", names, "x", "y")
+
+    placed = (folder / "entries").read_or_write(lay_out)
+    (folder / "points").write(placed.withColumn("genre", F.explode("genres")).drop("genres"))
+    return placed
+
+
+def genre_map_from_files(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Lay out every archived book vector with t-SNE, and list the genres of its book."""
+    return draw_genre_map(spark, *_archives(data_dir), out, archived=True)
+
+
+def _archives(data_dir: str) -> list[str]:
+    return [table_path(data_dir, name) for name in ("factor_files", "genre_files")]
+
+
+def _import_both(
+    folder: Location, factor_path: str, genre_path: str, size: int, archived: bool
+) -> list[DataFrame]:
+    spark = folder.spark
+    return concurrently(
         spark,
         [
-            lambda: load_factor_files(spark, data_dir, (folder / "factors").path),
-            lambda: load_genre_files(spark, data_dir, (folder / "genres").path),
+            lambda: import_factors(spark, factor_path, (folder / "factors").path, size, archived),
+            lambda: import_genres(spark, genre_path, (folder / "genres").path, archived),
         ],
     )
-    points = with_principal_coordinates(entries, VECTOR_SIZE).drop("features")
-    labelled = lookup(points, genres, HotKeys(entries, "book_id"))
-    columns = ["file_id", "entry_no", "genre", "book_id", "x", "y"]
-    return (folder / "points").write(labelled.select(columns))
 
 
-def book_map_whole_catalogue(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+def _catalogue_layout(books: DataFrame) -> DataFrame:
+    """A narrow neighbourhood and a long descent keep the most near neighbours among many books."""
+    boosts = [*BOOSTS, *[1] * len(BOOSTS)]
+    return tsne_layout(books, 10, neighbours=12, boosts=boosts, search=approximate_top_k)
+
+
+def book_map_whole_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every book of the stored model a place on a map where similar books lie close."""
-    books = StoredVectors.of(spark, data_dir, "book").vectors
-    return anchored_layout(books, MAP_LEARNING_RATE, seed).drop("features")
+    return _catalogue_layout(StoredVectors.of(spark, data_dir, "book").vectors).drop("features")
 
 
-def book_map_density(
-    spark: SparkSession, data_dir: str, squares: int = 64, seed: int = 42
-) -> DataFrame:
+def book_map_density(spark: SparkSession, data_dir: str, squares: int = 64) -> DataFrame:
     """Reduce the map of the whole catalogue to a grid that can be plotted at any catalogue size.
 
     One row per occupied square of a ``squares`` by ``squares`` grid, with its books and the genre
     that most of them have.
     """
-    points = materialize(book_map_whole_catalogue(spark, data_dir, seed))
+    points = materialize(book_map_whole_catalogue(spark, data_dir))
     books = with_grid_square(points, squares)
     square = ["square_x", "square_y"]
     genres = books.join(read_memberships(spark, data_dir), "book_id").groupBy(*square, "genre")

@@ -150,9 +150,11 @@ def shared_neighbours(vectors, places, k=10):
 
     def nearest(points):
         points = np.array(points)
-        distances = np.array([np.linalg.norm(points - point, axis=1) for point in points])
-        np.fill_diagonal(distances, np.inf)
-        return map(set, np.argsort(distances, axis=1)[:, :k])
+        lengths = np.square(points).sum(axis=1)
+        for index, point in enumerate(points):
+            distances = lengths - 2 * (points @ point)
+            distances[index] = np.inf
+            yield set(np.argpartition(distances, k)[:k])
 
     return fmean(len(a & b) for a, b in zip(nearest(vectors), nearest(places)))
 

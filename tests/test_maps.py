@@ -45,7 +45,7 @@ def test_drawn_map_keeps_neighbours_and_is_repeatable(spark, medium_dir):
         assert_same_rows(maps.book_map(spark, medium_dir), points)
 
 
-@pytest.mark.parametrize("draws", [1, 50, layout.MAX_EXACT_POINTS + 1])
+@pytest.mark.parametrize("draws", [1, 50, 2_001])
 def test_map_of_a_file_with_two_short_vectors(spark, tmp_path, draws):
     path = tmp_path / "features.json"
     path.write_text(json.dumps([[7, [0.5, 1.25]], [9, [2.0, -1.0]]]))
@@ -68,13 +68,51 @@ def test_genre_map_projects_on_the_principal_axes(spark, odd_dir):
     assert_same_rows(maps.book_map_by_genre(spark, odd_dir), expected)
 
 
-def test_whole_catalogue_map_keeps_neighbours(spark, medium_dir):
-    books = dict(stored(f"{medium_dir}/book_factors.parquet"))
-    points = rows_of(maps.book_map_whole_catalogue(spark, medium_dir))
+@pytest.mark.parametrize("size", ["medium_dir", "large_dir"])
+def test_whole_catalogue_map_keeps_neighbours(spark, request, size):
+    data_dir = request.getfixturevalue(size)
+    books = dict(stored(f"{data_dir}/book_factors.parquet"))
+    points = rows_of(maps.book_map_whole_catalogue(spark, data_dir))
     assert sorted(row[0] for row in points) == sorted(books)
     assert shared_neighbours([books[row[0]] for row in points], [row[1:] for row in points]) >= 3
 
 
+def test_many_patches_honour_the_perplexity_and_repeat_exactly(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(layout, "PATCH_POINTS", 40)
+    books = spark.read.parquet(f"{small_dir}/book_factors.parquet")
+
+    def laid_out(perplexity):
+        return rows_of(layout.tsne_layout(books, perplexity, boosts=[4, 1]))
+
+    narrow = laid_out(3)
+    assert laid_out(20) != narrow
+    with settings(spark, {"spark.nextshelf.hot_key_rows": 50, "spark.sql.shuffle.partitions": 3}):
+        assert laid_out(3) == narrow
+
+
+def test_labelled_map_has_every_entry_with_its_genres(spark, medium_dir, out):
+    result = maps.genre_map_from_files(spark, medium_dir, out)
+    points = {row[:3]: row[3:] for row in rows_of(result)}
+    entries = {row[:3]: row[3] for row in loaded(medium_dir, "load_factor_files")}
+    genres = defaultdict(tuple)
+    for genre, book, _, _ in sorted(loaded(medium_dir, "load_genre_files")):
+        genres[book] += (genre,)
+    assert {key: row[0] for key, row in points.items()} == {key: genres[key[2]] for key in entries}
+    assert shared_neighbours(list(entries.values()), [points[key][1:] for key in entries]) >= 3
+    plotted = [(*key, x, y, genre) for key, (names, x, y) in points.items() for genre in names]
+    assert_same_rows(stored(out / "points"), plotted)
+
+
+def test_genre_maps_take_two_plain_files(spark, tmp_path):
+    paths = tmp_path / "features.json", tmp_path / "genres.json"
+    paths[0].write_text(json.dumps([[7, [0.0, 1.0]], [9, [4.0, 1.0]]]))
+    paths[1].write_text(json.dumps({"poetry": [7], "crime": [7, 8]}))
+    projected = maps.project_genre_map(spark, *paths, size=2).select("genre", "book_id", "x", "y")
+    assert_same_rows(projected, [("crime", 7, -2.0, 0.0), ("poetry", 7, -2.0, 0.0)])
+    drawn = maps.draw_genre_map(spark, *paths, size=2).where("NOT isnan(x + y)")
+    assert_same_rows(drawn.select("book_id", "genres"), [(7, ("crime", "poetry")), (9, ())])
+
+
 def test_density_grid_counts_the_points_of_the_map(spark, odd_dir):
     points, genres = rows_of(maps.book_map_whole_catalogue(spark, odd_dir)), genres_by_book(odd_dir)
     places = np.array([point[1:] for point in points])
