@@ -2,95 +2,155 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import reduce
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from nextshelf.functions.draws import bucket
+from nextshelf.operators.skew import lookup
 from nextshelf.sources.storage import Location
 from nextshelf.sources.tables import small_table
 
-# After this many change sets, the next one is followed by a full copy to keep reads short.
+# A bucket that lies in this many versions is rewritten whole when it changes again.
 COMPACT_AFTER = 16
+# Says for every bucket of a keyed table in which versions it lies.
+INDEX = "_buckets.json"
 
 
 class VersionedTable:
-    """A folder of numbered versions, each either a full copy or a set of changed rows.
+    """A folder of numbered full copies.
 
     Writing a version number that exists does nothing, which makes a repeated streaming batch
-    harmless. Old versions are kept; expiring them is left to the folder's owner.
+    harmless. Nothing is deleted here; ``expired`` tells the folder's owner what can go.
     """
 
-    def __init__(self, folder: Location, schema: str, keys: Sequence[str] = ()) -> None:
+    kind = "full"
+
+    def __init__(self, folder: Location, schema: str) -> None:
         self.folder = folder
         self.schema = schema
-        self.keys = list(keys)
         self.columns = StructType.fromDDL(schema).names
 
-    def latest_version(self) -> int | None:
+    def latest_version(self, at_most: int | None = None) -> int | None:
         """The highest finished version, or None before the first."""
-        return max((version for version, _ in self._parts()), default=None)
+        return max((v for v in self._versions() if at_most is None or v <= at_most), default=None)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Make ``rows`` the whole table, by default as the next version, and read them back."""
         if version is None:
             latest = self.latest_version()
             version = 0 if latest is None else latest + 1
-        self._add(version, "full", rows.select(self.columns))
-        return self._scan(version, "full")
+        if not self._location(version).exists():
+            self._write(rows.select(self.columns), version)
+        return self.read(version)
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table as of ``version``, by default the latest; empty before the first."""
+        if (version := self.latest_version(version)) is None:
+            return small_table(self.folder.spark, [], self.schema)
+        return self.folder.spark.read.schema(self.schema).parquet(self._location(version).path)
+
+    def expired(self, keep: int = 2) -> list[str]:
+        """The paths that the last ``keep`` versions don't need. A running stream needs two."""
+        versions = self._versions()
+        needed = {part for version in versions[-keep:] for part in self._needs(version)}
+        return [self._location(version).path for version in versions if version not in needed]
+
+    def _versions(self) -> list[int]:
+        return [int(name.removesuffix(f"-{self.kind}")) for name in self.folder.names()]
+
+    def _location(self, version: int) -> Location:
+        return self.folder / f"{version:010d}-{self.kind}"
+
+    def _needs(self, version: int) -> set[int]:
+        return {version}
+
+    def _write(self, rows: DataFrame, version: int) -> None:
+        self._location(version).write(rows)
+
+
+class KeyedTable(VersionedTable):
+    """A table whose versions hold only changed rows, in buckets by the first of its ``keys``.
+
+    A batch reads, writes and compacts just the buckets that it touches. Their number is fixed by
+    the first version.
+    """
+
+    kind = "changes"
+
+    def __init__(
+        self, folder: Location, schema: str, keys: Sequence[str], buckets: int = 1
+    ) -> None:
+        super().__init__(folder, schema)
+        self.keys = list(keys)
+        self._new_index: list[list[int]] = [[] for _ in range(buckets)]
 
     def upsert(self, changes: DataFrame, version: int) -> None:
         """Insert or replace rows by key; a true ``is_deleted`` column removes the key instead.
 
         ``changes`` holds each key at most once.
         """
+        if self._location(version).exists():
+            return
+        index = self._index(version - 1)
         deleted = F.col("is_deleted") if "is_deleted" in changes.columns else F.lit(False)
-        self._add(version, "changes", changes.select(*self.columns, deleted.alias("is_deleted")))
-        if len(self._parts(version)) > COMPACT_AFTER:
-            self.replace(self.read(version), version)
+        rows = changes.select(*self.columns, deleted.alias("is_deleted"))
+        due = {number for number, parts in enumerate(index) if len(parts) >= COMPACT_AFTER}
+        if due := due and due & self._buckets_of(rows, len(index)):
+            rest = self._merged(index, due).join(rows, self.keys, "left_anti")
+            rows = rows.unionByName(rest, allowMissingColumns=True)
+        self._write(rows, version, [[] if n in due else parts for n, parts in enumerate(index)])
 
-    def read(
-        self, version: int | None = None, only: Callable[[DataFrame], DataFrame] | None = None
-    ) -> DataFrame:
-        """The table as of ``version``, by default the latest; empty before the first.
+    def read(self, version: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The table as of ``version``, or its rows that agree with a row of ``matching``.
 
-        ``only`` filters on key columns. It runs before versions are merged, so that the rest of
-        the table is scanned but not shuffled.
+        That has either all key columns or only the first.
         """
-        only = only or (lambda rows: rows)
-        parts = self._parts(version)
+        index = self._index(version)
+        if matching is None or not any(index):
+            return self._merged(index, range(len(index)))
+        return self._merged(index, self._buckets_of(matching, len(index)), matching)
+
+    def _merged(
+        self, index: list[list[int]], buckets: Iterable[int], matching: DataFrame | None = None
+    ) -> DataFrame:
+        spark = self.folder.spark
+        parts = [(version, number) for number in buckets for version in index[number]]
         if not parts:
-            return small_table(self.folder.spark, [], self.schema)
-        scans = (self._scan(*part).withColumn("_version", F.lit(part[0])) for part in parts)
-        rows = only(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), scans))
-        if len(parts) > 1:
+            return small_table(spark, [], self.schema)
+        paths = [(self._location(version) / f"bucket={number}").path for version, number in parts]
+        schema = f"{self.schema}, is_deleted boolean, _version int"
+        rows = spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+        if matching is not None and len(matching.columns) == len(self.keys):
+            rows = rows.join(matching, self.keys, "left_semi")
+        elif matching is not None:
+            rows = lookup(rows, matching.distinct(), self.keys[0], "left_semi")
+        if len({version for version, _ in parts}) > 1:
             values = [name for name in self.columns if name not in self.keys]
             newest = [F.max_by(name, "_version").alias(name) for name in (*values, "is_deleted")]
             rows = rows.groupBy(self.keys).agg(*newest)
-        if "is_deleted" in rows.columns:
-            rows = rows.where("is_deleted IS NOT TRUE")
-        return rows.select(self.columns)
-
-    def _parts(self, version: int | None = None) -> list[tuple[int, str]]:
-        """The last full copy up to ``version`` and the change sets after it."""
-        parts: list[tuple[int, str]] = []
-        for name in self.folder.names():
-            number, kind = name.split("-")
-            if version is None or int(number) <= version:
-                parts = [*(parts if kind == "changes" else []), (int(number), kind)]
-        return parts
-
-    def _location(self, version: int, kind: str) -> Location:
-        return self.folder / f"{version:010d}-{kind}"
-
-    def _add(self, version: int, kind: str, rows: DataFrame) -> None:
-        location = self._location(version, kind)
-        if not location.exists():
-            with location.publishing() as draft:
-                rows.write.parquet(draft.path)
-
-    def _scan(self, version: int, kind: str) -> DataFrame:
-        schema = self.schema if kind == "full" else f"{self.schema}, is_deleted boolean"
-        return self.folder.spark.read.schema(schema).parquet(self._location(version, kind).path)
+        return rows.where("is_deleted IS NOT TRUE").select(self.columns)
+
+    def _buckets_of(self, rows: DataFrame, count: int) -> set[int]:
+        return {row[0] for row in rows.select(self._bucket(count)).distinct().collect()}
+
+    def _bucket(self, count: int) -> Column:
+        return bucket(count, F.col(self.keys[0]).cast("bigint"))
+
+    def _index(self, version: int | None) -> list[list[int]]:
+        version = self.latest_version(version)
+        return self._new_index if version is None else (self._location(version) / INDEX).read_json()
+
+    def _needs(self, version: int) -> set[int]:
+        return {version}.union(*self._index(version))
+
+    def _write(self, rows: DataFrame, version: int, kept: list[list[int]] | None = None) -> None:
+        index = [list(parts) for parts in kept or self._new_index]
+        rows = rows.withColumns({"_version": F.lit(version), "bucket": self._bucket(len(index))})
+        with self._location(version).publishing() as draft:
+            rows.hint("rebalance", "bucket").write.parquet(draft.path, partitionBy="bucket")
+            for name in draft.names():
+                index[int(name.removeprefix("bucket="))].append(version)
+            (draft / INDEX).write_json(index)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,7 @@ from nextshelf.limits import Limits, pieces
 from nextshelf.session import session_conf, shuffle_partitions
 from nextshelf.sources.storage import Location, materialize, scratch_scope
 from nextshelf.sources.tables import SHELF_EVENTS, read_table
+from nextshelf.sources.versioned import KeyedTable
 
 REPLAY_BATCHES = 3
 # An event counts however late it is, so state never expires. RocksDB keeps it off the heap.
@@ -48,6 +49,11 @@ class Feed:
         options = {"maxFilesPerTrigger": self.files_per_batch, "recursiveFileLookup": True}
         return spark.readStream.schema(SHELF_EVENTS).options(**options).parquet(str(self.folder))
 
+    def table(self, folder: Location, schema: str, keys: Sequence[str]) -> KeyedTable:
+        """A table for a job on this feed to keep current, with a bucket per state partition."""
+        buckets = self.state_partitions or shuffle_partitions(folder.spark)
+        return KeyedTable(folder, schema, keys, buckets)
+
     def run(self, writer: DataStreamWriter, out: Location) -> None:
         """Run a stream with its checkpoint in ``out``, until it has caught up or is stopped."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from nextshelf.functions.rules import has_pair, is_removal, qualifies
 from nextshelf.operators import metrics
 from nextshelf.operators.factor_model import ENTITY, FactorModel, by_entity
-from nextshelf.sources.storage import run_folder
+from nextshelf.session import concurrently
+from nextshelf.sources.storage import materialize, run_folder
 from nextshelf.sources.tables import PAIR
 from nextshelf.sources.versioned import VersionedTable
 from nextshelf.streaming.feed import Feed, replay
@@ -86,11 +87,11 @@ def stream_cold_start_queue(
     folder = run_folder(spark, out, "cold-start-queue", [])
     feed = feed or replay(data_dir, folder)
     known = FactorModel.stored(spark, data_dir).factors()
-    queue = VersionedTable(
+    queue = feed.table(
         folder / "queue",
         "side string, entity_id bigint, event_count bigint, "
         "first_seen timestamp, last_seen timestamp",
-        ENTITY,
+        ["entity_id", "side"],
     )
     totals = [
         F.sum("event_count").alias("event_count"),
@@ -103,7 +104,7 @@ def stream_cold_start_queue(
             *ENTITY, "1 AS event_count", "event_time AS first_seen", "event_time AS last_seen"
         )
         cold = sightings.groupBy(ENTITY).agg(*totals).join(known, ENTITY, "left_anti")
-        queued = queue.read(version - 1, only=lambda rows: rows.join(cold, ENTITY, "left_semi"))
+        queued = queue.read(version - 1, matching=cold.select(ENTITY))
         queue.upsert(cold.unionByName(queued).groupBy(ENTITY).agg(*totals), version)
 
     feed.for_each_change(new_ratings(feed.events(spark).where(has_pair())), folder, apply)
@@ -120,6 +121,9 @@ def stream_trending_books(
 ) -> DataFrame:
     """Keep in ``charts`` the ``k`` books with most readers in the ``days`` from each UTC midnight.
 
+    A batch merges its events by user and book before it shuffles them. ``readers`` says in which
+    windows a pair has been counted, and its other windows are added to ``counts``.
+
     Reader counts only grow, so a new chart can hold only books of the old chart and books whose
     count has just changed. The rest of the catalogue is never ranked again.
     """
@@ -128,26 +132,55 @@ def stream_trending_books(
     charts = VersionedTable(
         folder / "charts", "window_start date, place int, book_id bigint, reader_count bigint"
     )
+    readers = feed.table(
+        folder / "readers", "user_id bigint, book_id bigint, counted array<date>", PAIR
+    )
+    chart_entry = ["book_id", "window_start"]
+    counts = feed.table(
+        folder / "counts", "book_id bigint, window_start date, reader_count bigint", chart_entry
+    )
     most_read = Window.partitionBy("window_start").orderBy(F.desc("reader_count"), "book_id")
 
-    def apply(changes: DataFrame, version: int) -> None:
+    def apply(events: DataFrame, version: int) -> None:
+        pairs = reading_windows(events, days)
+        known = readers.read(version - 1, matching=pairs.select(PAIR))
+        fresh = materialize(
+            pairs.join(known, PAIR, "left")
+            .withColumn("counted", F.coalesce("counted", F.array()))
+            .withColumn("windows", F.array_except("windows", "counted"))
+            .where("size(windows) > 0")
+        )
+        added = fresh.select("book_id", F.explode("windows").alias("window_start"))
+        added = added.groupBy(chart_entry).agg(F.count("*").alias("reader_count"))
+        changes = materialize(
+            added.unionByName(counts.read(version - 1, matching=added.select(chart_entry)))
+            .groupBy(chart_entry)
+            .agg(F.sum("reader_count").alias("reader_count"))
+        )
         ranked = (
             changes.unionByName(charts.read(version - 1).drop("place"))
-            .groupBy("window_start", "book_id")
+            .groupBy(chart_entry)
             .agg(F.max("reader_count").alias("reader_count"))
             .withColumn("place", F.row_number().over(most_read))
         )
-        charts.replace(ranked.where(F.col("place") <= k), version)
-
-    day = _utc_day("event_time")
-    starts = F.array(*[F.date_sub(day, earlier) for earlier in range(days)])
-    readers = (
-        feed.events(spark)
-        .where(has_pair() & ~is_removal() & F.expr("is_read = 1 AND event_time IS NOT NULL"))
-        .select(F.explode(starts).alias("window_start"), *PAIR)
-        .dropDuplicates()
-        .groupBy("window_start", "book_id")
-        .agg(F.count("*").alias("reader_count"))
-    )
-    feed.for_each_change(readers, folder, apply)
+        counted = fresh.withColumn("counted", F.concat("counted", "windows"))
+        concurrently(
+            spark,
+            [
+                lambda: readers.upsert(counted, version),
+                lambda: counts.upsert(changes, version),
+                lambda: charts.replace(ranked.where(F.col("place") <= k), version),
+            ],
+        )
+
+    is_reading = has_pair() & ~is_removal() & F.expr("is_read = 1 AND event_time IS NOT NULL")
+    readings = feed.events(spark).where(is_reading).select(*PAIR, "event_time")
+    feed.for_each_change(readings, folder, apply)
     return charts.read()
+
+
+def reading_windows(events: DataFrame, days: int) -> DataFrame:
+    """``user_id, book_id, windows``: the first days of the windows that hold a pair's events."""
+    pairs = events.groupBy(PAIR).agg(F.collect_set(_utc_day("event_time")).alias("days"))
+    starts = F.transform("days", lambda day: F.sequence(F.date_sub(day, days - 1), day))
+    return pairs.select(*PAIR, F.array_distinct(F.flatten(starts)).alias("windows"))

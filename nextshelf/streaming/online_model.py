@@ -14,7 +14,7 @@ from nextshelf.operators.skew import HotKeys
 from nextshelf.session import concurrently
 from nextshelf.sources.storage import materialize, run_folder
 from nextshelf.sources.tables import PAIR
-from nextshelf.sources.versioned import VersionedTable
+from nextshelf.sources.versioned import KeyedTable
 from nextshelf.streaming.feed import Feed, replay
 from nextshelf.streaming.monitoring import new_ratings
 
@@ -40,14 +40,12 @@ def stream_online_factor_updates(
     folder = run_folder(spark, out, "online-model", [], inertia=inertia)
     feed = feed or replay(data_dir, folder)
     stored = FactorModel.stored(spark, data_dir)
-    factors = VersionedTable(
+    factors = feed.table(
         folder / "factors",
         "side string, entity_id bigint, features array<float>, rating_count bigint, version int",
-        ENTITY,
-    )
-    errors = VersionedTable(
-        folder / "errors", "version int, ratings bigint, rmse double", ["version"]
+        ["entity_id", "side"],
     )
+    errors = KeyedTable(folder / "errors", "version int, ratings bigint, rmse double", ["version"])
     untouched = stored.factors().selectExpr("*", "0L AS rating_count", "0 AS version")
     start = factors.replace(untouched, 0)
     means = (folder / "mean_vectors").read_or_write(
@@ -57,7 +55,7 @@ def stream_online_factor_updates(
 
     def apply(ratings: DataFrame, version: int) -> None:
         touched = by_entity(ratings).groupBy(ENTITY).count()
-        known = factors.read(version - 1, only=lambda rows: rows.join(touched, ENTITY, "left_semi"))
+        known = factors.read(version - 1, matching=touched.select(ENTITY))
         current = materialize(
             touched.join(known, ENTITY, "left")
             .join(F.broadcast(means), "side", "left")

@@ -6,8 +6,6 @@ event can never undo a newer one. Each batch then rewrites only the rows that it
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +18,6 @@ from nextshelf.operators.top_k import top_k
 from nextshelf.session import concurrently
 from nextshelf.sources.storage import materialize, run_folder
 from nextshelf.sources.tables import INTERACTIONS, PAIR, RATINGS, read_table
-from nextshelf.sources.versioned import VersionedTable
 from nextshelf.streaming.feed import Feed, replay
 
 SHELF_STATE = f"{INTERACTIONS}, event_id bigint, event_time timestamp"
@@ -30,11 +27,6 @@ def _is_rating() -> Column:
     return F.coalesce(qualifies() & ~is_removal(), F.lit(False))
 
 
-def _of_users(rows: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    users = rows.select("user_id").distinct()
-    return lambda table: lookup(table, users, "user_id", "left_semi")
-
-
 def stream_shelf_state(
     spark: SparkSession, data_dir: str, out: str | None = None, feed: Feed | None = None
 ) -> DataFrame:
@@ -44,10 +36,8 @@ def stream_shelf_state(
     """
     folder = run_folder(spark, out, "shelf-state", [])
     feed = feed or replay(data_dir, folder)
-    shelves = VersionedTable(folder / "shelves", SHELF_STATE, PAIR)
-    quarantine = VersionedTable(
-        folder / "quarantine", f"{SHELF_STATE}, is_removed int", ["event_id"]
-    )
+    shelves = feed.table(folder / "shelves", SHELF_STATE, PAIR)
+    quarantine = feed.table(folder / "quarantine", f"{SHELF_STATE}, is_removed int", ["event_id"])
 
     def apply(changes: DataFrame, version: int) -> None:
         decided = changes.where(has_pair()).withColumn("is_deleted", is_removal())
@@ -79,8 +69,8 @@ def stream_active_users(
     """
     folder = run_folder(spark, out, "live-active-users", [])
     feed = feed or replay(data_dir, folder)
-    pairs = VersionedTable(folder / "pairs", "user_id bigint, book_id bigint, rows bigint", PAIR)
-    users = VersionedTable(
+    pairs = feed.table(folder / "pairs", "user_id bigint, book_id bigint, rows bigint", PAIR)
+    users = feed.table(
         folder / "users", "user_id bigint, snapshot_rows bigint, current_rows bigint", ["user_id"]
     )
     snapshot = qualifying_ratings(read_table(spark, data_dir, "interactions"))
@@ -92,9 +82,9 @@ def stream_active_users(
 
     def apply(changes: DataFrame, version: int) -> None:
         now = changes.select(*PAIR, _is_rating().cast("bigint").alias("rows"))
-        before = pairs.read(version - 1, only=lambda rows: rows.join(now, PAIR, "left_semi"))
+        before = pairs.read(version - 1, matching=now.select(PAIR))
         totals = (
-            users.read(version - 1, only=_of_users(now))
+            users.read(version - 1, matching=now.select("user_id"))
             .union(now.selectExpr("user_id", "0", "rows"))
             .union(before.selectExpr("user_id", "0", "-rows"))
             .groupBy("user_id")
@@ -124,10 +114,10 @@ def stream_maintain_splits(
     """
     folder = run_folder(spark, out, "live-splits", [], seed=seed)
     feed = feed or replay(data_dir, folder)
-    ratings = VersionedTable(folder / "ratings", f"{RATINGS}, split string", PAIR)
+    ratings = feed.table(folder / "ratings", f"{RATINGS}, split string", PAIR)
 
     def apply(changes: DataFrame, version: int) -> None:
-        stored = ratings.read(version - 1, only=_of_users(changes))
+        stored = ratings.read(version - 1, matching=changes.select("user_id"))
         unchanged = stored.join(changes, PAIR, "left_anti").withColumnRenamed("split", "was")
         fresh = changes.where(_is_rating()).select(*PAIR, "rating", F.lit("changed").alias("was"))
         current = with_split(materialize(unchanged.unionByName(fresh)), seed)
@@ -154,8 +144,8 @@ def stream_refresh_recommendations(
     folder = run_folder(spark, out, "live-recommendations", [], k=k)
     feed = feed or replay(data_dir, folder)
     model = FactorModel.stored(spark, data_dir)
-    shelves = VersionedTable(folder / "shelves", "user_id bigint, book_id bigint", PAIR)
-    lists = VersionedTable(
+    shelves = feed.table(folder / "shelves", "user_id bigint, book_id bigint", PAIR)
+    lists = feed.table(
         folder / "lists",
         "user_id bigint, books array<struct<place: int, book_id: bigint, score: double>>",
         ["user_id"],
@@ -165,14 +155,14 @@ def stream_refresh_recommendations(
 
     def apply(changes: DataFrame, version: int) -> None:
         relevant = model.known(changes).withColumn("is_deleted", is_removal())
-        listed = lists.read(version - 1, only=_of_users(changes))
+        listed = lists.read(version - 1, matching=changes.select("user_id"))
         outdated = lookup(changes, listed, "user_id", "left").where(
             is_removal() | F.expr("books IS NULL OR array_contains(books.book_id, book_id)")
         )
         touched, _ = concurrently(
             spark, [lambda: model.for_users(outdated), lambda: shelves.upsert(relevant, version)]
         )
-        shelved = shelves.read(version, only=_of_users(touched.users))
+        shelved = shelves.read(version, matching=touched.users.select("user_id"))
         best = top_k(touched.users, model.books, k, exclude=shelved)
         entries = best.select("user_id", F.struct("place", "book_id", "score").alias("entry"))
         # A user who has shelved everything must get an empty list in place of the old one.

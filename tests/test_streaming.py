@@ -12,6 +12,7 @@ from nextshelf.cli import JOBS
 from nextshelf.plans.preparation import make_splits
 from nextshelf.statements import sql_statements
 from nextshelf.streaming.feed import Feed
+from nextshelf.streaming.monitoring import reading_windows
 from tests.brute_force import Model, row_counts, swapped, user_groups
 from tests.helpers import (
     assert_same_rows,
@@ -112,7 +113,15 @@ def test_lists_follow_the_shelf_and_are_rewritten_only_if_they_may_change(spark,
         write_table(folder / f"{event_id}.parquet", "shelf_events", [event])
         lists = JOBS["stream_refresh_recommendations"](spark, data_dir, out, Feed(folder), k=1)
         assert [row.book_id for row in lists.collect()] == wanted
-    assert stored(out / "lists" / "0000000002-changes", "user_id") == []
+    assert stored(out / "lists" / "0000000002-changes") == []
+
+
+def test_copies_of_an_event_are_merged_before_the_shuffle(spark, small_dir):
+    events = spark.read.parquet(f"{small_dir}/shelf_events.parquet")
+    plan = reading_windows(events, 7)._jdf.queryExecution().executedPlan().toString()
+    after, before = plan.split("Exchange")
+    assert "partial_collect_set" in before and "sequence(" not in before
+    assert "collect_set" in after
 
 
 def test_running_stream_takes_files_until_it_is_stopped(spark, odd_dir, tmp_path, out):
