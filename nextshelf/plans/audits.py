@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from nextshelf.functions.rules import has_book
 from nextshelf.operators.factor_model import SIDES
 from nextshelf.operators.graph import user_components
+from nextshelf.operators.ranks import with_rank
 from nextshelf.operators.skew import HotKeys, lookup
+from nextshelf.sources.storage import materialize
 from nextshelf.sources.tables import HELD_OUT, PAIR, SPLITS, read_splits, read_table
 
 # Each check as the number of offending rows of a user, summed over that user's books.
@@ -66,14 +68,22 @@ def cold_start_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return statuses.withColumn("row_share", F.col("row_count") / split_rows)
 
 
-def heldout_book_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+def heldout_book_lists(spark: SparkSession, data_dir: str, part_books: int = 0) -> DataFrame:
     """Collect each evaluation user's distinct held-out books, in ascending order.
 
-    This is an export for tools that want one list per user. The metrics in this library work on
-    rows instead, so they have no use for a list as long as the largest shelf.
+    This is an export for tools that want lists; the metrics in this library work on rows. A whole
+    list has to fit one task. With ``part_books``, a list comes in consecutive parts of that length
+    instead, numbered from 1 in ``part_no``, so that a shelf may have any size.
     """
     books = read_splits(spark, data_dir, HELD_OUT).where(has_book()).groupBy("split", *PAIR).count()
-    return books.groupBy("split", "user_id").agg(
+    keys = ["split", "user_id"]
+    if part_books > 0:
+        stored = materialize(books)
+        shelves = (stored.where(F.col("split") == split) for split in HELD_OUT)
+        val, test = (with_rank(rows, "book_id", by="user_id") for rows in shelves)
+        books = val.unionByName(test)
+        keys.append(F.expr(f"rows_before div {part_books} + 1 AS part_no"))
+    return books.groupBy(keys).agg(
         F.sort_array(F.collect_list("book_id")).alias("book_ids"),
         F.count("*").alias("book_count"),
         F.sum("count").alias("row_count"),
