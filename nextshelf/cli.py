@@ -5,7 +5,8 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from nextshelf.plans import (
     matrices,
     preparation,
     profiling,
+    promotion,
     ranking_model,
     rating_model,
     recommendations,
@@ -36,6 +38,7 @@ _MODULES = (
     matrices,
     audits,
     rating_model,
+    promotion,
     ranking_model,
     experiments,
     baselines,
@@ -48,23 +51,30 @@ _MODULES = (
     online_model,
 )
 
-# A job is a public function of those modules whose first parameter is the session.
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in _MODULES
-    for name, function in vars(module).items()
-    if inspect.isfunction(function)
-    and function.__module__ == module.__name__
-    and not name.startswith("_")
-    and next(iter(inspect.signature(function).parameters), None) == "spark"
-}
+Jobs = Mapping[str, Callable[..., DataFrame]]
 
 
-def build_parser() -> argparse.ArgumentParser:
+def jobs_of(*modules: ModuleType) -> Jobs:
+    """The public functions of the modules whose first parameter is the session."""
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
+        and next(iter(inspect.signature(function).parameters), None) == "spark"
+    }
+
+
+JOBS = jobs_of(*_MODULES)
+
+
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """A subcommand per job. Required parameters are positional, the others are options."""
-    parser = argparse.ArgumentParser("nextshelf", description="Book recommendation jobs on Spark.")
+    parser = argparse.ArgumentParser("nextshelf", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         text = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
             name,
@@ -100,9 +110,9 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
     command.add_argument(option, default=default, help=f"default: {shown}", **reading)
 
 
-def parse_arguments(argv: Sequence[str] | None = None) -> dict[str, Any]:
+def parse_arguments(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> dict[str, Any]:
     """The job's keyword arguments, along with ``job``, ``save`` and ``local``."""
-    parser = build_parser()
+    parser = build_parser(jobs)
     arguments = vars(parser.parse_args(argv))
     if "feed" in arguments:
         options = {name: arguments.pop(name) for name in ("files_per_batch", "interval")}
@@ -113,9 +123,9 @@ def parse_arguments(argv: Sequence[str] | None = None) -> dict[str, Any]:
     return arguments
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run one job, then save its result or show the first rows."""
-    arguments = parse_arguments(argv)
+    arguments = parse_arguments(argv, jobs)
     name, save, cpus = (arguments.pop(key) for key in ("job", "save", "local"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("nextshelf").setLevel(logging.INFO)
@@ -123,7 +133,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         spark = local_session(cpus)
     else:
         spark = SparkSession.builder.appName(f"nextshelf {name}").getOrCreate()
-    result = JOBS[name](spark, **arguments)
+    result = jobs[name](spark, **arguments)
     if save:
         Location(spark, save).write(result)
     else:

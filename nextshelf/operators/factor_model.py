@@ -11,11 +11,12 @@ from nextshelf.functions.vectors import dot
 from nextshelf.operators.skew import HotKeys, lookup
 from nextshelf.operators.top_k import top_k
 from nextshelf.sources.storage import Location, materialize
-from nextshelf.sources.tables import PAIR, VECTOR_SIZE, read_table, stack, table_path
+from nextshelf.sources.tables import PAIR, VECTOR_SIZE, stack, table_path
 
 SIDES = ("user", "book")
 ENTITY = ["side", "entity_id"]
 MODEL_FOLDER = "model"
+PROMOTED_FOLDER = "promoted"
 
 
 @dataclass(frozen=True)
@@ -95,12 +96,19 @@ class StoredVectors:
 
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str, side: str) -> StoredVectors:
-        """A model that was fitted into the folder ``model`` goes before the factor tables."""
-        fitted = Location(spark, data_dir) / MODEL_FOLDER
-        if not fitted.exists():
-            name = f"{side}_factors"
-            return cls(read_table(spark, data_dir, name), VECTOR_SIZE, table_path(data_dir, name))
-        table = fitted / "factors"
+        """The last ``promoted`` model, else the one fitted into ``model``, else the factor tables.
+
+        Any of them may hold single or double precision.
+        """
+        folder = Location(spark, data_dir)
+        if promoted := (folder / PROMOTED_FOLDER).names():
+            table = folder / PROMOTED_FOLDER / promoted[-1]
+        elif (folder / MODEL_FOLDER).exists():
+            table = folder / MODEL_FOLDER / "factors"
+        else:
+            path = table_path(data_dir, f"{side}_factors")
+            key = F.col(f"{side}_id").cast("bigint")
+            return cls(spark.read.parquet(path).select(key, "features"), VECTOR_SIZE, path)
         factors = table.read()
         first = factors.first()
         model = FactorModel.from_factors(factors, len(first.features) if first else VECTOR_SIZE)
