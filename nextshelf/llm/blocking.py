@@ -74,8 +74,10 @@ def shared_keys(
 
 def _deal(keys: np.ndarray, holders: np.ndarray, buckets: int) -> pa.RecordBatch:
     """Two holders prove that a key is shared. Further ones are marked and sent anywhere."""
-    is_spare = pd.Index(keys).duplicated()
-    is_spare[is_spare] = pd.Index(keys[is_spare]).duplicated()
+    ordered = np.sort(keys)
+    is_spare = pd.Index(keys).isin(ordered[2:][ordered[2:] == ordered[:-2]])
+    for _ in range(2):
+        is_spare[is_spare] = pd.Series(keys[is_spare]).duplicated()
     routes = keys.astype(np.uint64)
     routes[is_spare] += scramble(holders[is_spare].astype(np.uint64))
     routes = (routes % buckets).astype(np.min_scalar_type(buckets))
@@ -89,7 +91,7 @@ def _deal(keys: np.ndarray, holders: np.ndarray, buckets: int) -> pa.RecordBatch
 def _weed(packs: pa.Table) -> pa.Table:
     data, _ = flat_bytes(packs["postings"].combine_chunks())
     keys, holders = data.view(np.int64).reshape(-1, 2).T
-    is_shared = (holders < 0) | pd.Index(keys).duplicated(keep=False)
+    is_shared = (holders < 0) | pd.Series(keys).duplicated(keep=False).to_numpy()
     keys, holders = keys[is_shared], holders[is_shared]
     return pa.table({"key": keys, "member": np.maximum(holders, ~holders)})
 

@@ -10,12 +10,14 @@ import numpy as np
 import pandas as pd
 
 from nextshelf.functions.arrays import run_starts
-from nextshelf.llm.ragged import chunks, offsets_of, owners, ranges, sums
+from nextshelf.llm.ragged import chunks, find, offsets_of, owners, ranges, sums
 
 # A column that is set in more than one of this many rows is cheaper to multiply as a dense one.
 DENSE_RATIO = 16
 # Products and counters that are held at a time.
 STRIP_CELLS = 1 << 20
+# If the mean set is in more pairs than this, one product is cheaper than a search per pair.
+PAIRWISE_RATIO = 8
 
 
 @dataclass(frozen=True)
@@ -43,10 +45,6 @@ class Incidence:
         """The ones in each row."""
         return np.diff(self.offsets)
 
-    def row(self, index: int) -> np.ndarray:
-        """The columns of one row."""
-        return self.columns[self.offsets[index] : self.offsets[index + 1]]
-
     def take(self, rows: np.ndarray) -> Incidence:
         """The matrix of some rows."""
         sizes = self.offsets[rows + 1] - self.offsets[rows]
@@ -87,6 +85,46 @@ class Incidence:
             yield left[strip], counts.reshape(len(part), len(right))
 
 
+class SortedSets:
+    """Sets of 64-bit hashes as one sorted array, for measuring chosen pairs of them.
+
+    The set's number takes the place of a hash's lowest bits, at the front.
+    """
+
+    def __init__(self, hashes: np.ndarray, offsets: np.ndarray) -> None:
+        number_bits = len(offsets).bit_length()
+        self._numbers = np.arange(len(offsets), dtype=np.uint64) << 64 - number_bits
+        cells = hashes >> number_bits
+        for start, stop, number in zip(offsets.tolist(), offsets[1:].tolist(), self._numbers):
+            own = cells[start:stop]
+            own |= number
+            own.sort()
+        self._cells = cells[np.r_[True, cells[1:] != cells[:-1]][: len(cells)]]
+        self._offsets = np.searchsorted(self._cells, self._numbers)
+        self.sizes = np.diff(self._offsets)
+
+    def overlaps(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """How many elements the sets of each pair share. ``a`` is in ascending order."""
+        if self.sizes[a].sum() > PAIRWISE_RATIO * len(self._cells):
+            return self._by_product(a, b)
+        counts = np.empty(len(a), np.int64)
+        for some in chunks(self.sizes[a], STRIP_CELLS // 16):
+            sizes = self.sizes[a[some]]
+            wanted = self._cells[ranges(self._offsets[a[some]], sizes)]
+            wanted ^= np.repeat(self._numbers[a[some]] ^ self._numbers[b[some]], sizes)
+            counts[some] = sums(find(self._cells, wanted) >= 0, offsets_of(sizes))
+        return counts
+
+    def _by_product(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        matrix = Incidence.of(self._cells % self._numbers[1], self._offsets)
+        right, columns = np.unique(b, return_inverse=True)
+        counts = np.empty(len(a), np.int64)
+        for left, strip in matrix.overlaps(np.unique(a), right):
+            some = slice(*np.searchsorted(a, [left[0], left[-1] + 1]))
+            counts[some] = strip[np.searchsorted(left, a[some]), columns[some]]
+        return counts
+
+
 def as_fraction(threshold: float) -> Fraction:
     """A similarity threshold as the fraction that was meant, so that ties are judged exactly."""
     if not 0 < threshold <= 1:

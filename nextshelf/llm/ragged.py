@@ -18,6 +18,8 @@ T = TypeVar("T")
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
 MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
+# Rows that are hashed at a time, so that the many passes over them stay in a core's cache.
+CACHED_ROWS = 1 << 14
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -116,10 +118,13 @@ def scramble(values: np.ndarray) -> np.ndarray:
 def row_hashes(rows: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each row of unsigned integers."""
     hashes = np.full(len(rows), GOLDEN_GAMMA)
-    for column in rows.T:
-        hashes += column
-        hashes *= GOLDEN_GAMMA
-    return scramble(hashes)
+    for start in range(0, len(rows), CACHED_ROWS):
+        some = hashes[start : start + CACHED_ROWS]
+        for column in rows[start : start + CACHED_ROWS].T:
+            some += column
+            some *= GOLDEN_GAMMA
+        scramble(some)
+    return hashes
 
 
 def find(table: np.ndarray, keys: np.ndarray) -> np.ndarray:

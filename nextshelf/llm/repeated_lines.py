@@ -12,25 +12,20 @@ Hashing", 2017).
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nextshelf.functions.arrays import run_starts
 from nextshelf.llm.blocking import link_members, shared_keys
 from nextshelf.llm.frames import staged, text_of, with_fields, with_match
-from nextshelf.llm.incidence import Incidence, as_fraction, reaches
-from nextshelf.llm.ragged import (
-    code_points,
-    offsets_of,
-    ranges,
-    row_hashes,
-    scramble,
-    sums,
-    windows,
-)
+from nextshelf.llm.incidence import Incidence, SortedSets, as_fraction, reaches
+from nextshelf.llm.ragged import code_points, offsets_of, ranges, row_hashes, scramble, windows
+from nextshelf.llm.union_find import unite
 from nextshelf.sources.storage import materialize
 
 # ASCII white space, which does not count at the ends of a line.
@@ -93,8 +88,10 @@ def signatures(settings: LineSettings, lines: pa.Array) -> np.ndarray:
     """A row of MinHash values for each line, which has to hold at least one shingle."""
     hashes, offsets = _shingles(settings, lines)
     size = settings.bands * settings.rows
-    cells = np.repeat(np.arange(len(lines)) * size, np.diff(offsets))
-    cells += ((hashes & 0xFFFFFFFF) * size >> 32).view(np.int64)
+    cells = hashes.view(np.int64) & 0xFFFFFFFF
+    cells *= size
+    cells >>= 32
+    cells += np.repeat(np.arange(len(lines), dtype=np.int32) * size, np.diff(offsets))
     lowest = np.full(len(lines) * size, EMPTY_BIN, np.uint64)
     np.minimum.at(lowest, cells, hashes)
 
@@ -105,13 +102,16 @@ def signatures(settings: LineSettings, lines: pa.Array) -> np.ndarray:
     for steps in lenders - np.arange(size):
         if not len(empty):
             break
-        filled[empty] = borrowed = lowest[empty + steps[own]]
-        empty, own = empty[borrowed == EMPTY_BIN], own[borrowed == EMPTY_BIN]
+        filled[empty] = borrowed = lowest.take(empty + steps.take(own))
+        unlucky = np.flatnonzero(borrowed == EMPTY_BIN)
+        empty, own = empty.take(unlucky), own.take(unlucky)
     return filled.reshape(len(lines), size)
 
 
 def _core(line: Column) -> Column:
-    return F.btrim(line, F.lit(MARGIN))
+    """Trimming walks the whole line, so it is left to those that have something to trim."""
+    has_margin = reduce(or_, (line.startswith(space) | line.endswith(space) for space in MARGIN))
+    return F.when(has_margin, F.btrim(line, F.lit(MARGIN))).otherwise(line)
 
 
 def _survivors(keyed: DataFrame, settings: LineSettings) -> DataFrame:
@@ -155,21 +155,20 @@ def _band_keys(settings: LineSettings, lines: pa.Array) -> tuple[np.ndarray, np.
 
 
 def _verify(settings: LineSettings, tile: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """Measure the pairs that share a band, unless they are connected already."""
-    threshold = as_fraction(settings.threshold)
-    sets = Incidence.of(*_shingles(settings, tile["text"]))
+    """Measure the pairs that share a band: first one per line, then those still unconnected."""
     bands = Incidence.of(tile["keys"].flatten().to_numpy(), tile["keys"].offsets.to_numpy())
-    callers, sizes = np.flatnonzero(tile["caller"]), sets.sizes
-    roots, marked_by = np.arange(len(tile)), np.full(sets.width, -1, np.int32)
-    for hosts, shared_bands in bands.overlaps(np.flatnonzero(tile["host"]), callers):
-        is_candidate = (shared_bands > 0) & (callers > hosts[:, None])
-        for row in np.flatnonzero(is_candidate.any(axis=1)):
-            host, others = hosts[row], callers[is_candidate[row]]
-            if len(others := others[roots[others] != roots[host]]):
-                marked_by[sets.row(host)] = host
-                theirs = sets.take(others)
-                overlaps = sums(marked_by[theirs.columns] == host, theirs.offsets)
-                joined = np.zeros(len(tile), bool)
-                joined[roots[others[reaches(threshold, overlaps, sizes[others] + sizes[host])]]] = 1
-                roots[joined[roots]] = roots[host]
+    hosts, candidates = np.flatnonzero(tile["host"]), [np.empty((2, 0), np.int32)]
+    for callers, shared_bands in bands.overlaps(np.flatnonzero(tile["caller"]), hosts):
+        a, b = np.divmod(np.flatnonzero(shared_bands > 0), len(hosts))
+        pairs = np.array([callers[a], hosts[b]], np.int32)
+        candidates.append(pairs[:, pairs[0] > pairs[1]])
+    pairs = np.hstack(candidates)
+
+    sets, roots = SortedSets(*_shingles(settings, tile["text"])), np.arange(len(tile))
+    firsts = run_starts(pairs[0])
+    for some in (pairs[:, firsts], np.delete(pairs, firsts, axis=1)):
+        a, b = some[:, roots[some[0]] != roots[some[1]]]
+        sizes = sets.sizes[a] + sets.sizes[b]
+        is_link = reaches(as_fraction(settings.threshold), sets.overlaps(a, b), sizes)
+        unite(roots, a[is_link], b[is_link])
     return roots, np.zeros(len(tile), np.int64)
