@@ -13,6 +13,7 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial, reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,7 @@ from nextshelf.llm.ragged import (
 )
 from nextshelf.llm.suffixes import Run, Sampler, merge_dealt, prefix_hashes, sort_run
 from nextshelf.operators.skew import SIGHTINGS
+from nextshelf.operators.tiles import by_tile
 from nextshelf.sources.storage import materialize
 
 # Windows that are sampled at a time, whichever texts they belong to.
@@ -53,14 +55,18 @@ class SortSettings:
     Attributes:
         run_strings: strings that a task sorts or merges at a time.
         max_ways: parts that a run is dealt into, and so about the runs that meet in one merge.
-        passes: the anchors are sorted in this many shares, one after another. Each costs a scan,
-            and only one share's runs are on disk at a time.
+        passes: for each level of merging, the anchors are sorted in this many shares, one after
+            another. Each costs a scan, and only one share's runs are on disk at a time.
     """
 
     run_strings: int = 200_000
     max_ways: int = 1_024
     passes: int = 2
 
+    def __post_init__(self) -> None:
+        if self.run_strings < 1 or self.max_ways < 2 or self.passes < 1:
+            raise ValueError(f"need at least one string, two ways and one pass: {self}")
+
 
 def remove_repeated_passages(
     docs: DataFrame, min_bytes: int = 50, settings: SortSettings = SortSettings()
@@ -94,8 +100,9 @@ def _find_repeats(texts: DataFrame, sampler: Sampler, settings: SortSettings) ->
     """``doc_id, variant, ranges``, with each range's start in its high half. They may overlap."""
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = pieces(3 * total // (2 * sampler.reach), settings.run_strings * settings.passes)
-    levels = max(1, math.ceil(math.log(buckets, settings.max_ways)))
-    ways = math.ceil(buckets ** (1 / levels))
+    levels = next(n for n in count(1) if n * settings.max_ways**n >= buckets)
+    ways = math.ceil(pieces(buckets, levels) ** (1 / levels))
+    settings = replace(settings, passes=settings.passes * levels)
     plan = _Pass(sampler, settings, _hot_anchors(texts, sampler), ways)
 
     # A task that is run again has to deal the same runs, in whatever order its rows arrive.
@@ -105,9 +112,11 @@ def _find_repeats(texts: DataFrame, sampler: Sampler, settings: SortSettings) ->
         plan = replace(plan, share=share)
         runs = texts.mapInArrow(plan.first_runs, RUNS)
         for level in range(1, levels):
-            runs = runs.withColumn("team", bucket(ways ** (levels - level), "source"))
-            runs = runs.groupBy("bucket", "team").applyInArrow(plan.merger(level), RUNS)
-        found.append(materialize(runs.groupBy("bucket").applyInArrow(plan.resolver(), REPEATS)))
+            teams = ways ** (levels - level)
+            runs = runs.withColumn("tile", F.col("bucket") * teams + bucket(teams, "source"))
+            runs = by_tile(runs, ways**levels).applyInArrow(plan.merger(level), RUNS)
+        merges = by_tile(runs.withColumnRenamed("bucket", "tile"), ways**levels)
+        found.append(materialize(merges.applyInArrow(plan.resolver(), REPEATS)))
     repeats = reduce(DataFrame.unionByName, found).repartition("doc_id", "variant")
     packed = F.shiftleft("start", 32) + F.col("end")
     return repeats.groupBy("doc_id", "variant").agg(F.collect_set(packed).alias("ranges"))
@@ -170,9 +179,9 @@ class _Pass:
     def merger(self, level: int):
         """The function that merges some of a bucket's runs and deals the result again."""
 
-        def merge(key: tuple[pa.Scalar, ...], runs: pa.Table) -> pa.Table:
+        def merge(runs: pa.Table) -> pa.Table:
             run, _ = merge_dealt(self.sampler, runs.sort_by("source")["payload"].to_pylist())
-            return self._deal(run, level, key[0].as_py(), key[1].as_py())
+            return self._deal(run, level, runs["bucket"][0].as_py(), runs["tile"][0].as_py())
 
         return merge
 
