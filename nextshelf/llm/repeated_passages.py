@@ -97,7 +97,7 @@ def remove_repeated_passages(
 
 
 def _find_repeats(texts: DataFrame, sampler: Sampler, settings: SortSettings) -> DataFrame:
-    """``doc_id, variant, ranges``, with each range's start in its high half. They may overlap."""
+    """``doc_id, variant, ranges``, each a start and a length in one number. They may overlap."""
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = pieces(3 * total // (2 * sampler.reach), settings.run_strings * settings.passes)
     levels = next(n for n in count(1) if n * settings.max_ways**n >= buckets)
@@ -118,7 +118,7 @@ def _find_repeats(texts: DataFrame, sampler: Sampler, settings: SortSettings) ->
         merges = by_tile(runs.withColumnRenamed("bucket", "tile"), ways**levels)
         found.append(materialize(merges.applyInArrow(plan.resolver(), REPEATS)))
     repeats = reduce(DataFrame.unionByName, found).repartition("doc_id", "variant")
-    packed = F.shiftleft("start", 32) + F.col("end")
+    packed = F.shiftleft("start", 32) + (F.col("end") - F.col("start"))
     return repeats.groupBy("doc_id", "variant").agg(F.collect_set(packed).alias("ranges"))
 
 
@@ -237,8 +237,8 @@ def _cut(texts: pa.Array, found: pa.ListArray) -> tuple[pa.Array, pa.Array]:
     data, offsets = flat_bytes(texts)
     packed = found.flatten().to_numpy()
     row = np.repeat(np.arange(len(texts)), found.value_lengths().fill_null(0).to_numpy())
-    starts = np.sort(offsets[row] + (packed >> 32))
-    ends = np.sort(offsets[row] + (packed & 0xFFFFFFFF))
+    starts = offsets[row] + (packed >> 32)
+    starts, ends = np.sort(starts), np.sort(starts + (packed & 0xFFFFFFFF))
 
     firsts = run_starts(row, np.cumsum(starts > np.roll(ends, 1)))
     starts, ends, row = starts[firsts], ends[np.roll(firsts, -1) - 1], row[firsts]

@@ -118,6 +118,12 @@ def test_many_levels_and_hot_anchors_change_nothing(spark, tight_limits, length)
     assert cuts(result.collect()) == Counter(cut_by_hand(rows, length))
 
 
+def test_long_runs_of_one_letter(spark):
+    docs = documents(spark, [(1, "a" * 300_000), (2, "b" + "a" * 400_000)])
+    result = remove_repeated_passages(docs).collect()
+    assert cuts(result) == Counter([(1, (), b"a" * 300_000), (2, ((1, 400_001),), b"b")])
+
+
 def test_empty_table(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
 
