@@ -31,7 +31,8 @@ TOKEN_SHARE = 0.8
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the language of every document, with models learned from four fifths of them.
 
-    The other fifth is ``held_out``, so that the accuracy on unseen texts can be read off.
+    The other fifth is ``held_out``, so that the accuracy on unseen texts can be read off. A row
+    without an id is in neither part.
     """
     is_held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     docs = _read(spark, data_dir, "documents").withColumn("held_out", is_held_out)

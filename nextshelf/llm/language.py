@@ -7,6 +7,7 @@ gets the language under which its cross-entropy per character is lowest.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
@@ -186,13 +187,14 @@ def _with_letter(text: Column) -> Column:
 def _ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct n-grams, the one that ends at each character, and the texts' offsets in those.
 
-    Letters are lower-cased, and every run of anything else is one space.
+    Letters are lower-cased and keep their marks. Every run of anything else is one space.
     """
     margins = [pa.scalar(" " * width, texts.type) for width in (order - 1, 1, 0)]
     codes, offsets = code_points(pc.binary_join_element_wise(margins[0], texts, *margins[1:]))
     folded = np.zeros(codes.max() + 1, np.uint32)
     for code in np.flatnonzero(np.bincount(codes)):
-        folded[code] = ord(chr(code).lower()[0]) if chr(code).isalpha() else SPACE
+        is_in_word = unicodedata.category(chr(code))[0] in "LM"
+        folded[code] = ord(chr(code).lower()[0]) if is_in_word else SPACE
     codes = folded[codes]
     kept = codes != SPACE
     kept[1:] |= codes[:-1] != SPACE

@@ -98,6 +98,11 @@ def test_equal_languages_tie_for_the_first(spark):
     assert [(row.lang_pred, row.score) for row in result] == [("xx", pytest.approx(0.5))] * 2
 
 
+def test_vowel_signs_tell_languages_apart(spark):
+    docs = documents(spark, [(1, "कि किकि", "xx"), (2, "कु कुकु", "yy")])
+    assert all(row.lang_pred == row.lang for row in fit_languages(docs).identify(docs).collect())
+
+
 def test_empty_tables(spark, identifier):
     assert identifier.identify(documents(spark, [])).collect() == []
     (row,) = fit_languages(documents(spark, [])).identify(documents(spark, [(1, "a")])).collect()
