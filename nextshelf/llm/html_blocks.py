@@ -56,6 +56,8 @@ MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# A reference far beyond the last code point, with more digits than Python may convert.
+ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
 
 
 @dataclass(slots=True)
@@ -116,7 +118,7 @@ class Page:
 
     def _add_text(self, text: str) -> None:
         if not self._stack[-1].silent:
-            self._text.append(text := unescape(text))
+            self._text.append(text := unescape(ENDLESS_NUMBER.sub("\ufffd", text)))
             if self._stack[-1].in_link:
                 self._linked += len(text.strip())
 
@@ -134,7 +136,9 @@ class Page:
             return
 
         parent, depth = self._stack[-1], len(self._stack)
-        words, hidden = _describe(attributes) if attributes else (frozenset(), False)
+        # In a listing, a class such as "comment" only chooses a colour.
+        is_named = attributes and not (self._depths["pre"] or self._depths["code"])
+        words, hidden = _describe(attributes, parent.zone) if is_named else (frozenset(), False)
         zone = IN_ARTICLE if tag == "article" else IN_MAIN * (tag == "main" or "role=main" in words)
         is_header = tag == "header" or not words.isdisjoint(HEADER_WORDS)
         is_frame = tag not in ("html", "body") and (
@@ -192,10 +196,13 @@ class Page:
         self._text, self._linked = [], 0
 
 
-def _describe(attributes: str) -> tuple[set[str], bool]:
+def _describe(attributes: str, zone: int) -> tuple[set[str], bool]:
     """The words that name an element, and whether it is hidden."""
     values = {name: value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes.lower())}
     words = {f"role={values.get('role')}"}
+    if zone == IN_ARTICLE:
+        # There an id is often made of a heading, such as "related-work", so it counts only whole.
+        words.add(values.pop("id", ""))
     for name in " ".join(values.get(key, "") for key in ("class", "id", "role")).split():
         parts = re.findall("[a-z]+", name)
         if parts and parts[0] not in QUALIFIERS:

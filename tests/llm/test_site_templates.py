@@ -27,6 +27,8 @@ SINGLE_PAGES = {
     "<p>body <span class=ad>A</span></p><aside>S</aside></article><p>teaser</div>"
     "<ol id=comments><li><article>C": "T\n\nbody",
     "<table><tr><td>a<td>b<tr><td>c</table><ul><li class=ad>x<li>y</ul>": "a\n\nb\n\nc\n\ny",
+    "<article><h2 id=related-work>W</h2><pre>x <i class=comment>y</i></pre><p id=ad>A": "W\n\nx y",
+    "&#" + "9" * 5_000 + ";": "\ufffd",
     "<div>" * 20_000 + "deep": "deep",
     "<p>word " * 30_000: "\n\n".join(["word"] * 30_000),
 }
