@@ -19,6 +19,7 @@ from nextshelf.plans import (
     ingest,
     maps,
     matrices,
+    new_books,
     preparation,
     profiling,
     promotion,
@@ -40,6 +41,7 @@ _MODULES = (
     rating_model,
     promotion,
     ranking_model,
+    new_books,
     experiments,
     baselines,
     evaluation,

@@ -24,6 +24,8 @@ ROWS_WITHOUT_INPUT = {
     "compare_recommenders": 3,
     "fit_time_scaling": 6,
     "approx_mean_auc": 3,
+    "refit_and_promote": 1,
+    "rank_new_books_by_genre": 4,
 }
 TABLE_JOBS = [name for name, job in JOBS.items() if "data_dir" in job.__annotations__]
 
