@@ -9,18 +9,19 @@ that is too large for a block is spread over several, and a block with too many
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from fractions import Fraction
 from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextshelf.functions.arrays import run_starts
 from nextshelf.functions.draws import bucket
 from nextshelf.limits import Limits, pieces
-from nextshelf.llm.frames import text_chunks
+from nextshelf.llm.frames import batched, text_chunks, with_fields
 from nextshelf.llm.ragged import flat_bytes, gathered, scramble, to_binary
 from nextshelf.llm.union_find import join_forests
 from nextshelf.operators.skew import HotKeys, lookup
@@ -72,6 +73,31 @@ def shared_keys(
     return reduce(DataFrame.unionByName, map(materialize, shares))
 
 
+def with_set_sizes(members: DataFrame, sets_of: KeyFunction) -> DataFrame:
+    """Add the ``size`` of each text's set."""
+    measure = batched(lambda texts: [np.diff(sets_of(texts)[1])], "size bigint")
+    return with_fields(members, measure("text"))
+
+
+def prefix_keys(
+    members: DataFrame, sets_of: KeyFunction, threshold: Fraction, passes: int = 1
+) -> DataFrame:
+    """Stored ``key, member``, such that any two sets with this Jaccard similarity share a key.
+
+    The members are stored with their ``size``. The keys are each set's rarest elements, one more
+    than it can lose. Its unshared elements are among those and of no use, so most sets have no key.
+    """
+    shared = shared_keys(members, sets_of, members.agg(F.sum("size")).first()[0] or 0, passes)
+    top, bottom = threshold.as_integer_ratio()
+    needed = F.expr(f"({top} * size + {bottom - 1}) DIV {bottom}")
+    counts = shared.groupBy("member").count().join(members, "member")
+    rooms = counts.select("member", (F.col("count") - needed + 1).alias("room")).where("room > 0")
+    frequencies = shared.groupBy("key").agg(F.count("*").alias("frequency"))
+    place = F.row_number().over(Window.partitionBy("member").orderBy("frequency", "key"))
+    ranked = lookup(shared, frequencies, "key").join(rooms, "member").withColumn("place", place)
+    return materialize(ranked.where("place <= room").select("key", "member"))
+
+
 def _deal(keys: np.ndarray, holders: np.ndarray, buckets: int) -> pa.RecordBatch:
     """Two holders prove that a key is shared. Further ones are marked and sent anywhere."""
     ordered = np.sort(keys)
@@ -173,14 +199,12 @@ def _visits(homes: DataFrame, hot_keys: HotKeys, block: Column) -> DataFrame:
 def _tiles(homes: DataFrame, visits: DataFrame, block: Column, caller_bytes: int) -> DataFrame:
     """Each copy of a block has all its members as hosts, and a share of the visitors as callers."""
     copies = visits.groupBy("block").agg(F.ceil(F.sum("weight") / caller_bytes).alias("tiles"))
-    stops = lookup(visits, copies, "block").groupBy("member")
-    stops = stops.agg(F.collect_list(F.struct("block", "tiles")).alias("stops"))
-    rows = homes.join(stops, "member").select("*", F.inline("stops"))
+    rows = homes.join(lookup(visits.drop("weight"), copies, "block"), "member")
     own = bucket(F.col("tiles"), "block", "member").cast("bigint")
     is_host = F.col("block") == block
     places = F.when(is_host, F.sequence(F.lit(0), F.col("tiles") - 1)).otherwise(F.array(own))
     roles = {"host": is_host, "caller": F.col("place") == own, "tile": F.array("block", "place")}
-    return rows.withColumn("place", F.explode(places)).withColumns(roles).drop("stops")
+    return rows.withColumn("place", F.explode(places)).withColumns(roles)
 
 
 def _mingle(crowd: DataFrame, compare: Comparison) -> DataFrame:

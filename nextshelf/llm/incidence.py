@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 
 from nextshelf.functions.arrays import run_starts
-from nextshelf.llm.ragged import chunks, find, offsets_of, owners, ranges, sums
+from nextshelf.llm.ragged import chunks, find, offsets_of, owners, ranges, sorted_sets, sums
 
 # A column that is set in more than one of this many rows is cheaper to multiply as a dense one.
 DENSE_RATIO = 16
@@ -84,6 +84,25 @@ class Incidence:
             counts += (part.dense(crowded) @ dense_others.T).astype(np.int64).ravel()
             yield left[strip], counts.reshape(len(part), len(right))
 
+    def meetings(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The pairs of a row of ``left`` and an earlier one of ``right`` that share a column.
+
+        They come as two rows, in ascending order of the first.
+        """
+        some, others = self.take(left), self.take(right)
+        heights = np.bincount(others.columns, minlength=self.width)
+        if (products := heights[some.columns]).sum() <= STRIP_CELLS:
+            by_column = right[owners(others.offsets)[np.argsort(others.columns)]]
+            a = np.repeat(left[owners(some.offsets)], products)
+            b = by_column[ranges(offsets_of(heights)[some.columns], products)]
+            cells = np.sort((a * len(self) + b)[a > b])
+            return np.array(np.divmod(cells[run_starts(cells)], len(self)))
+        found = []
+        for rows, counts in self.overlaps(left, right):
+            a, b = np.nonzero((counts > 0) & (rows[:, None] > right))
+            found.append(np.array([rows[a], right[b]], np.int32))
+        return np.hstack(found)
+
 
 class SortedSets:
     """Sets of 64-bit hashes as one sorted array, for measuring chosen pairs of them.
@@ -94,14 +113,9 @@ class SortedSets:
     def __init__(self, hashes: np.ndarray, offsets: np.ndarray) -> None:
         number_bits = len(offsets).bit_length()
         self._numbers = np.arange(len(offsets), dtype=np.uint64) << 64 - number_bits
-        cells = hashes >> number_bits
-        for start, stop, number in zip(offsets.tolist(), offsets[1:].tolist(), self._numbers):
-            own = cells[start:stop]
-            own |= number
-            own.sort()
-        self._cells = cells[np.r_[True, cells[1:] != cells[:-1]][: len(cells)]]
-        self._offsets = np.searchsorted(self._cells, self._numbers)
+        self._cells, self._offsets = sorted_sets(hashes >> number_bits, offsets)
         self.sizes = np.diff(self._offsets)
+        self._cells |= np.repeat(self._numbers[:-1], self.sizes)
 
     def overlaps(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """How many elements the sets of each pair share. ``a`` is in ascending order."""

@@ -18,9 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nextshelf.functions.arrays import run_starts
-from nextshelf.llm.blocking import link_members, shared_keys
-from nextshelf.llm.frames import batched, staged, text_of, with_fields, with_match
+from nextshelf.llm.blocking import link_members, prefix_keys, with_set_sizes
+from nextshelf.llm.frames import staged, text_of, with_match
 from nextshelf.llm.incidence import Incidence, as_fraction, reaches
 from nextshelf.llm.ragged import (
     GOLDEN_GAMMA,
@@ -31,6 +30,7 @@ from nextshelf.llm.ragged import (
     ranges,
     row_hashes,
     scramble,
+    sorted_sets,
     windows,
 )
 from nextshelf.llm.union_find import unite
@@ -66,16 +66,17 @@ def jaccard_join(
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Keep one row, as it is, of every component of ``jaccard_join``, and all blank rows.
+    """Keep one row, as it is, of every component of ``jaccard_join``.
 
-    It is the row with the smallest ``doc_id``, null last. A tie is settled by a hash of the rows.
+    It is the row with the smallest ``doc_id``, null last, and a tie is settled by a hash of the
+    rows. Null and blank texts link with nothing and stay, but a repeated row stays only once.
     """
     docs, found = _with_groups(docs, words, threshold, count_links=False)
     group, place = F.col(found), unused_name(docs, "place")
-    content = F.xxhash64(F.to_json(F.struct("*").dropFields(found)))
     is_blank = group["size"] == 0
+    content = F.unhex(F.md5(F.to_json(F.struct("*").dropFields(found))))
+    rivals = F.struct(group["root"], F.when(is_blank, content))
     firsts = docs.where(is_blank | F.col("doc_id").eqNullSafe(group["first_id"]))
-    rivals = F.when(is_blank, -1 - F.monotonically_increasing_id()).otherwise(group["root"])
     ranked = firsts.withColumn(place, F.struct(rivals.alias("rivals"), content.alias("content")))
     order = Window.partitionBy(F.col(place)["rivals"]).orderBy(F.col(place)["content"])
     ranked = ranked.drop(found).withColumn(place, F.row_number().over(order))
@@ -91,11 +92,7 @@ def shingles(words: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     padded[ranges(slots[:-1], lengths)] = hashes
     counts = np.where(lengths > 0, np.maximum(lengths - words + 1, 1), 0)
     grams = row_hashes(windows(padded, words))[ranges(slots[:-1], counts)]
-    offsets = offsets_of(counts)
-    for start, stop in zip(offsets.tolist(), offsets[1:].tolist()):
-        grams[start:stop].sort()
-    firsts = run_starts(grams, owners(offsets))
-    return grams[firsts], np.searchsorted(firsts, offsets)
+    return sorted_sets(grams, offsets_of(counts))
 
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -131,17 +128,14 @@ def _groups(rows: DataFrame, words: int, threshold: Fraction, count_links: bool)
     """For each distinct text: its fingerprint and ``size, root, first_id, links``."""
     equals = rows.groupBy("text")
     distinct = equals.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-    measure = batched(lambda texts: [np.diff(shingles(words, texts)[1])], "size bigint")
     texts = materialize(
-        with_fields(distinct, measure("text")).withColumns(
+        with_set_sizes(distinct, partial(shingles, words)).withColumns(
             {"member": F.monotonically_increasing_id(), **_fingerprint(F.col("text"))}
         )
     )
-    total = texts.agg(F.sum("size")).first()[0] or 0
-    shared = shared_keys(texts, partial(shingles, words), total, passes=2)
     linked = link_members(
         texts.select("member", "text", "copies"),
-        materialize(_rarest(shared, texts, threshold)),
+        prefix_keys(texts, partial(shingles, words), threshold, passes=2),
         partial(_multiply, words, threshold),
         every_link=count_links,
     )
@@ -159,21 +153,6 @@ def _groups(rows: DataFrame, words: int, threshold: Fraction, count_links: bool)
     return lookup(members, firsts, "root").drop("member", "doc_id", "copies")
 
 
-def _rarest(shared: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFrame:
-    """``key, member`` for the shared n-grams that are among the rarest of their text.
-
-    A text's unshared n-grams come first, so most texts have no room for any, and drop out here.
-    """
-    top, bottom = threshold.as_integer_ratio()
-    needed = F.expr(f"({top} * size + {bottom - 1}) DIV {bottom}")
-    counts = shared.groupBy("member").count().join(texts, "member")
-    rooms = counts.select("member", (F.col("count") - needed + 1).alias("room")).where("room > 0")
-    frequencies = shared.groupBy("key").agg(F.count("*").alias("frequency"))
-    place = F.row_number().over(Window.partitionBy("member").orderBy("frequency", "key"))
-    ranked = lookup(shared, frequencies, "key").join(rooms, "member").withColumn("place", place)
-    return ranked.where("place <= room").select("key", "member")
-
-
 def _multiply(
     words: int, threshold: Fraction, tile: pa.RecordBatch
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -183,8 +162,12 @@ def _multiply(
     roots, links = np.arange(len(tile)), np.zeros(len(tile), np.int64)
     for callers, overlaps in matrix.overlaps(np.flatnonzero(tile["caller"]), hosts):
         is_link = reaches(threshold, overlaps, sizes[callers, None] + sizes[hosts])
-        a, b = np.nonzero(is_link & (callers[:, None] > hosts))
-        a, b = callers[a], hosts[b]
-        np.add.at(links, np.r_[a, b], copies[np.r_[b, a]])
-        unite(roots, a, b)
+        is_link &= callers[:, None] > hosts
+        links[callers] += np.einsum("ij,j->i", is_link, copies[hosts])
+        links[hosts] += np.einsum("ij,i->j", is_link, copies[callers])
+        # One link per row connects most of a group, and then few of the others are of any use.
+        has_link = is_link.any(axis=1)
+        unite(roots, callers[has_link], hosts[is_link.argmax(axis=1)[has_link]])
+        a, b = np.nonzero(is_link & (roots[callers, None] != roots[hosts]))
+        unite(roots, callers[a], hosts[b])
     return roots, links

@@ -45,6 +45,16 @@ def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.diff(offsets_of(values)[offsets])
 
 
+def sorted_sets(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of each sequence in order, and their offsets. Reorders ``values``."""
+    for start, stop in zip(offsets.tolist(), offsets[1:].tolist()):
+        values[start:stop].sort()
+    is_first = np.ones(len(values) + 1, bool)
+    is_first[1:-1], is_first[offsets] = values[1:] != values[:-1], True
+    firsts = np.flatnonzero(is_first[:-1])
+    return values[firsts], np.searchsorted(firsts, offsets)
+
+
 def chunks(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices whose sizes add up to at most ``limit``. A larger item comes alone."""
     offsets = offsets_of(sizes)

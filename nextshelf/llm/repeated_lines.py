@@ -21,16 +21,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextshelf.functions.arrays import run_starts
+from nextshelf.functions.draws import bucket
 from nextshelf.llm.blocking import link_members, shared_keys
-from nextshelf.llm.frames import staged, text_of, with_fields, with_match
+from nextshelf.llm.frames import staged, text_chunks, text_of, with_fields, with_match
 from nextshelf.llm.incidence import Incidence, SortedSets, as_fraction, reaches
-from nextshelf.llm.ragged import code_points, offsets_of, ranges, row_hashes, scramble, windows
+from nextshelf.llm.ragged import (
+    code_points,
+    find,
+    offsets_of,
+    owners,
+    ranges,
+    row_hashes,
+    scramble,
+    sorted_sets,
+    windows,
+)
 from nextshelf.llm.union_find import unite
+from nextshelf.operators.skew import HotKeys, lookup
 from nextshelf.sources.storage import materialize
 
 # ASCII white space, which does not count at the ends of a line.
 MARGIN = " \t\v\f\r"
 EMPTY_BIN = np.iinfo(np.uint64).max
+# Lines from one template fill a band's bucket without being alike enough to link. Beyond this many
+# lines, verifying all pairs of a bucket would cost too much.
+CROWDED_BUCKET = 1_000
+# The lines that are sampled from such a bucket, and the share of them that has a template shingle.
+TEMPLATE_SAMPLE = 100
+TEMPLATE_SHARE = 0.2
 
 
 @dataclass(frozen=True)
@@ -127,7 +145,8 @@ def _survivors(keyed: DataFrame, settings: LineSettings) -> DataFrame:
     has_shingle = F.substr("text", F.lit(settings.shingle_chars), F.lit(1)) != ""
     members = lines.where(has_shingle).select("member", "text")
     bands = shared_keys(members, partial(_band_keys, settings), lines.count() * settings.bands)
-    linked = link_members(members, bands, partial(_verify, settings), every_link=False)
+    keys = _split_crowded(members, bands, settings)
+    linked = link_members(members, keys, partial(_verify, settings), every_link=False)
     return (
         lines.join(linked, "member", "left")
         .groupBy(F.coalesce("root", "member"))
@@ -139,6 +158,47 @@ def _survivors(keyed: DataFrame, settings: LineSettings) -> DataFrame:
     )
 
 
+def _split_crowded(members: DataFrame, bands: DataFrame, settings: LineSettings) -> DataFrame:
+    """The ``bands`` with each crowded bucket cut into finer ones, which loses none of its links."""
+    crowded = materialize(bands.groupBy("key").count().where(F.col("count") > CROWDED_BUCKET))
+    if crowded.isEmpty():
+        return bands
+    hot, parts = HotKeys(bands, "key"), F.ceil(F.col("count") / CROWDED_BUCKET).cast("int")
+    crowd = materialize(lookup(bands, crowded, hot).join(members, "member"))
+    sample = crowd.where(F.pmod(F.xxhash64("text"), "count") < TEMPLATE_SAMPLE)
+    sample = sample.select("key", F.explode(F.sequence(F.lit(0), parts - 1)), "text")
+    finer = materialize(
+        crowd.withColumn("part", bucket(parts, "member"))
+        .groupBy("key", "part")
+        .cogroup(sample.toDF("key", "part", "text").groupBy("key", "part"))
+        .applyInArrow(lambda a, b: _finer_keys(settings, a, b), "key bigint, member bigint")
+    )
+    shared = lookup(finer, finer.groupBy("key").count().where("count > 1"), "key", "left_semi")
+    return materialize(lookup(bands, crowded, hot, "left_anti").unionByName(shared))
+
+
+def _finer_keys(settings: LineSettings, lines: pa.Table, sample: pa.Table) -> pa.Table:
+    """Linked lines share one of their first shingles, one more than each can lose, in any order.
+
+    Here the rarest in a sample of the bucket come first, and each makes a finer bucket. The
+    frequent ones are the template: a line that needs any of them also stays where it was.
+    """
+    sampled, _ = sorted_sets(*_shingles(settings, sample["text"].combine_chunks()))
+    known, counts = np.unique(sampled, return_counts=True)
+    top, bottom = as_fraction(settings.threshold).as_integer_ratio()
+    texts, found = lines["text"].combine_chunks(), []
+    for chunk in text_chunks(texts):
+        hashes, offsets = sorted_sets(*_shingles(settings, texts[chunk]))
+        seen, row = np.append(counts, 0)[find(known, hashes)], owners(offsets)
+        rooms = np.diff(offsets) * (bottom - top) // bottom + 1
+        first = np.lexsort([seen, row])[ranges(offsets[:-1], rooms)]
+        own = np.where(seen[first] > TEMPLATE_SHARE * len(sample), 0, hashes[first].view(np.int64))
+        members = lines["member"][chunk].take(row[first])
+        keys = pa.table({"key": own ^ lines["key"][0].as_py(), "member": members})
+        found.append(keys.take(run_starts(own, row[first])))
+    return pa.concat_tables(found)
+
+
 def _shingles(settings: LineSettings, lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     codes, offsets = code_points(lines)
     overhang = settings.shingle_chars - 1
@@ -155,15 +215,9 @@ def _band_keys(settings: LineSettings, lines: pa.Array) -> tuple[np.ndarray, np.
 
 
 def _verify(settings: LineSettings, tile: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """Measure the pairs that share a band: first one per line, then those still unconnected."""
-    bands = Incidence.of(tile["keys"].flatten().to_numpy(), tile["keys"].offsets.to_numpy())
-    hosts, candidates = np.flatnonzero(tile["host"]), [np.empty((2, 0), np.int32)]
-    for callers, shared_bands in bands.overlaps(np.flatnonzero(tile["caller"]), hosts):
-        a, b = np.divmod(np.flatnonzero(shared_bands > 0), len(hosts))
-        pairs = np.array([callers[a], hosts[b]], np.int32)
-        candidates.append(pairs[:, pairs[0] > pairs[1]])
-    pairs = np.hstack(candidates)
-
+    """Measure the pairs that share a key: first one per line, then those still unconnected."""
+    keys = Incidence.of(tile["keys"].flatten().to_numpy(), tile["keys"].offsets.to_numpy())
+    pairs = keys.meetings(np.flatnonzero(tile["caller"]), np.flatnonzero(tile["host"]))
     sets, roots = SortedSets(*_shingles(settings, tile["text"])), np.arange(len(tile))
     firsts = run_starts(pairs[0])
     for some in (pairs[:, firsts], np.delete(pairs, firsts, axis=1)):

@@ -89,9 +89,9 @@ def test_groups_larger_than_a_block_lose_no_link(spark):
 def test_one_row_of_each_group_stays(spark):
     text = prose(1, 100)
     rows = [(5, text), (3, edited(text, 1)), (3, text), (3, text), (None, text), (3, prose(2, 9))]
-    rows += [(None, prose(3, 9)), (None, prose(3, 9)), (8, None), (8, None), (9, " ")]
+    rows += [(None, prose(3, 9)), (None, prose(3, 9)), (8, None), (8, None), (9, None)]
     result = drop_near_duplicates(with_clashes(documents(spark, rows))).collect()
-    assert bag(result, "doc_id") == {(3,): 2, (None,): 1, (8,): 2, (9,): 1}
+    assert bag(result, "doc_id") == {(3,): 2, (None,): 1, (8,): 1, (9,): 1}
     assert_extras_survive(result, [])
 
 

@@ -1,12 +1,13 @@
 import random
 from collections import Counter
+from hashlib import sha256
 from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from nextshelf.llm import blocking, jobs
+from nextshelf.llm import blocking, jobs, repeated_lines
 from nextshelf.llm.repeated_lines import LineSettings, remove_repeated_lines, signatures
 from tests.helpers import settings
 from tests.llm.samples import (
@@ -88,7 +89,9 @@ def test_odd_rows(spark):
     assert_extras_survive(result, [])
 
 
-def test_groups_larger_than_a_block(spark):
+@pytest.mark.parametrize("crowded", [20, 1_000])
+def test_groups_larger_than_a_block(spark, monkeypatch, crowded):
+    monkeypatch.setattr(repeated_lines, "CROWDED_BUCKET", crowded)
     base, chain = prose("base", 30), prose("chain", 300).split()
     lines = [edited(base, seed, 1 + seed % 2) for seed in range(150)] + [base] * 40
     lines += [edited(base, seed, 9) for seed in range(30)]
@@ -99,14 +102,21 @@ def test_groups_larger_than_a_block(spark):
         assert texts_of(remove_repeated_lines(documents(spark, rows))) == deduplicated_by_hand(rows)
 
 
-def test_a_large_group_of_near_copies_travels_a_fixed_number_of_times(spark, monkeypatch):
-    compare_tiles, travelled = blocking._compare_tiles, []
+@pytest.fixture
+def travelled(monkeypatch):
+    """The rows that are sent to tiles."""
+    compare_tiles, counts = blocking._compare_tiles, []
 
     def watched(rows, compare):
-        travelled.append(rows.count())
+        counts.append(rows.count())
         return compare_tiles(rows, compare)
 
     monkeypatch.setattr(blocking, "_compare_tiles", watched)
+    monkeypatch.setattr(repeated_lines, "CROWDED_BUCKET", 10)
+    return counts
+
+
+def test_a_large_group_of_near_copies_travels_a_fixed_number_of_times(spark, travelled):
     rows = [(i, f"{prose('base', 60)} {i}") for i in range(600)]
     with settings(spark, SMALL_BLOCKS):
         result = texts_of(remove_repeated_lines(documents(spark, rows)))
@@ -114,6 +124,14 @@ def test_a_large_group_of_near_copies_travels_a_fixed_number_of_times(spark, mon
     assert sum(travelled) < 5 * len(rows)
 
 
+def test_lines_of_one_template_are_not_compared_with_each_other(spark, travelled):
+    rows = [(i, f"{prose('template', 20)} {sha256(bytes(i)).hexdigest()}") for i in range(600)]
+    with settings(spark, SMALL_BLOCKS):
+        result = remove_repeated_lines(documents(spark, [*rows, (600, rows[7][1] + "!")]))
+        assert texts_of(result) == {**dict(rows), 600: ""}
+    assert sum(travelled) < len(rows)
+
+
 def test_empty_table(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []
 
