@@ -94,11 +94,13 @@ def shortlists(
     for level in range(levels):
         if level:
             queries, items = _stored(queries, items)
-        # A cell's first query is always sampled, so that none is left without children.
-        firsts = queries.groupBy("cell").agg(F.min(F.struct("*")).alias("row")).select("row.*")
         asking = _sample(queries, "queries", SAMPLES_PER_CHILD * ways, seed + level)
+        if level:
+            # A cell may be far smaller than estimated. Its first query ensures that it has a child.
+            firsts = queries.groupBy("cell").agg(F.min(F.struct("*")).alias("row"))
+            asking = asking.union(firsts.select("row.*"))
         offered = _sample(items, "items", ITEM_SAMPLES, seed + level)
-        samples = (rows.withColumn("tile", rows.cell) for rows in (asking.union(firsts), offered))
+        samples = (rows.withColumn("tile", rows.cell) for rows in (asking, offered))
         split = partial(_split, metric, k, ways, block_vectors)
         children, trial = _stored(score_tiles(*samples, ways**level, split, CHILDREN), trial)
         descend = partial(_descend, children, ways**level, tasks)

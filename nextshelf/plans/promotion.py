@@ -64,12 +64,12 @@ def refit_and_promote(
         metrics.rmse().alias("refit_rmse"),
         metrics.rmse(F.lit(mean)).alias("mean_only_rmse"),
     )
-    verdict = errors.withColumn("is_promoted", F.expr("(refit_rmse < stored_rmse) IS TRUE"))
-    (result,) = report_rows(verdict)
+    outcome = errors.withColumn("is_promoted", F.expr("(refit_rmse < stored_rmse) IS TRUE"))
+    (result,) = report_rows(outcome)
     if result["is_promoted"]:
         _publish(factors, folder, Location(spark, publish_to or folder.path))
     write_report(folder, [result], parameters=parameters)
-    return small_table(spark, [result], verdict.schema.toDDL())
+    return small_table(spark, [result], outcome.schema.toDDL())
 
 
 def _publish(factors: DataFrame, run: Location, destination: Location) -> None:

@@ -63,6 +63,10 @@ class Location:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def file_count(self) -> int:
+        """How many files lie in this folder and below it."""
+        return self._file_system.getContentSummary(self._hadoop_path).getFileCount()
+
     def set_modified(self, epoch_seconds: float) -> None:
         """Set the file's modification time."""
         self._file_system.setTimes(self._hadoop_path, int(epoch_seconds * 1000), -1)

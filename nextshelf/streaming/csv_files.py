@@ -33,4 +33,4 @@ def _replay_archive(path: str, out: Location) -> Feed:
     files = out / "replay"
     if not files.exists():
         restore_csv_files(out.spark, path, files)
-    return Feed(files.path, pieces(files.summary()["files"], REPLAY_BATCHES))
+    return Feed(files.path, pieces(files.file_count(), REPLAY_BATCHES))
