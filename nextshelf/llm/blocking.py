@@ -123,15 +123,21 @@ def _weed(packs: pa.Table) -> pa.Table:
 
 
 def link_members(
-    members: DataFrame, postings: DataFrame, compare: Comparison, every_link: bool
+    members: DataFrame,
+    postings: DataFrame,
+    compare: Comparison,
+    connect: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """``member, root, links`` for the stored members that ``compare`` links to any other.
+    """``member, root, links`` for the stored members that are linked to any other.
 
     Members have a unique ``member`` number, a ``text`` and whatever else ``compare`` reads; it
-    also gets their ``keys``. With ``every_link``, any two that share a key in the stored
-    ``postings`` meet exactly once. Without it, two members of a large cluster need not meet once
-    they are known to be connected: the components are the same, a large group of near copies costs
-    its size instead of its square, and ``links`` means nothing.
+    also gets their ``keys``. Any two that share a key in the stored ``postings`` meet exactly once,
+    unless they are known to be ``connected``, with the same ``cluster``. That spares a large group
+    of near copies the square of its size.
+
+    ``connect`` gets the members of the clusters that have several ``parts``, and returns such known
+    groups in the form of the result. By default they are found by ``compare`` within random parts,
+    and then ``links`` means nothing.
     """
     block_bytes = BYTES_PER_TASK_ROW * Limits.of(members.sparkSession).task_rows
     hot_keys = HotKeys(postings, "key")
@@ -148,13 +154,13 @@ def link_members(
     homes, total, largest = _homes(clustered, block_bytes)
 
     forests = []
-    if largest > block_bytes and not every_link:
-        known = materialize(join_forests(_mingle(homes.where("parts > 1"), compare)))
-        forests.append(known.withColumn("links", F.lit(0).cast("bigint")))
+    if largest > block_bytes:
+        known = materialize((connect or partial(_mingle, compare))(homes.where("parts > 1")))
+        forests.append(known)
         regrouped = clustered.join(known, "member", "left").withColumns(
             {"cluster": F.coalesce("root", "cluster"), "connected": F.col("root").isNotNull()}
         )
-        homes, _, _ = _homes(materialize(regrouped.drop("root")), block_bytes)
+        homes, _, _ = _homes(materialize(regrouped.drop("root", "links")), block_bytes)
 
     block = F.pmod(F.col("unit"), F.lit(pieces(total, block_bytes)))
     visits = materialize(_visits(homes, hot_keys, block))
@@ -164,6 +170,24 @@ def link_members(
     return join_forests(forests).join(links, "member", "left")
 
 
+def against_sample(
+    rows: DataFrame,
+    group: str,
+    is_sampled: Column,
+    judge: Callable[[pa.Table, pa.Array], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Store what ``judge`` makes of each of a group's ``parts``, given its sampled texts."""
+    every_part = F.explode(F.sequence(F.lit(0), F.col("parts").cast("int") - 1))
+    sample = rows.where(is_sampled).select(group, every_part, "text").toDF(group, "part", "text")
+    parts = rows.withColumn("part", bucket(F.col("parts"), "member")).groupBy(group, "part")
+    return materialize(
+        parts.cogroup(sample.groupBy(group, "part")).applyInArrow(
+            lambda own, seen: judge(own, seen["text"].combine_chunks()), schema
+        )
+    )
+
+
 def _homes(clustered: DataFrame, block_bytes: int) -> tuple[DataFrame, int, int]:
     """Add each member's ``unit``, a part of its cluster. Also the total and largest weight.
 
@@ -207,12 +231,13 @@ def _tiles(homes: DataFrame, visits: DataFrame, block: Column, caller_bytes: int
     return rows.withColumn("place", F.explode(places)).withColumns(roles)
 
 
-def _mingle(crowd: DataFrame, compare: Comparison) -> DataFrame:
+def _mingle(compare: Comparison, crowd: DataFrame) -> DataFrame:
     """Compare within two independent divisions of each cluster, which connects most of it."""
     rows = crowd.withColumn("deal", F.explode(F.array(F.lit(0), F.lit(1))))
     tile = F.array("cluster", "deal", bucket(F.col("parts"), "deal", "member"))
     roles = {"host": F.lit(True), "caller": F.lit(True), "tile": tile}
-    return _compare_tiles(rows.withColumns(roles), compare)
+    known = join_forests(_compare_tiles(rows.withColumns(roles), compare))
+    return known.withColumn("links", F.lit(0).cast("bigint"))
 
 
 def _compare_tiles(rows: DataFrame, compare: Comparison) -> DataFrame:

@@ -18,12 +18,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nextshelf.llm.blocking import link_members, prefix_keys, with_set_sizes
+from nextshelf.llm.blocking import against_sample, link_members, prefix_keys, with_set_sizes
 from nextshelf.llm.frames import staged, text_of, with_match
 from nextshelf.llm.incidence import Incidence, as_fraction, reaches
 from nextshelf.llm.ragged import (
     GOLDEN_GAMMA,
     eight_bytes,
+    find,
     flat_bytes,
     offsets_of,
     owners,
@@ -31,12 +32,16 @@ from nextshelf.llm.ragged import (
     row_hashes,
     scramble,
     sorted_sets,
+    sums,
     windows,
 )
 from nextshelf.llm.union_find import unite
 from nextshelf.operators.skew import lookup, unused_name
 from nextshelf.sources.storage import materialize
 
+# Members of a large cluster from which its typical text is estimated.
+TEMPLATE_SAMPLE = 15
+
 
 def jaccard_join(
     docs: DataFrame, words: int = 5, threshold: float = 0.8, count_links: bool = True
@@ -50,8 +55,8 @@ def jaccard_join(
     the empty set and links with nothing. Every row counts, so repeated rows link with each other.
     An empty table stays empty, and columns named like a result are replaced.
 
-    Counting links takes time in proportion to their number among different texts. The components
-    alone take time in proportion to the size of a group of near copies.
+    The components take time in proportion to the size of a group of near copies. To count links,
+    each member that is not close to the group's typical text is also held against all the others.
     """
     docs, found = _with_groups(docs, words, threshold, count_links)
     group = F.col(found)
@@ -137,7 +142,7 @@ def _groups(rows: DataFrame, words: int, threshold: Fraction, count_links: bool)
         texts.select("member", "text", "copies"),
         prefix_keys(texts, partial(shingles, words), threshold, passes=2),
         partial(_multiply, words, threshold),
-        every_link=count_links,
+        partial(_cliques, words, threshold) if count_links else None,
     )
     members = materialize(
         texts.drop("text")
@@ -153,6 +158,31 @@ def _groups(rows: DataFrame, words: int, threshold: Fraction, count_links: bool)
     return lookup(members, firsts, "root").drop("member", "doc_id", "copies")
 
 
+def _cliques(words: int, threshold: Fraction, crowd: DataFrame) -> DataFrame:
+    """``member, root, links`` for the members of each large cluster that all link to each other."""
+    is_sampled = F.pmod(F.xxhash64("text"), "size") < TEMPLATE_SAMPLE * F.col("weight")
+    schema = "member bigint, cluster bigint, copies bigint"
+    cores = against_sample(crowd, "cluster", is_sampled, partial(_core, words, threshold), schema)
+    totals = cores.groupBy("cluster").agg(F.min("member").alias("root"), F.sum("copies").alias("n"))
+    return lookup(cores, totals, "cluster").selectExpr("member", "root", "n - copies AS links")
+
+
+def _core(words: int, threshold: Fraction, members: pa.Table, sample: pa.Array) -> pa.Table:
+    """The members that are close to the template, the n-grams that most of the sample has.
+
+    Two sets share all of it that neither lacks, and their union adds only what either adds. A
+    member is close if it uses at most half of the room that the threshold leaves for that.
+    """
+    known, counts = np.unique(shingles(words, sample)[0], return_counts=True)
+    template = known[2 * counts > len(sample)]
+    grams, offsets = shingles(words, members["text"].combine_chunks())
+    inside = sums(find(template, grams) >= 0, offsets)
+    lacking, added = len(template) - inside, np.diff(offsets) - inside
+    shared, union = len(template) - 2 * lacking, len(template) + 2 * added
+    is_close = reaches(threshold, shared, shared + union)
+    return members.select(["member", "cluster", "copies"]).filter(is_close)
+
+
 def _multiply(
     words: int, threshold: Fraction, tile: pa.RecordBatch
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -160,9 +190,10 @@ def _multiply(
     sizes, copies = matrix.sizes, tile["copies"].to_numpy()
     hosts = np.flatnonzero(tile["host"])
     roots, links = np.arange(len(tile)), np.zeros(len(tile), np.int64)
+    known = np.where(tile["connected"], tile["cluster"], ~roots)
     for callers, overlaps in matrix.overlaps(np.flatnonzero(tile["caller"]), hosts):
         is_link = reaches(threshold, overlaps, sizes[callers, None] + sizes[hosts])
-        is_link &= callers[:, None] > hosts
+        is_link &= (callers[:, None] > hosts) & (known[callers, None] != known[hosts])
         links[callers] += np.einsum("ij,j->i", is_link, copies[hosts])
         links[hosts] += np.einsum("ij,i->j", is_link, copies[callers])
         # One link per row connects most of a group, and then few of the others are of any use.

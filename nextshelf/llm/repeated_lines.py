@@ -21,8 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextshelf.functions.arrays import run_starts
-from nextshelf.functions.draws import bucket
-from nextshelf.llm.blocking import link_members, shared_keys
+from nextshelf.llm.blocking import against_sample, link_members, shared_keys
 from nextshelf.llm.frames import staged, text_chunks, text_of, with_fields, with_match
 from nextshelf.llm.incidence import Incidence, SortedSets, as_fraction, reaches
 from nextshelf.llm.ragged import (
@@ -146,7 +145,7 @@ def _survivors(keyed: DataFrame, settings: LineSettings) -> DataFrame:
     members = lines.where(has_shingle).select("member", "text")
     bands = shared_keys(members, partial(_band_keys, settings), lines.count() * settings.bands)
     keys = _split_crowded(members, bands, settings)
-    linked = link_members(members, keys, partial(_verify, settings), every_link=False)
+    linked = link_members(members, keys, partial(_verify, settings))
     return (
         lines.join(linked, "member", "left")
         .groupBy(F.coalesce("root", "member"))
@@ -163,30 +162,29 @@ def _split_crowded(members: DataFrame, bands: DataFrame, settings: LineSettings)
     crowded = materialize(bands.groupBy("key").count().where(F.col("count") > CROWDED_BUCKET))
     if crowded.isEmpty():
         return bands
-    hot, parts = HotKeys(bands, "key"), F.ceil(F.col("count") / CROWDED_BUCKET).cast("int")
+    hot = HotKeys(bands, "key")
     crowd = materialize(lookup(bands, crowded, hot).join(members, "member"))
-    sample = crowd.where(F.pmod(F.xxhash64("text"), "count") < TEMPLATE_SAMPLE)
-    sample = sample.select("key", F.explode(F.sequence(F.lit(0), parts - 1)), "text")
-    finer = materialize(
-        crowd.withColumn("part", bucket(parts, "member"))
-        .groupBy("key", "part")
-        .cogroup(sample.toDF("key", "part", "text").groupBy("key", "part"))
-        .applyInArrow(lambda a, b: _finer_keys(settings, a, b), "key bigint, member bigint")
+    finer = against_sample(
+        crowd.withColumn("parts", F.ceil(F.col("count") / CROWDED_BUCKET)),
+        "key",
+        F.pmod(F.xxhash64("text"), "count") < TEMPLATE_SAMPLE,
+        partial(_finer_keys, settings),
+        "key bigint, member bigint",
     )
     shared = lookup(finer, finer.groupBy("key").count().where("count > 1"), "key", "left_semi")
     return materialize(lookup(bands, crowded, hot, "left_anti").unionByName(shared))
 
 
-def _finer_keys(settings: LineSettings, lines: pa.Table, sample: pa.Table) -> pa.Table:
+def _finer_keys(settings: LineSettings, lines: pa.Table, sample: pa.Array) -> pa.Table:
     """Linked lines share one of their first shingles, one more than each can lose, in any order.
 
     Here the rarest in a sample of the bucket come first, and each makes a finer bucket. The
     frequent ones are the template: a line that needs any of them also stays where it was.
     """
-    sampled, _ = sorted_sets(*_shingles(settings, sample["text"].combine_chunks()))
+    sampled, _ = sorted_sets(*_shingles(settings, sample))
     known, counts = np.unique(sampled, return_counts=True)
     top, bottom = as_fraction(settings.threshold).as_integer_ratio()
-    texts, found = lines["text"].combine_chunks(), []
+    texts, found = lines["text"].combine_chunks(), [lines.select(["key", "member"])[:0]]
     for chunk in text_chunks(texts):
         hashes, offsets = sorted_sets(*_shingles(settings, texts[chunk]))
         seen, row = np.append(counts, 0)[find(known, hashes)], owners(offsets)

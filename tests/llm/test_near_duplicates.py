@@ -86,6 +86,14 @@ def test_groups_larger_than_a_block_lose_no_link(spark):
     assert sorted(kept) == sorted({first for _, _, first, _ in expected})
 
 
+def test_links_of_close_copies_are_counted_without_bringing_them_together(spark, travelled):
+    rows = [(i, edited(prose("base", 150), i)) for i in range(600)]
+    with settings(spark, SMALL_BLOCKS):
+        result = jaccard_join(documents(spark, rows * 2)).collect()
+    assert bag(result, "component_id", "n_links") == {(0, 1_199): 1_200}
+    assert sum(travelled) < 3 * len(rows)
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(1, 100)
     rows = [(5, text), (3, edited(text, 1)), (3, text), (3, text), (None, text), (3, prose(2, 9))]

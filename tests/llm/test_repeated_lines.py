@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from nextshelf.llm import blocking, jobs, repeated_lines
+from nextshelf.llm import jobs, repeated_lines
 from nextshelf.llm.repeated_lines import LineSettings, remove_repeated_lines, signatures
 from tests.helpers import settings
 from tests.llm.samples import (
@@ -103,20 +103,11 @@ def test_groups_larger_than_a_block(spark, monkeypatch, crowded):
 
 
 @pytest.fixture
-def travelled(monkeypatch):
-    """The rows that are sent to tiles."""
-    compare_tiles, counts = blocking._compare_tiles, []
-
-    def watched(rows, compare):
-        counts.append(rows.count())
-        return compare_tiles(rows, compare)
-
-    monkeypatch.setattr(blocking, "_compare_tiles", watched)
+def small_crowds(monkeypatch):
     monkeypatch.setattr(repeated_lines, "CROWDED_BUCKET", 10)
-    return counts
 
 
-def test_a_large_group_of_near_copies_travels_a_fixed_number_of_times(spark, travelled):
+def test_a_large_group_of_near_copies_travels_only_a_few_times(spark, small_crowds, travelled):
     rows = [(i, f"{prose('base', 60)} {i}") for i in range(600)]
     with settings(spark, SMALL_BLOCKS):
         result = texts_of(remove_repeated_lines(documents(spark, rows)))
@@ -124,7 +115,7 @@ def test_a_large_group_of_near_copies_travels_a_fixed_number_of_times(spark, tra
     assert sum(travelled) < 5 * len(rows)
 
 
-def test_lines_of_one_template_are_not_compared_with_each_other(spark, travelled):
+def test_lines_of_one_template_are_not_compared_with_each_other(spark, small_crowds, travelled):
     rows = [(i, f"{prose('template', 20)} {sha256(bytes(i)).hexdigest()}") for i in range(600)]
     with settings(spark, SMALL_BLOCKS):
         result = remove_repeated_lines(documents(spark, [*rows, (600, rows[7][1] + "!")]))
