@@ -42,11 +42,8 @@ def join_forests(forests: DataFrame, depth: int = 0) -> DataFrame:
     ties = lookup(forests, torn, "member").where("root != parent").select("root", "parent")
     ties = materialize(ties.distinct())
     tasks = pieces(ties.count(), Limits.of(forests.sparkSession).task_rows)
-    roots = materialize(
-        ties.repartitionByRange(tasks, "root", "parent").mapInArrow(
-            partial(_forest, depth), "member bigint, root bigint"
-        )
-    )
+    ties = ties.repartitionByRange(tasks, "root", "parent") if tasks > 1 else ties.coalesce(1)
+    roots = materialize(ties.mapInArrow(partial(_forest, depth), "member bigint, root bigint"))
     if tasks > 1:
         roots = materialize(join_forests(roots, depth + 1))
     joined = lookup(parents, roots.toDF("parent", "root"), "parent", "left")
