@@ -169,9 +169,11 @@ def _split_crowded(members: DataFrame, bands: DataFrame, settings: LineSettings)
         "key",
         F.pmod(F.xxhash64("text"), "count") < TEMPLATE_SAMPLE,
         partial(_finer_keys, settings),
-        "key bigint, member bigint",
+        "key bigint, member bigint, stays boolean",
     )
-    shared = lookup(finer, finer.groupBy("key").count().where("count > 1"), "key", "left_semi")
+    # Lines that all stay in the old bucket meet there, and have no use for a finer one.
+    uses = finer.groupBy("key").agg(F.expr("count(*) > 1 AND NOT bool_and(stays) AS is_needed"))
+    shared = lookup(finer.drop("stays"), uses.where("is_needed"), "key", "left_semi")
     return materialize(lookup(bands, crowded, hot, "left_anti").unionByName(shared))
 
 
@@ -184,15 +186,18 @@ def _finer_keys(settings: LineSettings, lines: pa.Table, sample: pa.Array) -> pa
     sampled, _ = sorted_sets(*_shingles(settings, sample))
     known, counts = np.unique(sampled, return_counts=True)
     top, bottom = as_fraction(settings.threshold).as_integer_ratio()
-    texts, found = lines["text"].combine_chunks(), [lines.select(["key", "member"])[:0]]
+    texts = lines["text"].combine_chunks()
+    found = [lines.select(["key", "member"])[:0].append_column("stays", pa.array([], pa.bool_()))]
     for chunk in text_chunks(texts):
         hashes, offsets = sorted_sets(*_shingles(settings, texts[chunk]))
         seen, row = np.append(counts, 0)[find(known, hashes)], owners(offsets)
         rooms = np.diff(offsets) * (bottom - top) // bottom + 1
         first = np.lexsort([seen, row])[ranges(offsets[:-1], rooms)]
-        own = np.where(seen[first] > TEMPLATE_SHARE * len(sample), 0, hashes[first].view(np.int64))
+        is_template = seen[first] > TEMPLATE_SHARE * len(sample)
+        own = np.where(is_template, 0, hashes[first].view(np.int64))
+        stays = np.repeat(is_template[np.cumsum(rooms) - 1], rooms) & ~is_template
         members = lines["member"][chunk].take(row[first])
-        keys = pa.table({"key": own ^ lines["key"][0].as_py(), "member": members})
+        keys = pa.table({"key": own ^ lines["key"][0].as_py(), "member": members, "stays": stays})
         found.append(keys.take(run_starts(own, row[first])))
     return pa.concat_tables(found)
 
@@ -217,10 +222,11 @@ def _verify(settings: LineSettings, tile: pa.RecordBatch) -> tuple[np.ndarray, n
     keys = Incidence.of(tile["keys"].flatten().to_numpy(), tile["keys"].offsets.to_numpy())
     pairs = keys.meetings(np.flatnonzero(tile["caller"]), np.flatnonzero(tile["host"]))
     sets, roots = SortedSets(*_shingles(settings, tile["text"])), np.arange(len(tile))
+    threshold, sizes = as_fraction(settings.threshold), sets.sizes[pairs]
+    pairs = pairs[:, reaches(threshold, sizes.min(axis=0), sizes.sum(axis=0))]
     firsts = run_starts(pairs[0])
     for some in (pairs[:, firsts], np.delete(pairs, firsts, axis=1)):
         a, b = some[:, roots[some[0]] != roots[some[1]]]
-        sizes = sets.sizes[a] + sets.sizes[b]
-        is_link = reaches(as_fraction(settings.threshold), sets.overlaps(a, b), sizes)
+        is_link = reaches(threshold, sets.overlaps(a, b), sets.sizes[a] + sets.sizes[b])
         unite(roots, a[is_link], b[is_link])
     return roots, np.zeros(len(tile), np.int64)
