@@ -2,10 +2,10 @@
 
 Queries that point the same way want the same items. They are grouped into cells by direction, and
 each cell is scored exactly, but only against a shortlist: the items that suit the cell's centre
-best. Tasks split the cells level by level, each from its own sample, until a cell has a few hundred
-queries. A cell's shortlist is a share of its parent's, so the share of all pairs that is scored
-falls as the input grows. That share is not a guess. It is set by the exact answers of some trial
-queries, so data without structure gets longer lists instead of worse results.
+best. Tasks split the cells level by level, each from its own sample, until they are small. A cell's
+shortlist is a share of its parent's, so the share of all pairs that is scored falls as the input
+grows. That share is not a guess. It is set by the exact answers of some trial queries, so data
+without structure gets longer lists instead of worse results.
 """
 
 from __future__ import annotations
@@ -29,7 +29,8 @@ from nextshelf.session import concurrently
 from nextshelf.sources.storage import materialize
 
 CALIBRATION_QUERIES = 1_000
-QUERIES_PER_CELL = 500
+# Sending an item to a cell costs as much as scoring it for thousands of queries.
+QUERIES_PER_CELL = 2_000
 # Children of a cell, and the queries per child and the items that its split is learned from.
 MAX_WAYS = 256
 SAMPLES_PER_CHILD = 32
