@@ -154,7 +154,8 @@ def _groups(rows: DataFrame, words: int, threshold: Fraction, count_links: bool)
             }
         )
     )
-    firsts = members.groupBy("root").agg(F.min("doc_id").alias("first_id"))
+    # Spark can split a large group of a join only if both sides are plain tables.
+    firsts = materialize(members.groupBy("root").agg(F.min("doc_id").alias("first_id")))
     return lookup(members, firsts, "root").drop("member", "doc_id", "copies")
 
 
