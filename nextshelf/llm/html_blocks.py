@@ -15,6 +15,9 @@ from xxhash import xxh3_64_intdigest
 
 # How clearly the markup says that text belongs to the article.
 UNMARKED, IN_MAIN, IN_ARTICLE = range(3)
+# How clearly it says that an element belongs to the frame around the article. A form, or a name
+# like "content-sidebar-wrap", is doubtful: some sites put the whole article in one.
+CONTENT, DOUBTFUL, FRAME = range(3)
 
 # HTML elements that break the flow of text, and those that have no end tag.
 BLOCK_TAGS = frozenset(
@@ -37,7 +40,7 @@ SILENT_TAGS = frozenset(
     "audio button canvas datalist iframe noscript object select svg template video".split()
 )
 # Elements, and words in a class, id or role, that mark the parts of a page around the article.
-FRAME_TAGS = frozenset("aside dialog footer form menu nav".split())
+FRAME_TAGS = frozenset("aside dialog footer menu nav".split())
 FRAME_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies footer menu nav navbar navigation newsletter "
@@ -46,6 +49,8 @@ FRAME_WORDS = frozenset(
 HEADER_WORDS = frozenset(["header", "masthead"])
 # A class that begins with one of these describes the article, not what the element is.
 QUALIFIERS = frozenset("category has no tag with without".split())
+# A block with more of its text in links only leads elsewhere.
+MAX_LINK_SHARE = 0.6
 
 ATTRIBUTES = r"""(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*"""
 MARKUP = re.compile(
@@ -56,17 +61,18 @@ MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+CAMEL_HUMP = re.compile(r"(?<=[a-z]{2})(?=[A-Z][a-z])")
 # A reference far beyond the last code point, with more digits than Python may convert.
 ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
 
 
 @dataclass(slots=True)
 class Block:
-    """Text between two block-level tags, and how much of it lies in links."""
+    """Text between two block-level tags, and whether it lies mostly in links."""
 
     text: str
     zone: int
-    link_share: float
+    is_link: bool
 
 
 @dataclass(slots=True)
@@ -76,7 +82,7 @@ class Subtree:
     key: int
     start: int
     stop: int
-    is_frame: bool
+    mark: int
 
 
 @dataclass(slots=True)
@@ -86,8 +92,10 @@ class _Element:
     zone: int = UNMARKED
     in_link: bool = False
     silent: bool = False
-    is_frame: bool = False
+    mark: int = CONTENT
+    in_frame: bool = False
     holds_article: bool = False
+    holds_headline: bool = False
     path: int = 0
     start: int = 0
     children: list[int] = field(default_factory=list)
@@ -103,6 +111,7 @@ class Page:
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._text: list[str] = []
         self._linked = 0
+        self._has_headline = False
 
         parts = MARKUP.split(html)
         self._add_text(parts[0])
@@ -138,23 +147,23 @@ class Page:
         parent, depth = self._stack[-1], len(self._stack)
         # In a listing, a class such as "comment" only chooses a colour.
         is_named = attributes and not (self._depths["pre"] or self._depths["code"])
-        words, hidden = _describe(attributes, parent.zone) if is_named else (frozenset(), False)
-        zone = IN_ARTICLE if tag == "article" else IN_MAIN * (tag == "main" or "role=main" in words)
-        is_header = tag == "header" or not words.isdisjoint(HEADER_WORDS)
-        is_frame = tag not in ("html", "body") and (
-            hidden
-            or tag in FRAME_TAGS
-            or not words.isdisjoint(FRAME_WORDS)
-            or (is_header and parent.zone == UNMARKED)
+        mark, is_main = _describe(attributes, parent.zone) if is_named else (CONTENT, False)
+        mark = CONTENT if tag in ("html", "body") else max(mark, _mark_of_tag(tag, parent.zone))
+        zone = IN_ARTICLE if tag == "article" else IN_MAIN * (tag == "main" or is_main)
+        is_headline = not parent.in_frame and (
+            tag == "h1" or (tag == "h2" and parent.zone == IN_ARTICLE and not self._has_headline)
         )
+        self._has_headline |= is_headline
         element = _Element(
             tag,
             depth if is_block else parent.block_depth,
             max(zone, parent.zone),
-            parent.in_link or (tag == "a" and "href" in attributes.lower()),
-            parent.silent or tag in SILENT_TAGS or (is_frame and not is_block),
-            is_frame,
+            in_link=parent.in_link or (tag == "a" and "href" in attributes.lower()),
+            silent=parent.silent or tag in SILENT_TAGS or (mark != CONTENT and not is_block),
+            mark=mark,
+            in_frame=parent.in_frame or mark == FRAME,
             holds_article=zone == IN_MAIN or (tag == "h1" and parent.zone == IN_ARTICLE),
+            holds_headline=is_headline,
         )
         if is_block:
             element.path = _hash(tag, self._stack[parent.block_depth].path)
@@ -163,10 +172,14 @@ class Page:
         self._depths[tag].append(depth)
 
     def _end(self, tag: str) -> None:
-        """A stray end tag is ignored, and an inline one does not close a block."""
+        """An inline end tag does not close a block, and most stray ones are ignored."""
         if depths := self._depths[tag]:
             if tag in BLOCK_TAGS or depths[-1] > self._stack[-1].block_depth:
                 self._close(depths[-1])
+        elif tag == "br":
+            self._add_text(" ")
+        elif tag == "p" and not self._stack[-1].silent:
+            self._flush()
 
     def _close(self, depth: int) -> None:
         while len(self._stack) > depth:
@@ -178,12 +191,24 @@ class Page:
             if is_block and element.children:
                 parent = self._stack[self._stack[-1].block_depth]
                 parent.holds_article |= element.holds_article
+                parent.holds_headline |= element.holds_headline
                 key, *others = element.children
                 key = _hash(repr(others), key) if others else key
                 parent.children.append(key)
-                is_frame = element.is_frame and not element.holds_article
-                if others or is_frame:
-                    self.subtrees.append(Subtree(key, element.start, len(self.blocks), is_frame))
+                mark = self._mark_of_closed(element)
+                if others or mark != CONTENT:
+                    self.subtrees.append(Subtree(key, element.start, len(self.blocks), mark))
+
+    def _mark_of_closed(self, element: _Element) -> int:
+        if element.holds_article:
+            return CONTENT
+        if element.holds_headline:
+            return element.mark
+        if element.mark != CONTENT:
+            return FRAME
+        # After the headline, an article that opens with a link is probably a teaser for another.
+        is_later_article = element.tag == "article" and self._has_headline
+        return DOUBTFUL if is_later_article and self.blocks[element.start].is_link else CONTENT
 
     def _flush(self) -> None:
         if not self._text:
@@ -191,23 +216,39 @@ class Page:
         if text := " ".join("".join(self._text).split()):
             owner = self._stack[self._stack[-1].block_depth]
             owner.children.append(key := _hash(text, owner.path))
-            self.subtrees.append(Subtree(key, len(self.blocks), len(self.blocks) + 1, False))
-            self.blocks.append(Block(text, owner.zone, self._linked / len(text)))
+            self.subtrees.append(Subtree(key, len(self.blocks), len(self.blocks) + 1, CONTENT))
+            self.blocks.append(Block(text, owner.zone, self._linked / len(text) > MAX_LINK_SHARE))
         self._text, self._linked = [], 0
 
 
-def _describe(attributes: str, zone: int) -> tuple[set[str], bool]:
-    """The words that name an element, and whether it is hidden."""
-    values = {name: value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes.lower())}
-    words = {f"role={values.get('role')}"}
-    if zone == IN_ARTICLE:
-        # There an id is often made of a heading, such as "related-work", so it counts only whole.
-        words.add(values.pop("id", ""))
-    for name in " ".join(values.get(key, "") for key in ("class", "id", "role")).split():
-        parts = re.findall("[a-z]+", name)
+def _mark_of_tag(tag: str, zone: int) -> int:
+    """An article within an article is how HTML marks up a reader's comment."""
+    if tag in FRAME_TAGS or (tag == "header" and zone == UNMARKED):
+        return FRAME
+    return DOUBTFUL if tag == "form" or (tag == "article" and zone == IN_ARTICLE) else CONTENT
+
+
+def _describe(attributes: str, zone: int) -> tuple[int, bool]:
+    """The mark that its attributes give an element, and whether they call it the main part."""
+    values = {key.lower(): value.strip("\"'") for key, value in ATTRIBUTE.findall(attributes)}
+    classes, own_id, role = (values.get(key, "") for key in ("class", "id", "role"))
+    names = f"{classes} {own_id} {role}".lower().split()
+    words = set(names)
+    # In an article an id is often made of a heading, like "related-work", so it counts only whole.
+    for name in f"{classes} {'' if zone == IN_ARTICLE else own_id} {role}".split():
+        parts = re.findall("[a-z]+", f"{CAMEL_HUMP.sub(' ', name)} {name}".lower())
         if parts and parts[0] not in QUALIFIERS:
             words.update(parts)
-    return words, "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+
+    style = values.get("style", "").lower().replace(" ", "")
+    is_frame = (
+        "hidden" in values
+        or "display:none" in style
+        or not FRAME_WORDS.isdisjoint(names)
+        or (zone == UNMARKED and not words.isdisjoint(HEADER_WORDS))
+    )
+    mark = FRAME if is_frame else CONTENT if words.isdisjoint(FRAME_WORDS) else DOUBTFUL
+    return mark, role.lower() == "main"
 
 
 def _hash(text: str, seed: int) -> int:

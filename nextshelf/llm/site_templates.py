@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from nextshelf.llm.frames import batched, staged, text_of, with_fields, with_match
-from nextshelf.llm.html_blocks import IN_ARTICLE, Block, Page, Subtree
+from nextshelf.llm.html_blocks import DOUBTFUL, FRAME, IN_ARTICLE, Block, Page, Subtree
 from nextshelf.operators.skew import HotKeys, lookup
 from nextshelf.sources.storage import materialize
 
 HOST = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
-# Outside a marked article, a block with more of its text in links is a menu.
-MAX_LINK_SHARE = 0.6
+# An element that looks like part of the frame is not taken for the article if it has less text.
+MIN_STORY_CHARS = 100
 
 
 @dataclass(frozen=True)
@@ -122,7 +122,7 @@ def _extract(htmls: pa.Array, recurring: pa.Array, constant: pa.Array) -> tuple:
 def _main_text(
     page: Page, recurring: Collection[int] = (), constant: Collection[int] = ()
 ) -> tuple[str, int]:
-    in_frame = _covered(page, (tree for tree in page.subtrees if tree.is_frame))
+    in_frame = _frame(page)
     recurs = _covered(page, (tree for tree in page.subtrees if tree.key in recurring))
     is_constant = _covered(page, (tree for tree in page.subtrees if tree.key in constant))
     left: list[Block] = []
@@ -130,12 +130,24 @@ def _main_text(
     for i, block in enumerate(page.blocks):
         if is_constant[i] if block.zone == IN_ARTICLE else recurs[i]:
             deleted += 1
-        elif not in_frame[i] and (block.zone == IN_ARTICLE or block.link_share <= MAX_LINK_SHARE):
+        elif not in_frame[i] and (block.zone == IN_ARTICLE or not block.is_link):
             left.append(block)
     zone = max((block.zone for block in left), default=None)
     return "\n\n".join(block.text for block in left if block.zone == zone), deleted
 
 
+def _frame(page: Page) -> list[int]:
+    """The blocks around the article. A doubtful element is spared if it has most of the prose."""
+    frames = [tree for tree in page.subtrees if tree.mark == FRAME]
+    if doubtful := [tree for tree in page.subtrees if tree.mark == DOUBTFUL]:
+        blocks = zip(page.blocks, _covered(page, frames))
+        prose = (0 if in_frame or block.is_link else len(block.text) for block, in_frame in blocks)
+        before = list(accumulate(prose, initial=0))
+        needed = max(MIN_STORY_CHARS, before[-1] // 2 + 1)
+        frames += [tree for tree in doubtful if before[tree.stop] - before[tree.start] < needed]
+    return _covered(page, frames)
+
+
 def _covered(page: Page, subtrees: Iterable[Subtree]) -> list[int]:
     """In how many of the subtrees each block lies."""
     steps = [0] * (len(page.blocks) + 1)

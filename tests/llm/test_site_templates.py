@@ -12,6 +12,7 @@ from nextshelf.sources.tables import small_table
 from tests.llm.samples import assert_extras_survive, prose, with_clashes
 
 FRAGMENTS = [*"<>/=\"' a&;", *"<p> </p> <b> </b> <!-- --> <li <svg> <script>".split()]
+STORY = prose("story", 40)
 # Pages that are made up for the test, with the text that each should give on its own.
 SINGLE_PAGES = {
     None: "",
@@ -28,6 +29,19 @@ SINGLE_PAGES = {
     "<ol id=comments><li><article>C": "T\n\nbody",
     "<table><tr><td>a<td>b<tr><td>c</table><ul><li class=ad>x<li>y</ul>": "a\n\nb\n\nc\n\ny",
     "<article><h2 id=related-work>W</h2><pre>x <i class=comment>y</i></pre><p id=ad>A": "W\n\nx y",
+    "<p>a</br>b</p>c</p>d": "a b\n\nc\n\nd",
+    "<div class=cookieBanner>C</div><div id=left-SideBar>S</div><div class=hasAds>kept": "kept",
+    # Wrappers that look like part of the frame, and parts of the frame that look like wrappers.
+    f"<form id=page><div id=nav>N</div><h1>T</h1><p>{STORY}</p></form>": f"T\n\n{STORY}",
+    f"<div class=content-sidebar-wrap><h1>T</h1>{STORY}<div class=sidebar>S": f"T\n\n{STORY}",
+    f"<article class='post comments-open'><h2>T</h2>{STORY}</article>": f"T\n\n{STORY}",
+    f"<div class=top-banner><h1>Site</h1></div><form>{STORY}</form>": "",
+    f"<div class=sidebar><h1>About</h1>{STORY}</div>short": "short",
+    f"<h1>T</h1>short<div class=comment-list><article><h2>Me</h2>{STORY}": "T\n\nshort",
+    # Articles that are teasers or comments, and one that only opens like a teaser.
+    f"<main><h1>T</h1>{STORY}<article><a href=/x>Next</a><p>more</article>": f"T\n\n{STORY}",
+    f"<article><h1>T</h1>short<section><article>{STORY}</article></section>": "T\n\nshort",
+    f"<h1>Site</h1><article><h2><a href=/x>T</a></h2>{STORY}</article>": f"T\n\n{STORY}",
     "&#" + "9" * 5_000 + ";": "\ufffd",
     "<div>" * 20_000 + "deep": "deep",
     "<p>word " * 30_000: "\n\n".join(["word"] * 30_000),
