@@ -2,29 +2,29 @@
 
 Spark adds up the tokens of every combination of categories. Iterative proportional fitting then
 finds one factor per category, such that the products of the factors, taken as probabilities, meet
-all margins at once. No document is repeated, so a probability stops at 1.
+all margins at once. No document is repeated, so a probability stops at 1. There may be any number
+of categories: the same sweeps run in one task if the combinations fit there, and as joins if not.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nextshelf.functions.arrays import to_lists
-from nextshelf.llm.frames import WORD, text_of
-from nextshelf.operators.skew import unused_name
-from nextshelf.sources.storage import materialize, scratch_scope
-from nextshelf.sources.tables import small_table
+from nextshelf.functions.arrays import to_matrix
+from nextshelf.limits import Limits
+from nextshelf.llm.frames import WORD, staged, text_of, with_match
+from nextshelf.operators.skew import HotKeys, lookup, unused_name
+from nextshelf.sources.storage import IterationState, materialize
 
-# Without explicit weights, values with a smaller share of the tokens form one category together.
-MIN_SHARE = 0.001
-# Bound on the combinations of categories, which are fitted in one place and then broadcast.
-MAX_CELLS = 1_000_000
 MAX_SWEEPS = 2_000
 TOLERANCE = 1e-9
 MAX_LOG_FACTOR = 200
@@ -55,10 +55,25 @@ class Margin:
     weights: Mapping[str | None, float] | None = None
     exponent: float = 1.0
 
+    def __post_init__(self) -> None:
+        weights = [1] if self.weights is None else self.weights.values()
+        if not (all(0 <= weight < math.inf for weight in weights) and any(weights)):
+            raise ValueError(f"weights of {self.name} must be finite, not negative and not all 0")
+
     @property
     def category(self) -> Column:
-        """The value as a string."""
-        return (F.col(self.name) if self.value is None else self.value).cast("string")
+        """The value as a string, or null if ``weights`` don't list it."""
+        value = (F.col(self.name) if self.value is None else self.value).cast("string")
+        return value if self.weights is None else F.when(value.isin(list(self.weights)), value)
+
+    def weight(self, category: Column, tokens: Column) -> Column:
+        """The weight of a category that has these tokens."""
+        if self.weights is None:
+            return F.when(tokens > 0, F.pow(tokens, self.exponent)).otherwise(0.0)
+        listed = {key: float(weight) for key, weight in self.weights.items() if key is not None}
+        table = F.map_from_arrays(F.lit(list(listed)), F.lit(list(listed.values())))
+        own = F.try_element_at(table.cast("map<string, double>"), category)
+        return F.coalesce(own, F.lit(float(self.weights.get(None, 0))))
 
 
 @dataclass(frozen=True)
@@ -66,11 +81,11 @@ class Mixture:
     """Fitted probabilities.
 
     Attributes:
-        cell: the category numbers of a document, one for each margin.
+        cell: the categories of a document, one for each margin.
         probabilities: ``cell, probability``.
         report: ``margin, value, available, target, expected`` in tokens. A null value is the
-            category of null, unlisted and rare values. If the margins contradict each other, the
-            first is met best, and the report shows what the others get.
+            category of null and unlisted values. If the margins contradict each other, the first
+            is met best, and the report shows what the others get.
     """
 
     cell: Column
@@ -82,71 +97,55 @@ class Mixture:
 
         The draw is a hash of ``doc_id``, ``text`` and the seed, either of which may be null. It is
         the same in every run, and the same for repeated rows. A combination of categories that the
-        fit has not seen has probability 0. Documents are not shuffled.
+        fit has not seen has probability 0. Documents are shuffled only if the probabilities are
+        too many to broadcast.
         """
-        cell, found = unused_name(docs, "cell"), unused_name(docs, "found")
-        table = F.broadcast(self.probabilities.toDF(cell, found))
+        cell = unused_name(docs, "cell")
+        docs, found = with_match(
+            docs.withColumn(cell, self.cell),
+            self.probabilities.withColumn("hash", F.xxhash64("cell")),
+            {"hash": F.xxhash64(cell), "cell": F.col(cell)},
+        )
         bits = F.xxhash64(F.lit(f"mixture:{seed}"), F.col("doc_id").cast("bigint"), text_of())
-        probability = F.coalesce(found, F.lit(0.0))
+        probability = F.coalesce(F.col(found)["probability"], F.lit(0.0))
         sampled = F.shiftrightunsigned(bits, 11) / float(2**53) < probability
-        joined = docs.withColumn(cell, self.cell).join(table, cell, "left")
-        results = {"probability": probability, "sampled": sampled}
-        return joined.withColumns(results).drop(cell, found)
+        return docs.withColumns({"probability": probability, "sampled": sampled}).drop(cell, found)
 
 
 def fit_mixture(
-    docs: DataFrame, margins: Sequence[Margin], token_share: float, tokens: Column | None = None
+    docs: DataFrame,
+    margins: Sequence[Margin],
+    token_share: float,
+    tokens: Column | None = None,
+    max_sweeps: int = MAX_SWEEPS,
 ) -> Mixture:
     """Probabilities that keep ``token_share`` of all ``tokens`` with the wanted margins.
 
-    Tokens are the words of the whole ``text`` unless a column is given; null counts as none. A
-    category that has less than its target is taken whole, and the others share what is missing.
-    Null is a category too. Repeated rows count each time, and a table without tokens keeps nothing.
+    Tokens are the words of the whole ``text`` unless a column is given; null counts as none. Every
+    value has a target of its own, however rare it is, and null is a category too. A category that
+    has less than its target is taken whole, and the others share what is missing. Repeated rows
+    count each time, and a table without tokens keeps nothing. Margins that contradict each other
+    never settle, and take all ``max_sweeps``.
     """
     if not margins or not 0 < token_share <= 1:
         raise ValueError(f"need a margin and a token share in (0, 1], got {token_share}")
     tokens = F.greatest((word_count() if tokens is None else tokens).cast("bigint"), F.lit(0))
-    names = [f"value_{i}" for i in range(len(margins))]
-    spark = docs.sparkSession
-
-    with scratch_scope(spark):
-        keys = [margin.category.alias(name) for margin, name in zip(margins, names)]
-        totals = materialize(docs.groupBy(keys).agg(F.sum(tokens).alias("tokens")))
-        total = totals.agg(F.sum("tokens")).first()[0] or 0
-        listed = [_listed_values(*pair, totals, total) for pair in zip(margins, names)]
-        table = (
-            totals.groupBy(_cell(map(F.col, names), listed).alias("cell"))
-            .agg(F.sum("tokens").alias("tokens"))
-            .orderBy("cell")
-            .limit(MAX_CELLS + 1)
-            .toArrow()
-        )
-    if len(table) > MAX_CELLS:
-        raise ValueError(f"more than {MAX_CELLS} combinations of categories; use coarser margins")
-
-    cells = np.array(table["cell"].to_pylist(), np.int64).reshape(len(table), len(margins))
-    mass = table["tokens"].to_numpy().astype(float)
-    available = [np.bincount(codes, mass, len(some) + 1) for codes, some in zip(cells.T, listed)]
-    weights = [_weights(*parts) for parts in zip(margins, listed, available)]
-    wanted = np.all([weight[codes] > 0 for codes, weight in zip(cells.T, weights)], axis=0)
-    budget = token_share * total
-    targets = [
-        reachable_targets(weight, np.bincount(codes, mass * wanted, len(weight)), budget)
-        for codes, weight in zip(cells.T, weights)
-    ]
-    probability = rake(cells, mass, targets)
-
-    report = []
-    for margin, values, codes, have, want in zip(margins, listed, cells.T, available, targets):
-        rows = zip([None, *values], have, want, np.bincount(codes, mass * probability, len(want)))
-        fields = ("value", "available", "target", "expected")
-        report += [dict(zip(fields, row), margin=margin.name) for row in rows]
-    schema = "margin string, value string, available double, target double, expected double"
-    return Mixture(
-        _cell([margin.category for margin in margins], listed),
-        spark.createDataFrame(pa.table({"cell": to_lists(cells), "probability": probability})),
-        small_table(spark, report, schema),
-    )
+    cell = F.array([margin.category for margin in margins])
+
+    def fit() -> DataFrame:
+        totals = docs.groupBy(cell.alias("cell")).agg(F.sum(tokens).alias("tokens"))
+        keys = F.transform("cell", lambda value, margin: F.xxhash64(margin, value))
+        cells = materialize(totals.withColumn("keys", keys))
+        count, total = cells.agg(F.count("*"), F.sum("tokens")).first()
+        cells = _with_targets(cells, margins, token_share * (total or 0))
+        if count <= Limits.of(docs.sparkSession).task_rows:
+            cells = _rake_in_one_task(cells, max_sweeps)
+        else:
+            cells = _rake_by_joins(cells, len(margins), max_sweeps)
+        return cells.select("cell", "tokens", "targets", "probability")
+
+    fitted = staged(docs.sparkSession, fit)
+    return Mixture(cell, fitted.select("cell", "probability"), _report(fitted, margins))
 
 
 def word_count() -> Column:
@@ -164,13 +163,20 @@ def keyword_topic(phrases: Mapping[str, Sequence[str]] = TOPIC_PHRASES) -> Colum
     return F.transform(F.array(F.lower(text_of())), topic)[0]
 
 
-def rake(cells: np.ndarray, mass: np.ndarray, targets: Sequence[np.ndarray]) -> np.ndarray:
-    """A probability per cell, so that the kept mass of each column's categories is its target."""
-    log_factor = np.zeros(len(cells))
-    for codes, target in zip(cells.T, targets):
-        log_factor[target[codes] == 0] = -np.inf
-    probability = np.exp(log_factor)
-    for _ in range(MAX_SWEEPS):
+def rake(
+    cells: np.ndarray,
+    mass: np.ndarray,
+    targets: Sequence[np.ndarray],
+    start: np.ndarray | float = 0.0,
+    max_sweeps: int = MAX_SWEEPS,
+) -> np.ndarray:
+    """A probability per cell, so that the kept mass of each column's categories is its target.
+
+    ``start`` is the logarithm of each cell's first factor.
+    """
+    log_factor = np.full(len(cells), start)
+    probability = np.exp(np.minimum(log_factor, 0))
+    for _ in range(max_sweeps):
         before = probability
         for codes, target in reversed(list(zip(cells.T, targets))):
             kept = np.bincount(codes, mass * probability, len(target))
@@ -182,43 +188,105 @@ def rake(cells: np.ndarray, mass: np.ndarray, targets: Sequence[np.ndarray]) ->
     return probability
 
 
-def reachable_targets(weights: np.ndarray, available: np.ndarray, budget: float) -> np.ndarray:
-    """Share out ``budget`` by ``weights``, giving no category more than it has."""
-    targets = np.zeros(len(weights))
-    unfilled = (weights > 0) & (available > 0)
-    while unfilled.any():
-        rest = budget - targets[~unfilled].sum()
-        targets[unfilled] = rest * weights[unfilled] / weights[unfilled].sum()
-        overdrawn = targets > available
-        if not overdrawn.any():
+def _rake_in_one_task(cells: DataFrame, max_sweeps: int) -> DataFrame:
+    def fit(table: pa.Table) -> pa.Table:
+        codes, targets = [], []
+        by_margin = zip(to_matrix(table["keys"], np.int64).T, to_matrix(table["targets"]).T)
+        for keys, wanted in by_margin:
+            _, example, code = np.unique(keys, return_index=True, return_inverse=True)
+            codes.append(code)
+            targets.append(wanted[example])
+        mass, start = table["tokens"].to_numpy(), table["log_factor"].to_numpy()
+        probability = rake(np.column_stack(codes), mass, targets, start, max_sweeps)
+        return table.append_column("probability", pa.array(probability))
+
+    schema = cells.withColumn("probability", F.lit(None).cast("double")).schema
+    return cells.groupBy(F.lit(True)).applyInArrow(fit, schema)
+
+
+def _rake_by_joins(cells: DataFrame, margin_count: int, max_sweeps: int) -> DataFrame:
+    """The sweeps of ``rake``, with one aggregation and one join for each margin."""
+    cells, state = materialize(cells), IterationState()
+    keys = [F.col("keys")[margin].alias("key") for margin in range(margin_count)]
+    hot = [HotKeys(cells.select(key), "key") for key in keys]
+    probability = F.exp(F.least("log_factor", F.lit(0.0)))
+    for _ in range(max_sweeps):
+        cells = cells.withColumn("before", probability)
+        for margin in reversed(range(margin_count)):
+            cells, target = cells.withColumn("key", keys[margin]), F.col("targets")[margin]
+            kept = cells.groupBy("key").agg(F.sum(probability * F.col("tokens")).alias("kept"))
+            step = F.coalesce(F.log(F.try_divide(target, F.col("kept"))), F.lit(0.0))
+            moved = F.least(F.col("log_factor") + step, F.lit(MAX_LOG_FACTOR))
+            cells = lookup(cells.drop("kept"), kept, hot[margin]).withColumn("log_factor", moved)
+            cells = state.advance(cells)
+        is_off = F.abs(F.col("kept") - target) > TOLERANCE * target
+        if cells.where(is_off | (F.abs(probability - F.col("before")) > TOLERANCE)).isEmpty():
             break
-        targets[overdrawn] = available[overdrawn]
-        unfilled &= ~overdrawn
-    return targets
-
-
-def _listed_values(margin: Margin, column: str, totals: DataFrame, total: int) -> list[str]:
-    """The values that are categories of their own: the weighted ones, or at most a thousand."""
-    if margin.weights is not None:
-        return [value for value in margin.weights if value is not None]
-    sizes = totals.dropna(subset=column).groupBy(column).agg(F.sum("tokens").alias("tokens"))
-    large = sizes.where(F.col("tokens") >= max(MIN_SHARE * total, 1))
-    return sorted(row[column] for row in large.collect())
-
-
-def _weights(margin: Margin, values: Sequence[str], available: np.ndarray) -> np.ndarray:
-    if margin.weights is None:
-        return np.power(available, margin.exponent, np.zeros(len(available)), where=available > 0)
-    weights = np.array([margin.weights.get(value, 0) for value in (None, *values)], float)
-    if not (np.isfinite(weights).all() and weights.min() >= 0 and weights.max() > 0):
-        raise ValueError(f"weights of {margin.name} must be finite, not negative and not all zero")
-    return weights
-
-
-def _cell(categories: Sequence[Column], listed: Sequence[Sequence[str]]) -> Column:
-    """Listed values are numbered from 1, and everything else is 0."""
-    places = (
-        F.array_position(F.lit(list(values)).cast("array<string>"), category)
-        for category, values in zip(categories, listed)
+    return cells.withColumn("probability", probability)
+
+
+def _with_targets(cells: DataFrame, margins: Sequence[Margin], budget: float) -> DataFrame:
+    """Add the ``targets`` of each cell's categories, and the ``log_factor`` that it starts from.
+
+    A cell that has to be left out or, by the first margin, taken whole starts at that end. Sweeps
+    alone would only creep towards it.
+    """
+    categories = _shared_out(materialize(_categories(cells, margins)), len(margins), budget)
+    names = [f"category_{margin}" for margin in range(len(margins))]
+    entry = F.struct("target", (F.col("target") >= F.col("usable")).alias("is_whole"))
+    for margin, name in enumerate(names):
+        cells = cells.withColumn("key", F.col("keys")[margin])
+        cells = lookup(cells, categories.select("key", entry.alias(name)), "key")
+    targets = F.array([F.col(name)["target"] for name in names])
+    start = (
+        F.when(F.array_min(targets) == 0, -math.inf)
+        .when(F.col(names[0])["is_whole"], MAX_LOG_FACTOR)
+        .otherwise(0.0)
+    )
+    return cells.withColumns({"targets": targets, "log_factor": start}).drop("key", *names)
+
+
+def _categories(cells: DataFrame, margins: Sequence[Margin]) -> DataFrame:
+    """``margin, key, weight, usable``. Tokens are usable if every margin gives them weight."""
+    tokens, value = F.col("tokens"), F.col("value")
+    is_usable = (margin.weight(F.col("cell")[i], tokens) > 0 for i, margin in enumerate(margins))
+    weights = F.array([margin.weight(value, tokens) for margin in margins])
+    return (
+        cells.withColumn("usable", F.when(reduce(and_, is_usable), tokens).otherwise(0))
+        .select("*", F.posexplode("cell").alias("margin", "value"))
+        .groupBy("margin", "value", F.col("keys")[F.col("margin")].alias("key"))
+        .agg(F.sum("tokens").alias("tokens"), F.sum("usable").alias("usable"))
+        .select("margin", "key", weights[F.col("margin")].alias("weight"), "usable")
+    )
+
+
+def _shared_out(categories: DataFrame, margin_count: int, budget: float) -> DataFrame:
+    """Add each category's ``target``: its share of ``budget`` by weight, but no more than it has.
+
+    A margin's tokens per unit of weight are raised until no further category runs out.
+    """
+    rates = np.zeros(margin_count)
+    while True:
+        share = F.col("weight") * F.lit(rates.tolist())[F.col("margin")]
+        runs_out = share >= F.col("usable")
+        rest = budget - F.sum(F.when(runs_out, F.col("usable")).otherwise(0))
+        needed = F.try_divide(rest, F.sum(F.when(~runs_out, F.col("weight"))))
+        found = dict(categories.groupBy("margin").agg(needed).collect())
+        raised = np.maximum(rates, [found.get(margin) or 0 for margin in range(margin_count)])
+        if np.allclose(raised, rates, rtol=1e-12, atol=0):
+            return categories.withColumn("target", F.least(share, F.col("usable")))
+        rates = raised
+
+
+def _report(fitted: DataFrame, margins: Sequence[Margin]) -> DataFrame:
+    name = F.lit([margin.name for margin in margins])[F.col("margin")]
+    return (
+        fitted.select("*", F.posexplode("cell").alias("margin", "value"))
+        .groupBy("margin", "value")
+        .agg(
+            F.sum("tokens").cast("double").alias("available"),
+            F.max(F.col("targets")[F.col("margin")]).alias("target"),
+            F.sum(F.col("tokens") * F.col("probability")).alias("expected"),
+        )
+        .withColumn("margin", name)
     )
-    return F.array([F.coalesce(place, F.lit(0)) for place in places])

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from nextshelf.llm import jobs
-from nextshelf.llm.mixing import Margin, fit_mixture, keyword_topic, rake, reachable_targets
+from nextshelf.llm.mixing import Margin, fit_mixture, keyword_topic, rake
+from tests.helpers import settings
 from tests.llm.samples import assert_extras_survive, bag, documents, odd_rows, with_clashes
 
 TARGETS = {
@@ -35,9 +36,45 @@ def test_a_full_cell_is_made_up_for_by_the_others():
     assert kept == pytest.approx([79, 71, 71, 9])
 
 
-def test_a_small_category_is_taken_whole():
-    targets = reachable_targets(np.array([1.0, 1, 2, 0]), np.array([5.0, 99, 99, 99]), 80)
-    assert targets == pytest.approx([5, 25, 50, 0])
+def test_a_small_category_is_taken_whole(spark):
+    sizes = {"a": 5, "b": 99, "c": 99, "d": 99}
+    docs = documents(spark, [(1, "word " * size, "en", name) for name, size in sizes.items()])
+    margin = Margin("source", weights={"a": 1, "b": 1, "c": 2, "d": 0})
+    report = sorted(fit_mixture(docs, [margin], 80 / 302).report.collect())
+    assert [row.available for row in report] == list(sizes.values())
+    assert [row.target for row in report] == pytest.approx([5, 25, 50, 0])
+    assert [row.expected for row in report] == pytest.approx([5, 25, 50, 0])
+
+
+def test_every_rare_source_has_a_target_of_its_own(spark):
+    sizes = [10_000] + [1, 4] * 1_500
+    docs = documents(spark, [(i, "word " * size, "en", f"s{i}") for i, size in enumerate(sizes)])
+    # The roots of the sizes add up to 4,600, so each source is to give half of its root.
+    mixture = fit_mixture(docs, [Margin("source", exponent=0.5)], 2_300 / sum(sizes))
+    result = sorted(mixture.draw(docs).select("doc_id", "probability").collect())
+    assert [row.probability for row in result] == pytest.approx([0.005] + [0.5, 0.25] * 1_500)
+
+
+def test_more_combinations_than_a_task_holds_give_the_same_mixture(spark):
+    draw = random.Random(2)
+    sources = [None, "hot", "hot", "hot", *(f"s{i}" for i in range(6))]
+    rows = [
+        (doc, "word " * draw.randint(0, 9), draw.choice(["en", "de", "fr", None]), source)
+        for doc, source in enumerate([*sources * 20, "tiny", "tiny", "tiny"])
+    ]
+    docs = with_clashes(documents(spark, rows))
+    margins = [Margin("source", exponent=0.5), Margin("lang", weights={"en": 2, "de": 0, None: 3})]
+
+    def probabilities():
+        result = fit_mixture(docs, margins, 0.5, max_sweeps=3).draw(docs).collect()
+        assert_extras_survive(result, ["probability"])
+        return [row.probability for row in sorted(result)]
+
+    in_one_task = probabilities()
+    small = {"spark.nextshelf.task_rows": 10, "spark.nextshelf.hot_key_rows": 4}
+    with settings(spark, {**small, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert probabilities() == pytest.approx(in_one_task, rel=1e-12)
+    assert {0, 1} < set(in_one_task)
 
 
 def test_the_sample_has_the_wanted_shares(spark):
