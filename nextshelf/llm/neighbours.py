@@ -3,7 +3,8 @@
 A router that is fitted on a bounded sample (see ``partition_router``) puts every vector in one
 partition, and sends each query to its most probable ones, where all vectors are scored exactly. How
 many partitions that takes is measured against brute force. Large partitions are cut into shards and
-their queries into blocks, so that a task's work is bounded however uneven the vectors are.
+their queries into blocks, so that a task's work is bounded however uneven the vectors are. Of a
+group of equal vectors, only as many as one list can hold are sent to those tasks.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextshelf.functions.arrays import run_positions, run_starts, to_lists, to_matrix, unit_rows
@@ -131,11 +132,12 @@ class PartitionIndex:
 
         limits = Limits.of(queries.sparkSession)
         shard_rows = min(limits.shard_vectors, pieces(SHARD_CELLS, self.dimension))
-        shards = -(-self.sizes // shard_rows)
+        candidates = materialize(_first_copies(self.vectors, k + 1))
+        shards = -(-_partition_sizes(candidates, len(self.sizes)) // shard_rows)
         blocks = -(-_partition_sizes(routed, len(shards)) // shard_rows)
         tile = ["partition", "shard", "block"]
         left = _spread(routed, "block", blocks, "shard", shards).groupBy(tile)
-        right = _spread(self.vectors, "shard", shards, "block", blocks).groupBy(tile)
+        right = _spread(candidates, "shard", shards, "block", blocks).groupBy(tile)
         lists = left.cogroup(right).applyInArrow(lambda some, rows: _best(k, some, rows), LISTS)
         return _ranked(lists, k, int(shards.sum()))
 
@@ -206,6 +208,15 @@ def _routes(
     return [to_list(order[probed], np.r_[0, np.cumsum(probed.sum(axis=1))])]
 
 
+def _first_copies(vectors: DataFrame, copies: int) -> DataFrame:
+    """Of equal vectors, the ``copies`` with the smallest ids. No other can win a tie.
+
+    Spark applies such a limit in every task before the shuffle, so a large group never meets.
+    """
+    place = F.row_number().over(Window.partitionBy("partition", "embedding").orderBy("vec_id"))
+    return vectors.withColumn("place", place).where(F.col("place") <= copies).drop("place")
+
+
 def _partition_sizes(rows: DataFrame, count: int) -> np.ndarray:
     sizes = dict(rows.groupBy("partition").count().collect())
     return np.array([sizes.get(partition, 0) for partition in range(count)])

@@ -74,6 +74,14 @@ def test_all_probes_are_exact_with_a_hot_vector_in_small_shards(spark, monkeypat
         assert lists_of(result) == searched_by_hand(rows, 5)
 
 
+def test_spare_copies_of_a_vector_are_dropped_before_the_shuffle(spark):
+    rows = [(i, [1.0, 0.0] if i < 500 else [1.0, float(i)]) for i in range(510)]
+    candidates = neighbours._first_copies(PartitionIndex.build(embeddings(spark, rows)).vectors, 3)
+    plan = candidates._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan.partition("Exchange")[2]
+    assert sorted(row.vec_id for row in candidates.collect()) == [0, 1, 2, *range(500, 510)]
+
+
 def test_odd_rows(spark):
     usable = [(0, [1.0, 0.0]), (1, [0.0, 2.0]), (2, [-1.0, 0.0]), (3, [0.0, 2.0]), (40, [3.0, 1.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0] * 3]
