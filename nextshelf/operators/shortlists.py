@@ -6,6 +6,9 @@ best. Tasks split the cells level by level, each from its own sample, until they
 shortlist is a share of its parent's, so the share of all pairs that is scored falls as the input
 grows. That share is not a guess. It is set by the exact answers of some trial queries, so data
 without structure gets longer lists instead of worse results.
+
+Shipping an item to a small cell costs more than scoring it there. So the cells of the last level
+travel in bundles of neighbours, and an item goes to a bundle once, with a bit per list it is on.
 """
 
 from __future__ import annotations
@@ -19,27 +22,29 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nextshelf.functions.arrays import to_lists, to_matrix, unit_rows
+from nextshelf.functions.arrays import run_starts, to_lists, to_matrix, unit_rows
 from nextshelf.functions.draws import bucket, uniform
+from nextshelf.functions.screening import by_direction
 from nextshelf.limits import Limits, pieces
 from nextshelf.operators.centres import nearest_centre, rough_centres
-from nextshelf.operators.tiles import chunks, score_tiles
-from nextshelf.operators.top_k import DOT, Metric, merge_lists, top_k, top_k_of_tiles
+from nextshelf.operators.tiles import Grid, chunks, score_tiles
+from nextshelf.operators.top_k import DOT, Metric, merge_lists, top_k_of_tiles
 from nextshelf.session import concurrently
 from nextshelf.sources.storage import materialize
 
 CALIBRATION_QUERIES = 1_000
 QUERIES_PER_CELL = 500
+MAX_BUNDLE_CELLS = 12
 # Children of a cell, and the queries per child and the items that its split is learned from.
 MAX_WAYS = 256
 SAMPLES_PER_CHILD = 32
 ITEM_SAMPLES = 8_192
 # The shares of a parent's items that a shortlist can have.
 SHARES = 2 ** -np.arange(0, 10, 1 / 8)
-# Every row carries its cell and that cell's estimated size.
-CELL = ["cell", "queries", "items"]
+# Every row carries its cell or bundle, the bits of its lists there, and that cell's estimated size.
+CELL = ["cell", "lists", "queries", "items"]
 CHILDREN = (
-    "parent bigint, parts bigint, cell bigint, queries double, items double, "
+    "parent bigint, parts bigint, cell bigint, lists int, queries double, items double, "
     "centre array<double>, floors array<double>, shares array<double>"
 )
 
@@ -68,7 +73,7 @@ def approximate_top_k(
         tiled(items, "shard", shards, "block", blocks),
         k,
         metric,
-        tasks=max(spark.sparkContext.defaultParallelism, cells // 16),
+        tasks=max(spark.sparkContext.defaultParallelism, cells),
     )
     return merge_lists(best, k) if longest >= limits.shard_vectors else best.drop("sort_key")
 
@@ -76,16 +81,17 @@ def approximate_top_k(
 def shortlists(
     queries: DataFrame, items: DataFrame, k: int, metric: Metric, recall: float, seed: int
 ) -> tuple[DataFrame, DataFrame, int, float]:
-    """The queries and the listed items with their ``CELL``, the cells, and the longest list."""
+    """The queries and the listed items with their ``CELL``, the bundles, and their most items."""
     spark, (query, item) = queries.sparkSession, (queries.columns[0], items.columns[0])
     counts = concurrently(spark, [queries.count, items.count])
     wanted_cells = pieces(counts[0], QUERIES_PER_CELL)
     levels = max(1, math.ceil(math.log(wanted_cells, MAX_WAYS)))
     ways = math.ceil(wanted_cells ** (1 / levels))
-    root = dict(zip(CELL, [F.lit(0).cast("bigint"), *(F.lit(float(n)) for n in counts)]))
+    root = dict(zip(CELL, [F.lit(0).cast("bigint"), F.lit(1), *(F.lit(float(n)) for n in counts)]))
+    bundle = min(MAX_BUNDLE_CELLS, pieces(wanted_cells, spark.sparkContext.defaultParallelism))
 
     tried = queries.where(uniform(query, "trial", seed) * counts[0] < CALIBRATION_QUERIES)
-    answers = F.broadcast(top_k(tried, items, k, metric).select(query, item))
+    answers = F.broadcast(_exact_answers(tried, items, counts[1], k, metric).select(query, item))
     trial = items.toDF(item, "wanted").join(answers, item).join(F.broadcast(tried), query)
     queries, items, trial = (rows.withColumns(root) for rows in (queries, items, trial))
 
@@ -101,7 +107,8 @@ def shortlists(
             asking = asking.union(firsts.select("row.*"))
         offered = _sample(items, "items", ITEM_SAMPLES, seed + level)
         samples = (rows.withColumn("tile", rows.cell) for rows in (asking, offered))
-        split = partial(_split, metric, k, ways, block_vectors)
+        width = bundle if level == levels - 1 else 1
+        split = partial(_split, metric, k, ways, width, block_vectors)
         children, trial = _stored(score_tiles(*samples, ways**level, split, CHILDREN), trial)
         descend = partial(_descend, children, ways**level, tasks)
 
@@ -113,7 +120,22 @@ def shortlists(
         queries = descend(queries, partial(_route_queries, metric, step))
         items = descend(items, partial(_route_items, metric, step))
     longest = children.agg(F.max(F.col("items") * F.col("shares")[step])).first()[0]
-    return queries, items, ways**levels, longest or 0
+    return queries, items, ways ** (levels - 1) * pieces(ways, bundle), bundle * (longest or 0) + 1
+
+
+def _exact_answers(
+    tried: DataFrame, items: DataFrame, size: int, k: int, metric: Metric
+) -> DataFrame:
+    """The trial queries are few, so they go to the ``size`` items, each of which travels once."""
+    spark = items.sparkSession
+    shards = max(
+        pieces(size, Limits.of(spark).shard_vectors),
+        min(spark.sparkContext.defaultParallelism, pieces(size, ITEM_SAMPLES)),
+    )
+    grid = Grid(CALIBRATION_QUERIES, size, 1, shards)
+    offered = items.withColumn("tile", grid.shard(items.columns[0]))
+    asking = grid.to_every_shard(tried, F.lit(0))
+    return merge_lists(top_k_of_tiles(asking, offered, k, metric, shards), k)
 
 
 def _stored(*tables: DataFrame) -> list[DataFrame]:
@@ -125,13 +147,21 @@ def _sample(rows: DataFrame, size: str, count: int, seed: int) -> DataFrame:
 
 
 def _split(
-    metric: Metric, k: int, ways: int, part_rows: int, queries: pa.Table, items: pa.Table
+    metric: Metric,
+    k: int,
+    ways: int,
+    width: int,
+    part_rows: int,
+    queries: pa.Table,
+    items: pa.Table,
 ) -> dict:
-    """A cell's children, each with the least score for every one of the ``SHARES``."""
-    parent, query_count, item_count = (queries[name][0].as_py() for name in CELL)
+    """A cell's children, in bundles of ``width``, with the least score for each of ``SHARES``."""
+    parent, _, query_count, item_count = (queries[name][0].as_py() for name in CELL)
     vectors = to_matrix(queries.sort_by(queries.column_names[0])["features"])
     directions = np.random.default_rng(0).permutation(unit_rows(metric.query_form(vectors)))
     centres = rough_centres(directions, ways)
+    centres = centres[by_direction(unit_rows(centres), MAX_BUNDLE_CELLS)]
+    bundles, bits = np.divmod(np.arange(len(centres)), width)
     sizes = np.bincount(nearest_centre(directions, centres), minlength=len(centres))
 
     floors = np.full((len(centres), len(SHARES)), -np.inf)
@@ -145,7 +175,8 @@ def _split(
     return {
         "parent": np.full(len(centres), parent),
         "parts": np.full(len(centres), pieces(int(max(query_count, item_count)), part_rows)),
-        "cell": parent * ways + np.arange(len(centres)),
+        "cell": parent * pieces(ways, width) + bundles,
+        "lists": 1 << bits,
         "queries": sizes / len(directions) * query_count,
         "items": np.full(len(centres), item_count),
         "centre": to_lists(centres),
@@ -162,11 +193,12 @@ def _descend(
     parts = F.greatest(F.ceil(F.floor(F.greatest("queries", "items")) / block_vectors), F.lit(1))
     part = F.lit(0) if "step" in rows.columns else bucket(parts, rows.columns[0])
     every_part = F.explode(F.expr(f"sequence(parent, parent + (parts - 1) * {cells}, {cells})"))
+    order = [("cell", "ascending"), ("lists", "ascending")]
     return score_tiles(
         rows.withColumn("tile", part.cast("bigint") * cells + F.col("cell")),
         children.withColumn("tile", every_part),
         tasks,
-        lambda some, options: route(some.select(columns), options.sort_by("cell")),
+        lambda some, options: route(some.select(columns), options.sort_by(order)),
         ", ".join(" ".join(column) for column in rows.dtypes),
     )
 
@@ -180,9 +212,11 @@ def _route_items(metric: Metric, step: int, items: pa.Table, children: pa.Table)
         return None
     forms, centres = metric.item_form(to_matrix(items["features"])), to_matrix(children["centre"])
     floors = to_matrix(children["floors"])[:, step]
-    is_listed = [forms[part] @ centres.T >= floors for part in chunks(len(forms), len(centres))]
-    rows, chosen = np.nonzero(np.vstack(is_listed))
-    return _moved(items.take(rows), children, chosen, step)
+    firsts, bits = run_starts(children["cell"].to_numpy()), children["lists"].to_numpy()
+    is_listed = (forms[part] @ centres.T >= floors for part in chunks(len(forms), len(centres)))
+    lists = np.vstack([np.bitwise_or.reduceat(some * bits, firsts, axis=1) for some in is_listed])
+    rows, chosen = np.nonzero(lists)
+    return _moved(items.take(rows), children, firsts[chosen], step) | {"lists": lists[rows, chosen]}
 
 
 def _route_trial(metric: Metric, trial: pa.Table, children: pa.Table) -> dict:
@@ -203,5 +237,8 @@ def _nearest_child(metric: Metric, queries: pa.Table, children: pa.Table) -> np.
 
 def _moved(rows: pa.Table, children: pa.Table, chosen: np.ndarray, step: int) -> dict:
     cells = {name: children[name].to_numpy()[chosen] for name in CELL}
-    cells["items"] *= to_matrix(children["shares"])[chosen, step]
+    _, bundles = np.unique(children["cell"].to_numpy(), return_inverse=True)
+    shares = np.bincount(bundles, to_matrix(children["shares"])[:, step]).clip(max=1)
+    cells["items"] *= shares[bundles[chosen]]
+    cells["queries"] = np.bincount(bundles, children["queries"].to_numpy())[bundles[chosen]]
     return dict(zip(rows.column_names, rows.columns)) | cells

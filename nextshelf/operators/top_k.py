@@ -126,26 +126,43 @@ def top_k_of_tiles(
     tasks: int,
     exclude: DataFrame | None = None,
 ) -> DataFrame:
-    """``top_k`` within each ``tile``, with the ``sort_key`` that ``merge_lists`` goes by."""
+    """``top_k`` within each ``tile``, with the ``sort_key`` that ``merge_lists`` goes by.
+
+    If both sides have the bit set ``lists``, a query meets only the items that share a bit with it.
+    """
     if k < 1:
         raise ValueError(f"k must be at least 1, got {k}")
     (query, query_type), (item, item_type) = queries.dtypes[0], items.dtypes[0]
-    query_side = queries.select(
-        "tile", F.col(query).alias("query"), "features", F.lit(None).cast(item_type).alias("item")
-    )
+    is_listed = "lists" in queries.columns
+    shared = ["tile", "features", "lists"] if is_listed else ["tile", "features"]
+    no_item = F.lit(None).cast(item_type).alias("item")
+    query_side = queries.select(*shared, F.col(query).alias("query"), no_item)
     if exclude is not None:
         pairs = exclude.select("tile", F.col(query).alias("query"), F.col(item).alias("item"))
         query_side = with_pairs(query_side, pairs)
     best = score_tiles(
         query_side,
-        items.select("tile", F.col(item).alias("item"), "features"),
+        items.select(*shared, F.col(item).alias("item")),
         tasks,
-        partial(_best_in_tile, k=k, metric=metric),
+        partial(_best_of_lists if is_listed else _best_in_tile, k=k, metric=metric),
         f"query {query_type}, place int, item {item_type}, score double, sort_key double",
     )
     return best.toDF(query, "place", item, "score", "sort_key")
 
 
+def _best_of_lists(query_side: pa.Table, items: pa.Table, k: int, metric: Metric) -> dict | None:
+    asked, offered = query_side["lists"], items["lists"].to_numpy()
+    items, found = items.combine_chunks(), []
+    for bits in asked.drop_null().unique().to_pylist():
+        # Excluded pairs have no bits, and hold for every list.
+        own = query_side.filter(pc.equal(asked, bits).fill_null(True))
+        if best := _best_in_tile(own, items.take(np.flatnonzero(offered & bits)), k, metric):
+            found.append(pa.table(best))
+    if not found:
+        return None
+    return dict(zip(found[0].column_names, pa.concat_tables(found).columns))
+
+
 def _best_in_tile(query_side: pa.Table, items: pa.Table, k: int, metric: Metric) -> dict | None:
     """Screen in single precision with a safe margin, then score and order the survivors exactly."""
     is_query = pc.is_null(query_side["item"])

@@ -73,12 +73,28 @@ def test_the_scored_share_falls_as_the_catalogue_grows(spark, large_dir):
     def scored_share(books):
         others = books.toDF("other_id", "features")
         queries, items, _, _ = shortlists.shortlists(books, others, 10, COSINE, 0.96, 1)
-        asking, listed = (dict(rows.groupBy("cell").count().collect()) for rows in (queries, items))
-        return sum(count * listed[cell] for cell, count in asking.items()) / books.count() ** 2
+        asking = queries.groupBy("cell", "lists").count().toDF("cell", "own", "asking")
+        scored = items.join(asking, "cell").where("(lists & own) != 0")
+        return scored.agg({"asking": "sum"}).first()[0] / books.count() ** 2
 
     assert scored_share(books) < scored_share(books.where("xxhash64(book_id) % 6 = 0")) / 2
 
 
+def test_bundles_ship_fewer_items_for_the_same_shortlists(spark, large_dir, monkeypatch):
+    monkeypatch.setattr(shortlists, "QUERIES_PER_CELL", 100)
+    books = spark.read.parquet(f"{large_dir}/book_factors.parquet").where(is_nonzero("features"))
+    others = books.toDF("other_id", "features")
+
+    def shipped_and_listed():
+        items = shortlists.shortlists(books, others, 10, COSINE, 0.96, 1)[1]
+        return items.selectExpr("count(*)", "sum(bit_count(lists))").first()
+
+    shipped, listed = shipped_and_listed()
+    monkeypatch.setattr(shortlists, "MAX_BUNDLE_CELLS", 1)
+    assert shipped_and_listed() == (listed, listed)
+    assert shipped < listed / 2
+
+
 def test_mean_auc_from_samples(spark, large_dir):
     exact = evaluation.user_auc_precision(spark, large_dir).groupBy("split")
     exact = by("split", exact.agg({"auc": "avg", "user_id": "count"}))
