@@ -77,6 +77,20 @@ def test_more_combinations_than_a_task_holds_give_the_same_mixture(spark):
     assert {0, 1} < set(in_one_task)
 
 
+def test_raking_by_joins_stops_when_it_has_settled(spark):
+    docs = documents(spark, [(1, "a", "en", "small"), (2, "a b c d", "de", "large")])
+    margins = [Margin("source", exponent=0), Margin("lang", weights={None: 1})]
+    with settings(spark, {"spark.nextshelf.task_rows": 1}):
+        result = fit_mixture(docs, margins, 0.2).draw(docs).collect()
+    assert [row.probability for row in sorted(result)] == pytest.approx([0.5, 0.125])
+
+
+def test_an_unseen_combination_is_not_drawn(spark):
+    docs = documents(spark, [(1, "a", None, "x"), (2, "b", "x", None)])
+    mixture = fit_mixture(docs.where("doc_id = 1"), [Margin("source"), Margin("lang")], 1)
+    assert [row.probability for row in sorted(mixture.draw(docs).collect())] == [1, 0]
+
+
 def test_the_sample_has_the_wanted_shares(spark):
     draw, rows = random.Random(1), []
     for doc in range(12_000):
