@@ -37,6 +37,16 @@ Comparison = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 BYTES_PER_TASK_ROW = 4
 # What a member weighs besides its text, which bounds the rows of a block.
 MEMBER_BYTES = 1_000
+# However few the texts are, one pass may move this many blocks.
+MIN_PASS_BLOCKS = 256
+
+
+def pass_count(members: DataFrame, volume: int) -> int:
+    """Passes that move ``volume`` bytes, none of them more than the members' ``text`` holds."""
+    least = MIN_PASS_BLOCKS * BYTES_PER_TASK_ROW * Limits.of(members.sparkSession).task_rows
+    if volume <= least:
+        return 1
+    return pieces(volume, max(least, members.agg(F.sum(F.octet_length("text"))).first()[0]))
 
 
 def shared_keys(

@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextshelf.functions.arrays import run_starts
-from nextshelf.llm.blocking import against_sample, link_members, shared_keys
+from nextshelf.functions.draws import bucket
+from nextshelf.llm.blocking import against_sample, link_members, pass_count, shared_keys
 from nextshelf.llm.frames import staged, text_chunks, text_of, with_fields, with_match
 from nextshelf.llm.incidence import Incidence, SortedSets, as_fraction, reaches
 from nextshelf.llm.ragged import (
@@ -48,6 +49,8 @@ CROWDED_BUCKET = 1_000
 # The lines that are sampled from such a bucket, and the share of them that has a template shingle.
 TEMPLATE_SAMPLE = 100
 TEMPLATE_SHARE = 0.2
+# Cutting a bucket takes up to this many bytes of disk for each byte of its lines.
+CUT_BYTES = 8
 
 
 @dataclass(frozen=True)
@@ -158,12 +161,28 @@ def _survivors(keyed: DataFrame, settings: LineSettings) -> DataFrame:
 
 
 def _split_crowded(members: DataFrame, bands: DataFrame, settings: LineSettings) -> DataFrame:
-    """The ``bands`` with each crowded bucket cut into finer ones, which loses none of its links."""
+    """The ``bands`` with each crowded bucket cut into finer ones, which loses none of its links.
+
+    A line may be in a crowded bucket of every band, and gets many finer keys in each, of which few
+    are shared. So its text is stored once, and the buckets are cut a share at a time.
+    """
     crowded = materialize(bands.groupBy("key").count().where(F.col("count") > CROWDED_BUCKET))
     if crowded.isEmpty():
         return bands
     hot = HotKeys(bands, "key")
-    crowd = materialize(lookup(bands, crowded, hot).join(members, "member"))
+    buckets = F.collect_list(F.struct("key", "count")).alias("buckets")
+    crowd = lookup(bands, crowded, hot).groupBy("member").agg(buckets)
+    crowd = materialize(crowd.join(members, "member"))
+    volume = crowd.agg(F.sum(F.size("buckets").cast("bigint") * F.octet_length("text"))).first()[0]
+    passes = min(pass_count(members, CUT_BYTES * volume), crowded.count())
+    entries = crowd.select("member", "text", F.inline("buckets"))
+    shares = (entries.where(bucket(passes, "key") == share) for share in range(passes))
+    cut = [staged(bands.sparkSession, partial(_cut_buckets, share, settings)) for share in shares]
+    return materialize(reduce(DataFrame.unionByName, cut, lookup(bands, crowded, hot, "left_anti")))
+
+
+def _cut_buckets(crowd: DataFrame, settings: LineSettings) -> DataFrame:
+    """``key, member`` for the finer buckets in which lines of ``crowd`` have to meet."""
     finer = against_sample(
         crowd.withColumn("parts", F.ceil(F.col("count") / CROWDED_BUCKET)),
         "key",
@@ -173,8 +192,7 @@ def _split_crowded(members: DataFrame, bands: DataFrame, settings: LineSettings)
     )
     # Lines that all stay in the old bucket meet there, and have no use for a finer one.
     uses = finer.groupBy("key").agg(F.expr("count(*) > 1 AND NOT bool_and(stays) AS is_needed"))
-    shared = lookup(finer.drop("stays"), uses.where("is_needed"), "key", "left_semi")
-    return materialize(lookup(bands, crowded, hot, "left_anti").unionByName(shared))
+    return lookup(finer.drop("stays"), uses.where("is_needed"), "key", "left_semi")
 
 
 def _finer_keys(settings: LineSettings, lines: pa.Table, sample: pa.Array) -> pa.Table:

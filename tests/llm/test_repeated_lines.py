@@ -123,6 +123,21 @@ def test_lines_of_one_template_are_not_compared_with_each_other(spark, small_cro
     assert sum(travelled) < len(rows)
 
 
+def test_crowded_buckets_are_cut_a_share_at_a_time(spark, small_crowds, monkeypatch):
+    against_sample, shares = repeated_lines.against_sample, []
+
+    def watched(rows, *arguments):
+        shares.append(rows.count())
+        return against_sample(rows, *arguments)
+
+    monkeypatch.setattr(repeated_lines, "against_sample", watched)
+    rows = [(i, f"{prose(i % 5, 60)} {i}") for i in range(300)]
+    with settings(spark, SMALL_BLOCKS):
+        result = texts_of(remove_repeated_lines(documents(spark, rows)))
+    assert result == {doc: text if doc < 5 else "" for doc, text in rows}
+    assert max(shares) < sum(shares) / 2
+
+
 def test_empty_table(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []
 
