@@ -4,6 +4,9 @@ The texts, called *members*, are clustered by their keys, and clusters are packe
 member is compared inside its own block, and visits another block only if it shares a key with a
 member there. A group of copies thus travels once, instead of once per pair or per key. A cluster
 that is too large for a block is spread over several, and a block with too many visitors is copied.
+
+Texts also share keys by chance, the more often the larger the corpus. So visits are planned without
+the texts, and blocks are compared in passes, each of which frees its shuffle before the next.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 from nextshelf.functions.arrays import run_starts
 from nextshelf.functions.draws import bucket
 from nextshelf.limits import Limits, pieces
-from nextshelf.llm.frames import batched, text_chunks, with_fields
+from nextshelf.llm.frames import batched, staged, text_chunks, with_fields
 from nextshelf.llm.ragged import flat_bytes, gathered, scramble, to_binary
 from nextshelf.llm.union_find import join_forests
 from nextshelf.operators.skew import HotKeys, lookup
@@ -149,23 +152,25 @@ def link_members(
     groups in the form of the result. By default they are found by ``compare`` within random parts,
     and then ``links`` means nothing.
     """
-    block_bytes = BYTES_PER_TASK_ROW * Limits.of(members.sparkSession).task_rows
+    spark = members.sparkSession
+    block_bytes = BYTES_PER_TASK_ROW * Limits.of(spark).task_rows
     hot_keys = HotKeys(postings, "key")
     firsts = postings.groupBy("key").agg(F.min("member").alias("first"))
-    clustered = (
+    weights = members.select("member", (F.octet_length("text") + MEMBER_BYTES).alias("weight"))
+    clustered = materialize(
         lookup(postings, firsts, hot_keys)
         .repartition("member")
         .groupBy("member")
         .agg(F.min("first").alias("cluster"), F.collect_list("key").alias("keys"))
-        .join(members, "member")
-        .withColumns({"weight": F.octet_length("text") + MEMBER_BYTES, "connected": F.lit(False)})
+        .join(weights, "member")
+        .withColumn("connected", F.lit(False))
     )
-    clustered = materialize(clustered)
     homes, total, largest = _homes(clustered, block_bytes)
 
     forests = []
     if largest > block_bytes:
-        known = materialize((connect or partial(_mingle, compare))(homes.where("parts > 1")))
+        connect, crowd = connect or partial(_mingle, compare), homes.where("parts > 1")
+        known = staged(spark, lambda: connect(materialize(crowd.join(members, "member"))))
         forests.append(known)
         regrouped = clustered.join(known, "member", "left").withColumns(
             {"cluster": F.coalesce("root", "cluster"), "connected": F.col("root").isNotNull()}
@@ -174,7 +179,11 @@ def link_members(
 
     block = F.pmod(F.col("unit"), F.lit(pieces(total, block_bytes)))
     visits = materialize(_visits(homes, hot_keys, block))
-    forests.append(_compare_tiles(_tiles(homes, visits, block, 2 * block_bytes), compare))
+    routes = materialize(homes.join(_routes(visits, 2 * block_bytes), "member"))
+    tiles = _tiles(materialize(routes.join(members, "member")), block)
+    passes = pass_count(members, visits.agg(F.sum("weight")).first()[0] or 0)
+    for share in range(passes):
+        forests.append(_compare_tiles(tiles.where(F.col("block") % passes == share), compare))
     forests = reduce(DataFrame.unionByName, forests)
     links = forests.groupBy("member").agg(F.sum("links").alias("links"))
     return join_forests(forests).join(links, "member", "left")
@@ -230,10 +239,16 @@ def _visits(homes: DataFrame, hot_keys: HotKeys, block: Column) -> DataFrame:
     return meetings.select("member", "weight", block.alias("block")).distinct()
 
 
-def _tiles(homes: DataFrame, visits: DataFrame, block: Column, caller_bytes: int) -> DataFrame:
-    """Each copy of a block has all its members as hosts, and a share of the visitors as callers."""
+def _routes(visits: DataFrame, caller_bytes: int) -> DataFrame:
+    """``member, route``: each ``block`` that it visits, with the ``tiles`` that are its copies."""
     copies = visits.groupBy("block").agg(F.ceil(F.sum("weight") / caller_bytes).alias("tiles"))
-    rows = homes.join(lookup(visits.drop("weight"), copies, "block"), "member")
+    stops = lookup(visits.drop("weight"), materialize(copies), "block").repartition("member")
+    return stops.groupBy("member").agg(F.collect_list(F.struct("block", "tiles")).alias("route"))
+
+
+def _tiles(routed: DataFrame, block: Column) -> DataFrame:
+    """Each copy of a block has all its members as hosts, and a share of the visitors as callers."""
+    rows = routed.select("*", F.inline("route")).drop("route")
     own = bucket(F.col("tiles"), "block", "member").cast("bigint")
     is_host = F.col("block") == block
     places = F.when(is_host, F.sequence(F.lit(0), F.col("tiles") - 1)).otherwise(F.array(own))

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from nextshelf.llm import jobs, repeated_lines
+from nextshelf.llm import blocking, jobs, repeated_lines
 from nextshelf.llm.repeated_lines import LineSettings, remove_repeated_lines, signatures
 from tests.helpers import settings
 from tests.llm.samples import (
@@ -138,6 +138,17 @@ def test_crowded_buckets_are_cut_a_share_at_a_time(spark, small_crowds, monkeypa
     assert max(shares) < sum(shares) / 2
 
 
+def test_lines_that_meet_by_chance_travel_a_share_at_a_time(spark, travelled, monkeypatch):
+    monkeypatch.setattr(blocking, "MIN_PASS_BLOCKS", 16)
+    lines = [prose(seed, 30) for seed in range(200)]
+    rows = list(enumerate([*lines, lines[7] + "!"]))
+    with settings(spark, SMALL_BLOCKS):
+        result = remove_repeated_lines(documents(spark, rows), LineSettings(bands=40, rows=1))
+        assert texts_of(result) == deduplicated_by_hand(rows)
+    assert sum(travelled) > 4 * len(rows)
+    assert max(travelled) < sum(travelled) / 2
+
+
 def test_empty_table(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []
 
