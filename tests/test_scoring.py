@@ -11,7 +11,7 @@ from nextshelf.operators import metrics
 from nextshelf.operators.factor_model import FactorModel
 from nextshelf.operators.placement import place_positives
 from nextshelf.operators.shells import Shells
-from nextshelf.operators.top_k import COSINE, top_k
+from nextshelf.operators.top_k import COSINE, NEGATIVE_DISTANCE, top_k
 from tests.brute_force import Model, shelves
 from tests.helpers import assert_same_rows
 from tests.helpers import settings as session_settings
@@ -126,6 +126,28 @@ def test_hopeless_shards_are_never_sent(spark, monkeypatch):
     assert tiles.items.select("book_id").distinct().count() < 10_000 / 3
 
 
+def test_long_lists_from_many_shards_are_finished_without_a_shuffle(spark, capsys):
+    model, _ = made_up("coarse", users=30, books=3_000)
+    with session_settings(spark, {"spark.nextshelf.shard_vectors": 700}):
+        lists = as_spark(spark, model).recommend(500)
+    lists.explain()
+    after_scoring = capsys.readouterr().out.split("InArrow")[0]
+    assert "Exchange" not in after_scoring
+    assert_same_rows(lists, model.lists(500))
+
+
+def test_nearest_vectors_are_found_across_shards(spark):
+    model, _ = made_up("coarse", users=20, books=1_000)
+    vectors = as_spark(spark, model)
+    with session_settings(spark, {"spark.nextshelf.shard_vectors": 100}):
+        found = top_k(vectors.users, vectors.books, 5, NEGATIVE_DISTANCE).drop("score")
+    expected = []
+    for user, own in model.users.items():
+        squares = sorted((np.square(own - other).sum(), id_) for id_, other in model.books.items())
+        expected += [(user, place, book) for place, (_, book) in enumerate(squares[:5], 1)]
+    assert_same_rows(found, expected)
+
+
 def test_the_first_ids_stand_for_a_group_of_equal_vectors(spark):
     vectors = np.random.default_rng(0).normal(size=(7, 20))
     books = {book: vectors[book % 7] for book in range(63)}
