@@ -2,6 +2,7 @@
 
 import json
 import math
+import time
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timezone
@@ -152,6 +153,20 @@ def run_ahead(request, test_name, run):
         return {name: pool.submit(run, name) for name in names}
 
 
+def shuffle_files(spark):
+    """The names of the shuffle files that the local session has on disk."""
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirs()
+    return {file.name for top in folders for file in Path(top.getPath()).glob("*/shuffle_*.data")}
+
+
+def lasting_shuffle_files(spark, before):
+    """The shuffle files that are new, after Spark has had a moment to free them."""
+    deadline = time.monotonic() + 3
+    while (new := shuffle_files(spark) - before) and time.monotonic() < deadline:
+        time.sleep(0.1)
+    return new
+
+
 def report_in(folder):
     return json.loads((Path(folder) / "report.json").read_text())
 
