@@ -147,7 +147,8 @@ def run_ahead(request, test_name, run):
 
     Small jobs spend their time waiting, so running several at once saves minutes.
     """
-    cases = (item for item in request.session.items if item.originalname == test_name)
+    own = (item for item in request.session.items if item.module is request.module)
+    cases = (item for item in own if item.originalname == test_name)
     names = dict.fromkeys(case.callspec.params["name"] for case in cases)
     with ThreadPoolExecutor(4) as pool:
         return {name: pool.submit(run, name) for name in names}
