@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from nextshelf.functions.screening import Screen
-from nextshelf.operators import metrics
+from nextshelf.operators import metrics, placement
 from nextshelf.operators.factor_model import FactorModel
 from nextshelf.operators.placement import place_positives
 from nextshelf.operators.shells import Shells
@@ -109,6 +109,27 @@ def test_auc_and_precision_are_exact(spark, kind):
     assert_same_rows(found, expected)
 
 
+def test_auc_tiles_are_scored_a_bounded_number_at_a_time(spark, monkeypatch):
+    score_tiles, passes = placement.score_tiles, []
+
+    def watched(users, books, tiles, *arguments):
+        passes.append(tiles)
+        return score_tiles(users, books, tiles, *arguments)
+
+    monkeypatch.setattr(placement, "score_tiles", watched)
+    model, pairs = made_up("coarse", users=40, books=300)
+    rows = as_pairs(spark, pairs).selectExpr("'val' AS split", "*")
+    limits = {"spark.nextshelf.shard_vectors": 60, "spark.nextshelf.block_vectors": 1}
+    with session_settings(spark, limits):
+        found = metrics.user_auc(place_positives(as_spark(spark, model), rows, 10), [10])
+    expected = [
+        ("val", user, len(books), model.auc(user, books), model.precision(user, books, 10))
+        for user, books in shelves(pairs).items()
+    ]
+    assert_same_rows(found, expected)
+    assert sum(passes) == 100 and max(passes) <= 64
+
+
 def test_hopeless_shards_are_never_sent(spark, monkeypatch):
     inner_tiles, planned = Shells.inner_tiles, []
 
