@@ -11,6 +11,7 @@ from nextshelf.operators import metrics, placement
 from nextshelf.operators.factor_model import FactorModel
 from nextshelf.operators.placement import place_positives
 from nextshelf.operators.shells import Shells
+from nextshelf.operators.tiles import Grid
 from nextshelf.operators.top_k import COSINE, NEGATIVE_DISTANCE, top_k
 from tests.brute_force import Model, shelves
 from tests.helpers import assert_same_rows
@@ -112,9 +113,9 @@ def test_auc_and_precision_are_exact(spark, kind):
 def test_auc_tiles_are_scored_a_bounded_number_at_a_time(spark, monkeypatch):
     score_tiles, passes = placement.score_tiles, []
 
-    def watched(users, books, tiles, *arguments):
-        passes.append(tiles)
-        return score_tiles(users, books, tiles, *arguments)
+    def watched(users, books, count, *arguments):
+        passes.append(count)
+        return score_tiles(users, books, count, *arguments)
 
     monkeypatch.setattr(placement, "score_tiles", watched)
     model, pairs = made_up("coarse", users=40, books=300)
@@ -157,6 +158,22 @@ def test_long_lists_from_many_shards_are_finished_without_a_shuffle(spark, capsy
     assert_same_rows(lists, model.lists(500))
 
 
+def test_short_lists_need_few_copies_of_the_catalogue(spark, monkeypatch):
+    to_every_block, copies = Grid.to_every_block, []
+
+    def watched(grid, *arguments):
+        copies.append(grid.blocks)
+        return to_every_block(grid, *arguments)
+
+    monkeypatch.setattr(Grid, "to_every_block", watched)
+    vectors = dict(enumerate(np.float32(np.random.default_rng(1).normal(size=(512, SIZE)))))
+    model = as_spark(spark, Model(vectors, vectors))
+    with session_settings(spark, {"spark.nextshelf.block_vectors": 2}):
+        found = top_k(model.users, model.books, 1, COSINE).drop("score")
+    assert_same_rows(found, [(book, 1, book) for book in vectors])
+    assert copies == [8]
+
+
 def test_nearest_vectors_are_found_across_shards(spark):
     model, _ = made_up("coarse", users=20, books=1_000)
     vectors = as_spark(spark, model)
