@@ -1,18 +1,21 @@
 """Exact top-k lists and AUC, on vectors chosen to trip up the single-precision screening."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from nextshelf.functions.arrays import to_lists
 from nextshelf.functions.screening import Screen
 from nextshelf.operators import metrics, placement
 from nextshelf.operators.factor_model import FactorModel
 from nextshelf.operators.placement import place_positives
 from nextshelf.operators.shells import Shells
 from nextshelf.operators.tiles import Grid
-from nextshelf.operators.top_k import COSINE, NEGATIVE_DISTANCE, top_k
+from nextshelf.operators.top_k import COSINE, DOT, NEGATIVE_DISTANCE, _Lists, top_k
 from tests.brute_force import Model, shelves
 from tests.helpers import assert_same_rows
 from tests.helpers import settings as session_settings
@@ -174,6 +177,21 @@ def test_short_lists_need_few_copies_of_the_catalogue(spark, monkeypatch):
     assert copies == [8]
 
 
+def test_a_task_holds_its_long_lists_only_once():
+    ids, features = np.arange(8_192), np.random.default_rng(2).normal(size=(8_192, SIZE))
+    vectors = pa.table({"query": ids, "item": ids, "features": to_lists(features)})
+    tracemalloc.start()
+    try:
+        lists = _Lists(vectors, 100, DOT)
+        lists.offer(vectors[:150], vectors[:0])
+        sizes = [len(batch) for batch in lists.batches()]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert sum(sizes) == 819_200 and max(sizes) == 25_600
+    assert peak < 30 * sum(sizes)
+
+
 def test_nearest_vectors_are_found_across_shards(spark):
     model, _ = made_up("coarse", users=20, books=1_000)
     vectors = as_spark(spark, model)
