@@ -11,7 +11,7 @@ from nextshelf.functions.vectors import dot
 from nextshelf.operators.skew import HotKeys, lookup
 from nextshelf.operators.top_k import top_k
 from nextshelf.sources.storage import Location, materialize
-from nextshelf.sources.tables import PAIR, VECTOR_SIZE, stack, table_path
+from nextshelf.sources.tables import VECTOR_SIZE, stack, table_path
 
 SIDES = ("user", "book")
 ENTITY = ["side", "entity_id"]
@@ -82,8 +82,7 @@ class FactorModel:
 
     def recommend(self, k: int, shelves: DataFrame | None = None) -> DataFrame:
         """``user_id, place, book_id, score``: each user's best books outside ``shelves``."""
-        exclude = None if shelves is None else self.known(shelves.select(PAIR)).distinct()
-        return top_k(self.users, self.books, k, exclude=exclude)
+        return top_k(self.users, self.books, k, exclude=shelves)
 
 
 @dataclass(frozen=True)

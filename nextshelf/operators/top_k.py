@@ -86,8 +86,9 @@ def top_k(
     """``<query id>, place, <item id>, score``, best first, ties to the smaller item id.
 
     ``queries`` and ``items`` each have a unique id, named differently, followed by ``features``.
-    ``exclude`` holds distinct id pairs to leave out. A pair goes only to its own tile and is masked
-    before the selection, so lists are complete however much a query excludes.
+    ``exclude`` holds id pairs to leave out, which may be repeated, unknown or null. A pair goes
+    only to its own tile and is masked before the selection, so lists are complete however much a
+    query excludes.
 
     A task keeps the lists of a block of queries while the catalogue passes by, so no list is
     shuffled. A catalogue that is too large to pass at once is cut into ``Shells``. A block meets
@@ -105,8 +106,11 @@ def top_k(
     outer = items.where((F.col("shell") == 0) & F.lit(query_count > 0))
 
     factor = min(BLOCK_QUERIES, pieces(BLOCK_ENTRIES, k))
+    pairs = None
     if exclude is not None:
-        exclude = materialize(lookup(exclude, items.select(item, "shell"), item))
+        exclude = lookup(exclude.select(query, item), items.select(item, "shell"), item).distinct()
+        exclude = materialize(exclude)
+        pairs = lookup(exclude.where("shell = 0"), queries.select(query), query, "left_semi")
         most_pairs = exclude.groupBy("shell").count().agg(F.max("count")).first()[0] or 0
         blocks = pieces(most_pairs, PAIR_ROWS_FACTOR * limits.task_rows)
         factor = min(factor, pieces(query_count, blocks * limits.block_vectors))
@@ -114,9 +118,7 @@ def top_k(
     best_of = partial(_best_of_shells, k=k, metric=metric, tasks=grid.tiles)
     asking = queries.withColumn("tile", grid.block(query))
     offered = grid.to_every_block(outer, F.lit(0))
-    pairs = None
-    if exclude is not None:
-        pairs = exclude.where("shell = 0").withColumn("tile", grid.block(query))
+    pairs = None if pairs is None else pairs.withColumn("tile", grid.block(query))
     if not shells:
         return best_of(asking, offered, pairs)
 

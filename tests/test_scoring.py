@@ -192,6 +192,24 @@ def test_a_task_holds_its_long_lists_only_once():
     assert peak < 30 * sum(sizes)
 
 
+@pytest.mark.parametrize("shard", [100, 1_000])
+def test_shelves_need_no_cleaning_and_few_copies_of_the_catalogue(spark, monkeypatch, shard):
+    to_every_block, copies = Grid.to_every_block, []
+
+    def watched(grid, *arguments):
+        copies.append(grid.blocks)
+        return to_every_block(grid, *arguments)
+
+    monkeypatch.setattr(Grid, "to_every_block", watched)
+    model, pairs = made_up("coarse", users=60, books=300)
+    book = pairs[0][1]
+    dirty = as_pairs(spark, [*pairs, *pairs[::2], (None, book), (99, book), (3, None), (3, 1)])
+    limits = {"spark.nextshelf.shard_vectors": shard, "spark.nextshelf.block_vectors": 1}
+    with session_settings(spark, limits):
+        assert_same_rows(as_spark(spark, model).recommend(10, dirty), model.lists(10, pairs))
+    assert copies == [8]
+
+
 def test_nearest_vectors_are_found_across_shards(spark):
     model, _ = made_up("coarse", users=20, books=1_000)
     vectors = as_spark(spark, model)
