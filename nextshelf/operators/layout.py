@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from contextlib import closing
 from functools import partial
 
 import numpy as np
@@ -20,10 +21,12 @@ from pyspark.sql import functions as F
 from nextshelf.functions.arrays import run_starts, to_lists, to_matrix
 from nextshelf.functions.draws import uniform
 from nextshelf.functions.tsne import Patch, neighbour_weights
-from nextshelf.limits import pieces
+from nextshelf.limits import pieces, training_blocks
+from nextshelf.operators.links import BLOCK_LINKS_FACTOR
 from nextshelf.operators.moments import with_principal_coordinates
+from nextshelf.operators.patches import PatchGraph, PatchKernel, Seating
 from nextshelf.operators.ranks import with_rank
-from nextshelf.operators.skew import HotKeys, lookup
+from nextshelf.operators.skew import lookup
 from nextshelf.operators.tiles import score_tiles
 from nextshelf.operators.top_k import NEGATIVE_DISTANCE, top_k
 from nextshelf.session import concurrently
@@ -88,16 +91,16 @@ def tsne_layout(
     if patches == 1:
         # Without a second patch there is nothing to exchange between the stages.
         whole = (table.withColumn("tile", F.lit(0)) for table in (places, edges))
-        places = state.advance(score_tiles(*whole, 1, partial(move, boosts, None), schema))
+        move_all = partial(_move_whole_map, partial(move, boosts, None))
+        places = state.advance(score_tiles(*whole, 1, move_all, schema))
     else:
-        hubs = {end: HotKeys(edges, end) for end in ("point", "other")}
-        for stage, boost in enumerate(boosts):
-            tiled, grid = _cut(places, count, patches, stage * GOLDEN_ANGLE, state)
-            theirs = tiled.selectExpr("point AS other", "x", "y")
-            pulls = lookup(edges, tiled.select("point", "tile"), hubs["point"])
-            pulls = lookup(pulls, theirs, hubs["other"])
-            moved = score_tiles(tiled, pulls, patches, partial(move, [boost], grid), schema)
-            places = state.advance(moved)
+        blocks = training_blocks(points.sparkSession, 2 * degree * count, BLOCK_LINKS_FACTOR)
+        seating = Seating(count, patches, min(blocks, patches))
+        with closing(PatchGraph(edges, seating)) as neighbourhood:
+            for stage, boost in enumerate(boosts):
+                seated, grid = _cut(places, patches, stage * GOLDEN_ANGLE, state)
+                moved = neighbourhood.map_patches(seated, partial(move, [boost], grid), schema)
+                places = state.advance(moved)
     return lookup(rows, places, "point").select(*points.columns, "x", "y")
 
 
@@ -132,11 +135,11 @@ def _edges(
 
 
 def _cut(
-    places: DataFrame, count: int, patches: int, angle: float, state: IterationState
+    places: DataFrame, patches: int, angle: float, state: IterationState
 ) -> tuple[DataFrame, np.ndarray]:
-    """The places with their ``tile`` and grid ``cell``, and the sums of 1, x, y, x² + y² by cell.
+    """The places with their ``seat`` and grid ``cell``, and the sums of 1, x, y, x² + y² by cell.
 
-    Patches are equal shares of the points along strips that run to and fro across the map.
+    Seats number the points along strips, as wide as a patch, that run to and fro across the map.
     """
     spread = round(places.agg(F.sqrt(F.var_pop("x") + F.var_pop("y"))).first()[0], 3) or 1
     x, y, cos, sin = F.col("x"), F.col("y"), math.cos(angle), math.sin(angle)
@@ -144,25 +147,29 @@ def _cut(
     along = (y * cos - x * sin) * (1 - 2 * F.pmod(strip, F.lit(2)))
     ranked = with_rank(places.withColumn("path", F.struct(strip, along, "point")), "path")
     column, row = (f"width_bucket({axis} / {spread}D, -2, 2, {GRID_SIDE - 2})" for axis in "xy")
-    tile = f"int(rows_before div {pieces(count, patches)}) AS tile"
     square = f"{row} * {GRID_SIDE} + {column} AS cell"
-    tiled = state.advance(ranked.selectExpr("point", "x", "y", tile, square))
+    seated = state.advance(ranked.selectExpr("point", "x", "y", "rows_before AS seat", square))
     grid = np.zeros((GRID_SIDE**2, 4))
-    sums = tiled.groupBy("cell").agg(F.count("*"), F.sum(x), F.sum(y), F.sum(x * x + y * y))
+    sums = seated.groupBy("cell").agg(F.count("*"), F.sum(x), F.sum(y), F.sum(x * x + y * y))
     for cell, *totals in sums.collect():
         grid[cell] = totals
-    return tiled, grid
+    return seated, grid
+
+
+def _move_whole_map(move: PatchKernel, own: pa.Table, edges: pa.Table) -> dict:
+    """Inputs are sorted first, so a retry repeats it exactly. Ids serve as seats."""
+    own = own.sort_by("point")
+    edges = edges.sort_by([(column, "ascending") for column in ("point", "other", "weight")])
+    return move(own.append_column("seat", own["point"]), edges)
 
 
 def _move_patch(
     rate: float, boosts: Sequence[float], grid: np.ndarray | None, own: pa.Table, edges: pa.Table
 ) -> dict:
-    """Inputs are sorted first, so a retry repeats it exactly. Places are relative to the patch."""
-    own = own.sort_by("point")
-    edges = edges.sort_by([(column, "ascending") for column in ("point", "other", "weight")])
+    """The new places of a patch's points. While they move, places are relative to the patch."""
     places = _places(own)
     middle = places.mean()
-    targets = pc.index_in(edges["other"], own["point"]).fill_null(-1).to_numpy().astype(np.intp)
+    targets = pc.index_in(edges["other"], own["seat"]).fill_null(-1).to_numpy().astype(np.intp)
     outside = np.flatnonzero(targets < 0)
     targets[outside] = len(own) + np.arange(len(outside))
     patch = Patch(

@@ -1,12 +1,15 @@
 import json
 from collections import Counter, defaultdict
+from contextlib import closing
 
 import numpy as np
 import pytest
 from pytest import approx
 
 from nextshelf.operators import layout
+from nextshelf.operators.patches import PatchGraph, Seating
 from nextshelf.plans import maps
+from nextshelf.sources.storage import materialize
 from nextshelf.statements import sql_statements
 from tests.brute_force import shared_neighbours
 from tests.helpers import (
@@ -14,6 +17,7 @@ from tests.helpers import (
     report_in,
     rows_of,
     settings,
+    shuffled_bytes,
     sql,
     stored,
     within_chance,
@@ -90,6 +94,39 @@ def test_many_patches_honour_the_perplexity_and_repeat_exactly(spark, small_dir,
         assert laid_out(3) == narrow
 
 
+def test_a_stage_shuffles_few_bytes_per_edge(spark, monkeypatch):
+    monkeypatch.setattr(layout, "PATCH_POINTS", 200)
+    vectors = np.random.default_rng(0).normal(size=(4_000, 1, 6)).tolist()
+    points = materialize(spark.createDataFrame(vectors, "features array<float>"))
+
+    def moved(stages):
+        return shuffled_bytes(spark, lambda: layout.tsne_layout(points, 8, boosts=[1] * stages))
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert 0 < moved(2) - moved(1) < 16 * (2 * 24 * len(vectors))
+
+
+def test_every_patch_gets_its_edges_with_the_places_of_their_ends(spark):
+    rng = np.random.default_rng(1)
+    seats = dict(zip(range(-25, 25), rng.permutation(50).tolist()))
+    pairs = [(point, other) for point in seats for other in (7, int(rng.integers(-25, 25)))]
+    edges = [(*ends, n / 4) for n, pair in enumerate(pairs) for ends in (pair, pair[::-1])]
+    places = [(point, point / 3, point / 7, seat) for point, seat in seats.items()]
+
+    def listed(own, edges):
+        patch = np.full(len(edges), own["seat"].to_numpy().min())
+        return {"patch": patch, **{name: edges[name] for name in edges.column_names}}
+
+    links = spark.createDataFrame(edges, "point bigint, other bigint, weight double")
+    seated = spark.createDataFrame(places, "point bigint, x double, y double, seat bigint")
+    schema = "patch bigint, point bigint, other bigint, weight double, x double, y double"
+    with closing(PatchGraph(links, Seating(50, patches=7, regions=3))) as graph:
+        assert_same_rows(
+            graph.map_patches(seated, listed, schema),
+            [(seats[p] // 8 * 8, p, seats[o], weight, o / 3, o / 7) for p, o, weight in edges],
+        )
+
+
 def test_labelled_map_has_every_entry_with_its_genres(spark, medium_dir, out):
     result = maps.genre_map_from_files(spark, medium_dir, out)
     points = {row[:3]: row[3:] for row in rows_of(result)}
