@@ -11,6 +11,8 @@ from nextshelf.functions.arrays import unit_rows
 # Scores that are computed together. They fit a core's cache, which makes them several times faster.
 STRIPE_SCORES = 131_072
 BINNED_QUERIES = 64
+# Items are centred this many at a time, which spares double-precision copies of the whole tile.
+CENTRED_ITEMS = 2_048
 
 
 class Screen:
@@ -23,15 +25,18 @@ class Screen:
     def __init__(self, items: np.ndarray, tolerance: float = 0.0) -> None:
         count, size = items.shape
         self.centre = items.mean(axis=0)
-        centred = items - self.centre
-        lengths = np.linalg.norm(centred, axis=1)
+        parts = [slice(start, start + CENTRED_ITEMS) for start in range(0, count, CENTRED_ITEMS)]
+        lengths = np.hstack([np.linalg.norm(items[part] - self.centre, axis=1) for part in parts])
         self.scale = lengths.max() or 1.0
         self.lengths = (lengths / self.scale).astype(np.float32)
         longest = np.linalg.norm(self.centre) + self.scale
         exact_slack = size * 2.0**-50 * longest + 2 * tolerance * (1 + longest)
         self.margin = (size + 4) * 2.0**-22 + exact_slack / self.scale
+        self.vectors = np.empty((count, size + 1), np.float32)
+        for part in parts:
+            self.vectors[part, :-1] = (items[part] - self.centre) / self.scale
         # All items tie for an all-zero query. A last component makes it prefer the first ones.
-        self.vectors = np.c_[centred / self.scale, -np.arange(count) / count].astype(np.float32)
+        self.vectors[:, -1] = -np.arange(count) / count
 
     def contenders(
         self,

@@ -250,10 +250,10 @@ class _Lists:
             return
         k, metric = self.k, self.metric
         most_excluded = pc.max(pc.value_counts(excluded["query"]).field("counts")).as_py() or 0
-        items = _without_spare_copies(items.sort_by("item"), k + most_excluded)
-        banned_rows, banned_columns = _positions(excluded, self.ids, items["item"])
-        item_ids, item_vectors = items["item"].to_numpy(), to_matrix(items["features"])
-        screen = Screen(metric.item_form(item_vectors), metric.tolerance)
+        ids, item_vectors = _without_spare_copies(items, k + most_excluded)
+        banned_rows, banned_columns = _positions(excluded, self.ids, ids)
+        screen = Screen(metric.item_form(np.asarray(item_vectors, np.float64)), metric.tolerance)
+        item_ids = ids.to_numpy()
 
         for first in range(0, len(self.ids), SCREENED_QUERIES):
             some = self.vectors[first : first + SCREENED_QUERIES]
@@ -310,22 +310,30 @@ def _rank(
     scores = np.empty(len(rows))
     for start in range(0, len(rows), SCORED_PAIRS):
         part = slice(start, start + SCORED_PAIRS)
-        scores[part] = metric.exact(queries.take(rows[part], 0), items.take(columns[part], 0))
+        theirs = np.asarray(items.take(columns[part], 0), np.float64)
+        scores[part] = metric.exact(queries.take(rows[part], 0), theirs)
     _, levels = np.unique(-metric.sort_key(scores), return_inverse=True)
     order = np.argsort((rows * len(scores) + levels) * len(items) + columns)
     best = order[run_positions(rows[order]) < k]
     return best, scores[best]
 
 
-def _without_spare_copies(items: pa.Table, useful: int) -> pa.Table:
-    """Equal vectors tie for every query, so only the first ``useful`` of them can be listed."""
-    bits = to_matrix(items["features"]).view(np.uint64)
+def _without_spare_copies(items: pa.Table, useful: int) -> tuple[pa.ChunkedArray, np.ndarray]:
+    """The sorted ids that can be listed, and their vectors in the precision they came in.
+
+    Equal vectors tie for every query, so only the first ``useful`` of them are among those.
+    """
+    vectors = pc.list_flatten(items["features"]).to_numpy().reshape(len(items), -1)
+    bits, by_id = vectors.view(f"u{vectors.itemsize}"), pc.sort_indices(items["item"]).to_numpy()
+    starts = range(0, len(items), SCORED_PAIRS)
     # The hash is in integers, since a floating-point product may round equal rows differently.
-    hashes = bits @ np.random.default_rng(0).integers(2**64, size=bits.shape[1], dtype=np.uint64)
-    order = np.argsort(hashes, kind="stable")
-    differs = np.diff(bits.take(order, 0), axis=0).any(axis=1)
-    copy_no = run_positions(np.cumsum(np.r_[True, differs]))
-    return items.take(np.sort(order[copy_no < useful]))
+    factors = np.random.default_rng(0).integers(2**64, size=bits.shape[1], dtype=np.uint64)
+    hashes = np.concatenate([bits[start : start + SCORED_PAIRS] @ factors for start in starts])
+    order = np.argsort(hashes[by_id], kind="stable")
+    runs = (bits[by_id[order[start : start + SCORED_PAIRS + 1]]] for start in starts)
+    differs = np.concatenate([[True], *(np.diff(run, axis=0).any(axis=1) for run in runs)])
+    kept = by_id[np.sort(order[run_positions(np.cumsum(differs)) < useful])]
+    return items["item"].take(kept), vectors[kept]
 
 
 def _positions(

@@ -192,6 +192,21 @@ def test_a_task_holds_its_long_lists_only_once():
     assert peak < 30 * sum(sizes)
 
 
+def test_a_task_makes_few_copies_of_a_shard():
+    ids, features = np.arange(100_000), np.random.default_rng(2).random((100_000, 20), np.float32)
+    vectors = pa.table({"query": ids, "item": ids, "features": to_lists(features)})
+    lists = _Lists(vectors[:8], 10, DOT)
+    tracemalloc.start()
+    try:
+        lists.offer(vectors, vectors[:0])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    best = np.argsort(-np.float64(features[:8]) @ features.T)[:, :10]
+    assert next(lists.batches())["item"].to_pylist() == best.ravel().tolist()
+    assert peak < 5 * features.nbytes
+
+
 @pytest.mark.parametrize("shard", [100, 1_000])
 def test_shelves_need_no_cleaning_and_few_copies_of_the_catalogue(spark, monkeypatch, shard):
     to_every_block, copies = Grid.to_every_block, []
