@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -93,6 +93,8 @@ def top_k(
     A task keeps the lists of a block of queries while the catalogue passes by, so no list is
     shuffled. A catalogue that is too large to pass at once is cut into ``Shells``. A block meets
     the outermost, and those that could beat the ``k``-th item that one of its queries has there.
+    For that, queries are dealt anew, and their excluded pairs with them. If those are more than the
+    copies of items that it could save, every block meets all shells in a single pass instead.
     """
     _check_length(k)
     spark = queries.sparkSession
@@ -103,22 +105,27 @@ def top_k(
     if item_count > limits.shard_vectors and query_count:
         shells = Shells.of(items, item_count, metric.item_form)
     items = shells.items if shells else items.withColumn("shell", F.lit(0))
-    outer = items.where((F.col("shell") == 0) & F.lit(query_count > 0))
 
-    factor = min(BLOCK_QUERIES, pieces(BLOCK_ENTRIES, k))
-    pairs = None
+    factor, pair_count = min(BLOCK_QUERIES, pieces(BLOCK_ENTRIES, k)), 0
     if exclude is not None:
-        exclude = lookup(exclude.select(query, item), items.select(item, "shell"), item).distinct()
-        exclude = materialize(exclude)
-        pairs = lookup(exclude.where("shell = 0"), queries.select(query), query, "left_semi")
-        most_pairs = exclude.groupBy("shell").count().agg(F.max("count")).first()[0] or 0
+        exclude = exclude.select(query, item).where(F.col(query).isNotNull())
+        exclude = materialize(lookup(exclude, items.select(item, "shell"), item).distinct())
+        sizes = exclude.groupBy("shell").count().agg(F.max("count"), F.sum("count"))
+        most_pairs, pair_count = (size or 0 for size in sizes.first())
         blocks = pieces(most_pairs, PAIR_ROWS_FACTOR * limits.task_rows)
         factor = min(factor, pieces(query_count, blocks * limits.block_vectors))
     grid = Grid.plan(spark, query_count, min(item_count, limits.shard_vectors), factor)
     best_of = partial(_best_of_shells, k=k, metric=metric, tasks=grid.tiles)
     asking = queries.withColumn("tile", grid.block(query))
+    pairs = None if exclude is None else exclude.withColumn("tile", grid.block(query))
+    if shells and pair_count > grid.blocks * (item_count - limits.shard_vectors):
+        whole = replace(grid, items=item_count)
+        return best_of(asking, whole.to_every_block(items, F.lit(0)), pairs)
+
+    outer = items.where((F.col("shell") == 0) & F.lit(query_count > 0))
     offered = grid.to_every_block(outer, F.lit(0))
-    pairs = None if pairs is None else pairs.withColumn("tile", grid.block(query))
+    if exclude is not None:
+        pairs = lookup(pairs.where("shell = 0"), queries.select(query), query, "left_semi")
     if not shells:
         return best_of(asking, offered, pairs)
 

@@ -225,6 +225,15 @@ def test_shelves_need_no_cleaning_and_few_copies_of_the_catalogue(spark, monkeyp
     assert copies == [8]
 
 
+@pytest.mark.parametrize("kind", ["plain", "coarse"])
+def test_long_shelves_are_dealt_to_their_blocks_only_once(spark, monkeypatch, kind):
+    monkeypatch.setattr(Shells, "inner_tiles", lambda *_: pytest.fail("shelves were dealt anew"))
+    model, pairs = made_up(kind, users=60, books=150)
+    dirty = as_pairs(spark, [*pairs, *pairs[::2], (None, pairs[0][1]), (99, pairs[0][1]), (3, 1)])
+    with session_settings(spark, {"spark.nextshelf.shard_vectors": 40}):
+        assert_same_rows(as_spark(spark, model).recommend(10, dirty), model.lists(10, pairs))
+
+
 def test_nearest_vectors_are_found_across_shards(spark):
     model, _ = made_up("coarse", users=20, books=1_000)
     vectors = as_spark(spark, model)
