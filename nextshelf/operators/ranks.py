@@ -55,14 +55,16 @@ def _rank_by_ranges(rows: DataFrame, order: str, hot: HotKeys) -> DataFrame:
     # All rows of an odd range tie, so they can be ranked in any number of tasks.
     tie_slices = F.when(F.col("_range") % 2 != 0, F.col("_slices")).otherwise(1)
     piece = [hot.key, "_range", "_salt"]
-    in_range = Window.partitionBy(piece).orderBy(order)
+    # Spark drops a constant key from a window, and would then shuffle again what was dealt by it.
+    in_range = Window.partitionBy("_piece", *piece).orderBy(order)
     # Copies compress to almost nothing, so adaptive execution would merge the slices again if it
     # were left to choose the number of tasks.
     tasks = task_count(rows.sparkSession, 2 * pieces(sum(hot.counts.values()), hot.slice_rows))
     return (
         hot.with_slices(ranged, "_slices")
         .withColumn("_salt", salt(rows, tie_slices))
-        .repartition(tasks, *piece)
+        .withColumn("_piece", F.xxhash64(*piece))
+        .repartition(tasks, "_piece")
         .withColumn("_within", F.rank().over(in_range) - 1)
         .join(F.broadcast(offsets), [hot.key, "_range"])
         .withColumn("rows_before", F.col("_offset") + F.col("_within"))

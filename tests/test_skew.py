@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from nextshelf.operators.ranks import with_rank
 from nextshelf.operators.skew import HotKeys, lookup, lookup_pairs
-from tests.helpers import assert_same_rows, settings
+from nextshelf.sources.storage import materialize
+from tests.helpers import assert_same_rows, settings, shuffled_bytes
 
 ROWS, HOT_USER = 9_000, -7
 HOT_ROWS = ROWS // 3
@@ -92,3 +93,10 @@ def test_ranks_over_a_whole_table(spark):
     rows = spark.range(1_000).selectExpr("id", "struct(id div 7 AS file, id % 7 AS entry) AS key")
     ranked = with_rank(rows, "key").drop("key")
     assert_same_rows(ranked, [(number, number, 1_000) for number in range(1_000)])
+
+
+def test_ranking_a_whole_table_shuffles_its_rows_once(spark):
+    rows = spark.range(20_000).select("id", F.array(*map(F.rand, range(20))).alias("noise"))
+    with settings(spark, {"spark.nextshelf.hot_key_rows": 2_000}):
+        moved = shuffled_bytes(spark, lambda: materialize(with_rank(materialize(rows), "id")))
+    assert 0 < moved < 1.5 * 20_000 * 160
