@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from nextshelf.functions.arrays import to_lists
 from nextshelf.functions.screening import Screen
+from nextshelf.functions.standings import Standings
 from nextshelf.operators import metrics, placement
 from nextshelf.operators.factor_model import FactorModel
 from nextshelf.operators.placement import place_positives
@@ -113,6 +114,29 @@ def test_auc_and_precision_are_exact(spark, kind):
     assert_same_rows(found, expected)
 
 
+@settings(max_examples=150, deadline=None, database=None, derandomize=True)
+@given(st.sampled_from(list(KINDS)), st.integers(1, 3_000), st.integers(0, 30), st.integers(0, 999))
+def test_bins_never_misplace_a_book(kind, books, k, seed):
+    rng = np.random.default_rng(seed)
+    users, vectors, ids = KINDS[kind](rng, 4), KINDS[kind](rng, books), rng.permutation(books)
+    standings, own = Standings(ids, vectors), rng.permutation(books)[: rng.choice([1, 20, 300])]
+    for binned in standings.binned(users):
+        scores = (vectors * binned.user).sum(axis=1)
+        slack = SIZE * 2.0**-52 * np.linalg.norm(binned.user) * np.linalg.norm(vectors[own], axis=1)
+        low, high = scores[own] - slack, scores[own] + slack
+        wins, ahead = standings.place(binned, low, high, ids[own], k)
+        lower, higher = scores < low[:, None], scores > high[:, None]
+        assert wins == lower.sum() + (~lower & ~higher).sum() / 2
+        before = (higher | ~lower & (ids < ids[own, None])).sum(axis=1)
+        assert ahead.clip(max=k).tolist() == before.clip(max=k).tolist()
+
+
+def test_books_with_equal_vectors_are_scored_once():
+    vectors = np.random.default_rng(0).normal(size=(7, SIZE))
+    standings = Standings(np.arange(70_000), np.tile(vectors, (10_000, 1)))
+    assert [len(binned.scores) for binned in standings.binned(vectors[:2])] == [7, 7]
+
+
 def test_auc_tiles_are_scored_a_bounded_number_at_a_time(spark, monkeypatch):
     score_tiles, passes = placement.score_tiles, []
 
