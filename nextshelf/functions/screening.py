@@ -98,12 +98,18 @@ class Screen:
 
 def by_direction(directions: np.ndarray, size: int) -> np.ndarray:
     """An order of unit vectors in which each run of ``size`` points much the same way."""
-    if len(directions) <= size:
-        return np.arange(len(directions))
-    centred = directions - directions.mean(axis=0)
-    order = np.argsort(centred @ np.linalg.eigh(centred.T @ centred).eigenvectors[:, -1])
-    halves = np.split(order, [size * max(1, len(order) // (2 * size))])
-    return np.concatenate([half[by_direction(directions[half], size)] for half in halves])
+
+    def ordered(rows: np.ndarray) -> np.ndarray:
+        if len(rows) <= size:
+            return rows
+        centred = directions[rows]
+        centred -= centred.mean(axis=0)
+        rows = rows[np.argsort(centred @ np.linalg.eigh(centred.T @ centred).eigenvectors[:, -1])]
+        del centred
+        halves = np.split(rows, [size * max(1, len(rows) // (2 * size))])
+        return np.concatenate([ordered(half) for half in halves])
+
+    return ordered(np.arange(len(directions)))
 
 
 def kth_highest(rows: np.ndarray, scores: np.ndarray, k: int, count: int) -> np.ndarray:

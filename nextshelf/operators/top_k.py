@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nextshelf.functions.arrays import run_positions, to_matrix, unit_rows
+from nextshelf.functions.arrays import run_positions, unit_rows
 from nextshelf.functions.screening import Screen, by_direction
 from nextshelf.limits import Limits, pieces
 from nextshelf.operators.shells import Shells, Transform
@@ -26,7 +26,7 @@ SCREENED_QUERIES = 256
 SCORED_PAIRS = 2_048
 # Every block of queries needs its own copy of the catalogue, so blocks are as large as memory
 # allows. For each of ``block_vectors``, a task holds up to this many queries and list entries.
-BLOCK_QUERIES = 32
+BLOCK_QUERIES = 80
 BLOCK_ENTRIES = 2_000
 # A task holds this many times its usual rows of excluded pairs.
 PAIR_ROWS_FACTOR = 4
@@ -167,6 +167,7 @@ def _best_of_shells(
         if first["step"][0].as_py() >= 0:
             return
         lists = _Lists(first, k, metric)
+        del first
         for shell in steps:
             is_item = pc.is_null(shell["query"])
             lists.offer(shell.filter(is_item), shell.filter(pc.invert(is_item)))
@@ -244,8 +245,12 @@ class _Lists:
 
     def __init__(self, queries: pa.Table, k: int, metric: Metric) -> None:
         self.k, self.metric = k, metric
-        vectors = to_matrix(queries["features"])
-        order = by_direction(unit_rows(metric.query_form(vectors)), SCREENED_QUERIES)
+        vectors = _vectors(queries)
+        parts = np.array_split(vectors, pieces(len(vectors), SCORED_PAIRS))
+        directions = (unit_rows(metric.query_form(part.astype(np.float64))) for part in parts)
+        rough = np.vstack([part.astype(np.float32) for part in directions])
+        order = by_direction(rough, SCREENED_QUERIES)
+        del rough
         self.ids, self.vectors = queries["query"].take(order).combine_chunks(), vectors[order]
         self.item_type = queries["item"].type
         # For each run of queries, by its first: the rows in it, items and scores, in list order.
@@ -263,7 +268,7 @@ class _Lists:
         item_ids = ids.to_numpy()
 
         for first in range(0, len(self.ids), SCREENED_QUERIES):
-            some = self.vectors[first : first + SCREENED_QUERIES]
+            some = self.vectors[first : first + SCREENED_QUERIES].astype(np.float64)
             theirs = slice(*banned_rows.searchsorted([first, first + len(some)]))
             banned = banned_rows[theirs] - first, banned_columns[theirs]
             rank, bars = partial(_rank, some, item_vectors, k, metric), self._bars(first, some)
@@ -325,12 +330,17 @@ def _rank(
     return best, scores[best]
 
 
+def _vectors(rows: pa.Table) -> np.ndarray:
+    """The ``features`` as a matrix, in the precision they came in."""
+    return pc.list_flatten(rows["features"]).to_numpy().reshape(len(rows), -1)
+
+
 def _without_spare_copies(items: pa.Table, useful: int) -> tuple[pa.ChunkedArray, np.ndarray]:
     """The sorted ids that can be listed, and their vectors in the precision they came in.
 
     Equal vectors tie for every query, so only the first ``useful`` of them are among those.
     """
-    vectors = pc.list_flatten(items["features"]).to_numpy().reshape(len(items), -1)
+    vectors = _vectors(items)
     bits, by_id = vectors.view(f"u{vectors.itemsize}"), pc.sort_indices(items["item"]).to_numpy()
     starts = range(0, len(items), SCORED_PAIRS)
     # The hash is in integers, since a floating-point product may round equal rows differently.

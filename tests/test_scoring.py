@@ -201,6 +201,18 @@ def test_short_lists_need_few_copies_of_the_catalogue(spark, monkeypatch):
     assert copies == [8]
 
 
+def test_a_task_makes_few_copies_of_its_queries():
+    ids, features = np.arange(100_000), np.random.default_rng(2).random((100_000, 20), np.float32)
+    vectors = pa.table({"query": ids, "item": ids, "features": to_lists(features)})
+    tracemalloc.start()
+    try:
+        _Lists(vectors, 11, COSINE)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 3 * features.nbytes
+
+
 def test_a_task_holds_its_long_lists_only_once():
     ids, features = np.arange(8_192), np.random.default_rng(2).normal(size=(8_192, SIZE))
     vectors = pa.table({"query": ids, "item": ids, "features": to_lists(features)})
