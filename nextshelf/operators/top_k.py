@@ -18,7 +18,6 @@ from nextshelf.limits import Limits, pieces
 from nextshelf.operators.shells import Shells, Transform
 from nextshelf.operators.skew import lookup
 from nextshelf.operators.tiles import Grid, score_tiles, stream_tiles, with_pairs
-from nextshelf.session import concurrently
 from nextshelf.sources.storage import materialize
 
 # A task works through its queries and their contenders in pieces that stay in the cache.
@@ -30,6 +29,8 @@ BLOCK_QUERIES = 80
 BLOCK_ENTRIES = 2_000
 # A task holds this many times its usual rows of excluded pairs.
 PAIR_ROWS_FACTOR = 4
+# Lists are made this much longer where excluded pairs are struck from them afterwards.
+SPARE_PLACES = 10
 
 
 @dataclass(frozen=True)
@@ -76,6 +77,24 @@ NEGATIVE_DISTANCE = Metric(
 )
 
 
+@dataclass(frozen=True)
+class Catalogue:
+    """``count`` items, in ``shells`` if they are many, for any number of searches by ``metric``."""
+
+    items: DataFrame
+    count: int
+    metric: Metric
+    shells: Shells | None
+
+    @classmethod
+    def of(cls, items: DataFrame, metric: Metric = DOT) -> Catalogue:
+        """Lay out rows of a unique id and ``features``."""
+        count, shells = items.count(), None
+        if count > Limits.of(items.sparkSession).shard_vectors:
+            shells = Shells.of(items, count, metric.item_form)
+        return cls(items, count, metric, shells)
+
+
 def top_k(
     queries: DataFrame,
     items: DataFrame,
@@ -94,16 +113,60 @@ def top_k(
     shuffled. A catalogue that is too large to pass at once is cut into ``Shells``. A block meets
     the outermost, and those that could beat the ``k``-th item that one of its queries has there.
     For that, queries are dealt anew, and their excluded pairs with them. If those are more than the
-    copies of items that it could save, every block meets all shells in a single pass instead.
+    copies of items that it could save, every block meets all shells in a single pass instead. If
+    they are more than a task's usual rows, they stay out of the tasks: see ``top_k_outside``.
     """
     _check_length(k)
-    spark = queries.sparkSession
+    catalogue, few = Catalogue.of(items, metric), Limits.of(items.sparkSession).task_rows
+    if exclude is None or not catalogue.shells or exclude.count() <= few:
+        return _search(queries, catalogue, k, exclude)
+    pairs = exclude.select(queries.columns[0], items.columns[0])
+
+    def excluded(matching: DataFrame) -> DataFrame:
+        return lookup(pairs, matching, pairs.columns[0], "left_semi", matching.columns[1:])
+
+    return top_k_outside(queries, catalogue, k, excluded)
+
+
+def top_k_outside(
+    queries: DataFrame, catalogue: Catalogue, k: int, excluded: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``top_k`` for many excluded pairs, of which few would have been listed.
+
+    ``excluded`` gives the pairs that agree with a table of distinct pairs, or of query ids alone.
+    They are struck from somewhat longer lists. Only a query whose list is then too short is
+    searched again, with all its pairs.
+    """
+    _check_length(k)
+    query, item = queries.columns[0], catalogue.items.columns[0]
+    if not catalogue.shells:
+        return _search(queries, catalogue, k, excluded(queries.select(query)))
+    longer = materialize(_search(queries, catalogue, k + SPARE_PLACES))
+    listed = excluded(longer.select(query, item))
+    struck = materialize(listed.groupBy(query).agg(F.collect_set(item).alias("struck")))
+    is_short = F.array_size("struck") > SPARE_PLACES
+    is_void = F.coalesce(is_short | F.array_contains("struck", F.col(item)), F.lit(False))
+    lists = (
+        longer.join(struck, query, "left")
+        .where(~is_void)
+        .withColumn("place", F.row_number().over(Window.partitionBy(query).orderBy("place")))
+        .where(F.col("place") <= k)
+        .select(longer.columns)
+    )
+    again = materialize(queries.join(struck.where(is_short), query, "left_semi"))
+    if again.isEmpty():
+        return lists
+    return lists.unionByName(_search(again, catalogue, k, excluded(again.select(query))))
+
+
+def _search(
+    queries: DataFrame, catalogue: Catalogue, k: int, exclude: DataFrame | None = None
+) -> DataFrame:
+    """The lists, with all excluded pairs masked inside the tasks."""
+    spark, items, metric = queries.sparkSession, catalogue.items, catalogue.metric
     query, item = queries.columns[0], items.columns[0]
-    query_count, item_count = concurrently(spark, [queries.count, items.count])
-    limits = Limits.of(spark)
-    shells = None
-    if item_count > limits.shard_vectors and query_count:
-        shells = Shells.of(items, item_count, metric.item_form)
+    query_count, item_count, limits = queries.count(), catalogue.count, Limits.of(spark)
+    shells = catalogue.shells if query_count else None
     items = shells.items if shells else items.withColumn("shell", F.lit(0))
 
     factor, pair_count = min(BLOCK_QUERIES, pieces(BLOCK_ENTRIES, k)), 0

@@ -12,6 +12,7 @@ from nextshelf.functions.arrays import to_lists
 from nextshelf.functions.screening import Screen
 from nextshelf.functions.standings import Standings
 from nextshelf.operators import metrics, placement
+from nextshelf.operators import top_k as top_k_module
 from nextshelf.operators.factor_model import FactorModel
 from nextshelf.operators.placement import place_positives
 from nextshelf.operators.shells import Shells
@@ -270,6 +271,26 @@ def test_long_shelves_are_dealt_to_their_blocks_only_once(spark, monkeypatch, ki
         assert_same_rows(as_spark(spark, model).recommend(10, dirty), model.lists(10, pairs))
 
 
+@pytest.mark.parametrize("kind", ["plain", "coarse"])
+def test_tasks_hold_only_the_shelves_that_use_up_a_list(spark, monkeypatch, kind):
+    best_of_shells, held = top_k_module._best_of_shells, set()
+
+    def watched(queries, items, exclude, **options):
+        if exclude is not None:
+            held.update(row.user_id for row in exclude.collect())
+        return best_of_shells(queries, items, exclude, **options)
+
+    monkeypatch.setattr(top_k_module, "_best_of_shells", watched)
+    model, pairs = made_up(kind, users=40, books=600)
+    pairs = [pair for pair in pairs if pair[0] not in (10, 11)]
+    pairs += [(user, book) for user in (10, 11) for book, _ in model.best(user, user)]
+    dirty = as_pairs(spark, [*pairs, *pairs[::2], (None, pairs[0][1]), (99, 1), (3, None)])
+    limits = {"spark.nextshelf.shard_vectors": 200, "spark.nextshelf.task_rows": 1_000}
+    with session_settings(spark, limits):
+        assert_same_rows(as_spark(spark, model).recommend(10, dirty), model.lists(10, pairs))
+    assert held == {0, 1, 11}
+
+
 def test_nearest_vectors_are_found_across_shards(spark):
     model, _ = made_up("coarse", users=20, books=1_000)
     vectors = as_spark(spark, model)
