@@ -16,7 +16,7 @@ from nextshelf.functions.arrays import run_positions, unit_rows
 from nextshelf.functions.screening import Screen, by_direction
 from nextshelf.limits import Limits, pieces
 from nextshelf.operators.shells import Shells, Transform
-from nextshelf.operators.skew import lookup
+from nextshelf.operators.skew import fits_broadcast, lookup
 from nextshelf.operators.tiles import Grid, score_tiles, stream_tiles, with_pairs
 from nextshelf.sources.storage import materialize
 
@@ -122,19 +122,21 @@ def top_k(
         return _search(queries, catalogue, k, exclude)
     pairs = exclude.select(queries.columns[0], items.columns[0])
 
-    def excluded(matching: DataFrame) -> DataFrame:
-        return lookup(pairs, matching, pairs.columns[0], "left_semi", matching.columns[1:])
+    def excluded(matching: DataFrame, among: DataFrame | None = None) -> DataFrame:
+        some = pairs if among is None else lookup(pairs, among, pairs.columns[1], "left_semi")
+        return lookup(some, matching, pairs.columns[0], "left_semi", matching.columns[1:])
 
     return top_k_outside(queries, catalogue, k, excluded)
 
 
 def top_k_outside(
-    queries: DataFrame, catalogue: Catalogue, k: int, excluded: Callable[[DataFrame], DataFrame]
+    queries: DataFrame, catalogue: Catalogue, k: int, excluded: Callable[..., DataFrame]
 ) -> DataFrame:
     """``top_k`` for many excluded pairs, of which few would have been listed.
 
     ``excluded`` gives the pairs that agree with a table of distinct pairs, or of query ids alone.
-    They are struck from somewhat longer lists. Only a query whose list is then too short is
+    If those pairs have few items, it also gets a table of them, to spare shuffling the others.
+    The pairs are struck from somewhat longer lists. Only a query whose list is then too short is
     searched again, with all its pairs.
     """
     _check_length(k)
@@ -142,7 +144,8 @@ def top_k_outside(
     if not catalogue.shells:
         return _search(queries, catalogue, k, excluded(queries.select(query)))
     longer = materialize(_search(queries, catalogue, k + SPARE_PLACES))
-    listed = excluded(longer.select(query, item))
+    among = materialize(longer.select(item).distinct())
+    listed = excluded(longer.select(query, item), among if fits_broadcast(among) else None)
     struck = materialize(listed.groupBy(query).agg(F.collect_set(item).alias("struck")))
     is_short = F.array_size("struck") > SPARE_PLACES
     is_void = F.coalesce(is_short | F.array_contains("struck", F.col(item)), F.lit(False))

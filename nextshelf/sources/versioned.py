@@ -103,18 +103,28 @@ class KeyedTable(VersionedTable):
             rows = rows.unionByName(rest, allowMissingColumns=True)
         self._write(rows, version, [[] if n in due else parts for n, parts in enumerate(index)])
 
-    def read(self, version: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(
+        self,
+        version: int | None = None,
+        matching: DataFrame | None = None,
+        among: DataFrame | None = None,
+    ) -> DataFrame:
         """The table as of ``version``, or its rows that agree with a row of ``matching``.
 
-        That has either all key columns or only the first.
+        That has either all key columns or only the first. ``among`` is a small table of one key
+        column, and rows with other values are left out before anything is shuffled.
         """
         index = self._index(version)
         if matching is None or not any(index):
-            return self._merged(index, range(len(index)))
-        return self._merged(index, self._buckets_of(matching, len(index)), matching)
+            return self._merged(index, range(len(index)), among=among)
+        return self._merged(index, self._buckets_of(matching, len(index)), matching, among)
 
     def _merged(
-        self, index: list[list[int]], buckets: Iterable[int], matching: DataFrame | None = None
+        self,
+        index: list[list[int]],
+        buckets: Iterable[int],
+        matching: DataFrame | None = None,
+        among: DataFrame | None = None,
     ) -> DataFrame:
         spark = self.folder.spark
         parts = [(version, number) for number in buckets for version in index[number]]
@@ -123,6 +133,8 @@ class KeyedTable(VersionedTable):
         paths = [(self._location(version) / f"bucket={number}").path for version, number in parts]
         schema = f"{self.schema}, is_deleted boolean, _version int"
         rows = spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+        if among is not None:
+            rows = rows.join(F.broadcast(among), among.columns, "left_semi")
         if matching is not None and len(matching.columns) == len(self.keys):
             rows = rows.join(matching, self.keys, "left_semi")
         elif matching is not None:

@@ -6,6 +6,8 @@ event can never undo a newer one. Each batch then rewrites only the rows that it
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from nextshelf.operators.changes import deciding_events, latest_event
 from nextshelf.operators.factor_model import FactorModel
 from nextshelf.operators.skew import lookup
 from nextshelf.operators.splitting import qualifying_ratings, with_split
-from nextshelf.operators.top_k import top_k
+from nextshelf.operators.top_k import Catalogue, top_k_outside
 from nextshelf.session import concurrently
 from nextshelf.sources.storage import materialize, run_folder
 from nextshelf.sources.tables import INTERACTIONS, PAIR, RATINGS, read_table
@@ -152,6 +154,7 @@ def stream_refresh_recommendations(
     )
     snapshot = read_table(spark, data_dir, "interactions").select(PAIR)
     shelves.replace(model.known(snapshot).distinct(), 0)
+    catalogue = Catalogue.of(model.books)
 
     def apply(changes: DataFrame, version: int) -> None:
         relevant = model.known(changes).withColumn("is_deleted", is_removal())
@@ -162,8 +165,7 @@ def stream_refresh_recommendations(
         touched, _ = concurrently(
             spark, [lambda: model.for_users(outdated), lambda: shelves.upsert(relevant, version)]
         )
-        shelved = shelves.read(version, matching=touched.users.select("user_id"))
-        best = top_k(touched.users, model.books, k, exclude=shelved)
+        best = top_k_outside(touched.users, catalogue, k, partial(shelves.read, version))
         entries = best.select("user_id", F.struct("place", "book_id", "score").alias("entry"))
         # A user who has shelved everything must get an empty list in place of the old one.
         everyone = entries.unionByName(touched.users.select("user_id"), allowMissingColumns=True)

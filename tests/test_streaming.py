@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from nextshelf.cli import JOBS
+from nextshelf.operators.shells import Shells
 from nextshelf.plans.preparation import make_splits
 from nextshelf.statements import sql_statements
 from nextshelf.streaming.feed import Feed
@@ -17,6 +18,7 @@ from tests.brute_force import Model, row_counts, swapped, user_groups
 from tests.helpers import (
     assert_same_rows,
     rows_of,
+    settings,
     sql,
     stopped_at,
     stored,
@@ -116,6 +118,33 @@ def test_lists_follow_the_shelf_and_are_rewritten_only_if_they_may_change(spark,
     assert stored(out / "lists" / "0000000002-changes") == []
 
 
+def test_all_batches_share_one_layout_of_a_large_catalogue(spark, tmp_path, out, monkeypatch):
+    of, layouts = Shells.of, []
+
+    def watched(*arguments):
+        layouts.append(of(*arguments))
+        return layouts[-1]
+
+    monkeypatch.setattr(Shells, "of", watched)
+    data_dir = write_tables(
+        tmp_path,
+        user_factors=[(user, [1.0] * 20) for user in (1, 2)],
+        book_factors=[(book, [float(book)] * 20) for book in range(40)],
+        interactions=[(2, book, 1, 5, 1) for book in range(20, 40)],
+    )
+    folder = tmp_path / "feed"
+    folder.mkdir()
+    # The user, the book, and whether it is removed.
+    for event_id, (user, book, is_removed) in enumerate([(1, 39, 0), (2, 25, 1)]):
+        event = (event_id, FIRST_DAY, FIRST_DAY, user, book, 1, 5, 1, is_removed)
+        write_table(folder / f"{event_id}.parquet", "shelf_events", [event])
+    feed = Feed(folder, files_per_batch=1)
+    with settings(spark, {"spark.nextshelf.shard_vectors": 15}):
+        lists = JOBS["stream_refresh_recommendations"](spark, data_dir, out, feed, k=2)
+    assert_same_rows(lists.drop("score"), [(1, 1, 38), (1, 2, 37), (2, 1, 25), (2, 2, 19)])
+    assert len(layouts) == 1
+
+
 def test_copies_of_an_event_are_merged_before_the_shuffle(spark, small_dir):
     events = spark.read.parquet(f"{small_dir}/shelf_events.parquet")
     plan = reading_windows(events, 7)._jdf.queryExecution().executedPlan().toString()
