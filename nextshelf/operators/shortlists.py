@@ -9,12 +9,15 @@ without structure gets longer lists instead of worse results.
 
 Shipping an item to a small cell costs more than scoring it there. So the cells of the last level
 travel in bundles of neighbours, and an item goes to a bundle once, with a bit per list it is on.
+Where it would still go to more bundles than it takes tasks to hold all queries, it goes once to
+each of those tasks instead, which then finds the lists that it is on.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -28,7 +31,14 @@ from nextshelf.functions.screening import by_direction
 from nextshelf.limits import Limits, pieces
 from nextshelf.operators.centres import nearest_centre, rough_centres
 from nextshelf.operators.tiles import Grid, chunks, score_tiles
-from nextshelf.operators.top_k import DOT, Metric, merge_lists, top_k_of_tiles
+from nextshelf.operators.top_k import (
+    DOT,
+    Metric,
+    block_factor,
+    merge_lists,
+    top_k_behind_gates,
+    top_k_of_tiles,
+)
 from nextshelf.session import concurrently
 from nextshelf.sources.storage import materialize
 
@@ -49,6 +59,19 @@ CHILDREN = (
 )
 
 
+@dataclass(frozen=True)
+class Bundles:
+    """Their ``count``, the most items in one, and the ``copies`` of items that all of them need.
+
+    ``gates`` has, for each ``cell, lists``, the centre and the least score at every level.
+    """
+
+    count: int
+    longest: float
+    copies: float
+    gates: DataFrame
+
+
 def approximate_top_k(
     queries: DataFrame,
     items: DataFrame,
@@ -59,9 +82,21 @@ def approximate_top_k(
 ) -> DataFrame:
     """Like ``top_k`` and with true scores, but only about ``recall`` of the rows are the best."""
     spark, limits = queries.sparkSession, Limits.of(queries.sparkSession)
-    queries, items, cells, longest = shortlists(queries, items, k, metric, recall, seed)
+    queries, listed, grid, bundles = shortlists(queries, items, k, metric, recall, seed)
     blocks = F.floor(F.col("queries") / limits.block_vectors) + 1
-    shards = F.floor(F.col("items") / limits.shard_vectors) + 1
+    if grid.blocks * grid.items < bundles.copies:
+        group = F.shiftleft("cell", MAX_BUNDLE_CELLS) + F.col("lists")
+        tile = bucket(grid.blocks, group, bucket(blocks, queries.columns[0]))
+        shard = bucket(pieces(grid.items, limits.shard_vectors), items.columns[0])
+        return top_k_behind_gates(
+            queries.withColumns({"group": group, "tile": tile}),
+            grid.to_every_block(items, F.lit(0)).withColumn("shard", shard),
+            grid.to_every_block(bundles.gates, F.lit(0)).withColumn("group", group),
+            k,
+            metric,
+            grid.blocks,
+        )
+    cells, shards = bundles.count, F.floor(F.col("items") / limits.shard_vectors) + 1
 
     def tiled(rows: DataFrame, own: str, owns: Column, other: str, others: Column) -> DataFrame:
         rows = rows.withColumn(own, bucket(owns, rows.columns[0]))
@@ -70,18 +105,19 @@ def approximate_top_k(
 
     best = top_k_of_tiles(
         tiled(queries, "block", blocks, "shard", shards),
-        tiled(items, "shard", shards, "block", blocks),
+        tiled(listed, "shard", shards, "block", blocks),
         k,
         metric,
         tasks=max(spark.sparkContext.defaultParallelism, cells),
     )
-    return merge_lists(best, k) if longest >= limits.shard_vectors else best.drop("sort_key")
+    is_sharded = bundles.longest >= limits.shard_vectors
+    return merge_lists(best, k) if is_sharded else best.drop("sort_key")
 
 
 def shortlists(
     queries: DataFrame, items: DataFrame, k: int, metric: Metric, recall: float, seed: int
-) -> tuple[DataFrame, DataFrame, int, float]:
-    """The queries and the listed items with their ``CELL``, the bundles, and their most items."""
+) -> tuple[DataFrame, DataFrame, Grid, Bundles]:
+    """The queries and listed items with their ``CELL``, and the blocks or bundles to search in."""
     spark, (query, item) = queries.sparkSession, (queries.columns[0], items.columns[0])
     counts = concurrently(spark, [queries.count, items.count])
     wanted_cells = pieces(counts[0], QUERIES_PER_CELL)
@@ -97,9 +133,13 @@ def shortlists(
 
     block_vectors = Limits.of(spark).block_vectors
     tasks = pieces(max(counts), block_vectors)
+    gates = spark.range(1).select(F.col("id").alias("cell"), F.array().alias("gates"))
     for level in range(levels):
-        if level:
+        if 0 < level < levels - 1:
             queries, items = _stored(queries, items)
+        elif level:
+            # Of these copies of the items, only a sample may ever be needed.
+            queries = materialize(queries)
         asking = _sample(queries, "queries", SAMPLES_PER_CHILD * ways, seed + level)
         if level:
             # A cell may be far smaller than estimated. Its first query ensures that it has a child.
@@ -119,8 +159,19 @@ def shortlists(
         trial = trial.where(F.col("step") >= step)
         queries = descend(queries, partial(_route_queries, metric, step))
         items = descend(items, partial(_route_items, metric, step))
-    longest = children.agg(F.max(F.col("items") * F.col("shares")[step])).first()[0]
-    return queries, items, ways ** (levels - 1) * pieces(ways, bundle), bundle * (longest or 0) + 1
+        gates = children.join(gates.selectExpr("cell AS parent", "gates"), "parent").selectExpr(
+            "cell", "lists", f"concat(gates, centre, array(floors[{step}])) AS gates"
+        )
+    sizes = children.groupBy("cell").agg(
+        F.expr(f"max(items * shares[{step}]) AS longest"),
+        F.expr(f"max(items) * least(1, sum(shares[{step}])) AS listed"),
+        F.expr(f"floor(sum(queries) / {block_vectors}) + 1 AS blocks"),
+    )
+    totals = sizes.selectExpr("max(longest)", "sum(listed * blocks)").first()
+    longest, copies = (total or 0 for total in totals)
+    count = ways ** (levels - 1) * pieces(ways, bundle)
+    grid = Grid(*counts, Grid.plan(spark, counts[0], 1, block_factor(k)).blocks, 1)
+    return queries, items, grid, Bundles(count, bundle * longest + 1, copies, gates)
 
 
 def _exact_answers(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nextshelf.functions.arrays import run_positions, unit_rows
+from nextshelf.functions.arrays import run_positions, run_starts, unit_rows
 from nextshelf.functions.screening import Screen, by_direction
 from nextshelf.limits import Limits, pieces
 from nextshelf.operators.shells import Shells, Transform
@@ -172,7 +173,7 @@ def _search(
     shells = catalogue.shells if query_count else None
     items = shells.items if shells else items.withColumn("shell", F.lit(0))
 
-    factor, pair_count = min(BLOCK_QUERIES, pieces(BLOCK_ENTRIES, k)), 0
+    factor, pair_count = block_factor(k), 0
     if exclude is not None:
         exclude = exclude.select(query, item).where(F.col(query).isNotNull())
         exclude = materialize(lookup(exclude, items.select(item, "shell"), item).distinct())
@@ -204,6 +205,12 @@ def _search(
     return best_of(tiles.queries, offered.unionByName(tiles.items.select(offered.columns)), pairs)
 
 
+def block_factor(k: int) -> int:
+    """For how many times ``block_vectors`` queries a task can keep lists of ``k``."""
+    _check_length(k)
+    return min(BLOCK_QUERIES, pieces(BLOCK_ENTRIES, k))
+
+
 def _check_length(k: int) -> None:
     if k < 1:
         raise ValueError(f"k must be at least 1, got {k}")
@@ -244,6 +251,62 @@ def _best_of_shells(
     return stream_tiles(rows, tasks, best, schema).toDF(query, "place", item, "score")
 
 
+def top_k_behind_gates(
+    queries: DataFrame, items: DataFrame, gates: DataFrame, k: int, metric: Metric, tasks: int
+) -> DataFrame:
+    """``top_k`` within each ``tile``, among the items that pass the gates of a query's ``group``.
+
+    ``gates`` holds, end to end, vectors that are each followed by the least dot product that an
+    item's form must have with it. Items go by one ``shard`` at a time, once for all groups.
+    """
+    (query, query_type), (item, item_type) = queries.dtypes[0], items.dtypes[0]
+    asking = queries.selectExpr("tile", "-1 AS step", "features", f"`{query}` AS query", "group")
+    offered = items.selectExpr("tile", "shard AS step", "features", f"`{item}` AS item")
+    vectors = asking.unionByName(offered, allowMissingColumns=True)
+    rows = with_pairs(
+        vectors.withColumn("gates", F.array().cast("array<double>")),
+        gates.selectExpr("tile", "-2 AS step", "group", "gates"),
+    )
+
+    def best(steps: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
+        gates_of, groups = {}, []
+        for step in steps:
+            if (number := step["step"][0].as_py()) == -2:
+                gates_of = dict(zip(step["group"].to_pylist(), step["gates"].to_pylist()))
+            elif number == -1:
+                groups = [(gates_of[g], _Lists(own, k, metric)) for g, own in _by_group(step)]
+            elif groups:
+                step = step.select(["query", "item", "features"]).combine_chunks()
+                _offer_behind_gates(groups, step, metric.item_form(_vectors(step).astype(float)))
+        for _, lists in groups:
+            yield from (batch.drop_columns("sort_key") for batch in lists.batches())
+
+    schema = f"query {query_type}, place int, item {item_type}, score double"
+    return stream_tiles(rows, tasks, best, schema).toDF(query, "place", item, "score")
+
+
+def _by_group(queries: pa.Table) -> Iterator[tuple[int, pa.Table]]:
+    queries = queries.sort_by("group")
+    bounds = [*run_starts(queries["group"].to_numpy()), len(queries)]
+    for start, stop in zip(bounds, bounds[1:]):
+        yield queries["group"][start].as_py(), queries[start:stop]
+
+
+def _offer_behind_gates(
+    groups: list[tuple[list[float], _Lists]], items: pa.Table, forms: np.ndarray
+) -> None:
+    """Neighbouring groups that have the same first gate share its test."""
+    width = forms.shape[1] + 1
+    for gate, alike in groupby(groups, lambda group: group[0][:width]):
+        passed = np.flatnonzero(forms @ gate[:-1] >= gate[-1])
+        behind, some = [(gates[width:], lists) for gates, lists in alike], items.take(passed)
+        if behind[0][0]:
+            _offer_behind_gates(behind, some, forms[passed])
+        else:
+            for _, lists in behind:
+                lists.offer(some, some[:0])
+
+
 def merge_lists(best: DataFrame, k: int) -> DataFrame:
     """One list per query from the results of ``top_k_of_tiles``."""
     order = Window.partitionBy(best.columns[0]).orderBy(F.desc("sort_key"), best.columns[2])

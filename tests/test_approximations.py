@@ -1,16 +1,17 @@
 """Approximate jobs stay within their stated distance from the exact answer."""
 
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from nextshelf.functions.vectors import is_nonzero
 from nextshelf.operators import placement, shortlists
-from nextshelf.operators.top_k import COSINE
+from nextshelf.operators.top_k import COSINE, NEGATIVE_DISTANCE
 from nextshelf.plans import evaluation, profiling, recommendations
 from tests.brute_force import Model
-from tests.helpers import by, rated, rows_of, settings, sql, stored, write_tables
+from tests.helpers import by, rated, rows_of, settings, shuffled_bytes, sql, stored, write_tables
 
 
 def stored_model(data_dir):
@@ -95,6 +96,23 @@ def test_bundles_ship_fewer_items_for_the_same_shortlists(spark, large_dir, monk
     assert shipped < listed / 2
 
 
+def test_many_cells_share_few_copies_of_the_items_for_the_same_lists(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(shortlists, "QUERIES_PER_CELL", 5)
+    noise = enumerate(np.random.default_rng(1).normal(size=(3_000, 20)).tolist())
+    books = spark.read.parquet(f"{write_tables(tmp_path, book_factors=noise)}/book_factors.parquet")
+    search = books, books.toDF("other_id", "features"), 5, NEGATIVE_DISTANCE
+    *cells, bundles = shortlists.shortlists(*search, 0.96, 1)
+    found = []
+
+    def moved(bundles):
+        monkeypatch.setattr(shortlists, "shortlists", lambda *_: (*cells, bundles))
+        lists = shortlists.approximate_top_k(*search)
+        return shuffled_bytes(spark, lambda: found.append(lists.collect()))
+
+    assert 0 < moved(bundles) < moved(replace(bundles, copies=0)) / 2
+    assert sorted(found[0]) == sorted(found[1]) and len(found[0]) == 15_000
+
+
 def test_mean_auc_from_samples(spark, large_dir):
     exact = evaluation.user_auc_precision(spark, large_dir).groupBy("split")
     exact = by("split", exact.agg({"auc": "avg", "user_id": "count"}))
