@@ -171,6 +171,16 @@ def lasting_shuffle_files(spark, before):
 
 def shuffled_bytes(spark, action):
     """How many bytes the stages of ``action`` write to shuffles."""
+    return sum(stage.shuffleWriteBytes() for stage in _stages(spark, action))
+
+
+def written_bytes(spark, action):
+    """How many bytes the stages of ``action`` write to shuffles, spills and tables."""
+    stages = _stages(spark, action)
+    return sum(s.shuffleWriteBytes() + s.diskBytesSpilled() + s.outputBytes() for s in stages)
+
+
+def _stages(spark, action):
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -181,7 +191,7 @@ def shuffled_bytes(spark, action):
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
-    return sum(store.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+    return [store.lastStageAttempt(stage) for stage in stages]
 
 
 def report_in(folder):

@@ -75,6 +75,13 @@ def test_lookup_spreads_the_copies_of_one_pair(spark):
     assert most_hot_rows_in_a_task(found) < HOT_ROWS / 2
 
 
+def test_a_lookup_of_pairs_shuffles_no_more_than_a_plain_join(spark):
+    rows = skewed(spark, book="id").coalesce(1)
+    plain = rows.join(rows.distinct(), ["user_id", "book_id"], "left_anti")
+    found = lookup_pairs(rows, rows.distinct(), "left_anti")
+    assert 0 < shuffled_bytes(spark, found.collect) < 1.1 * shuffled_bytes(spark, plain.collect)
+
+
 @pytest.mark.parametrize(
     "book",
     ["nullif(pmod(xxhash64(id), 2000), 0)", "if(id % 10 = 0, id, 77)", "if(id % 10 = 0, id, NULL)"],
