@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from nextshelf.functions.arrays import to_lists
 from nextshelf.functions.screening import Screen
@@ -18,8 +19,10 @@ from nextshelf.operators.placement import place_positives
 from nextshelf.operators.shells import Shells
 from nextshelf.operators.tiles import Grid
 from nextshelf.operators.top_k import COSINE, DOT, NEGATIVE_DISTANCE, _Lists, top_k
+from nextshelf.plans.evaluation import ranking_report
+from nextshelf.sources.storage import materialize
 from tests.brute_force import Model, shelves
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, shuffled_bytes
 from tests.helpers import settings as session_settings
 
 SIZE = 6
@@ -318,6 +321,39 @@ def test_cosines_that_agree_to_six_decimals_tie(spark):
     assert [row.book_id for row in found.collect()] == [5, 7, 9, 1]
 
 
+def random_model(spark, users, books):
+    def side(name, count, seed):
+        vector = F.array(*[F.randn(seed + 100 * part) for part in range(SIZE)])
+        return materialize(spark.range(count).toDF(name).withColumn("features", vector))
+
+    return FactorModel(side("user_id", users, 0), side("book_id", books, 50), SIZE)
+
+
+def test_list_metrics_do_not_shuffle_the_lists(spark):
+    model = random_model(spark, users=1_000, books=600)
+    rows = spark.range(3_000).selectExpr("'val' split", "id div 3 user_id", "id % 600 book_id")
+    moved = shuffled_bytes(spark, lambda: ranking_report(model, rows, ["val"], [500]).collect())
+    assert 0 < moved < 2 * 1_000 * 500
+
+
+def test_pairs_get_their_places_in_the_whole_lists(spark, any_limits):
+    model, pair = random_model(spark, users=40, books=100), ["user_id", "book_id"]
+    rows = [(user, (7 * step + user) % 110) for user in range(1, 42) for step in range(user)]
+    rows += [(3, None), (None, 3), (0, None), *rows[:20]]
+    pairs = spark.createDataFrame(rows, "user_id bigint, book_id bigint")
+    assert_same_rows(
+        top_k_module.with_places(pairs, model.users, model.books, 25),
+        pairs.join(model.recommend(25).drop("score"), pair, "left"),
+    )
+
+
+def test_ratings_are_not_sorted_once_they_carry_a_vector(spark, tight_limits, capsys):
+    rows = spark.range(500).selectExpr("id % 40 AS user_id", "id % 100 AS book_id")
+    random_model(spark, users=40, books=100).predict(rows, keep_unscored=True).explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin [book_id" in plan and "Sort [book_id" not in plan
+
+
 def test_list_metrics_by_hand(spark):
     relevant = spark.createDataFrame(
         [("val", 1, 2), ("val", 1, None), ("val", 2, 1), ("val", 3, 3)],
