@@ -76,9 +76,10 @@ def test_lookup_spreads_the_copies_of_one_pair(spark):
 
 
 def test_a_lookup_of_pairs_shuffles_no_more_than_a_plain_join(spark):
-    rows = skewed(spark, book="id").coalesce(1)
-    plain = rows.join(rows.distinct(), ["user_id", "book_id"], "left_anti")
-    found = lookup_pairs(rows, rows.distinct(), "left_anti")
+    rows = materialize(skewed(spark, book="id"))
+    table = materialize(rows.where("book_id % 2 = 0"))
+    plain = rows.join(table, ["user_id", "book_id"], "left_anti")
+    found = lookup_pairs(rows, table, "left_anti")
     assert 0 < shuffled_bytes(spark, found.collect) < 1.1 * shuffled_bytes(spark, plain.collect)
 
 
