@@ -332,7 +332,8 @@ def random_model(spark, users, books):
 def test_list_metrics_do_not_shuffle_the_lists(spark):
     model = random_model(spark, users=1_000, books=600)
     rows = spark.range(3_000).selectExpr("'val' split", "id div 3 user_id", "id % 600 book_id")
-    moved = shuffled_bytes(spark, lambda: ranking_report(model, rows, ["val"], [500]).collect())
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        moved = shuffled_bytes(spark, lambda: ranking_report(model, rows, ["val"], [500]).collect())
     assert 0 < moved < 2 * 1_000 * 500
 
 
