@@ -141,6 +141,39 @@ def test_books_with_equal_vectors_are_scored_once():
     assert [len(binned.scores) for binned in standings.binned(vectors[:2])] == [7, 7]
 
 
+def test_bins_leave_few_books_to_be_scored_exactly(monkeypatch):
+    settle, unsettled = Standings._settle, []
+
+    def watched(*arguments):
+        wins, near = settle(*arguments)
+        unsettled.append(len(near))
+        return wins, near
+
+    monkeypatch.setattr(Standings, "_settle", watched)
+    ids, vectors = np.arange(50_000), np.random.default_rng(0).normal(size=(50_000, 20))
+    standings = Standings(ids, vectors)
+    for binned in standings.binned(vectors[-5:]):
+        scores = vectors[:60] @ binned.user
+        standings.place(binned, scores, scores, ids[:60], 10)
+    assert len(unsettled) == 5 and max(unsettled) < len(ids) / 100
+
+
+@pytest.mark.parametrize("shelf", [1, 3, 254, 255, 1_023, 70_000])
+def test_far_out_books_are_placed_exactly_for_any_shelf(shelf):
+    rng, ids = np.random.default_rng(shelf), np.arange(70_001)
+    users, vectors = (np.round(1_000 * rng.normal(size=(n, SIZE))) for n in (50, len(ids)))
+    vectors[::500] *= 40
+    vectors[1::7] = vectors[1]
+    standings = Standings(ids, vectors)
+    for binned in list(standings.binned(users))[::7]:
+        scores = vectors @ binned.user
+        own, ordered = scores[:shelf], np.sort(scores)
+        wins, ahead = standings.place(binned, own, own, ids[:shelf], 500)
+        assert 2 * wins == sum(ordered.searchsorted(own, side).sum() for side in ("left", "right"))
+        before = np.argsort(-scores, kind="stable").argsort()[:shelf]
+        assert np.array_equal(ahead.clip(max=500), before.clip(max=500))
+
+
 def test_auc_tiles_are_scored_a_bounded_number_at_a_time(spark, monkeypatch):
     score_tiles, passes = placement.score_tiles, []
 
