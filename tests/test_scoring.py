@@ -195,6 +195,33 @@ def test_auc_tiles_are_scored_a_bounded_number_at_a_time(spark, monkeypatch):
     assert sum(passes) == 100 and max(passes) <= 64
 
 
+@pytest.mark.parametrize("hot_rows", [100_000, 200])
+def test_a_shelf_travels_to_a_tile_as_one_row(spark, monkeypatch, hot_rows):
+    score_tiles, rows_per_shelf = placement.score_tiles, set()
+
+    def watched(users, *arguments):
+        sent = users.dropna(subset="split").groupBy("tile", "split", "user_id").count()
+        rows_per_shelf.update(row["count"] for row in sent.collect())
+        return score_tiles(users, *arguments)
+
+    monkeypatch.setattr(placement, "score_tiles", watched)
+    model, pairs = made_up("coarse", users=20, books=300)
+    splits = {"train": pairs, "val": pairs[::3]}
+    dirty = [(split, *pair) for split, own in splits.items() for pair in own + own[::2]]
+    dirty += [("val", None, pairs[0][1]), ("val", 99, pairs[0][1]), ("val", 3, None), ("val", 3, 1)]
+    rows = spark.createDataFrame(pa.table(list(zip(*dirty)), placement.POSITIVE))
+    limits = {"spark.nextshelf.shard_vectors": 100, "spark.nextshelf.hot_key_rows": hot_rows}
+    with session_settings(spark, limits):
+        found = metrics.user_auc(place_positives(as_spark(spark, model), rows, 10), [10])
+    expected = [
+        (split, user, len(books), model.auc(user, books), model.precision(user, books, 10))
+        for split, own in splits.items()
+        for user, books in shelves(own).items()
+    ]
+    assert_same_rows(found, expected)
+    assert rows_per_shelf == {1}
+
+
 def test_hopeless_shards_are_never_sent(spark, monkeypatch):
     inner_tiles, planned = Shells.inner_tiles, []
 
